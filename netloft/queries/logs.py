@@ -320,13 +320,16 @@ def field_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 FIELD_TYPES_SQL = f"""
 WITH {_JSON_EVENTS_SQL}, records AS (
-    SELECT source, make_timestamp(epoch_us(arrived_at))::DATE AS day, doc,
+    SELECT event_id, source, make_timestamp(epoch_us(arrived_at))::DATE AS day, doc,
            count(*) OVER (PARTITION BY source, day) AS total
     FROM events WHERE doc IS NOT NULL
+), members AS (
+    SELECT event_id, source, day, total, member.key AS field, arg_max(member.value, member.id) AS value
+    FROM records, json_each(doc) member GROUP BY ALL
 )
-SELECT source, day, member.key AS field,
-       CASE WHEN regexp_full_match(member.value, '-?[0-9]+') THEN 'integer' WHEN member.type = 'DOUBLE' THEN 'decimal'
-            WHEN member.type = 'VARCHAR' THEN 'string' ELSE lower(member.type) END AS value_type,
+SELECT source, day, field,
+       CASE WHEN regexp_full_match(value, '-?[0-9]+') THEN 'integer' WHEN json_type(value) = 'DOUBLE' THEN 'decimal'
+            WHEN json_type(value) = 'VARCHAR' THEN 'string' ELSE lower(json_type(value)) END AS value_type,
        count(*) AS n, total
-FROM records, json_each(doc) member GROUP BY ALL
+FROM members GROUP BY ALL
 """
