@@ -30,7 +30,7 @@ from netloft.plans.search_index import SearchIndex
 from netloft.session import build_session
 from netloft.sources.avro import format_name
 from netloft.sources.database import Database
-from netloft.sources.segments import CONTENT, FETCH_LISTS, OUTCOMES, Segments
+from netloft.sources.segments import Segments
 from netloft.sources.snapshots import SnapshotTable
 from netloft.sources.tables import SCHEMAS
 from netloft.sources.text import compact_lines, read_numbered_lines
@@ -88,22 +88,13 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _fetch(spark: SparkSession, args: Namespace) -> list[str]:
-    """Fetch the segments that have no outcomes yet, from captured responses."""
-    segments = Segments(spark, args.segments)
-    pending = segments.pending(FETCH_LISTS, until=OUTCOMES)
-    if pending:
-        fetcher = crawl.fetch_and_parse if args.parse else crawl.fetch
-        fetcher(segments, segments.read(FETCH_LISTS, pending), _responses(spark, args), args.now)
-    return pending
+    """Fetch the segments that are waiting, from captured responses."""
+    return crawl.fetch_segments(Segments(spark, args.segments), _responses(spark, args), args.now, args.parse)
 
 
 def _parse(spark: SparkSession, args: Namespace) -> list[str]:
-    """Parse the segments whose content hasn't been parsed yet."""
-    segments = Segments(spark, args.segments)
-    pending = segments.pending(CONTENT, until=crawl.PARSE_STATUS)
-    if pending:
-        crawl.parse(segments, segments.read(CONTENT, pending))
-    return pending
+    """Parse the segments whose content is waiting."""
+    return crawl.parse_segments(Segments(spark, args.segments))
 
 
 def _update(spark: SparkSession, args: Namespace) -> list[str]:

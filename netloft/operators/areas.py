@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from netloft.functions.addresses import area_lineage, canonical_area_id, ip_number
 from netloft.functions.evaluation import once
+from netloft.operators.joins import resource_side
 from netloft.operators.metrics import Report
 from netloft.operators.ordering import latest_per_key
 from netloft.operators.reports import merge_state
-from netloft.session import lookup_side, settle
+from netloft.session import settle
 
 AREA_NAMES = ("country", "province", "city", "isp")
 
@@ -54,7 +55,7 @@ def name_conflicts(parsed: DataFrame) -> DataFrame:
         F.count("*").alias("n_lines"), F.max("line_no").alias("last_line_no")
     )
     areas = spellings.groupBy("area_id").agg(F.count("*").alias("spellings"), F.max("last_line_no").alias("winner"))
-    return spellings.join(lookup_side(areas.where("spellings > 1")), "area_id").select(
+    return spellings.join(resource_side(areas.where("spellings > 1")), "area_id").select(
         *spellings.columns, (F.col("last_line_no") == F.col("winner")).alias("wins")
     )
 
@@ -62,7 +63,7 @@ def name_conflicts(parsed: DataFrame) -> DataFrame:
 def with_area_names(rows: DataFrame, areas: DataFrame) -> DataFrame:
     """Add the four names of each row's ``area_id``; null for an unknown area other than the default."""
     fallback = F.when(F.col("area_id") == DEFAULT_AREA_ID, DEFAULT_AREA_NAME)
-    named = rows.join(lookup_side(areas), "area_id", "left")
+    named = rows.join(resource_side(areas), "area_id", "left")
     return named.select(*rows.columns, *(F.coalesce(name, fallback).alias(name) for name in AREA_NAMES))
 
 
@@ -70,7 +71,7 @@ def with_area_id_by_names(rows: DataFrame, parsed: DataFrame, column: str) -> Da
     """Add as ``column`` the id that the range file last gave to each row's four names."""
     ids = parsed.groupBy(*AREA_NAMES).agg(F.max_by("area_id", "line_no").alias(column))
     is_default = F.array(*AREA_NAMES) == F.array_repeat(F.lit(DEFAULT_AREA_NAME), len(AREA_NAMES))
-    found = rows.join(lookup_side(ids), list(AREA_NAMES), "left")
+    found = rows.join(resource_side(ids), list(AREA_NAMES), "left")
     return found.select(*rows.columns, F.coalesce(column, F.when(is_default, DEFAULT_AREA_ID)).alias(column))
 
 
@@ -101,7 +102,7 @@ def locate_addresses(
         F.expr(f"array({', '.join(f'{start}L' for start in after_block)})")[block],
     )
     bins = F.explode(F.sequence(bin_of(F.col("start_ip")), bin_of(F.col("next_start") - 1)))
-    stretches = lookup_side(starts.withColumn("next_start", next_start).withColumn("bin", bins))
+    stretches = resource_side(starts.withColumn("next_start", next_start).withColumn("bin", bins))
 
     ip = F.col("ip")
     in_stretch = (bin_of(ip) == F.col("bin")) & (ip >= F.col("start_ip")) & (ip < F.col("next_start"))

@@ -14,7 +14,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netloft.session import broadcast_if_small, settle_measured
+from netloft.operators.joins import broadcast_limit, broadcast_within
+from netloft.session import settle_measured
 
 HASHES = 5
 DEFAULT_CAPACITY = 1_048_576
@@ -78,7 +79,7 @@ class BloomFilter:
             return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
 
         blocks = self.blocks.selectExpr("block AS _block", "bitmap AS _bitmap")
-        blocks = broadcast_if_small(blocks, self.shape.blocks * _BITMAP_BITS // 8)
+        blocks = broadcast_within(blocks, self.shape.blocks * _BITMAP_BITS // 8, broadcast_limit(rows.sparkSession))
         probed = rows.withColumn("_hash", _hash(key)).withColumn("_block", self.shape.block_of(F.col("_hash")))
         tests = [F.col(key).isNotNull(), F.col("_bitmap").isNotNull(), *map(is_set, self.shape.bits_of(F.col("_hash")))]
         return probed.join(blocks, "_block", "left").select(*rows.columns, reduce(and_, tests).alias(flag))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netloft.functions.text import lookup_form
+from netloft.operators.joins import resource_side
 from netloft.operators.ordering import number_rows
-from netloft.session import lookup_side
 
 
 def list_lines(word_lists: DataFrame, *names: str) -> DataFrame:
@@ -32,7 +32,7 @@ def build_dictionaries(word_lists: DataFrame) -> DataFrame:
 
 def encode_columns(rows: DataFrame, dictionaries: DataFrame, lists: Mapping[str, str]) -> DataFrame:
     """Replace each column in ``lists`` by its code in the list named there; null if there is none."""
-    codes = lookup_side(dictionaries.selectExpr("list_name AS _list", "value AS _value", "code AS _code"))
+    codes = resource_side(dictionaries.selectExpr("list_name AS _list", "value AS _value", "code AS _code"))
     for column, list_name in lists.items():
         sought = rows.withColumns({"_list": F.lit(list_name), "_value": lookup_form(F.col(column))})
         found = sought.join(codes, ["_list", "_value"], "left")

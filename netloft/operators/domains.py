@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from netloft.functions.evaluation import once
 from netloft.functions.http import PERMANENT_REDIRECTS, TEMPORARY_REDIRECTS, header_value
 from netloft.functions.urls import is_numeric_host, resolve_url, url_file, url_host
-from netloft.session import broadcast_if_small, lookup_side, settle_measured, size_in_bytes
+from netloft.operators.joins import measured_resource
 
 
 class PublicSuffixes:
@@ -16,8 +16,7 @@ class PublicSuffixes:
 
     def __init__(self, entries: DataFrame):
         labels = F.coalesce(F.max(F.size(F.split("entry", r"\."))), F.lit(1))
-        settled, measured = settle_measured(entries, size=size_in_bytes(), labels=labels)
-        self._entries = broadcast_if_small(settled, measured["size"])
+        self._entries, measured = measured_resource(entries, labels=labels)
         self._most_labels = measured["labels"]
 
     def with_domain(self, rows: DataFrame, url: str, domain: str, suffix: str | None = None) -> DataFrame:
@@ -47,10 +46,11 @@ def match_affixes(rows: DataFrame, column: str, prefixes: DataFrame, suffixes: D
     A value is cut only at the lengths that patterns have, and the pieces are equi-joined to the patterns.
     """
     listed = prefixes.select(F.lit("prefix"), "*").union(suffixes.select(F.lit("suffix"), "*"))
-    patterns = lookup_side(listed.toDF("side", "affix").where(F.col("affix") != "").distinct())
-    # n distinct lengths take n * n / 2 characters of patterns, so there are few.
-    cuts = patterns.select("side", F.length("affix")).distinct().collect() or [("prefix", 0)]
     cutters = {"prefix": "left", "suffix": "right"}
+    # n distinct lengths take n * n / 2 characters of patterns, so there are few.
+    lengths = {side: F.collect_set(F.when(F.col("side") == side, F.length("affix"))) for side in cutters}
+    patterns, measured = measured_resource(listed.toDF("side", "affix").where("affix <> ''").distinct(), **lengths)
+    cuts = [(side, length) for side in cutters for length in measured[side] or [0]]
     pieces = ", ".join(f"struct('{side}' AS side, {cutters[side]}(`{column}`, {n}) AS affix)" for side, n in cuts)
     candidates = rows.select(column).distinct().select(column, F.expr(f"inline(array({pieces}))"))
     found = candidates.join(patterns.withColumn("listed", F.lit(True)), ["side", "affix"], "left")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from netloft.operators.crawl import normalize_urls
 from netloft.operators.domains import PublicSuffixes
-from netloft.session import lookup_side, settle
+from netloft.operators.joins import lookup_side
+from netloft.session import settle
 
 
 def list_triangles(links: DataFrame, source: str = "src", target: str = "url") -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 from netloft.functions.evaluation import once
 from netloft.functions.json import is_absent, json_as, json_members
 from netloft.functions.text import matches, strict_utf8
-from netloft.session import lookup_side, settle
+from netloft.operators.joins import lookup_side
+from netloft.session import settle
 
 # Metadata that marks a struct field as a union: of its members, only the first that has data is kept.
 UNION = {"union": True}

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netloft.session import lookup_side, settle
+from netloft.operators.joins import lookup_side
+from netloft.session import settle
 
 _BLOCK_ROWS = 4000
 

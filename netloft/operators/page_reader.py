@@ -10,6 +10,7 @@ import hashlib
 import html
 import re
 import zlib
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -37,20 +38,35 @@ SPAN_ATTRIBUTE = "_span"
 
 _WINDOW_BITS = {"gzip": 31, "x-gzip": 31, "deflate": -15}
 _VOID_TAGS = set("area base br col embed frame hr img input link meta param source track wbr".split())
-_ENDED_BY_SIBLING = {"dd", "dt", "li", "option", "p", "td", "th", "tr"}
+
+# Start tags that imply the end of the element before them, and which elements they end.
+_IMPLIED_ENDS = {
+    "p": {"p"},
+    "li": {"li"},
+    "option": {"option"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+    "body": {"head", "title"},
+}
+
+# Limits on nesting, like a browser's, keep a page of unclosed tags from costing quadratic time. No text is lost.
 _MAX_DEPTH = 200
 _MAX_NESTED_LINKS = 4
 
 _TAG_BODY = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: (?P<closing>/)? (?P<tag>[a-z][^\s/>]*+) (?P<attributes>{_TAG_BODY})
+    rf"""<(?: (?P<tag>/?[a-z][^\s/>]*+) (?P<attributes>{_TAG_BODY})
             | !--.*?(?:--(?=>)|\Z)
             | [!?/][^>]*+
           ) (?P<end>>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_CODE_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style")}
+_CODE_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in ("script", "style")}
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_TERMINATED_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 _SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/\Z""")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([^\s;"']*)""", re.IGNORECASE)
 _SPACES = re.compile(r"\s+", re.ASCII)
@@ -65,14 +81,17 @@ def unpack(content: bytes, encoding: str | None, limit: int) -> bytes:
     window_bits = _WINDOW_BITS.get((encoding or "").strip().lower())
     if window_bits is None:
         return content[:limit]
-    with suppress(zlib.error):
-        return zlib.decompressobj(window_bits).decompress(content, limit)
     # A failing call returns nothing, so a damaged body is fed again byte by byte.
-    stream, body = zlib.decompressobj(window_bits), bytearray()
-    with suppress(zlib.error):
-        for place in range(len(content)):
-            if len(body) < limit:
-                body += stream.decompress(content[place : place + 1], limit - len(body))
+    for pieces in ([content], (content[place : place + 1] for place in range(len(content)))):
+        stream, body = zlib.decompressobj(window_bits), bytearray()
+        with suppress(zlib.error):
+            for piece in pieces:
+                while piece and len(body) < limit:
+                    body += stream.decompress(piece, limit - len(body))
+                    piece = b""
+                    if stream.eof and window_bits > 0:  # Another gzip member may follow.
+                        piece, stream = stream.unused_data, zlib.decompressobj(window_bits)
+            break
     return bytes(body)
 
 
@@ -83,20 +102,22 @@ def _unescape(text: str) -> str:
         return text
 
 
+def _attributes(text: str) -> dict[str, str]:
+    values: dict[str, str] = {}
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(text):
+        value = double_quoted or single_quoted or bare
+        if "&" in value:  # Only terminated names are decoded, so that "?a=1&copy=2" survives.
+            value = _TERMINATED_ENTITY.sub(lambda entity: _unescape(entity[0]), value)
+        values.setdefault(name.lower(), value)
+    return values
+
+
 @dataclass(slots=True)
 class _Element:
     tag: str
     attribute_text: str = ""
     children: list[_Element | str | None] = field(default_factory=list)  # None is a comment.
 
-    def attributes(self) -> dict[str, str]:
-        values: dict[str, str] = {}
-        for name, *quotings in _ATTRIBUTE.findall(self.attribute_text):
-            # Only terminated names are decoded, so that "?a=1&copy=2" survives.
-            value = re.sub(r"&(?:#\w+;?|\w+;)", lambda entity: _unescape(entity[0]), "".join(quotings))
-            values.setdefault(name.lower(), value)
-        return values
-
     def pieces(self) -> str:
         if self.tag in _CODE_END:
             return ""
@@ -113,7 +134,7 @@ class _Element:
     def xml(self, start: int = 0) -> str:
         """Well-formed markup in which each element says, in ``SPAN_ATTRIBUTE``, where it lies."""
         tag = _xml_name(self.tag)
-        values = {_xml_name(name): value for name, value in self.attributes().items()}
+        values = {_xml_name(name): value for name, value in _attributes(self.attribute_text).items()}
         attributes = "".join(f' {name}="{value.translate(_XML_ESCAPES)}"' for name, value in values.items())
 
         def opening(length: int) -> str:
@@ -131,45 +152,59 @@ class _Element:
 
 
 def _xml_name(name: str) -> str:
-    return re.sub(r"\A(?![a-z])|[^a-z0-9._-]", "x", name)
+    return name if name.isascii() and name.isalpha() else re.sub(r"\A(?![a-z])|[^a-z0-9._-]", "x", name)
 
 
-def _elements(source: str) -> list[_Element]:
-    """All elements in document order, the root first. An unclosed element ends with its parent."""
-    elements = [_Element("html")]
-    opened, tags, place = elements[:], ["html"], 0
+def _scan(source: str) -> Iterator[tuple[str, str, str]]:
+    """Each stretch of text, with the name and attribute text of the tag after it.
+
+    An end tag's name starts with a slash. Comments, declarations and the end of the page have no name.
+    """
+    place = 0
     while (found := _MARKUP.search(source, place)) and (found["end"] or found[0].startswith("<!--")):
-        if found.start() > place:
-            opened[-1].children.append(_unescape(source[place : found.start()]))
+        tag, attributes = (found["tag"] or "").lower(), found["attributes"]
+        yield _unescape(source[place : found.start()]), tag, attributes
         place = found.end()
-        closing, tag, attributes = found["closing"], (found["tag"] or "").lower(), found["attributes"]
+        if attributes and attributes[-1] == "/" and _SELF_CLOSING.search(attributes):
+            yield "", f"/{tag}", ""
+        elif tag in _CODE_END:
+            end_tag = _CODE_END[tag].search(source, place)
+            yield source[place : end_tag.start()], f"/{tag}", ""
+            place = end_tag.end()
+    yield _unescape(source[place:]), "", ""
+
+
+def _elements(source: str) -> list[_Element]:
+    """All elements in document order, the root first. An unclosed element ends with its parent."""
+    root = _Element("html")
+    elements, opened, tags = [root], [root], ["html"]
+
+    def close(tag: str) -> None:
+        while len(tags) > 1 and tags.pop() != tag:
+            pass
+        del opened[len(tags) :]
+
+    for text, tag, attributes in _scan(source):
+        if text:
+            opened[-1].children.append(text)
         if not tag:
             opened[-1].children.append(None)
-            continue
-        # Limits on nesting keep a page of unclosed tags from costing quadratic time.
-        ends_same_tag = tag in _ENDED_BY_SIBLING and tags[-1] == tag
-        if tag in tags and (closing or ends_same_tag or tag in LINK_ATTRIBUTES and tags.count(tag) >= _MAX_NESTED_LINKS):
-            depth = max(len(tags) - 1 - tags[::-1].index(tag), 1)
-            del opened[depth:], tags[depth:]
-        if closing:
-            continue
-        if tag == "html":
-            elements[0].attribute_text += f" {attributes}"
-            continue
-        element = _Element(tag, attributes)
-        del opened[_MAX_DEPTH:], tags[_MAX_DEPTH:]
-        opened[-1].children.append(element)
-        elements.append(element)
-        if tag in _VOID_TAGS or attributes.endswith("/") and _SELF_CLOSING.search(attributes):
-            continue
-        opened.append(element)
-        tags.append(tag)
-        if tag in _CODE_END:
-            code_end = _CODE_END[tag].search(source, place).start()
-            element.children.append(source[place:code_end])
-            place = code_end
-    if place < len(source):
-        opened[-1].children.append(_unescape(source[place:]))
+        elif tag[0] == "/":
+            if tag[1:] in tags:
+                close(tag[1:])
+        elif tag == "html":
+            root.attribute_text = root.attribute_text or attributes
+        else:
+            while tags[-1] in _IMPLIED_ENDS.get(tag, ()) or len(tags) > _MAX_DEPTH:
+                close(tags[-1])
+            if tag in LINK_ATTRIBUTES and tags.count(tag) == _MAX_NESTED_LINKS:
+                close(tag)
+            elements.append(_Element(tag, attributes))
+            opened[-1].children.append(elements[-1])
+            if tag not in _VOID_TAGS:
+                opened.append(elements[-1])
+                tags.append(tag)
+    opened[-1].children.pop()  # The end of the page is no comment.
     return elements
 
 
@@ -206,7 +241,7 @@ class Page:
         """The charset, and whether the header, a meta tag or the default gave it."""
         if charset := _known_charset(self.content_type):
             return charset, "header"
-        metas = (element.attributes() for element in _elements(self.body.decode("latin-1")) if element.tag == "meta")
+        metas = (_attributes(text) for _, tag, text in _scan(self.body.decode("latin-1")) if tag == "meta")
         declaring = next((meta for meta in metas if meta.get("http-equiv", "").lower() == "content-type"), {})
         if charset := _known_charset(declaring.get("content")):
             return charset, "meta"
@@ -234,17 +269,17 @@ class Page:
 
     @property
     def metas(self) -> list[tuple]:
-        metas = (element.attributes() for element in self._before_body("meta"))
+        metas = (_attributes(element.attribute_text) for element in self._before_body("meta"))
         return [(meta.get("name"), meta.get("http-equiv"), meta["content"]) for meta in metas if "content" in meta]
 
     @property
     def base(self) -> str | None:
-        targets = (element.attributes().get("href") for element in reversed(self._before_body("base")))
+        targets = (_attributes(element.attribute_text).get("href") for element in reversed(self._before_body("base")))
         return next((target for target in targets if target is not None), None)
 
     @property
     def link_tags(self) -> list[tuple]:
-        linking = ((element, element.attributes()) for element in self._all if element.tag in LINK_ATTRIBUTES)
+        linking = ((each, _attributes(each.attribute_text)) for each in self._all if each.tag in LINK_ATTRIBUTES)
         return [
             (element.tag, target, element.text(), values.get("rel", ""), values.get("method", ""), element.is_hollow())
             for element, values in linking

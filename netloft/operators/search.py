@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netloft.functions.text import lookup_form
+from netloft.operators.joins import lookup_side
 from netloft.operators.tokens import Lexicon, smart_tokens
 from netloft.operators.unions import union_all
-from netloft.session import lookup_side
 
 
 def _search_tokens(searches: DataFrame, lexicon: Lexicon) -> DataFrame:

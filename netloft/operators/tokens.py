@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from netloft.functions.evaluation import once
 from netloft.functions.text import lookup_form
-from netloft.session import broadcast_if_small, settle_measured, size_in_bytes
+from netloft.operators.joins import measured_resource
 
 # Chinese numerals, in their plain, financial and traditional forms.
 NUMERALS = "一二两三四五六七八九十零壹贰叁肆伍陆柒捌玖拾百千万亿佰仟萬億兆卅廿"
@@ -52,8 +52,7 @@ class Lexicon:
 
     def __init__(self, entries: DataFrame):
         longest = F.coalesce(F.max(F.length("entry")), F.lit(1))
-        settled, measured = settle_measured(entries, size=size_in_bytes(), longest=longest)
-        self.entries = broadcast_if_small(settled, measured["size"])
+        self.entries, measured = measured_resource(entries, longest=longest)
         self.longest = measured["longest"]
 
     @classmethod

@@ -10,6 +10,7 @@ from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from netloft.sources.tables import CRAWL_STATE, SCHEMAS, no_rows
 PARSE_ERRORS = "parse_errors"
 IMMEDIATE_TAGS = ("frame", "iframe")
 
+_LINK_COLUMNS = "link_id bigint, url string, fetch_interval bigint, attrs map<string,string>"
 _HOPS_PER_UNION = 16
 
 
@@ -105,13 +107,32 @@ def update(
         table.install(crawl.update_entries(*inputs, now, retry_limit, add_new))
 
 
+def fetch_segments(segments: Segments, responses: DataFrame, now: int, parse_at_once: bool = False) -> list[str]:
+    """Fetch the stored lists that are still waiting, and return their segments."""
+    with segments.consuming(FETCH_LISTS) as names:
+        if names:
+            fetcher = fetch_and_parse if parse_at_once else fetch
+            fetcher(segments, segments.read(FETCH_LISTS, names), responses, now)
+    return names
+
+
+def parse_segments(segments: Segments, parsers: Mapping[str, Parser] = STANDARD_PARSERS) -> list[str]:
+    """Parse the stored content that is still waiting, and return its segments."""
+    with segments.consuming(CONTENT) as names:
+        if names:
+            parse(segments, segments.read(CONTENT, names), parsers)
+    return names
+
+
 def update_from_segments(
-    table: SnapshotTable, segments: Segments, now: int, names: Collection[str] | None = None, **options: object
-) -> None:
-    """``update`` from all stored segments, or from those in ``names``."""
-    outcomes = segments.read(OUTCOMES, names, f"outcome_id bigint, {CRAWL_STATE}")
-    links = segments.read(LINKS, names, "link_id bigint, url string, fetch_interval bigint, attrs map<string,string>")
-    update(table, outcomes, links, now, **options)
+    table: SnapshotTable, segments: Segments, now: int, names: Collection[str] | None = None, **options: Any
+) -> list[str]:
+    """``update`` from the segments in ``names``, or else from all that is still waiting; return the segments."""
+    with segments.consuming(OUTCOMES, names) as tried, segments.consuming(LINKS, names) as parsed:
+        if tried or parsed:
+            outcomes = segments.read(OUTCOMES, tried, f"outcome_id bigint, {CRAWL_STATE}")
+            update(table, outcomes, segments.read(LINKS, parsed, _LINK_COLUMNS), now, **options)
+    return sorted({*tried, *parsed})
 
 
 def append_audit_logs(responses: DataFrame, path: str, parsers: Mapping[str, Parser] = STANDARD_PARSERS) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netloft.operators.documents import DocumentMapping, build_postings, shard_of, term_statistics, typed_fields
+from netloft.operators.joins import lookup_side
 from netloft.operators.ordering import latest_per_key
 from netloft.operators.tokens import Lexicon
-from netloft.session import in_parallel, lookup_side, settle, settle_measured, unique_name
+from netloft.session import in_parallel, settle, settle_measured, unique_name
 from netloft.sources.folders import Folder, Manifest
 
 _POSTINGS = "field string, term string, key string, freq bigint, positions array<int>, change int"

@@ -11,10 +11,6 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-BROADCAST_LIMIT_SETTING = "spark.netloft.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 32 << 20
 
 _REQUIRED_SETTINGS = {
     # Dates, hours and folder names are UTC unless a job is given another zone.
@@ -103,27 +99,6 @@ def settle_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return settled, observation.get
 
 
-def size_in_bytes() -> Column:
-    """An aggregate that estimates, on the high side, the memory that a table takes."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 32), F.lit(0))
-
-
-def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
-    """Mark a join side of measured ``size`` for broadcast, or for a shuffle join beyond the limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return rows.hint("broadcast" if size <= limit else "merge")
-
-
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare the side of a join that other rows are looked up in.
-
-    It is settled and measured, and broadcast only if it proves small. Otherwise it enters a shuffle join as
-    a plain scan, the one shape in which adaptive execution splits the other side's hot keys.
-    """
-    settled, measured = settle_measured(rows, size=size_in_bytes())
-    return broadcast_if_small(settled, measured["size"])
-
-
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from netloft.operators.joins import lookup_side
 from netloft.operators.ordering import latest_per_key
-from netloft.session import lookup_side
 from netloft.sources.folders import Folder
 
 _DESCRIPTION = "_table.json"

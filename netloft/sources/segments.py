@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from contextlib import suppress
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ OUTCOMES = "crawl_fetch"
 CONTENT = "content"
 LINKS = "crawl_parse"
 
+_USED = "_USED"
+
 # Groups: segment and part. Folders within a part have the form name=value.
 _PLACE = r"/([^/=]+)/([^/=]+)(?:/[^/=]*=[^/]*)*/[^/]+\z"
 
@@ -55,6 +57,17 @@ class Segments:
         """The segments that have a part."""
         return list(self._folders(part))
 
+    @contextmanager
+    def consuming(self, part: str, names: Collection[str] | None = None) -> Iterator[list[str]]:
+        """The segments in ``names``, or else those whose part is still to be used by the next step.
+
+        The part is marked as used once the block has succeeded.
+        """
+        folders = self._folders(part)
+        chosen = folders.keys() - self._folders(f"{part}/{_USED}").keys() if names is None else folders.keys() & names
+        yield sorted(chosen)
+        self.folder.touch(f"{folders[name]}/{_USED}" for name in chosen)
+
     def read(self, part: str, names: Collection[str] | None = None, schema: str | None = None) -> DataFrame:
         """A part of all segments, or of those in ``names``, with ``segment``. Segments may lack the part."""
         columns = schema or StructType.fromJson(self.folder.read_json(f"_schemas/{part}.json"))

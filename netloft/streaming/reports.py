@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -40,9 +38,9 @@ class StreamingReport:
     def add_batch(self, logs: DataFrame, batch: int) -> None:
         """Take in a batch. The state records the batch's number, so one that is replayed isn't counted again."""
         hours = with_period(logs, self.time_column, Frequency.HOURLY, self.calendar)
-        starts = F.to_json(F.collect_set(F.unix_seconds("period_start")))
+        starts = F.collect_set(F.unix_seconds("period_start"))
         state, measured = settle_measured(report_state(hours, self.report), touched=starts)
-        touched = set(json.loads(measured["touched"]))
+        touched = set(measured["touched"])
         if batch > self.state.last_batch():
             if self.state.exists:
                 state = merge_state(state.unionByName(self.state.read(only=touched)), self.report)

@@ -6,12 +6,12 @@ import contextlib
 import io
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,16 +28,27 @@ def utc(text: str) -> datetime:
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
-    columns = [column.to_pylist() for column in result.toArrow().columns]
+    columns = [column.to_pylist(maps_as_pydicts="strict") for column in result.toArrow().columns]
     return list(zip(*columns))
 
 
+def values_of(spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind: str = "string") -> list:
+    """What a column function makes of each input."""
+    given = table(spark, f"value {kind}", [(value,) for value in inputs])
+    return [result for (result,) in rows_of(given.select(function(given["value"])))]
+
+
+def failing_at(rows: DataFrame, condition: str) -> DataFrame:
+    """The same rows, but computing them fails at one that meets a condition."""
+    return rows.repartition(4).where(f"assert_true(NOT ({condition}) OR rand() > 1, 'planned failure') IS NULL")
+
+
 def _comparable(rows: Iterable[tuple]) -> list[tuple]:
     def plain(value: object) -> object:
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
     def order(row: tuple) -> tuple:
-        return repr([value for value in row if not isinstance(value, float)]), repr(row)
+        return repr([value for value in row if not isinstance(value, float | dict)]), repr(row)
 
     return sorted((tuple(map(plain, row)) for row in rows), key=order)
 
