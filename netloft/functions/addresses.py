@@ -31,6 +31,11 @@ def ip_text(number: Column) -> Column:
     return F.when(number.isNotNull(), F.concat_ws(".", *octets))
 
 
+def ip_network(number: Column, prefix_bits: int = 24) -> Column:
+    """The dotted form of the network that an address lies in."""
+    return ip_text(number - number % (1 << (32 - prefix_bits)))
+
+
 def client_header(headers: Column) -> Column:
     """The name of the header that holds the client's address: a usable proxy header, else the peer."""
     usable = (F.when(~F.lower(headers[name]).isin("", "unknown"), name) for name in PROXY_HEADERS)

@@ -24,7 +24,9 @@ def matches(text: Column, pattern: str) -> Column:
 
 def trim(text: Column) -> Column:
     """Remove spaces and control characters, up to U+0020, from both ends."""
-    return F.btrim(text, F.lit(SPACE_AND_CONTROLS))
+    # Trimming by a set of characters is slow, and most text has nothing to trim.
+    is_padded = (text < "!") | (F.substring(text.cast("binary"), -1, 1) < F.lit(b"!"))
+    return F.when(is_padded, F.btrim(text, F.lit(SPACE_AND_CONTROLS))).otherwise(text)
 
 
 def lookup_form(text: Column) -> Column:

@@ -22,7 +22,8 @@ URL_IN_TEXT = (
 )
 
 # Groups: scheme, host, port, and file, which is the path with the query.
-_URL = r"(?is)\A(https?|ftp)://(?:[^/?#]*@)?([^/?#:@]+)(?::([0-9]*))?([/?][^#]*)?(?:#.*)?\z"
+_AUTHORITY = r"\A((?i:https?|ftp))://(?:[^/?#@]*+@)*+([^/?#:@]++)(?::([0-9]*+))?(?![^/?#])"
+_URL = f"{_AUTHORITY}([^#]*+)"
 _SCHEME, _HOST, _PORT, _FILE = 1, 2, 3, 4
 
 # URLs that no rule would change. Most are, and they cost this one match.
@@ -33,12 +34,12 @@ _DETOURS = (r"/\.*+[^/.][^/]*+/\.\./", r"\A(?:/\.\./)++", r"/{2,}+")
 
 
 def _part(url: Column, group: int) -> Column:
-    return F.regexp_extract(url, _URL, group)
+    return F.regexp_extract(url, _URL if group == _FILE else _AUTHORITY, group)
 
 
 def is_valid_url(url: Column) -> Column:
     """Whether the trimmed text reads ``scheme://[user@]host[:port][rest]`` with http, https or ftp."""
-    return trim(url).rlike(_URL)
+    return trim(url).rlike(_AUTHORITY)
 
 
 def url_host(url: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,25 +85,23 @@ def locate_addresses(
     An address takes the range with the greatest start at or below it, the narrowest of equal starts. It may
     lie past that range's end, unless ``strict`` is set. All other addresses get the default area.
 
-    Ranges become disjoint stretches, which are listed under equal-width bins. That makes the search an
-    equi-join on the bin against at most three rows per range, and the logs aren't shuffled for it.
+    Ranges become disjoint stretches, which are listed under about as many bins as there are ranges. That makes
+    the search an equi-join on the bin against at most two rows per range, and the logs aren't shuffled for it.
     """
     usable = ranges.where(F.col("start_ip") < _ADDRESSES).join(areas, "area_id", "left")
     starts = settle(latest_per_key(usable, ["start_ip"], [-F.col("end_ip")]))
-    block = F.shiftright("start_ip", 24)
-    blocks = starts.groupBy(block).agg(F.min("start_ip"), F.max("start_ip"), F.count("*")).collect()  # 256 at most.
-    _, firsts, lasts, counts = zip(*blocks) if blocks else ((), [0], [0], [1])
-    width = max(1, (max(lasts) - min(firsts)) // sum(counts))
+    blocks = _blocks(starts)
 
     def bin_of(ip: Column) -> Column:
-        return F.floor(F.when(ip > max(lasts), max(lasts)).otherwise(ip) / width)
-
-    after_block = (min((first for first in firsts if first >> 24 > n), default=_ADDRESSES) for n in range(256))
-    next_start = F.coalesce(
-        F.lead("start_ip").over(Window.partitionBy(block).orderBy("start_ip")),
-        F.expr(f"array({', '.join(f'{start}L' for start in after_block)})")[block],
-    )
-    bins = F.explode(F.sequence(bin_of(F.col("start_ip")), bin_of(F.col("next_start") - 1)))
+        """An estimate, never falling as ``ip`` rises, of the number of ranges that start below it."""
+        block = blocks[_block_of(ip)]
+        into_block = F.greatest(F.least(ip, block["last"]), block["first"]) - block["first"]
+        return block["earlier"] + F.floor(into_block * block["density"])
+
+    start = F.col("start_ip")
+    in_block = Window.partitionBy(_block_of(start)).orderBy(start)
+    next_start = F.coalesce(F.lead(start).over(in_block), blocks[_block_of(start)]["following"])
+    bins = F.explode(F.sequence(bin_of(start), bin_of(F.col("next_start") - 1)))
     stretches = resource_side(starts.withColumn("next_start", next_start).withColumn("bin", bins))
 
     ip = F.col("ip")
@@ -116,6 +116,26 @@ def locate_addresses(
     )
 
 
+def _block_of(ip: Column) -> Column:
+    return F.shiftright(ip, 24)
+
+
+def _blocks(starts: DataFrame) -> Column:
+    """A literal array that tells how range starts lie in each of the 256 blocks of addresses, and around it."""
+    start = F.col("start_ip")
+    extents = starts.groupBy(_block_of(start)).agg(F.min(start), F.max(start), F.count("*")).collect()
+    found = {number: extent for number, *extent in extents}
+    blocks, earlier = [], 0
+    for number in range(256):
+        first, last, count = found.get(number, (0, 0, 0))
+        following = min((extent[0] for other, extent in found.items() if other > number), default=_ADDRESSES)
+        density = count / (last - first + 1)
+        blocks.append({"first": first, "last": last, "density": density, "earlier": earlier, "following": following})
+        earlier += count
+    schema = "array<struct<first:bigint,last:bigint,density:double,earlier:bigint,following:bigint>>"
+    return F.from_json(F.lit(json.dumps(blocks)), schema)
+
+
 def roll_up_areas(state: DataFrame, report: Report) -> DataFrame:
     """Count the state of a report by ``area_id`` in each area's province and country as well."""
     return merge_state(state.withColumn("area_id", F.explode(area_lineage(F.col("area_id")))), report)

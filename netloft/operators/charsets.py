@@ -16,7 +16,7 @@ _SMOOTHING = 0.5
 
 
 def byte_features(body: Column) -> Column:
-    """Each byte above 127 with the byte after it, as the sets of values that they occur with.
+    """A feature for each distinct pair of a byte above 127 and the byte after it.
 
     A feature is a small number that keeps the lead byte, the upper half of the next, and whether the body as
     a whole is valid UTF-8. ASCII gives none, so a declaration in the page can't give the answer away.
@@ -38,12 +38,13 @@ class CharsetModel:
     def learn(cls, pages: DataFrame) -> CharsetModel:
         """Learn from pages that have ``features`` and a ``declared`` charset."""
         sightings = pages.select("declared", F.posexplode("features").alias("place", "feature"))
-        counts, totals = [], {"features": F.count("*")}
+        counts = {}
         for charset in _CHARSETS:
             declared = F.col("declared") == charset
-            counts += [F.count_if(declared).alias(charset), F.count_if(declared & (F.col("place") == 0)).alias(f"pages {charset}")]
-            totals |= {name: F.sum(name) for name in (charset, f"pages {charset}")}
-        table, seen = settle_measured(sightings.groupBy("feature").agg(*counts), **totals)
+            counts[charset] = F.count_if(declared)
+            counts[f"pages {charset}"] = F.count_if(declared & (F.col("place") == 0))
+        by_feature = sightings.groupBy("feature").agg(*(count.alias(name) for name, count in counts.items()))
+        table, seen = settle_measured(by_feature, features=F.count("*"), **{name: F.sum(name) for name in counts})
         learned = [charset for charset in _CHARSETS if seen[charset]]
         weights = (
             F.log((F.col(charset) + _SMOOTHING) / (seen[charset] + _SMOOTHING * seen["features"])).alias(charset)

@@ -53,10 +53,13 @@ STATE_COLUMNS = (
 
 DAY_MS = 86_400_000
 DEFAULT_INTERVAL = 2_592_000
+MAX_INTERVAL_MS = 90 * DAY_MS
 RETRY_LIMIT = 3
 
 
-def normalize_urls(rows: DataFrame, column: str = "url", schemes: Sequence[str] = FULLY_NORMALIZED_SCHEMES) -> DataFrame:
+def normalize_urls(
+    rows: DataFrame, column: str = "url", schemes: Sequence[str] = FULLY_NORMALIZED_SCHEMES
+) -> DataFrame:
     """The rows whose URL is valid, with that URL normalized."""
     url = F.col(column)
     # Never null, so that a later join adds no null test that would normalize each URL a second time.
@@ -72,6 +75,11 @@ def is_fetch_outcome(status: Column) -> Column:
     return status.between(Status.FETCH_SUCCESS, Status.FETCH_NOT_MODIFIED)
 
 
+def is_due(next_fetch_time: Column, now: int, max_interval_ms: int = MAX_INTERVAL_MS) -> Column:
+    """Whether a time has come. One further ahead than the maximum interval can't be right and counts too."""
+    return (next_fetch_time <= now) | (next_fetch_time > now + max_interval_ms)
+
+
 def unfetched_entry(now: int, **given: Column) -> dict[str, Column]:
     """The columns, other than ``url``, of an entry that is new at ``now``."""
     return {
@@ -150,7 +158,7 @@ class Selection:
         if self.types is not None:
             test &= F.coalesce(F.col("attrs")["type"].isin(list(self.types)), F.lit(False))
         if self.due_only:
-            test &= F.col("fetch_time") <= self.now
+            test &= is_due(F.col("fetch_time"), self.now)
         return test
 
 
@@ -173,7 +181,8 @@ def assign_segments(candidates: DataFrame, selection: Selection) -> DataFrame:
 
 def with_list_positions(taken: DataFrame) -> DataFrame:
     """Add each URL's ``position`` in its fetch list. A list is no longer than a segment."""
-    return taken.withColumn("position", F.row_number().over(Window.partitionBy("segment_no", "fetch_list").orderBy("url")))
+    in_list = Window.partitionBy("segment_no", "fetch_list").orderBy("url")
+    return taken.withColumn("position", F.row_number().over(in_list))
 
 
 def latest_captures(responses: DataFrame) -> DataFrame:
@@ -211,11 +220,13 @@ def update_entries(
         "fetch": outcomes.where(is_fetch_outcome(F.col("status"))).select("outcome_id", *STATE_COLUMNS),
         "link": links.select("url", "link_id", "fetch_interval", "attrs"),
     }
-    latest = tag_union(inputs, ["url"]).groupBy("url").agg(
-        F.expr("max_by(old, if(kind = 'old', (old.fetch_time, old.entry_id), NULL)) AS old"),
-        F.expr("max_by(fetch, if(kind = 'fetch', (fetch.fetch_time, fetch.outcome_id), NULL)) AS fetch"),
-        F.expr("max_by(link, link.link_id) AS link"),
-    )
+    orders = {
+        "old": "old.fetch_time, old.entry_id",
+        "fetch": "fetch.fetch_time, fetch.outcome_id, fetch.retries",
+        "link": "link.link_id",
+    }
+    picks = (f"max_by({kind}, if(kind = '{kind}', ({order}), NULL)) AS {kind}" for kind, order in orders.items())
+    latest = tag_union(inputs, ["url"]).groupBy("url").agg(*map(F.expr, picks))
     old, fetch, link = F.col("old"), F.col("fetch"), F.col("link")
     is_retry = fetch.status == Status.FETCH_RETRY
     after_retry = F.when(fetch.retries + 1 < retry_limit, Status.UNFETCHED).otherwise(Status.GONE)

@@ -30,7 +30,14 @@ TYPE_SUFFIXES = {
 }
 
 # The value with which records mark a number of each type as unset: the type's MIN_VALUE on the JVM.
-UNSET = {"tinyint": -(2**7), "smallint": -(2**15), "int": -(2**31), "bigint": -(2**63), "float": 2.0**-149, "double": 2.0**-1074}
+UNSET = {
+    "tinyint": -(2**7),
+    "smallint": -(2**15),
+    "int": -(2**31),
+    "bigint": -(2**63),
+    "float": 2.0**-149,
+    "double": 2.0**-1074,
+}
 
 
 def typed_fields(schema: T.StructType, texts: Collection[str] = (), dates: Collection[str] = ()) -> Column:

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloft.session import settle_measured
+from netloft.session import session_setting, settle, settle_measured
 
 RESOURCE_LIMIT_SETTING = "spark.netloft.resourceBroadcastBytes"
 DEFAULT_RESOURCE_LIMIT = 256 << 20
@@ -47,6 +47,15 @@ def measured_resource(rows: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return _measured_side(rows, limit, **measures)
 
 
+def partitioned_side(rows: DataFrame, key: str) -> DataFrame:
+    """A large side with distinct keys that is joined many times, and is shuffled and sorted for that only once."""
+    settled = settle(rows)
+    laid_out = settled.repartition(max(settled.rdd.getNumPartitions(), 1), key).sortWithinPartitions(key)
+    # A checkpoint remembers its partitioning only if the plan isn't adaptive.
+    with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return settle(laid_out).hint("merge")
+
+
 def _measured_side(rows: DataFrame, limit: int, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     lengths = [str(16 * len(rows.columns))]
     for name, data_type in rows.dtypes:

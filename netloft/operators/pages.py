@@ -125,12 +125,12 @@ def extract_meta(responses: DataFrame) -> DataFrame:
     )
 
 
-def page_links(ignore_tags: Sequence[str] = (), pattern: str | None = None) -> Column:
+def page_links(ignore_tags: Sequence[str] = (), pattern: str | None = None, repeats: bool = False) -> Column:
     """A page's links as ``array<struct<url, place, tag, anchor>>``, from its ``url`` and ``LINK_FINDINGS``.
 
     Targets are resolved against the base, inherit its ``;parameters`` and are normalized; the first element
-    with a URL describes it. Left out are nofollow pages and links, POST forms, hollow anchors and forms,
-    ``ignore_tags``, and URLs that don't wholly match ``pattern``.
+    with a URL describes it, unless ``repeats`` are wanted. Left out are nofollow pages and links, POST forms,
+    hollow anchors and forms, ``ignore_tags``, and URLs that don't wholly match ``pattern``.
     """
 
     def is_followed(element: Column) -> Column:
@@ -139,7 +139,7 @@ def page_links(ignore_tags: Sequence[str] = (), pattern: str | None = None) -> C
 
     def links_from(base: Column) -> Column:
         def link(element: Column, place: Column) -> Column:
-            target = _with_parameters_of(base, trim(element.target))
+            target = bind(trim(element.target), lambda text: _with_parameters_of(base, text))
             url = bind(bind(target, lambda text: resolve_url(base, text)), normalize_url)
             members = {"url": url, "place": place, "tag": element.tag, "anchor": element.anchor}
             return F.struct(*(value.alias(name) for name, value in members.items()))
@@ -151,7 +151,8 @@ def page_links(ignore_tags: Sequence[str] = (), pattern: str | None = None) -> C
         return F.filter(links, lambda link, place: ~F.get(links, place - 1).url.eqNullSafe(link.url))
 
     base = F.coalesce(resolve_url(F.col("url"), F.col("base")), F.col("url"))
-    return F.when(is_nofollow(), F.array()).otherwise(bind(F.sort_array(bind(base, links_from)), first_per_url))
+    links = bind(base, links_from)
+    return F.when(is_nofollow(), F.array()).otherwise(links if repeats else bind(F.sort_array(links), first_per_url))
 
 
 def _with_parameters_of(base: Column, target: Column) -> Column:
@@ -161,10 +162,12 @@ def _with_parameters_of(base: Column, target: Column) -> Column:
     return F.when(base.contains(";") & ~target.contains(";"), inheriting).otherwise(target)
 
 
-def extract_links(responses: DataFrame, ignore_tags: Sequence[str] = (), pattern: str | None = None) -> DataFrame:
+def extract_links(
+    responses: DataFrame, ignore_tags: Sequence[str] = (), pattern: str | None = None, repeats: bool = False
+) -> DataFrame:
     """One row per page and linked ``url``, with ``tag`` and ``anchor``. The page's own URL becomes ``src``."""
     others = responses.drop("url", "headers", "content").columns
-    links = F.inline(page_links(ignore_tags, pattern))
+    links = F.inline(page_links(ignore_tags, pattern, repeats))
     return read_pages(responses, LINK_FINDINGS).select(*others, F.col("url").alias("src"), links).drop("place")
 
 
@@ -185,14 +188,18 @@ def xpath_field(field: XPathField) -> Column:
     if field.take == "markup":
         span = F.split(F.xpath_string("xml", F.lit(f"({field.path})[1]/@{SPAN_ATTRIBUTE}")), ",")
         markup = bind(span.try_cast("array<int>"), lambda at: F.substr("xml", F.get(at, 0) + 1, F.get(at, 1)))
-        return F.translate(F.regexp_replace(markup, f' {SPAN_ATTRIBUTE}="[0-9,]*"', ""), CONTROL_STAND_INS, CONTROLS)
-    nodes = F.xpath("xml", F.lit(field.path))
-    values = F.array_remove(F.transform(nodes, lambda node: trim(F.translate(node, CONTROL_STAND_INS, CONTROLS))), "")
+        return _with_controls(F.regexp_replace(markup, f' {SPAN_ATTRIBUTE}="[0-9,]*"', ""))
+    nodes = F.transform(F.xpath("xml", F.lit(field.path)), _with_controls)
+    values = F.array_remove(F.transform(nodes, trim), "")
     if field.take == "links":
         values = F.transform(values, lambda target: bind(resolve_url(F.col("url"), target), normalize_url))
     return F.array_join(values, "\n")
 
 
+def _with_controls(text: Column) -> Column:
+    return F.translate(text, CONTROL_STAND_INS, CONTROLS)
+
+
 def extract_fields(responses: DataFrame, fields: Mapping[str, XPathField]) -> DataFrame:
     """Add a column for each named field. Element and attribute names in paths are lower-case."""
     columns = {name: xpath_field(field) for name, field in fields.items()}

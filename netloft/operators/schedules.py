@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netloft.operators.crawl import DAY_MS, Status, current_entries, is_fetch_outcome
+from netloft.operators.crawl import DAY_MS, MAX_INTERVAL_MS, Status, current_entries, is_due, is_fetch_outcome
 from netloft.operators.ordering import latest_per_key
 
 
@@ -16,11 +16,11 @@ def _latest_outcomes(outcomes: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(needed, ["url"], ["fetch_time", "outcome_id"])
 
 
-def fixed_schedule(outcomes: DataFrame, now: int, max_interval_ms: int = 90 * DAY_MS) -> DataFrame:
+def fixed_schedule(outcomes: DataFrame, now: int, max_interval_ms: int = MAX_INTERVAL_MS) -> DataFrame:
     """Each URL's next fetch after its latest outcome: one interval on, or a day on for a retry.
 
     A gone page's interval grows by half. Once that passes the maximum the page is marked for ``refetch`` and
-    starts over at nine tenths of it. A time further ahead than the maximum can't be right and counts as due.
+    starts over at nine tenths of it.
     """
     is_retry, is_gone = F.col("status") == Status.FETCH_RETRY, F.col("status") == Status.FETCH_GONE
     interval = F.col("fetch_interval") * F.when(is_gone, 1500).otherwise(1000)
@@ -33,7 +33,7 @@ def fixed_schedule(outcomes: DataFrame, now: int, max_interval_ms: int = 90 * DA
         next_time.alias("next_fetch_time"),
         retries.alias("retries"),
         refetch.alias("refetch"),
-        ((next_time <= now) | (next_time > now + max_interval_ms)).alias("due"),
+        is_due(next_time, now, max_interval_ms).alias("due"),
     )
 
 

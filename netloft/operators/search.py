@@ -37,12 +37,15 @@ def keyword_search(searches: DataFrame, postings: DataFrame, lexicon: Lexicon) -
     in_search = Window.partitionBy("search_id")
     length = F.length("term")
     single = length == 1
-    # Touching characters advance in step with their count, so the difference names their phrase.
+    # A search's parts are its phrases, numbered from 0 up, and its longer tokens, numbered from -1 down.
+    # Touching characters advance in step with their count, so the difference of the two names their phrase.
     phrase = F.col("start_pos") + 1 - F.count_if(single).over(in_search.orderBy("start_pos"))
-    tokens = _search_tokens(searches, lexicon).withColumn("part", F.when(single, phrase).otherwise(-1 - F.col("start_pos")))
+    part = F.when(single, phrase).otherwise(-1 - F.col("start_pos"))
+    tokens = _search_tokens(searches, lexicon).withColumn("part", part)
+    longer_ones_prevail = F.sum(F.when(single, -1).otherwise(length)).over(in_search) > 0
     needs = {
         "n_parts": F.size(F.collect_set("part").over(in_search)),
-        "n_quick": F.when(F.sum(F.when(single, -1).otherwise(length)).over(in_search) > 0, F.count_if(~single).over(in_search)),
+        "n_quick": F.when(longer_ones_prevail, F.count_if(~single).over(in_search)),
     }
     parts = tokens.withColumns(needs | {"part_size": F.count("*").over(Window.partitionBy("search_id", "part"))})
 

@@ -1,13 +1,14 @@
 """Cutting mixed Chinese and Latin text into tokens.
 
-Text becomes one row per character. Patterns tell which runs of letters or digits start there, a join with the
-dictionary tells which words do, and a window over the resulting spans removes repeats and finds overlaps.
-Only the raw text is shuffled, once, by its first key. Everything after that, including a caller's grouping by
-that key, stays within the partition as long as the dictionary is small enough to broadcast.
+Patterns find the runs of letters and digits, a join with the dictionary finds the words that start at each
+character, and a window over the resulting spans removes repeats and finds overlaps. To find candidates, only the
+raw text is shuffled, once, by its first key. Everything after that, including a caller's grouping by that key,
+stays within the partition as long as the dictionary is small enough to broadcast.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import string
 from bisect import bisect_left
@@ -24,6 +25,11 @@ from netloft.operators.joins import measured_resource
 # Chinese numerals, in their plain, financial and traditional forms.
 NUMERALS = "一二两三四五六七八九十零壹贰叁肆伍陆柒捌玖拾百千万亿佰仟萬億兆卅廿"
 
+# A pattern tests a range far faster than a set of scattered characters. So while patterns run, the numerals are
+# swapped for these Latin-1 letters, which by then have been blanked out of the text as separators.
+_NUMERAL_STAND_INS = "".join(chr(0xC0 + place) for place in range(len(NUMERALS)))
+_NUMERAL = f"{_NUMERAL_STAND_INS[0]}-{_NUMERAL_STAND_INS[-1]}"
+
 # Hangul, kana, Han and half-width forms: characters that are a token by themselves if nothing covers them.
 CJK = (
     r"\u1100-\u11ff\u3040-\u30ff\u3130-\u318f\u31f0-\u31ff\u3400-\u4dbf"
@@ -31,20 +37,21 @@ CJK = (
 )
 
 # Token types that are runs: the characters that start one, and the pattern of its rest.
-RUNS = {
+_RUNS = {
     "english": ("a-z", "[a-z]*"),
     "arabic": ("0-9", "(?:[0-9,.]*[0-9])?"),
     "mixed": ("a-z0-9", "[a-z0-9#&+.@_-]*"),
-    "numeral": (NUMERALS, f"[{NUMERALS}]*"),
+    "numeral": (_NUMERAL, f"[{_NUMERAL}]*"),
 }
 
 # A span gets the first of these types that fits it.
 TYPES = ("english", "arabic", "mixed", "unit", "word", "numeral", "char")
-_CHAR = TYPES.index("char")
+_UNIT, _WORD, _CHAR = (TYPES.index(name) for name in ("unit", "word", "char"))
 
 # Any other character only separates, so no token reaches across one.
-_TOKEN_CHARACTER = rf"[a-z0-9#&+.@_,\-{CJK}]"
+_SEPARATOR = rf"[^a-z0-9#&+.@_,\-{CJK}]"
 _CHUNK_LENGTH = 2000
+_STRIDE = 24
 
 
 class Lexicon:
@@ -64,9 +71,9 @@ class Lexicon:
         def on(*names: str) -> Column:
             return F.bool_or(F.col("list_name").isin(list(names)))
 
-        entries = word_lists.groupBy(lookup_form(F.col("line")).alias("entry")).agg(
-            (on(*words) & ~on(*disabled)).alias("is_word"), on("units").alias("is_unit"), on("stopwords").alias("is_stop")
-        )
+        roles = {"is_word": on(*words) & ~on(*disabled), "is_unit": on("units"), "is_stop": on("stopwords")}
+        lines = word_lists.groupBy(lookup_form(F.col("line")).alias("entry"))
+        entries = lines.agg(*(role.alias(name) for name, role in roles.items()))
         return cls(entries.where("entry <> '' AND (is_word OR is_unit OR is_stop)"))
 
     def without_stop_words(self, tokens: DataFrame) -> DataFrame:
@@ -90,7 +97,10 @@ def all_tokens(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexi
 
 
 def smart_tokens(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon) -> DataFrame:
-    """One segmentation without overlaps, in which numbers are merged with their units."""
+    """One segmentation without overlaps, in which numbers are merged with their units.
+
+    Spans that overlap form a cluster. Only the shapes of clusters with rival tokens go to Python to be decided.
+    """
     cluster = F.max(F.when(~F.col("overlaps"), F.col("start_pos"))).over(_reading_order(keys))
     token = F.struct("start_pos", (-F.col("end_pos")).alias("longest_first"), "rank", "end_pos", "term")
     clusters = (
@@ -100,8 +110,9 @@ def smart_tokens(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Le
         .groupBy(*keys, "chunk", "cluster")
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"), F.count_if(F.col("rank") != _CHAR).alias("rivals"))
     )
-    contested = (F.when(F.col("rivals") > 1, F.col("tokens")[name]) for name in ("start_pos", "end_pos", "rank"))
-    decided = clusters.withColumn("chosen", F.arrow_udf(_choose_in_clusters, "array<int>")(*contested))
+    shape = f"transform(tokens, t -> array(t.start_pos - cluster, t.end_pos - cluster, int(t.rank = {_CHAR})))"
+    contested = F.expr(f"if(rivals > 1, string({shape}), NULL)")
+    decided = clusters.withColumn("chosen", F.arrow_udf(_choose_in_clusters, "array<int>")(contested))
     chosen = decided.withColumn("place", F.explode(F.coalesce("chosen", F.array(F.lit(0))))).selectExpr(
         *keys,
         "chunk",
@@ -115,33 +126,54 @@ def _reading_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "chunk").orderBy("start_pos", F.desc("end_pos"), "rank")
 
 
-def _characters(texts: DataFrame, keys: Sequence[str], column: str, lookahead: int) -> DataFrame:
-    """A row per token character: its ``place`` in its ``chunk``, the text ``ahead``, and the runs starting there.
+def _chunks(texts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Folded ``characters`` with spaces for separators, cut between tokens; ``chunk`` is the offset of the cut.
 
-    A run's column holds the run where one starts, empty text where the gap between two starts, and else null.
-    Long texts are first cut between tokens into chunks, which bounds every array and window.
+    However long a text is, this bounds the arrays and windows that follow.
     """
-    cut = F.regexp_extract_all(fold(F.col(column)), F.lit(f"(?s).{{1,{_CHUNK_LENGTH}}}+{_TOKEN_CHARACTER}*+"), 0)
-    offsets = "aggregate(chunks, array(0), (starts, chunk) -> starts || array(element_at(starts, -1) + length(chunk)))"
-    chunks = (
+    spaced = F.regexp_replace(fold(F.col(column)), _SEPARATOR, " ")
+    cuts = F.regexp_extract_all(spaced, F.lit(f".{{1,{_CHUNK_LENGTH}}}+[^ ]*+"), 0)
+    offsets = "aggregate(cuts, array(0), (starts, cut) -> starts || array(element_at(starts, -1) + length(cut)))"
+    return (
         texts.select(*keys, column)
         .repartition(keys[0])
-        .select(*keys, once(cut).alias("chunks"))
-        .selectExpr(*keys, f"inline(arrays_zip(chunks, {offsets})) AS (characters, chunk)")
+        .select(*keys, once(cuts).alias("cuts"))
+        .selectExpr(*keys, f"inline(arrays_zip(cuts, {offsets})) AS (characters, chunk)")
+        .where("characters IS NOT NULL")
     )
 
-    def runs_by_place(first: str, rest: str) -> Column:
-        def padded(piece: Column) -> Column:
-            blanks = F.array_repeat(F.lit(None).cast("string"), F.length(piece) - 1)
-            return F.concat(F.array(F.when(piece.rlike(rf"\A[{first}]"), piece).otherwise("")), blanks)
 
-        pieces = F.regexp_extract_all("characters", F.lit(f"[{first}]{rest}|[^{first}]+"), 0)
-        return F.flatten(F.transform(pieces, padded))
+def _leads(chunks: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
+    """Where a token of each ``rank`` may start, with the ``lead`` there: a whole run, or text to look up.
 
-    ahead = F.regexp_extract_all("characters", F.lit(f"(?s)(?=({_TOKEN_CHARACTER}{{0,{lookahead}}}+))."), 1)
-    by_place = F.arrays_zip(ahead.alias("ahead"), *(runs_by_place(*run).alias(name) for name, run in RUNS.items()))
-    places = chunks.select(*keys, "chunk", F.posexplode(by_place).alias("place", "here"))
-    return places.select(*keys, "chunk", "place", "here.*").where("ahead <> ''")
+    Spark's patterns give no offsets. So each rank's pattern tiles the chunk with pieces that begin at a lead,
+    and a running sum of their lengths places them. Words may start anywhere; their pieces are strides.
+    """
+    runs = {name: f"[{first}]{rest}" for name, (first, rest) in _RUNS.items()}
+    tilings = {name: f"({runs[name]})?[^{first}]*+" for name, (first, _) in _RUNS.items()} | {
+        "unit": rf"(?:\A|(?=(.{{0,{longest}}})))[^0-9{_NUMERAL}]*+(?:{runs['arabic']}|{runs['numeral']})?",
+        "word": f"(?=(.{{1,{_STRIDE + longest}}})).{{1,{_STRIDE}}}+ *+",
+    }
+
+    def tiles(pattern: str) -> Column:
+        pieces, leads = (F.regexp_extract_all("characters", F.lit(pattern), group) for group in (0, 1))
+        return F.arrays_zip(pieces.alias("piece"), leads.alias("lead"))
+
+    so_far = Window.partitionBy(*keys, "chunk", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    by_rank = F.array(*(tiles(tilings[name]) for name in TYPES[:_CHAR]))
+    return (
+        chunks.withColumn("characters", F.translate("characters", NUMERALS, _NUMERAL_STAND_INS))
+        .select(*keys, "chunk", F.posexplode(by_rank).alias("rank", "tiles"))
+        .selectExpr(*keys, "chunk", "rank", "posexplode_outer(tiles) AS (place, tile)")
+        .selectExpr(*keys, "chunk", "rank", "place", "tile.lead", "length(tile.piece) AS size")
+        .where("size > 0")
+        .withColumn("offset", F.sum("size").over(so_far).cast("int") - F.col("size"))
+        .where("lead <> ''")
+        .withColumn("lead", once(F.translate("lead", _NUMERAL_STAND_INS, NUMERALS)))
+        .withColumn("step", F.expr(f"explode(sequence(0, if(rank = {_WORD}, least(size, {_STRIDE}) - 1, 0)))"))
+        .withColumn("lead", F.expr(f"if(rank = {_WORD}, substring(lead, step + 1, {longest}), lead)"))
+        .selectExpr(*keys, "chunk", "rank", "chunk + offset + step AS start_pos", "lead")
+    )
 
 
 def _spans(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon) -> DataFrame:
@@ -150,52 +182,46 @@ def _spans(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon)
     In reading order, a span ``overlaps`` if an earlier one reaches into it, and is ``repeated`` if the one
     before it is the same.
     """
-    entries = lexicon.entries.where("is_word OR is_unit")
-    short = entries.where("length(entry) = 1").select(F.struct("entry", "is_word", "is_unit").alias("short"))
-    long = entries.where("length(entry) > 1").select(F.struct("entry", "is_word", "is_unit").alias("long"))
-    looked_up = (
-        _characters(texts, keys, column, lexicon.longest)
-        .join(short, F.expr("left(ahead, 1) = short.entry"), "left")
-        .join(long, F.expr("left(ahead, 2) = left(long.entry, 2) AND startswith(ahead, long.entry)"), "left")
-    )
-    after_number = "place > 0 AND (arabic = '' OR numeral = '')"
-    candidates = [(name, name) for name in RUNS]
-    for entry in ("short", "long"):
-        candidates.append(("unit", f"if({entry}.is_unit AND {after_number}, {entry}.entry, NULL)"))
-        candidates.append(("word", f"if({entry}.is_word, {entry}.entry, NULL)"))
-    candidates.append(("char", "if(ahead > chr(127), left(ahead, 1), NULL)"))
-    ranks = tuple(TYPES.index(name) for name, _ in candidates)
+    ranks = f"array_compact(array(if(is_unit, {_UNIT}, NULL), if(is_word, {_WORD}, NULL)))"
+    entries = lexicon.entries.where("NOT contains(entry, ' ')").selectExpr("entry", f"explode({ranks})")
+    short = entries.where("length(entry) = 1").toDF("short", "short_rank")
+    long = entries.where("length(entry) > 1").toDF("long", "long_rank")
+    character = "if(ascii(lead) > 127, left(lead, 1), NULL)"
+    own = f"CASE rank WHEN {_WORD} THEN {character} WHEN {_UNIT} THEN NULL ELSE lead END"
     spans = (
-        looked_up.selectExpr(
-            *keys,
-            "chunk",
-            "chunk + place AS start_pos",
-            f"posexplode(array({', '.join(term for _, term in candidates)})) AS (source, term)",
-        )
-        .where("term <> ''")
-        .selectExpr(*keys, "chunk", "start_pos", "start_pos + length(term) AS end_pos", "term", f"array{ranks}[source] AS rank")
+        _leads(_chunks(texts, keys, column), keys, lexicon.longest)
+        .join(short, F.expr("rank = short_rank AND left(lead, 1) = short"), "left")
+        .join(long, F.expr("rank = long_rank AND left(lead, 2) = left(long, 2) AND startswith(lead, long)"), "left")
+        .selectExpr("*", f"posexplode(array({own}, short, long)) AS (source, term)")
+        .where("term IS NOT NULL")
+        .withColumn("rank", F.expr(f"if(rank = {_WORD} AND source = 0, {_CHAR}, rank)"))
+        .selectExpr(*keys, "chunk", "start_pos", "start_pos + length(term) AS end_pos", "term", "rank")
     )
     order = _reading_order(keys)
-    reach = F.max("end_pos").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    same = [F.lag(name).over(order).eqNullSafe(F.col(name)) for name in ("start_pos", "end_pos")]
-    return spans.withColumns({"overlaps": F.coalesce(reach, F.lit(0)) > F.col("start_pos"), "repeated": same[0] & same[1]})
+    reach = F.coalesce(F.max("end_pos").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    same_start, same_end = (F.lag(name).over(order).eqNullSafe(F.col(name)) for name in ("start_pos", "end_pos"))
+    return spans.withColumns({"overlaps": reach > F.col("start_pos"), "repeated": same_start & same_end})
 
 
-def _choose_in_clusters(starts: pa.Array, ends: pa.Array, ranks: pa.Array) -> pa.Array:
-    """For each cluster, the places of its winning tokens and of the characters that those leave uncovered."""
+def _choose_in_clusters(shapes: pa.Array) -> pa.Array:
+    """For each cluster, the places of its winning tokens and of the characters that those leave uncovered.
+
+    A shape lists each span's start, end and whether it is a bare character. Few shapes differ, and each is
+    decided once.
+    """
 
-    def choose(starts: list[int], ends: list[int], ranks: list[int]) -> list[int]:
-        spans = list(zip(starts, ends))
-        winners = set(best_segmentation([span for span, rank in zip(spans, ranks) if rank != _CHAR]))
+    def choose(shape: str) -> list[int]:
+        spans = json.loads(shape)
+        winners = set(best_segmentation([(start, end) for start, end, is_character in spans if not is_character]))
         covered = {offset for span in winners for offset in range(*span)}
         return [
             place
-            for place, (span, rank) in enumerate(zip(spans, ranks))
-            if (span[0] not in covered if rank == _CHAR else span in winners)
+            for place, (start, end, is_character) in enumerate(spans)
+            if (start not in covered if is_character else (start, end) in winners)
         ]
 
-    clusters = zip(starts.to_pylist(), ends.to_pylist(), ranks.to_pylist())
-    return pa.array([choose(*cluster) if cluster[0] else None for cluster in clusters], pa.list_(pa.int32()))
+    distinct = shapes.dictionary_encode()
+    return pa.array(map(choose, distinct.dictionary.to_pylist()), pa.list_(pa.int32())).take(distinct.indices)
 
 
 def best_segmentation(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:

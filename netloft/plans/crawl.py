@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from netloft.functions.urls import is_valid_url
 from netloft.operators import crawl
 from netloft.operators.crawl import RETRY_LIMIT, STATE_COLUMNS, Selection, Status
+from netloft.operators.joins import partitioned_side
 from netloft.operators.ordering import latest_per_key
 from netloft.operators.pages import LINK_FINDINGS, fetched, page_links, read_pages
 from netloft.operators.parsers import STANDARD_PARSERS, Parser, audit_entries, linked_rows, parse_pages, record_types
@@ -62,7 +63,7 @@ def generate(table: SnapshotTable, segments: Segments, selection: Selection, for
         taken = crawl.with_list_positions(candidates.where(F.col("segment_no").isNotNull()))
         lists = taken.withColumns({"segment": name, "list": F.col("fetch_list")})
         stamped = entries.where(~selection.admits()).unionByName(candidates.select(*entries.columns))
-        table.install(stamped, together_with=[partial(segments.write, FETCH_LISTS, lists, ["list"], ["url"])])
+        table.install(stamped, together_with=[partial(segments.write, FETCH_LISTS, lists, "list", ["url"])])
 
 
 def _outcomes(attempts: DataFrame, *extra: str) -> DataFrame:
@@ -145,11 +146,13 @@ def append_audit_logs(responses: DataFrame, path: str, parsers: Mapping[str, Par
 def _linked_captures(responses: DataFrame) -> DataFrame:
     """Each URL's response with its ``links`` in place of its content.
 
-    Loops join this narrow table again and again, so page content is scanned and parsed only once.
+    Loops join this narrow table again and again. So page content is scanned and parsed only once, and the table
+    is laid out by URL, which leaves only each round's own URLs to be shuffled.
     """
     needed = responses.select("url", "response_id", "fetch_time", "code", "headers", "content")
     captures = crawl.latest_captures(needed.withColumn("content", F.when(F.col("code") == 200, F.col("content"))))
-    return settle(read_pages(captures, LINK_FINDINGS).select("url", "response_id", "code", page_links().alias("links")))
+    linked = read_pages(captures, LINK_FINDINGS).select("url", "response_id", "code", page_links().alias("links"))
+    return partitioned_side(linked, "url")
 
 
 def fetch_and_parse(
@@ -204,19 +207,27 @@ def crawl_to_the_end(
     if "round" not in table.notes:
         inject(table, seed_lines, now, force)
     captures = _linked_captures(responses)
-    while (number := table.notes.get("round", 0) + 1) <= (stop_after or number):
+    finished = table.notes.get("round", 0)
+    while stop_after is None or finished < stop_after:
         with table.locked(force):
-            entries = table.read()
-            frontier = entries.where(F.col("status") == Status.UNFETCHED).withColumns(
-                {"segment": F.lit(f"round-{number:06d}"), "round": F.lit(number)}
-            )
-            attempts, measured = settle_measured(crawl.attempt_fetches(frontier, captures, now), tried=F.count("*"))
-            outcomes, links = _outcomes(attempts, "round"), linked_rows(attempts)
-            if not measured["tried"]:
+            if not _crawl_round(table, segments, captures, now):
                 break
-            writes = [partial(segments.write, OUTCOMES, outcomes), partial(segments.write, LINKS, links)]
-            table.install(crawl.update_entries(entries, outcomes, links, now), together_with=writes, round=number)
-    return number - 1
+        finished = table.notes["round"]
+    return finished
+
+
+def _crawl_round(table: SnapshotTable, segments: Segments, captures: DataFrame, now: int) -> bool:
+    """Try every unfetched URL once; false if there is none."""
+    entries, number = table.read(), table.notes.get("round", 0) + 1
+    labels = {"segment": F.lit(f"round-{number:06d}"), "round": F.lit(number)}
+    frontier = entries.where(F.col("status") == Status.UNFETCHED).withColumns(labels)
+    attempts, measured = settle_measured(crawl.attempt_fetches(frontier, captures, now), tried=F.count("*"))
+    if not measured["tried"]:
+        return False
+    outcomes, links = _outcomes(attempts, "round"), linked_rows(attempts)
+    writes = [partial(segments.write, OUTCOMES, outcomes), partial(segments.write, LINKS, links)]
+    table.install(crawl.update_entries(entries, outcomes, links, now), together_with=writes, round=number)
+    return True
 
 
 def crawl_history(segments: Segments) -> DataFrame:

@@ -50,7 +50,7 @@ def write_typed_documents(
 
 @dataclass(frozen=True)
 class IndexChange:
-    """Documents ``added``, documents ``removed`` by replacement or deletion, and records ``skipped`` for lack of a key."""
+    """Documents ``added``, documents ``removed`` or replaced, and records ``skipped`` for lack of a key."""
 
     added: int = 0
     removed: int = 0
@@ -146,7 +146,8 @@ class SearchIndex:
 
         in_parallel(self.spark, [partial(write, name) for name in tables])
         earlier = {} if afresh else self._state["folders"]
-        state = self._state | {"size": size, "folders": earlier | {name: [*earlier.get(name, []), change] for name in tables}}
+        folders = earlier | {name: [*earlier.get(name, []), change] for name in tables}
+        state = self._state | {"size": size, "folders": folders}
         if "documents" in tables:
             state["schema"] = tables["documents"].schema.jsonValue()
         self._manifest.commit(self._version, state)

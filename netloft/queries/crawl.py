@@ -52,7 +52,8 @@ def injected_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = _crawl_table(spark, sf_dir)
     crawl.inject(table, read_table(spark, sf_dir, "inject_lines"), NOW)
     injected = F.col("entry_id").isNull().alias("injected")
-    return table.read().select("url", injected, "status", "fetch_time", "fetch_interval", "retries", "score", *_maps_as_text())
+    state = ["status", "fetch_time", "fetch_interval", "retries", "score"]
+    return table.read().select("url", injected, *state, *_maps_as_text())
 
 
 INJECTED_TABLE_SQL = f"""
@@ -81,7 +82,9 @@ def fetch_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Select everything that is up for fetching into segments of 1000 URLs and four lists; return the lists."""
     segments = _new_segments(spark)
     crawl.generate(_crawl_table(spark, sf_dir), segments, Selection(NOW, segment_size=1000, lists=4))
-    return segments.read(FETCH_LISTS).selectExpr("url", "status", "selected_at", "segment_no AS segment", "fetch_list", "position")
+    return segments.read(FETCH_LISTS).selectExpr(
+        "url", "status", "selected_at", "segment_no AS segment", "fetch_list", "position"
+    )
 
 
 def capped_fetch_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,7 +134,9 @@ def parsed_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     crawl.parse(segments, fetched(spread(read_table(spark, sf_dir, "http_responses"))))
     parts = {"link": LINKS, "article": "article", "error": crawl.PARSE_ERRORS}
     stored = union_all(segments.read(part).withColumn("kind", F.lit(kind)) for kind, part in parts.items())
-    return stored.selectExpr("response_id", "kind", "url", "title", "attrs['urlType'] AS url_type", "attrs['web'] AS web")
+    return stored.selectExpr(
+        "response_id", "kind", "url", "title", "attrs['urlType'] AS url_type", "attrs['web'] AS web"
+    )
 
 
 def updated_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -166,6 +171,16 @@ FROM merged
 """
 
 
+def segment_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Select, fetch, parse and update as four jobs that meet only in stored segments; return the new table."""
+    table, segments = _crawl_table(spark, sf_dir), _new_segments(spark)
+    crawl.generate(table, segments, Selection(NOW))
+    crawl.fetch_segments(segments, read_table(spark, sf_dir, "http_responses"), NOW)
+    crawl.parse_segments(segments)
+    crawl.update_from_segments(table, segments, NOW)
+    return table.read().select("url", "status", "fetch_time", "retries")
+
+
 def whole_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Crawl from the start URLs until nothing is left to fetch; return the final table with each URL's history."""
     table, segments = SnapshotTable(spark, work_folder(spark, "crawl-table")), _new_segments(spark)

@@ -81,7 +81,8 @@ def rolled_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_partitioned(read_table(spark, sf_dir, "outlinks"), folder, [Level("segment")], rows_per_file=1000)
     # Segments are never null, so the folder for missing values holds the one with an empty name.
     rows = read_partitioned(spark, folder).select("segment", "link_id", "_metadata.file_name").fillna({"segment": ""})
-    links = rows.groupBy("segment").agg(F.count("*").alias("n_rows"), F.count_distinct("link_id").alias("distinct_links"))
+    distinct_links = F.count_distinct("link_id").alias("distinct_links")
+    links = rows.groupBy("segment").agg(F.count("*").alias("n_rows"), distinct_links)
     sizes = rows.groupBy("segment", "file_name").count()
     files = sizes.groupBy("segment").agg(F.count("*").alias("n_files"), F.max("count").alias("max_file_rows"))
     return links.join(files, "segment")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netloft.functions import text
-from netloft.functions.addresses import client_header, ip_number, ip_text
+from netloft.functions.addresses import client_header, ip_network, ip_number
 from netloft.functions.evaluation import once
 from netloft.functions.times import expand_template
 from netloft.operators.history import flag_changes, sign_records
@@ -23,7 +23,7 @@ def client_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     ip = F.col("ip")
     return requests.withColumn("ip", ip_number(F.col("client_ip"))).select(
-        *requests.columns, ip.isNotNull().alias("valid"), ip, ip_text(ip - ip % 256).alias("network")
+        *requests.columns, ip.isNotNull().alias("valid"), ip, ip_network(ip).alias("network")
     )
 
 
@@ -101,9 +101,9 @@ def result_list_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     lists = logs.withColumn("pieces", once(text.split_items(F.col("ret_list")))).withColumns(
         {"first_three": F.array_join(F.slice(items, 1, 3), ","), "reversed": F.array_join(F.reverse(items), ", ")}
     )
-    piece = F.col("piece")
+    item, code = text.trim(F.col("piece")).alias("item"), text.to_int(F.col("piece")).alias("code")
     return lists.select("*", F.posexplode("pieces").alias("position", "piece")).select(
-        "log_id", "position", text.trim(piece).alias("item"), text.to_int(piece).alias("code"), "first_three", "reversed"
+        "log_id", "position", item, code, "first_three", "reversed"
     )
 
 

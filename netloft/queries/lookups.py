@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloft.functions.addresses import area_level, canonical_area_id
+from netloft.functions.addresses import area_level, canonical_area_id, ip_network
 from netloft.functions.periods import Frequency
 from netloft.operators import areas
 from netloft.operators.dictionaries import build_dictionaries, encode_columns
@@ -34,8 +34,8 @@ def _range_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return settle(areas.parse_range_lines(read_table(spark, sf_dir, "ip_lines")))
 
 
-def _located(logs: DataFrame, lines: DataFrame) -> DataFrame:
-    return areas.locate_addresses(logs, F.col("client_ip"), areas.range_table(lines), areas.area_table(lines))
+def _located(logs: DataFrame, lines: DataFrame, strict: bool = False) -> DataFrame:
+    return areas.locate_addresses(logs, F.col("client_ip"), areas.range_table(lines), areas.area_table(lines), strict)
 
 
 def ip_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,6 +63,20 @@ FROM logs ASOF LEFT JOIN narrowest ON coalesce(ip, -1) >= start_ip LEFT JOIN are
 """
 
 
+def uncovered_networks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The /24 networks with traffic that a strict lookup can't place, which shows where the range file needs work."""
+    logs = read_table(spark, sf_dir, "service_logs").select("client_ip", "uid")
+    unplaced = _located(logs, _range_lines(spark, sf_dir), strict=True).where("ip IS NOT NULL AND NOT in_range")
+    networks = unplaced.groupBy(ip_network(F.col("ip")).alias("network"))
+    return networks.agg(F.count("*").alias("calls"), F.count_distinct("uid").alias("users"))
+
+
+UNCOVERED_NETWORKS_SQL = f"""
+SELECT regexp_replace(client_ip, '[0-9]+$', '0') AS network, count(*) AS calls, count(DISTINCT uid) AS users
+FROM service_logs JOIN ({LOCATED_LOGS_SQL}) USING (log_id) WHERE ip IS NOT NULL AND NOT in_range GROUP BY network
+"""
+
+
 def area_name_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The area ids that the range file spells in more than one way, and the spelling that wins."""
     return areas.name_conflicts(_range_lines(spark, sf_dir))

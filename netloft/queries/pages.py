@@ -108,8 +108,8 @@ def scraped_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sign each capture's unpacked bytes and tell whether they differ from the URL's capture before."""
-    modified = parse_http_date(http.header_value(F.col("headers"), "Last-Modified"))
-    pages = _pages(spark, sf_dir, "url", "fetch_time").withColumn("modified_time", F.coalesce(F.unix_millis(modified), F.lit(0)))
+    modified = F.unix_millis(parse_http_date(http.header_value(F.col("headers"), "Last-Modified")))
+    pages = _pages(spark, sf_dir, "url", "fetch_time").withColumn("modified_time", F.coalesce(modified, F.lit(0)))
     compared = flag_changes(read_pages(pages, ["signature"]), "url", ["fetch_time", "response_id"], "previous_id")
     return compared.select("response_id", "url", "signature", "previous_id", "changed", "modified_time")
 

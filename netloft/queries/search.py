@@ -15,7 +15,7 @@ from netloft.operators.documents import DocumentMapping, build_postings, term_st
 from netloft.operators.pages import fetched, is_noindex, read_pages
 from netloft.operators.tokens import Lexicon, all_tokens, smart_tokens
 from netloft.plans.search_index import SearchIndex, write_typed_documents
-from netloft.session import settle, work_folder
+from netloft.session import settle, settle_measured, work_folder
 from netloft.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -27,16 +27,20 @@ LISTING = DocumentMapping(
     texts={"text": "concat_ws(' ', description, category)", "businessname": "businessname", "city": "city"},
     exact={"state": "state", "zip": "zip"},
 )
-LISTING_RANKING = search.Ranking({"text": 0.5, "businessname": 1.0, "city": 1.2, "state": 1.5}, upper_case_fields=["state"])
+LISTING_RANKING = search.Ranking(
+    {"text": 0.5, "businessname": 1.0, "city": 1.2, "state": 1.5}, upper_case_fields=["state"]
+)
 
 
 def _listings_and_lexicon(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Lexicon]:
     return read_table(spark, sf_dir, "listings"), Lexicon.from_word_lists(read_table(spark, sf_dir, "word_lists"))
 
 
-def _postings_and_lexicon(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Lexicon]:
+def _indexed_listings(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Lexicon, int]:
+    """The listings' postings, the lexicon that they were cut with, and the number of documents."""
     listings, lexicon = _listings_and_lexicon(spark, sf_dir)
-    return settle(build_postings(LISTING.documents(listings), LISTING, lexicon)), lexicon
+    documents, measured = settle_measured(LISTING.documents(listings), count=F.count("*"))
+    return settle(build_postings(documents, LISTING, lexicon)), lexicon, measured["count"]
 
 
 def _keyword_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,6 +89,17 @@ def maintained_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return postings.selectExpr("field", "term", "key AS pid", "revision AS feed_no", "freq", "doc_freq")
 
 
+def pruned_index_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delete the listings that the saved name searches find, compact the index, and return its term statistics."""
+    listings, lexicon = _listings_and_lexicon(spark, sf_dir)
+    index = SearchIndex(spark, work_folder(spark, "index"), LISTING)
+    index.add(listings, lexicon)
+    searches = _keyword_searches(spark, sf_dir).where("field = 'businessname'")
+    index.delete(search.keyword_search(searches, index.postings(), lexicon).where("`full`"))
+    index.compact()
+    return index.terms()
+
+
 def log_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each session's last log record as a document of type-suffixed fields; return the field values."""
     records = read_table(spark, sf_dir, "service_logs").select(
@@ -133,22 +148,22 @@ def page_index_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keyword_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listings that each saved keyword search finds, in full and in quick mode."""
-    matches = search.keyword_search(_keyword_searches(spark, sf_dir), *_postings_and_lexicon(spark, sf_dir))
+    postings, lexicon, _ = _indexed_listings(spark, sf_dir)
+    matches = search.keyword_search(_keyword_searches(spark, sf_dir), postings, lexicon)
     modes = "explode(if(`full`, array('full', 'quick'), array('quick'))) AS mode"
     return matches.selectExpr("search_id AS clause_id", modes, "key AS pid")
 
 
 def boolean_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listings that each saved combination of term, keyword and range clauses finds."""
-    postings, lexicon = _postings_and_lexicon(spark, sf_dir)
+    postings, lexicon, _ = _indexed_listings(spark, sf_dir)
     clauses = read_table(spark, sf_dir, "search_clauses")
     return search.boolean_search(clauses, postings, term_statistics(postings), lexicon).withColumnRenamed("key", "pid")
 
 
 def ranked_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most relevant listings for each saved search of the catch-all field."""
-    postings, lexicon = _postings_and_lexicon(spark, sf_dir)
-    documents = LISTING.documents(read_table(spark, sf_dir, "listings")).count()
+    postings, lexicon, documents = _indexed_listings(spark, sf_dir)
     searches = _keyword_searches(spark, sf_dir).where("field = 'text'")
     ranked = search.ranked_search(searches, postings, term_statistics(postings), documents, lexicon, LISTING_RANKING)
     return ranked.withColumnsRenamed({"search_id": "clause_id", "key": "pid"})
@@ -158,5 +173,6 @@ def synonym_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listings that each saved search of the catch-all field finds when synonyms count too."""
     groups = search.synonym_groups(list_lines(read_table(spark, sf_dir, "word_lists"), "synonyms"))
     searches = _keyword_searches(spark, sf_dir).where("field = 'text'")
-    matches = search.synonym_search(searches, *_postings_and_lexicon(spark, sf_dir), groups)
+    postings, lexicon, _ = _indexed_listings(spark, sf_dir)
+    matches = search.synonym_search(searches, postings, lexicon, groups)
     return matches.withColumnsRenamed({"search_id": "clause_id", "key": "pid"})

@@ -59,7 +59,8 @@ def stamped_sequence_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_folder(spark, "sequence-files")
     buckets = Buckets({"source": "%{s.n}", "day": "%Y-%m-%d", "hour": "%H", "host": "%{host}"})
     sink = SequenceFileSink(spark, f"{folder}/events", buckets)
-    _replay_events(spark, sf_dir, lambda events: fan_out(stamp_events(events, {"s.n": "raw"}), [sink], f"{folder}/checkpoint"))
+    checkpoint = f"{folder}/checkpoint"
+    _replay_events(spark, sf_dir, lambda events: fan_out(stamp_events(events, {"s.n": "raw"}), [sink], checkpoint))
     return sink.read().select("bucket", "stamp", *_body_digest())
 
 

@@ -119,8 +119,10 @@ def affix_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 AFFIX_MATCHES_SQL = """
 SELECT url, count(coalesce(head.line, tail.line)) > 0 AS matched,
-       arg_min(head.line, length(head.line)) AS shortest_prefix, arg_max(head.line, length(head.line)) AS longest_prefix,
-       arg_min(tail.line, length(tail.line)) AS shortest_suffix, arg_max(tail.line, length(tail.line)) AS longest_suffix
+       arg_min(head.line, length(head.line)) AS shortest_prefix,
+       arg_max(head.line, length(head.line)) AS longest_prefix,
+       arg_min(tail.line, length(tail.line)) AS shortest_suffix,
+       arg_max(tail.line, length(tail.line)) AS longest_suffix
 FROM (SELECT DISTINCT url FROM crawl_db)
 LEFT JOIN (FROM word_lists WHERE list_name = 'url_prefixes' AND line <> '') head ON starts_with(url, head.line)
 LEFT JOIN (FROM word_lists WHERE list_name = 'url_suffixes' AND line <> '') tail ON ends_with(url, tail.line)
@@ -131,7 +133,8 @@ GROUP BY url
 def redirect_representatives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each redirect, whether its source or its target should represent the page."""
     redirects = find_redirects(read_table(spark, sf_dir, "http_responses"))
-    return choose_representatives(redirects.select("response_id", "url", "target", "permanent"), _suffixes(spark, sf_dir))
+    chosen = choose_representatives(redirects, _suffixes(spark, sf_dir))
+    return chosen.select("response_id", "url", "target", "permanent", "chosen")
 
 
 def mentioned_urls(spark: SparkSession, sf_dir: str) -> DataFrame:

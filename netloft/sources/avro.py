@@ -27,11 +27,14 @@ def write_avro(rows: DataFrame, path: str, key: str | None = None, level: int =
         rows.write.format(AVRO).option("compression", "deflate").save(path)
 
 
-def read_avro(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read datasets as one table of ``key`` and ``value``, by their own schemas; plain records have no key."""
+def read_avro(spark: SparkSession, *paths: str, files: str = "*") -> DataFrame:
+    """Read datasets as one table of ``key`` and ``value``, by their own schemas; plain records have no key.
+
+    ``files`` picks files by name, such as ``data.avro`` where sorted tables keep an index beside their data.
+    """
 
     def pairs(path: str) -> DataFrame:
-        rows = spark.read.format(AVRO).option("recursiveFileLookup", True).load(path)
+        rows = spark.read.load(path, AVRO, recursiveFileLookup=True, pathGlobFilter=files)
         if rows.columns == ["key", "value"]:
             return rows
         return rows.select(F.lit(None).alias("key"), F.struct("*").alias("value"))

@@ -43,7 +43,9 @@ class KeyedTable:
             raise ValueError("a keyed table needs at least one bucket")
         order = ["bucket", *keys, *then_by]
         bucketed = rows.withColumn("bucket", _bucket_of(keys, buckets))
-        bucketed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
+        # Rows that tie in the whole order are told apart by the task that read them, so a range can end among them.
+        ranges = bucketed.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+        ranges.drop("_source").sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
         description = {"keys": list(keys), "buckets": buckets, "schema": bucketed.schema.jsonValue()}
         Folder(rows.sparkSession, path).write_json(_DESCRIPTION, description)
         return cls(rows.sparkSession, path)

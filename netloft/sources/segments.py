@@ -23,9 +23,6 @@ LINKS = "crawl_parse"
 
 _USED = "_USED"
 
-# Groups: segment and part. Folders within a part have the form name=value.
-_PLACE = r"/([^/=]+)/([^/=]+)(?:/[^/=]*=[^/]*)*/[^/]+\z"
-
 
 class Segments:
     """Crawl batches. A row's segment is told by its path and isn't stored in the files."""
@@ -34,15 +31,15 @@ class Segments:
         self.spark = spark
         self.folder = Folder(spark, root)
 
-    def write(self, part: str, rows: DataFrame, folders: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    def write(self, part: str, rows: DataFrame, file_per: str | None = None, sort_by: Sequence[str] = ()) -> None:
         """Store a part of each ``segment`` that has rows. It appears whole; one that exists is kept.
 
-        With ``folders``, each combination of those columns becomes a single file in ``sort_by`` order, so
-        the caller must know them to be of bounded size.
+        With ``file_per``, each value of that column becomes a folder with a single file in ``sort_by`` order, so
+        the caller must know those to be of bounded size.
         """
-        levels = ["segment", *folders]
+        levels = ["segment", file_per] if file_per else ["segment"]
         labelled = rows.withColumn("segment", folder_label(F.col("segment")))
-        if folders:
+        if file_per:
             labelled = labelled.repartition(*levels).sortWithinPartitions(*levels, *sort_by)
         else:
             labelled = labelled.hint("rebalance", "segment")
@@ -87,12 +84,17 @@ class Segments:
         labels = {folder.partition("/")[0]: folder for folder in self.folder.find(f"[^_.]*/{part}")}
         return {"" if label == "~" else unquote(label.replace("~", "%")): folder for label, folder in labels.items()}
 
-    def _read(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _read(self, schema: StructType | str, names: Sequence[str]) -> DataFrame:
+        if not names:
             rows, file = no_rows(self.spark, schema), F.lit("")
         else:
             reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-            rows, file = reader.parquet(*(self.folder / name for name in folders)), F.col("_metadata.file_path")
-        segment, part = (F.regexp_extract(file, _PLACE, group) for group in (1, 2))
-        labelled = rows.select(segment.alias("segment"), part.alias("part_name"), "*")
-        return labelled.withColumn("segment", from_folder_label(F.col("segment")))
+            rows, file = reader.parquet(*(self.folder / name for name in names)), F.col("_metadata.file_path")
+        # A part holds files, or one level of folders named like list=0.
+        last_folders = F.substring_index(F.substring_index(file, "/", -4), "/", 3)
+        folders = F.col("_folders")
+        is_nested = F.substring_index(folders, "/", -1).contains("=")
+        place = F.when(is_nested, F.substring_index(folders, "/", 2)).otherwise(F.substring_index(folders, "/", -2))
+        placed = rows.withColumn("_folders", last_folders).withColumn("_folders", place)
+        segment, part = (F.substring_index(folders, "/", side) for side in (1, -1))
+        return placed.select(from_folder_label(segment).alias("segment"), part.alias("part_name"), *rows.columns)

@@ -159,7 +159,9 @@ class Capture:
         for node in self.root.walk() if not self.robots("nofollow", "none") else ():
             target = node.attrs.get(TARGETS.get(node.tag))
             refused = node.attrs.get("rel", "").lower() == "nofollow" or node.attrs.get("method", "").lower() == "post"
-            inner = [getattr(child, "tag", "") for child in node.children if isinstance(child, Node) or child.strip(WHITE)]
+            inner = [
+                getattr(child, "tag", "") for child in node.children if isinstance(child, Node) or child.strip(WHITE)
+            ]
             if target is None or refused or node.tag in ("a", "form") and (not node.children or inner == [node.tag]):
                 continue
             target = target.strip(BLANKS)

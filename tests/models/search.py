@@ -59,7 +59,8 @@ def decide(cluster: list[Token]) -> list[Token]:
     def preference(option: list[Token]) -> tuple:
         lengths = [len(token.term) for token in option]
         weighted = sum((place + 1) * length for place, length in enumerate(lengths))
-        return sum(lengths), -len(option), option[-1].end - option[0].start, option[-1].end, math.prod(lengths), weighted
+        start, end = option[0].start, option[-1].end
+        return sum(lengths), -len(option), end - start, end, math.prod(lengths), weighted
 
     options = [walk(cluster)]
     for token in [token for token in reversed(cluster) if token not in options[0]]:

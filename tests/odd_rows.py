@@ -116,7 +116,10 @@ _BODIES = {
         b"q=+%09&page=1\n&price=-1",
         b"q=\xff",
     ],
-    None: [b'{"a":1.0,"b":1e2,"c":123456789012345678901234567890123456789012345,"d":-0,"":[],"e":12345678901234567890}', b""],
+    None: [
+        b'{"a":1.0,"b":1e2,"c":123456789012345678901234567890123456789012345,"d":-0,"":[],"e":12345678901234567890}',
+        b"",
+    ],
 }
 _EVENT = {"arrived_at": utc("2024-03-01 12:10"), "collector": "_odd/collector *", "body": b"\x00\n\xff"}
 LOG_EVENTS = [
@@ -180,13 +183,25 @@ def _redirect(code: int, url: str, target: str) -> dict:
 HTTP_RESPONSES = [
     _PAGE,
     _PAGE | {"content": b"", "headers": {"CONTENT-TYPE": None, "Content-Type": [], "content-type": ["a;charset=gbk"]}},
-    _PAGE | {"content": b"\xff\xfe\xef\xbf\xbd a\r\n\xe4\xb8", "headers": {"last-modified": ["Xyz, 29 Feb 2024 09:05:00 GMT"]}},
+    _PAGE | {
+        "content": b"\xff\xfe\xef\xbf\xbd a\r\n\xe4\xb8",
+        "headers": {"last-modified": ["Xyz, 29 Feb 2024 09:05:00 GMT"]},
+    },
     _PAGE | {"content": b"\x81\x8d\x80", "headers": {"Content-Type": ["a; Charset='ISO-8859-1'"]}},
     _PAGE | {"content": b"<!-- <meta http-equiv=content-type content='charset=gbk'> -->\xb0\xa1"},
     _PAGE | {"content": b"<META content='text/html; charset=EUC-KR' HTTP-EQUIV=Content-Type>\xb0\xa1"},
     *(
-        _PAGE | {"content": content, "headers": {"content-encoding": ["gzip"], "Last-Modified": ["Fri, 30 Feb 2024 09:05:00 GMT"]}}
-        for content in [_PACKED, _PACKED[:-6] + b"broken", _PACKED[:30], b"plain", gzip.compress(b"x" + b" " * 2**21 + b"y")]
+        _PAGE | {
+            "content": content,
+            "headers": {"content-encoding": ["gzip"], "Last-Modified": ["Fri, 30 Feb 2024 09:05:00 GMT"]},
+        }
+        for content in [
+            _PACKED,
+            _PACKED[:-6] + b"broken",
+            _PACKED[:30],
+            b"plain",
+            gzip.compress(b"x" + b" " * 2**21 + b"y"),
+        ]
     ),
     _PAGE | {"content": zlib.compress(b"wrapped"), "headers": {"Content-Encoding": ["deflate"]}},
     _PAGE | {"content": _MARKUP, "attrs": {"parse_class": "article", "web": None, "urlType": "list"}},
@@ -237,7 +252,10 @@ WORD_LISTS = [
     {"list_name": "url_suffixes", "line": GRIN},
 ]
 
-REPORT_FILTERS = [{"kind": "layer", "filter_name": "err", "entries": ";EDGE; core"}, {"kind": "App", "filter_name": "normal"}]
+REPORT_FILTERS = [
+    {"kind": "layer", "filter_name": "err", "entries": ";EDGE; core"},
+    {"kind": "App", "filter_name": "normal"},
+]
 
 _CLAUSE = {"query_id": 9000, "and_group": 0, "negated": False, "field": "text", "op": "keyword"}
 SEARCH_CLAUSES = [

@@ -32,7 +32,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*columns))
 
 
-def values_of(spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind: str = "string") -> list:
+def values_of(
+    spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind: str = "string"
+) -> list:
     """What a column function makes of each input."""
     given = table(spark, f"value {kind}", [(value,) for value in inputs])
     return [result for (result,) in rows_of(given.select(function(given["value"])))]

@@ -47,7 +47,13 @@ def run(spark, tmp_path, capsys):
 @pytest.fixture
 def site(spark, tmp_path):
     (tmp_path / "seeds.txt").write_text("http://site.test\tparse_class=links\n")
-    home = {"response_id": 1, "url": "http://site.test/", "fetch_time": 1, "code": 200, "content": b"<a href=next>n</a>"}
+    home = {
+        "response_id": 1,
+        "url": "http://site.test/",
+        "fetch_time": 1,
+        "code": 200,
+        "content": b"<a href=next>n</a>",
+    }
     table(spark, SCHEMAS["http_responses"], [home]).write.parquet(f"{tmp_path}/responses")
 
 
@@ -93,7 +99,15 @@ def test_index_and_search(spark, run, tmp_path):
     (tmp_path / "lists/main.txt").write_text("研究\n", encoding="utf-8")
     (tmp_path / "mapping.toml").write_text('key = "id"\nrevision = "1"\n[texts]\nbody = "body"')
     (tmp_path / "notes.json").write_text('{"id":1,"body":"研究生"}\n{"id":2,"body":"other"}\n{}', encoding="utf-8")
-    clause = {"clause_id": 1, "query_id": 7, "and_group": 0, "negated": False, "field": "body", "op": "term", "lo": "研究"}
+    clause = {
+        "clause_id": 1,
+        "query_id": 7,
+        "and_group": 0,
+        "negated": False,
+        "field": "body",
+        "op": "term",
+        "lo": "研究",
+    }
     (tmp_path / "clauses.json").write_text(json.dumps(clause))
     change = run("index @/index @/notes.json --format json --mapping @/mapping.toml --word-lists @/lists --shards 2")
     assert change == {"added": 2, "removed": 0, "skipped": 1}

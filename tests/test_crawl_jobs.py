@@ -71,7 +71,9 @@ def test_generating_cuts_a_repeatable_shuffle_and_stamps_only_what_it_takes(spar
     assert [len(urls) for urls in lists] == [8, 8, 7, 7] * 2 and all(urls == sorted(urls) for urls in lists)
     assert lists == [pq.read_table(file)["url"].to_pylist() for file in data_files(tmp_path / "twin-segments")]
     assert max(max(urls) for urls in lists[:4]) > min(min(urls) for urls in lists[4:])
-    assert_rows(crawl_table.read().where(f"selected_at = {NOW}").select("url"), [(url,) for urls in lists for url in urls])
+    assert_rows(
+        crawl_table.read().where(f"selected_at = {NOW}").select("url"), [(url,) for urls in lists for url in urls]
+    )
 
     for _ in range(2):
         crawl.generate(crawl_table, segments, selection)
@@ -81,7 +83,9 @@ def test_generating_cuts_a_repeatable_shuffle_and_stamps_only_what_it_takes(spar
 
 def test_urls_that_are_not_due_can_be_left_out(spark, crawl_table):
     crawl.inject(crawl_table, seeds(spark, "http://site.test/"), NOW + 1)
-    assert [crawl_table.read().where(Selection(NOW, due_only=only).admits()).count() for only in (False, True)] == [1, 0]
+    assert [
+        crawl_table.read().where(Selection(NOW, due_only=only).admits()).count() for only in (False, True)
+    ] == [1, 0]
 
 
 def test_an_update_can_refuse_new_urls(spark, crawl_table):
@@ -102,7 +106,9 @@ def test_a_failed_update_leaves_the_old_table_and_no_lock(spark, crawl_table):
 
 
 def test_a_second_update_is_refused_unless_forced_and_then_the_first_loses(spark, crawl_table):
-    other, inputs = SnapshotTable(spark, crawl_table.folder.path), (no_outcomes(spark), links_to(spark, "http://a.test/"))
+    other, inputs = SnapshotTable(spark, crawl_table.folder.path), (
+        no_outcomes(spark), links_to(spark, "http://a.test/")
+    )
     with crawl_table.locked():
         with pytest.raises(ConcurrentChange):
             crawl.update(other, *inputs, NOW)
@@ -112,7 +118,9 @@ def test_a_second_update_is_refused_unless_forced_and_then_the_first_loses(spark
 
 
 def test_a_registered_parser_gets_a_dataset_for_its_records(segments, responses):
-    heading = Parser(records={"heading": "transform(xpath(xml, '//h1/text()'), text -> struct(text AS text))"}, reads=["xml"])
+    heading = Parser(
+        records={"heading": "transform(xpath(xml, '//h1/text()'), text -> struct(text AS text))"}, reads=["xml"]
+    )
     crawl.parse(segments, responses, STANDARD_PARSERS | {"heading": heading})
     assert_rows(segments.read("heading"), [("s", 1, "A")])
     assert_rows(segments.read(crawl.PARSE_ERRORS).select("error"), [("no parser is registered as unknown",)])

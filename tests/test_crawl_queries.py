@@ -63,6 +63,25 @@ def test_parsed_segments(spark, sample):
     assert_rows(crawl.parsed_segments(spark, sample.folder), expected)
 
 
+def test_segment_cycle(spark, sample):
+    web, captures = links_by_url(sample), latest(sample.rows("http_responses"), "response_id")
+    stored = latest([row | {"url": normalize(row["url"])} for row in sample.rows("crawl_db")], "entry_id")
+    table = {url: (row["status"], row["fetch_time"], row["retries"]) for url, row in stored.items()}
+
+    def precedence(row: dict) -> tuple:
+        return captures.get(row["url"], {}).get("response_id", 0), row["retries"]
+
+    for row in sorted(selectable(sample).values(), key=precedence):
+        url, retries = normalize(row["url"]), row["retries"] + 1
+        success = 2, NOW, stored[url]["retries"]
+        table[url] = success if row["url"] in web else (1 if retries < 3 else 3, NOW, retries)
+        if attributes(row).get("parse_class") in ("links", "article"):
+            for target in web.get(row["url"], ()):
+                table.setdefault(normalize(target), (1, NOW, 0))
+    expected = [(url, *entry) for url, entry in table.items() if url is not None]
+    assert_rows(crawl.segment_cycle(spark, sample.folder), expected)
+
+
 def test_whole_crawl(spark, sample):
     web = links_by_url(sample)
     seeds = {normalize(row["line"].split("\t")[0]) for row in sample.rows("inject_lines")} - {None}

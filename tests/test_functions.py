@@ -81,7 +81,9 @@ def test_templates_follow_the_zone_and_fill_in_headers(spark):
         return lambda time: times.expand_template(template, time, zone, headers)
 
     given = [utc("2024-02-29 20:00")]
-    assert values_of(spark, expanded("Asia/Kolkata"), given, "timestamp") == ["web//20240301 1:30 +0530 1709236800 100% %"]
+    assert values_of(spark, expanded("Asia/Kolkata"), given, "timestamp") == [
+        "web//20240301 1:30 +0530 1709236800 100% %"
+    ]
     assert "16:30 -0330" in values_of(spark, expanded("America/St_Johns"), given, "timestamp")[0]
 
 
@@ -117,4 +119,6 @@ def test_headers_that_fall_together_are_merged(spark):
 def test_json_can_keep_nulls(spark):
     rows = table(spark, "a int, b array<struct<c:binary>>", [(None, [None, {"c": None}, {"c": b"\xff"}])])
     forms = [record_json(F.struct("*"), rows.schema, keep) for keep in (False, True)]
-    assert rows_of(rows.select(*forms)) == [('{"b":[{},{"c":"/w=="}]}', '{"a":null,"b":[null,{"c":null},{"c":"/w=="}]}')]
+    assert rows_of(rows.select(*forms)) == [
+        ('{"b":[{},{"c":"/w=="}]}', '{"a":null,"b":[null,{"c":null},{"c":"/w=="}]}')
+    ]

@@ -32,7 +32,9 @@ def test_numbering_within_a_hot_and_a_null_group(spark):
 
 def test_previous_rows_are_found_across_blocks(spark):
     rows = spark.range(3000).selectExpr("if(id < 2000, 0, id % 10 + 1) AS key", "id")
-    paired = with_previous(rows, ["key"], ["id"], ["id"], block_rows=7).select("id", F.col("previous.id").alias("before"))
+    paired = with_previous(rows, ["key"], ["id"], ["id"], block_rows=7).select(
+        "id", F.col("previous.id").alias("before")
+    )
     assert_rows(paired, [(n, n - 1 if 0 < n < 2000 else n - 10 if n >= 2010 else None) for n in range(3000)])
 
 
@@ -73,7 +75,9 @@ def test_filtering_by_a_list_ignores_case_and_counts_null_as_unlisted(spark):
 def test_a_full_bloom_filter_misses_nothing_and_meets_its_error_rate(spark):
     bloom = BloomFilter.build(spark.range(100_000), "id", capacity=1)
     answers = bloom.probe(spark.range(300_000), "id", "known")
-    ((members, strangers),) = rows_of(answers.selectExpr("count_if(known AND id < 1e5)", "count_if(known AND id >= 1e5)"))
+    ((members, strangers),) = rows_of(
+        answers.selectExpr("count_if(known AND id < 1e5)", "count_if(known AND id >= 1e5)")
+    )
     assert bloom.shape.capacity == members == 100_000
     assert 0.004 < strangers / 200_000 < 0.006
 

@@ -26,6 +26,7 @@ def test_links_can_be_limited_by_tag_and_pattern(spark):
     pages = pages_of(spark, b"<img src=/a.html><a href=/a.html>A</a><a href=/a.html?x>X</a><a href=/b.pdf>B</a>")
     links = extract_links(pages, ignore_tags=["img"], pattern=r".*\.html")
     assert_rows(links, [("http://site.test/", "http://site.test/a.html", "a", "A")])
+    assert_rows(extract_links(pages, pattern=r".*\.html", repeats=True).select("tag"), [("img",), ("a",)])
 
 
 def test_all_meta_values_are_delivered_under_lower_case_keys(spark):
@@ -41,7 +42,9 @@ def test_paths_may_use_all_of_xpath(spark):
         "size": XPathField("//dt[. = 'Size']/following-sibling::dd[1]/text()"),
         "hot": XPathField("//li[contains(@class, 'hot')]", take="markup"),
     }
-    assert_rows(extract_fields(pages_of(spark, html), fields).drop("url"), [("three", "9 < 10", '<li class="hot new">two</li>')])
+    assert_rows(
+        extract_fields(pages_of(spark, html), fields).drop("url"), [("three", "9 < 10", '<li class="hot new">two</li>')]
+    )
 
 
 def test_size_limit_and_default_charset_are_options(spark):
@@ -64,7 +67,9 @@ def test_a_tag_that_is_cut_off_stays_text():
     assert page("<p>if a <b then").text == "if a <b then"
 
 
-@pytest.mark.parametrize("piece", ["<a href=x>word", "<div>word", "<a href='word", "<", "<!--", "<script>", "</p>", "&#"])
+@pytest.mark.parametrize(
+    "piece", ["<a href=x>word", "<div>word", "<a href='word", "<", "<!--", "<script>", "</p>", "&#"]
+)
 def test_a_page_of_unclosed_markup_gives_findings_of_its_own_order_of_size(piece):
     hostile = page(piece * 30_000)
     assert hostile.text.count("word") == hostile.html.count("word")
@@ -74,7 +79,26 @@ def test_a_page_of_unclosed_markup_gives_findings_of_its_own_order_of_size(piece
 
 def test_any_jumble_of_markup_is_read_and_gives_well_formed_xml():
     chance = random.Random(3)
-    pieces = ["<", ">", "</", "/>", "a", "html", "script", "x:y", " ", "=", '"', "'", "<!--", "-->", "&#0;", "&", "\x00", "é"]
+    pieces = [
+        "<",
+        ">",
+        "</",
+        "/>",
+        "a",
+        "html",
+        "script",
+        "x:y",
+        " ",
+        "=",
+        '"',
+        "'",
+        "<!--",
+        "-->",
+        "&#0;",
+        "&",
+        "\x00",
+        "é",
+    ]
     for _ in range(3000):
         jumble = page("".join(chance.choices(pieces, k=25)) + "&#" + "9" * 5000)
         assert all(getattr(jumble, name) is not None for name in FINDINGS if name != "base")

@@ -16,7 +16,9 @@ def test_clean_request_fields(spark, sample):
     def cleaned(body: bytes) -> tuple:
         form = body.decode() if body.decode(errors="ignore").encode() == body else ""
         sent = defaultdict(str, [piece.split("=", 1) for piece in reversed(form.split("&")) if "=" in piece])
-        query = re.sub(r"[\udc80-\udcff]+", "\N{REPLACEMENT CHARACTER}", unquote_plus(sent["q"], errors="surrogateescape"))
+        query = re.sub(
+            r"[\udc80-\udcff]+", "\N{REPLACEMENT CHARACTER}", unquote_plus(sent["q"], errors="surrogateescape")
+        )
         query = "" if re.search("%(?![0-9A-Fa-f]{2})", sent["q"]) else query
         blank = not query.strip(BLANKS)
         encoded = "" if blank else quote_plus(query, safe="*").replace("~", "%7E")
@@ -103,7 +105,9 @@ def test_json_export(spark, sample):
         expected.append(("service_logs", row["log_id"], text(record)))
     for row in sample.rows("log_events"):
         headers, body = dict(sorted(row["headers"].items())), base64.b64encode(row["body"]).decode()
-        expected.append(("log_events", row["event_id"], text({"event_id": row["event_id"], "headers": headers, "body": body})))
+        expected.append(
+            ("log_events", row["event_id"], text({"event_id": row["event_id"], "headers": headers, "body": body}))
+        )
     assert_rows(datasets.json_export(spark, sample.folder), expected)
 
 

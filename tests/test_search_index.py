@@ -33,7 +33,12 @@ def notes(spark, *rows):
 def test_the_smart_reading_prefers_even_words_and_joins_quantities(spark):
     texts = table(spark, "id int, text string", [(1, "研究生命 Win-10 3万个")])
     tokens = smart_tokens(texts, ["id"], "text", lexicon_of(spark)).orderBy("start_pos")
-    assert rows_of(tokens.select("term", "type")) == [("研究", "word"), ("生命", "word"), ("win-10", "mixed"), ("3万个", "quantity")]
+    assert rows_of(tokens.select("term", "type")) == [
+        ("研究", "word"),
+        ("生命", "word"),
+        ("win-10", "mixed"),
+        ("3万个", "quantity"),
+    ]
 
 
 @pytest.mark.parametrize("broadcast_limit", [2**20, 0])
@@ -60,7 +65,8 @@ def test_the_choice_among_spans_equals_walking_and_backing_up():
 
 
 def test_field_names_follow_from_a_nested_schema(spark):
-    schema = "price double, day date, tags array<string>, parts array<struct<size:bigint>>, marks map<string,array<float>>"
+    nested = "parts array<struct<size:bigint>>, marks map<string,array<float>>"
+    schema = f"price double, day date, tags array<string>, {nested}"
     rows = table(spark, schema, [(5e-324, date(2024, 2, 1), ["a", None], [{"size": 1}, None], {"K": [1.5]})])
     expected = [("day_date", "2024-02-01T00:00:00Z"), ("tags_mt", "a"), ("size_ml", "1"), ("marks_K_mf", "1.5")]
     assert_rows(rows.select(F.inline(typed_fields(rows.schema, texts=["tags"]))), expected)

@@ -62,6 +62,17 @@ def test_maintained_index(spark, sample):
     assert_rows(search.maintained_index(spark, sample.folder), expected)
 
 
+def test_pruned_index_terms(spark, sample):
+    searches = keyword_clauses(sample, "businessname")
+    deleted = set().union(*(sample.index.keyword("businessname", clause["lo"]) for clause in searches))
+    counts = defaultdict(list)
+    for field, term, pid, positions in sample.index.postings:
+        if pid not in deleted:
+            counts[field, term].append(len(positions))
+    expected = [(*key, len(each), sum(each)) for key, each in counts.items()]
+    assert_rows(search.pruned_index_terms(spark, sample.folder), expected)
+
+
 def test_page_index_terms(spark, sample):
     found = defaultdict(dict)
     for url, row in sorted(latest([page.response for page in sample.pages.values()], "response_id").items()):

@@ -43,7 +43,11 @@ def test_sequence_files_are_those_of_hadoop(spark, tmp_path):
 
 
 def test_compacting_ignores_hidden_files_and_keeps_every_line(spark, tmp_path):
-    files = {f"{n % 3}/{n}/lines.txt": " a\t\n\n" for n in range(30)} | {"_SUCCESS": "x", "0/.ready": "x", "_tmp/a": "x"}
+    files = {f"{n % 3}/{n}/lines.txt": " a\t\n\n" for n in range(30)} | {
+        "_SUCCESS": "x",
+        "0/.ready": "x",
+        "_tmp/a": "x",
+    }
     for name, content in files.items():
         (tmp_path / "tree" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "tree" / name).write_text(content)
@@ -78,7 +82,9 @@ def test_a_hot_key_spreads_over_files_and_stays_in_order(spark, tmp_path):
     assert placed == sorted(placed, key=lambda row: (row[0], *row[2:]))
 
 
-@pytest.mark.parametrize("level", [Level("day", "date", "nowhere"), Level("day", "week", "id"), Level("id", "int", "twice")])
+@pytest.mark.parametrize(
+    "level", [Level("day", "date", "nowhere"), Level("day", "week", "id"), Level("id", "int", "twice")]
+)
 def test_faulty_partition_levels_are_refused(spark, tmp_path, level):
     with pytest.raises(ValueError):
         write_partitioned(spark.range(1).selectExpr("id", "id * 2 AS twice"), f"{tmp_path}/t", [level])
@@ -107,7 +113,9 @@ def test_segments_are_discovered_from_folders(spark, tmp_path):
     (tmp_path / "two" / "content" / ".ready").write_text("not data")
     segments = Segments(spark, str(tmp_path))
     assert (segments.names("content"), segments.names("crawl_fetch")) == (["one", "two"], ["one"])
-    assert_rows(segments.record_counts(), [("one", "content", 2, 1), ("one", "crawl_fetch", 2, 1), ("two", "content", 2, 1)])
+    assert_rows(
+        segments.record_counts(), [("one", "content", 2, 1), ("one", "crawl_fetch", 2, 1), ("two", "content", 2, 1)]
+    )
 
 
 def test_a_batch_is_merged_only_once(spark, tmp_path):
@@ -124,7 +132,9 @@ def test_a_tagged_dataset_splits_back_into_its_inputs(spark, sample, tmp_path):
         rows.write.save(f"{tmp_path}/{name}", formats[name])
     inputs = [Input([f"{tmp_path}/{name}", f"{tmp_path}/absent"], SCHEMAS[name], formats[name]) for name in formats]
     summary = gather_url_activity(spark, *inputs, f"{tmp_path}/tagged")
-    assert_rows(summary.groupBy().sum("injected", "fetched", "linked"), [tuple(rows.count() for rows in given.values())])
+    assert_rows(
+        summary.groupBy().sum("injected", "fetched", "linked"), [tuple(rows.count() for rows in given.values())]
+    )
     for rows, restored in zip(given.values(), split_union(spark.read.parquet(f"{tmp_path}/tagged")).values()):
         assert_rows(restored.select(*rows.columns), rows_of(rows))
 

@@ -40,9 +40,13 @@ def deliver(spark, tmp_path):
 
 @pytest.mark.parametrize(("file_format", "unpack"), [("text", bytes), ("text.gz", gzip.decompress)])
 def test_text_output_rolls_by_count_within_rounded_buckets(deliver, tmp_path, file_format, unpack):
-    store = EventStore(f"{tmp_path}/out", Buckets({"time": "%H%M"}, rounding=("minute", 10)), file_format, rows_per_file=2)
+    store = EventStore(
+        f"{tmp_path}/out", Buckets({"time": "%H%M"}, rounding=("minute", 10)), file_format, rows_per_file=2
+    )
     drain([store.writer(deliver(event(1, "10:01"), event(2, "10:02"), event(3, "10:09"), event(4, "10:10")))])
-    files = [(file.parent.name, unpack(file.read_bytes()).count(b"body")) for file in data_files(tmp_path / "out/events")]
+    files = [
+        (file.parent.name, unpack(file.read_bytes()).count(b"body")) for file in data_files(tmp_path / "out/events")
+    ]
     assert files == [("time=1000", 2), ("time=1000", 1), ("time=1010", 1)]
 
 
@@ -56,7 +60,9 @@ def test_a_batch_that_is_run_again_is_not_stored_twice(spark, deliver, tmp_path)
 
 
 def test_a_stop_between_two_sinks_is_made_good(spark, deliver, tmp_path, monkeypatch):
-    archive, feed = TableSink(spark, f"{tmp_path}/archive", Buckets({"day": "%d"})), TableSink(spark, f"{tmp_path}/feed")
+    archive, feed = TableSink(spark, f"{tmp_path}/archive", Buckets({"day": "%d"})), TableSink(
+        spark, f"{tmp_path}/feed"
+    )
     with monkeypatch.context() as patch, pytest.raises(Exception, match="not callable"):
         patch.setattr(feed.folder, "reveal", None)
         drain([fan_out(deliver(event(1, "10:00")), [archive, feed], f"{tmp_path}/checkpoint")])
