@@ -130,10 +130,10 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     events = spark.readStream.schema(SCHEMAS["log_events"]).parquet(args.inbox)
     jobs = [EventStore(args.output, format=args.format), HourLedger(spark, f"{args.output}/hours")]
     if args.every is None:
-        drain([job.writer(events) for job in jobs])
+        drain(events, *(job.start for job in jobs))
         return
     for job in jobs:
-        job.writer(events).trigger(processingTime=args.every).start()
+        job.start(events, processingTime=args.every)
     spark.streams.awaitAnyTermination()
 
 

@@ -52,8 +52,14 @@ def match_affixes(rows: DataFrame, column: str, prefixes: DataFrame, suffixes: D
     patterns, measured = measured_resource(listed.toDF("side", "affix").where("affix <> ''").distinct(), **lengths)
     cuts = [(side, length) for side in cutters for length in measured[side] or [0]]
     pieces = ", ".join(f"struct('{side}' AS side, {cutters[side]}(`{column}`, {n}) AS affix)" for side, n in cuts)
-    candidates = rows.select(column).distinct().select(column, F.expr(f"inline(array({pieces}))"))
-    found = candidates.join(patterns.withColumn("listed", F.lit(True)), ["side", "affix"], "left")
+    found = (
+        rows.select(column)
+        .distinct()
+        .selectExpr("*", f"posexplode(array({pieces})) AS (place, piece)")
+        .select(column, "place", "piece.*")
+        .join(patterns.withColumn("listed", F.lit(True)), ["side", "affix"], "left")
+        .where("listed OR place = 0")
+    )
     extremes = [
         pick("affix", F.when(F.col("listed") & (F.col("side") == side), F.length("affix"))).alias(f"{name}_{side}")
         for side in cutters

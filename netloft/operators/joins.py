@@ -29,7 +29,12 @@ def broadcast_within(rows: DataFrame, size: int, limit: int) -> DataFrame:
 
 def lookup_side(rows: DataFrame) -> DataFrame:
     """A side that grows with the data. It is broadcast up to the session's own threshold."""
-    return _measured_side(rows, broadcast_limit(rows.sparkSession))[0]
+    return measured_lookup(rows)[0]
+
+
+def measured_lookup(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``lookup_side`` with further aggregates of it."""
+    return _measured_side(rows, broadcast_limit(rows.sparkSession), **measures)
 
 
 def resource_side(rows: DataFrame) -> DataFrame:

@@ -17,11 +17,15 @@ from netloft.session import settle
 _BLOCK_ROWS = 4000
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """For each key, the row that comes last in ``order``. Each task forwards one row per key."""
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
+    """For each key, the row that comes last in ``order``, with any ``totals`` over all the key's rows.
+
+    Each task forwards one row per key.
+    """
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*rows.columns)
+    grouped = rows.groupBy(*keys).agg(latest, *(total.alias(name) for name, total in totals.items()))
+    return grouped.select(*(name if name in keys else f"latest.{name}" for name in rows.columns), *totals)
 
 
 def number_rows(

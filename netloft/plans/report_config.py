@@ -8,14 +8,16 @@ from pathlib import Path
 from string import Template
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netloft.functions.periods import Calendar, Frequency
+from netloft.operators.allow_lists import allow_list, fold_to_other, parse_allow_lists
 from netloft.operators.metrics import Active, Avg, Count, Histogram, Max, Metric, Min, Report, Sum
 from netloft.plans.reports import ReportJob
 from netloft.session import configure
 from netloft.sources.inputs import Input
+from netloft.sources.tables import SCHEMAS
 
 _METRIC_KINDS = {kind.__name__.lower(): kind for kind in (Count, Sum, Min, Max, Avg, Histogram, Active)}
 
@@ -28,7 +30,8 @@ class ConfiguredJob(NamedTuple):
 def load_report_job(spark: SparkSession, file: str | Path, variables: Mapping[str, str] | None = None) -> ConfiguredJob:
     """Read a job's ``[input]``, ``[output]``, ``[calendar]``, ``[metrics]`` and ``[reports.<name>]`` tables.
 
-    ``${name}`` in a path is filled from ``variables``. ``[input.columns]`` may derive columns with SQL.
+    ``${name}`` in a path is filled from ``variables``. ``[input.columns]`` may derive columns with SQL, and
+    ``[input.allow_lists]`` may fold the unlisted values of columns to ``other``.
     """
     config = tomllib.loads(Path(file).read_text(encoding="utf-8"))
     source, output = config["input"], dict(config["output"])
@@ -36,13 +39,15 @@ def load_report_job(spark: SparkSession, file: str | Path, variables: Mapping[st
     def filled(path: str) -> str:
         return Template(path).substitute(variables or {})
 
-    derived = {name: F.expr(sql) for name, sql in source.get("columns", {}).items()}
-    logs = Input(
-        paths=[filled(path) for path in source["paths"]],
-        schema=source["schema"],
-        format=source.get("format", "parquet"),
-        mapping=lambda rows: rows.withColumns(derived),
-    )
+    def prepared(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in source.get("columns", {}).items()})
+        if folding := source.get("allow_lists"):
+            lists = parse_allow_lists(spark.read.schema(SCHEMAS["report_filters"]).parquet(filled(folding["path"])))
+            for column, which in folding["fold"].items():
+                rows = fold_to_other(rows, column, allow_list(lists, **which))
+        return rows
+
+    logs = Input([*map(filled, source["paths"])], source["schema"], source.get("format", "parquet"), prepared)
     metrics = {name: _metric(name, **settings) for name, settings in config["metrics"].items()}
     job = ReportJob(
         configure(spark),

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netloft.operators.documents import DocumentMapping, build_postings, shard_of, term_statistics, typed_fields
-from netloft.operators.joins import lookup_side
+from netloft.operators.joins import measured_lookup
 from netloft.operators.ordering import latest_per_key
 from netloft.operators.tokens import Lexicon
-from netloft.session import in_parallel, settle, settle_measured, unique_name
+from netloft.session import in_parallel, settle_measured, unique_name
 from netloft.sources.folders import Folder, Manifest
 
 _POSTINGS = "field string, term string, key string, freq bigint, positions array<int>, change int"
@@ -100,18 +101,24 @@ class SearchIndex:
 
     def add(self, records: DataFrame, lexicon: Lexicon) -> IndexChange:
         """Index records. Each replaces the stored document of its key; no other document is tokenized again."""
-        change = F.lit(self._version + 1)
-        documents, measured = settle_measured(self.mapping.documents(records), added=F.count("*"))
-        count_keyless = self.mapping.versions(records).where("key IS NULL").count
-        tokenize = partial(settle, build_postings(documents, self.mapping, lexicon).withColumn("change", change))
-        skipped, postings = in_parallel(self.spark, [count_keyless, tokenize])
-        tables = {"documents": documents.withColumn("change", change), "postings": postings}
-        terms, removed = term_statistics(postings), 0
+        change, number = self._new_change(), F.lit(self._version + 1)
+        latest, counts = settle_measured(
+            latest_per_key(self.mapping.versions(records), ["key"], ["revision"], records=F.count("*")),
+            added=F.count("key"),
+            skipped=F.expr("coalesce(sum(if(key IS NULL, records, 0)), 0)"),
+        )
+        documents = latest.where("key IS NOT NULL").drop("records").withColumn("change", number)
+        postings = build_postings(documents, self.mapping, lexicon).withColumn("change", number)
+        self._write(change, documents=documents, postings=postings)
+
+        tables, removed = {"terms": term_statistics(self._read("postings", _POSTINGS, [change]))}, 0
         if self._version:
-            tables["removed"], lost_terms, removed = self._removal(self.documents().join(documents, "key", "left_semi"))
-            terms = terms.unionByName(lost_terms)
-        self._commit(tables | {"terms": terms}, self.size + measured["added"] - removed)
-        return IndexChange(measured["added"], removed, skipped)
+            keys, lost_terms, removed = self._removal(self.documents().join(documents, "key", "left_semi"))
+            tables = {"removed": keys, "terms": tables["terms"].unionByName(lost_terms)}
+        self._write(change, **tables)
+        size = self.size + counts["added"] - removed
+        self._commit(change, ["documents", "postings", *tables], size=size, schema=documents.schema.jsonValue())
+        return IndexChange(removed=removed, **counts)
 
     def delete(self, which: Column | str | DataFrame) -> IndexChange:
         """Delete the documents that meet a condition on their fields, or whose ``key`` a search has returned."""
@@ -119,22 +126,28 @@ class SearchIndex:
         doomed = documents.join(which, "key", "left_semi") if isinstance(which, DataFrame) else documents.where(which)
         keys, lost_terms, removed = self._removal(doomed)
         if removed:
-            self._commit({"removed": keys, "terms": lost_terms}, self.size - removed)
+            change = self._new_change()
+            self._write(change, removed=keys, terms=lost_terms)
+            self._commit(change, ["removed", "terms"], size=self.size - removed)
         return IndexChange(removed=removed)
 
     def compact(self) -> None:
         """Fold all changes into one, which spares readers the removed versions."""
+        change = self._new_change()
         tables = {"documents": self.documents(), "postings": self.postings(), "terms": self.terms()}
-        self._commit({name: rows.drop("shard") for name, rows in tables.items()}, self.size, afresh=True)
+        self._write(change, **tables)
+        self._commit(change, tables, folders={})
 
     def _removal(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         """The versions to remove, what the term statistics lose by it, and their number."""
-        keys, measured = settle_measured(documents.select("key", "change"), removed=F.count("*"))
-        lost = term_statistics(self._read("postings", _POSTINGS).join(lookup_side(keys), ["key", "change"]))
+        keys, measured = measured_lookup(documents.select("key", "change"), removed=F.count("*"))
+        lost = term_statistics(self._read("postings", _POSTINGS).join(keys, ["key", "change"]))
         return keys, lost.withColumns({name: -F.col(name) for name in ("doc_freq", "total_freq")}), measured["removed"]
 
-    def _commit(self, tables: dict[str, DataFrame], size: int, afresh: bool = False) -> None:
-        change = unique_name(f"change-{self._version + 1}")
+    def _new_change(self) -> str:
+        return unique_name(f"change-{self._version + 1}")
+
+    def _write(self, change: str, **tables: DataFrame) -> None:
         sort_orders = {"documents": (), "postings": ("field", "term")}
 
         def write(name: str) -> None:
@@ -145,16 +158,15 @@ class SearchIndex:
                 tables[name].write.parquet(path)
 
         in_parallel(self.spark, [partial(write, name) for name in tables])
-        earlier = {} if afresh else self._state["folders"]
-        folders = earlier | {name: [*earlier.get(name, []), change] for name in tables}
-        state = self._state | {"size": size, "folders": folders}
-        if "documents" in tables:
-            state["schema"] = tables["documents"].schema.jsonValue()
+
+    def _commit(self, change: str, tables: Iterable[str], **facts: Any) -> None:
+        state = self._state | facts
+        state["folders"] = state["folders"] | {name: [*state["folders"].get(name, []), change] for name in tables}
         self._manifest.commit(self._version, state)
         self._version, self._state = self._version + 1, state
 
-    def _read(self, name: str, schema: StructType | str) -> DataFrame:
-        paths = (self.folder / f"{change}/{name}" for change in self._state["folders"][name])
+    def _read(self, name: str, schema: StructType | str, changes: Sequence[str] = ()) -> DataFrame:
+        paths = (self.folder / f"{change}/{name}" for change in changes or self._state["folders"][name])
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _live(self, name: str, schema: StructType | str) -> DataFrame:

@@ -71,7 +71,8 @@ def custom_term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def listing_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Index the listings in eight shards; return the stored postings with their document frequencies."""
     index = SearchIndex(spark, work_folder(spark, "index"), LISTING, shards=8)
-    log.info("indexed listings: %s", index.add(*_listings_and_lexicon(spark, sf_dir)))
+    change = index.add(*_listings_and_lexicon(spark, sf_dir))
+    log.info("indexed %d listings and skipped %d without a key", change.added, change.skipped)
     postings = index.postings().join(index.terms(), ["field", "term"])
     return postings.selectExpr("field", "term", "key AS pid", "freq", "positions[0] AS first_pos", "doc_freq", "shard")
 
@@ -141,7 +142,7 @@ def page_index_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_pages(latest_captures(responses), ["metas", "title", "text"]).where(~is_noindex()).drop("metas")
     mapping = DocumentMapping("url", "response_id", texts={"title": "title", "text": "text"})
     index = SearchIndex(spark, work_folder(spark, "page-index"), mapping)
-    index.add(settle(pages), Lexicon.from_word_lists(read_table(spark, sf_dir, "word_lists")))
+    index.add(pages, Lexicon.from_word_lists(read_table(spark, sf_dir, "word_lists")))
     top_url = F.min_by("key", F.struct(-F.col("freq"), "key")).alias("top_url")
     return term_statistics(index.postings(), top_url)
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from netloft.operators.metrics import Avg, Count, Max, Report
 from netloft.operators.unions import union_all
@@ -41,7 +43,7 @@ _TIMED_EVENTS_SQL = """events AS (
 def ingested_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the events in folders by source, version, hour and host; return what each folder holds."""
     store = EventStore(work_folder(spark, "events"))
-    _replay_events(spark, sf_dir, store.writer)
+    _replay_events(spark, sf_dir, store.start)
     stored = store.read(spark, "event_id bigint, bucket string, event_time timestamp, body binary")
     return stored.select("event_id", "bucket", "event_time", *_body_digest())
 
@@ -59,8 +61,11 @@ def stamped_sequence_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_folder(spark, "sequence-files")
     buckets = Buckets({"source": "%{s.n}", "day": "%Y-%m-%d", "hour": "%H", "host": "%{host}"})
     sink = SequenceFileSink(spark, f"{folder}/events", buckets)
-    checkpoint = f"{folder}/checkpoint"
-    _replay_events(spark, sf_dir, lambda events: fan_out(stamp_events(events, {"s.n": "raw"}), [sink], checkpoint))
+
+    def start(events: DataFrame, **trigger: Any) -> StreamingQuery:
+        return fan_out(stamp_events(events, defaults={"s.n": "raw"}), [sink], f"{folder}/checkpoint", **trigger)
+
+    _replay_events(spark, sf_dir, start)
     return sink.read().select("bucket", "stamp", *_body_digest())
 
 
@@ -101,7 +106,7 @@ FROM events GROUP BY day
 def time_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running counts of events in buckets of 45 seconds, 7 minutes and 5 hours."""
     counts = BucketCounts(spark, work_folder(spark, "buckets"), {"second": 45, "minute": 7, "hour": 5})
-    _replay_events(spark, sf_dir, counts.writer)
+    _replay_events(spark, sf_dir, counts.start)
     return counts.totals.read()
 
 
@@ -120,7 +125,7 @@ SELECT unit, bucket_start, count(*) AS events, sum(size)::BIGINT AS body_bytes F
 def ready_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hours of each source that have been marked ready, with the events that arrived in time."""
     ledger = HourLedger(spark, work_folder(spark, "hours"))
-    _replay_events(spark, sf_dir, ledger.writer)
+    _replay_events(spark, sf_dir, ledger.start)
     ready = ledger.ready.read().join(ledger.totals.read(), list(ledger.KEYS))
     return ready.selectExpr(*ledger.KEYS, "events - late_events AS on_time_events")
 
@@ -136,7 +141,7 @@ def reopened_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every event under its own hour; return the hours that late events reopened, with fresh figures."""
     store = EventStore(work_folder(spark, "events"), Buckets({"hour": "%Y-%m-%dT%H"}))
     ledger = HourLedger(spark, work_folder(spark, "hours"))
-    _replay_events(spark, sf_dir, store.writer, ledger.writer)
+    _replay_events(spark, sf_dir, store.start, ledger.start)
     return ledger.reopened.read().select("source", "hour_start", "late_events", "last_arrival", "events", "body_bytes")
 
 
@@ -154,7 +159,7 @@ def live_hourly_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     report = Report("services", ["sub"], [CALLS, Count("errors", where="ret <> 0"), *waits, active_users(1)])
     live = StreamingReport(spark, work_folder(spark, "reports"), report)
     logs = read_table(spark, sf_dir, "service_logs").select("received_at", "ts", "sub", "uid", "ret", "wait_ms")
-    replay(logs, "received_at", work_folder(spark, "replay"), [live.writer], deliveries=3)
+    replay(logs, "received_at", work_folder(spark, "replay"), [live.start], deliveries=3)
     return live.published.read()
 
 

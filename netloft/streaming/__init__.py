@@ -1 +1,4 @@
-"""Structured Streaming jobs over log events. All of them restart from a checkpoint without loss."""
+"""Structured Streaming jobs over log events. All of them restart from a checkpoint without loss.
+
+A job is started with its stream and a trigger, such as ``processingTime="30 seconds"`` or ``availableNow=True``.
+"""

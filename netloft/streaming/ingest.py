@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from netloft.functions.maps import overlay, string_map
 from netloft.functions.text import folder_label
@@ -73,8 +74,8 @@ class EventStore:
         if self.format not in FORMATS:
             raise ValueError(f"unknown format {self.format!r}; choose one of {', '.join(FORMATS)}")
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        """The stream's writer, to be given a trigger, which also sets how long a file may stay open."""
+    def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Start storing. A file is closed at ``rows_per_file`` rows and at the end of each trigger's batch."""
         spark_format, compression = FORMATS[self.format]
         return (
             self._laid_out(events)
@@ -83,6 +84,8 @@ class EventStore:
             .partitionBy(*self.buckets.levels)
             .options(path=f"{self.path}/events", checkpointLocation=f"{self.path}/checkpoint")
             .options(compression=compression, maxRecordsPerFile=self.rows_per_file)
+            .trigger(**trigger)
+            .start()
         )
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:

@@ -6,20 +6,25 @@ bucket, so it grows with elapsed time and not with traffic.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from netloft.functions.times import event_time, round_down
 from netloft.operators.ordering import latest_per_key
-from netloft.session import in_parallel
+from netloft.session import in_parallel, session_setting
 from netloft.sources.snapshots import SnapshotTable
 
 READY_DELAY = timedelta(minutes=10)
 
+# Events are summed per task before the shuffle, so little reaches the state. Each of its partitions costs a file
+# per batch, which makes the session's usual number of them far too many.
+_STATE_PARTITIONS = 4
+
 
 def _volume() -> list[Column]:
     return [F.count("*").alias("events"), F.sum(F.length("body")).alias("body_bytes")]
@@ -31,6 +36,15 @@ def _update_totals(table: SnapshotTable, changed: DataFrame, keys: Sequence[str]
     table.install(latest_per_key(rows, keys, ["events"]))
 
 
+def _start_totals(
+    totals: DataFrame, record: Callable[[DataFrame, int], None], path: str, trigger: Mapping[str, Any]
+) -> StreamingQuery:
+    """Start a streaming aggregate that hands the totals which each batch changes to ``record``."""
+    writer = totals.writeStream.outputMode("update").foreachBatch(record).trigger(**trigger)
+    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return writer.start(checkpointLocation=f"{path}/checkpoint")
+
+
 class BucketCounts:
     """Events and body bytes per ``unit`` and ``bucket_start``, for a bucket size in each of several units."""
 
@@ -42,17 +56,11 @@ class BucketCounts:
             for unit, size in sizes.items()
         ]
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
+    def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
         keys = ["unit", "bucket_start"]
-        return (
-            events.withColumn("time", event_time(F.col("headers"), F.col("arrived_at")))
-            .select("body", F.inline(F.array(*self._buckets)))
-            .groupBy(*keys)
-            .agg(*_volume())
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda changed, _: _update_totals(self.totals, changed, keys))
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-        )
+        timed = events.withColumn("time", event_time(F.col("headers"), F.col("arrived_at")))
+        totals = timed.select("body", F.inline(F.array(*self._buckets))).groupBy(*keys).agg(*_volume())
+        return _start_totals(totals, lambda changed, _: _update_totals(self.totals, changed, keys), self.path, trigger)
 
 
 class HourLedger:
@@ -73,7 +81,7 @@ class HourLedger:
         self.ready = SnapshotTable(spark, f"{path}/ready")
         self.reopened = SnapshotTable(spark, f"{path}/reopened")
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
+    def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
         headers, arrival = F.col("headers"), F.col("arrived_at")
         hours = events.select(
             F.coalesce(headers["s.n"], F.lit("")).alias("source"),
@@ -82,13 +90,8 @@ class HourLedger:
             "body",
         ).withColumn("deadline", F.col("hour_start") + F.lit(timedelta(hours=1) + self.delay))
         late = F.count_if(arrival > F.col("deadline")).alias("late_events")
-        return (
-            hours.groupBy(*self.KEYS)
-            .agg(*_volume(), late, F.max(arrival).alias("last_arrival"))
-            .writeStream.outputMode("update")
-            .foreachBatch(self._record)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-        )
+        totals = hours.groupBy(*self.KEYS).agg(*_volume(), late, F.max(arrival).alias("last_arrival"))
+        return _start_totals(totals, self._record, self.path, trigger)
 
     def _record(self, changed: DataFrame, batch: int) -> None:
         _update_totals(self.totals, changed, self.KEYS)

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from contextlib import ExitStack
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from netloft.sources.folders import Folder
 
-StreamJob = Callable[[DataFrame], DataStreamWriter]
 
+class StreamJob(Protocol):
+    def __call__(self, stream: DataFrame, /, **trigger: Any) -> StreamingQuery: ...
 
-def drain(writers: Sequence[DataStreamWriter]) -> None:
-    """Run streams side by side until they have taken in all that has arrived, and stop them."""
-    running = []
-    try:
-        running.extend(writer.trigger(availableNow=True).start() for writer in writers)
+
+def drain(stream: DataFrame, *jobs: StreamJob) -> None:
+    """Run jobs side by side until they have taken in all that has arrived, and stop them."""
+    with ExitStack() as stopping:
+        running = []
+        for job in jobs:
+            running.append(job(stream, availableNow=True))
+            stopping.callback(running[-1].stop)
         for query in running:
             query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
 
 
 def replay(rows: DataFrame, arrival_column: str, path: str, jobs: Sequence[StreamJob], deliveries: int = 2) -> None:
@@ -43,4 +46,4 @@ def replay(rows: DataFrame, arrival_column: str, path: str, jobs: Sequence[Strea
     waiting = [{name: f"inbox/{number}"} for number, name in enumerate(folder.find("waiting/delivery=*"))]
     for arriving in waiting or [{}]:
         folder.reveal(arriving)
-        drain([job(stream) for job in jobs])
+        drain(stream, *jobs)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from netloft.functions.periods import UTC_CALENDAR, Calendar, Frequency
 from netloft.operators.metrics import Report
@@ -31,9 +33,9 @@ class StreamingReport:
         self.state = PeriodTable(spark, f"{root}/state/{Frequency.HOURLY}/{report.name}", daily_folders=True)
         self.published = PeriodTable(spark, f"{root}/live/{report.name}", daily_folders=True)
 
-    def writer(self, logs: DataFrame) -> DataStreamWriter:
+    def start(self, logs: DataFrame, **trigger: Any) -> StreamingQuery:
         checkpoint = f"{self.root}/checkpoints/{self.report.name}"
-        return logs.writeStream.foreachBatch(self.add_batch).option("checkpointLocation", checkpoint)
+        return logs.writeStream.foreachBatch(self.add_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def add_batch(self, logs: DataFrame, batch: int) -> None:
         """Take in a batch. The state records the batch's number, so one that is replayed isn't counted again."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from netloft.functions.text import from_folder_label
 from netloft.session import unique_name
@@ -94,7 +95,7 @@ class SequenceFileSink(BatchSink):
         )
 
 
-def fan_out(events: DataFrame, sinks: Sequence[BatchSink], checkpoint: str) -> DataStreamWriter:
+def fan_out(events: DataFrame, sinks: Sequence[BatchSink], checkpoint: str, **trigger: Any) -> StreamingQuery:
     """Copy a stream to each sink. After a stop between two sinks, a restart serves only those that lack the batch."""
 
     def deliver(batch: DataFrame, number: int) -> None:
@@ -105,4 +106,4 @@ def fan_out(events: DataFrame, sinks: Sequence[BatchSink], checkpoint: str) -> D
         finally:
             batch.unpersist()
 
-    return events.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+    return events.writeStream.foreachBatch(deliver).trigger(**trigger).start(checkpointLocation=checkpoint)

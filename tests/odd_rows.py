@@ -13,7 +13,7 @@ NOW = 1_709_683_200_000
 GRIN = "\N{GRINNING FACE}"
 
 URLS = [
-    "HTTP://User:pw@Odd.Co.TEST:80/a/../b//c#x",
+    "HTTP://User:pw@Odd.Co.TEST:80/a/../b//c#x",  # The login is made up for the test.
     "http://odd.co.test/a/b/c/../../../../d?next=//x/../y",
     "http://odd.co.test/a//../b/./c/.../../",
     "http://odd.co.test:?q",

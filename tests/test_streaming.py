@@ -1,6 +1,7 @@
 """Streams that are stopped, restarted, replayed and fed out of order."""
 
 import gzip
+from functools import partial
 
 import pytest
 
@@ -43,7 +44,7 @@ def test_text_output_rolls_by_count_within_rounded_buckets(deliver, tmp_path, fi
     store = EventStore(
         f"{tmp_path}/out", Buckets({"time": "%H%M"}, rounding=("minute", 10)), file_format, rows_per_file=2
     )
-    drain([store.writer(deliver(event(1, "10:01"), event(2, "10:02"), event(3, "10:09"), event(4, "10:10")))])
+    drain(deliver(event(1, "10:01"), event(2, "10:02"), event(3, "10:09"), event(4, "10:10")), store.start)
     files = [
         (file.parent.name, unpack(file.read_bytes()).count(b"body")) for file in data_files(tmp_path / "out/events")
     ]
@@ -52,10 +53,10 @@ def test_text_output_rolls_by_count_within_rounded_buckets(deliver, tmp_path, fi
 
 def test_a_batch_that_is_run_again_is_not_stored_twice(spark, deliver, tmp_path):
     store = EventStore(f"{tmp_path}/out", format="avro")
-    drain([store.writer(deliver(event(1, "10:00")))])
+    drain(deliver(event(1, "10:00")), store.start)
     for commit in (tmp_path / "out/checkpoint/commits").iterdir():
         commit.unlink()
-    drain([store.writer(deliver(event(2, "09:00", arrived="12:00")))])
+    drain(deliver(event(2, "09:00", arrived="12:00")), store.start)
     assert_rows(store.read(spark, "event_id bigint").select("event_id", "hour"), [(1, "10"), (2, "09")])
 
 
@@ -63,11 +64,12 @@ def test_a_stop_between_two_sinks_is_made_good(spark, deliver, tmp_path, monkeyp
     archive, feed = TableSink(spark, f"{tmp_path}/archive", Buckets({"day": "%d"})), TableSink(
         spark, f"{tmp_path}/feed"
     )
+    copy = partial(fan_out, sinks=[archive, feed], checkpoint=f"{tmp_path}/checkpoint")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="not callable"):
         patch.setattr(feed.folder, "reveal", None)
-        drain([fan_out(deliver(event(1, "10:00")), [archive, feed], f"{tmp_path}/checkpoint")])
+        drain(deliver(event(1, "10:00")), copy)
     assert archive.read(EVENTS).count() == 1 and not data_files(feed.folder.path)
-    drain([fan_out(deliver(event(2, "11:00")), [archive, feed], f"{tmp_path}/checkpoint")])
+    drain(deliver(event(2, "11:00")), copy)
     for sink in (archive, feed):
         assert_rows(sink.read(EVENTS).select("event_id"), [(1,), (2,)])
 
@@ -84,7 +86,7 @@ def test_a_hot_bucket_is_spread_over_several_sequence_files_once(spark, tmp_path
 def test_an_hour_is_marked_once_past_its_deadline_and_reopened_by_a_late_event(spark, deliver, tmp_path):
     def after(*events):
         ledger = HourLedger(spark, f"{tmp_path}/ledger")
-        drain([ledger.writer(deliver(*events))])
+        drain(deliver(*events), ledger.start)
         return ledger.ready.read().select("hour_start", "marked_in_batch"), ledger.reopened.read()
 
     ready, reopened = after(event(1, "10:05"), event(2, "23:00", arrived="11:10"))
