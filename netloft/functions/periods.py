@@ -66,6 +66,7 @@ class Span:
 
 
 ALL_TIME = Span()
+_PYTHON_YEARS = Span.of("0002-01-01", "9999-01-01")
 
 
 @dataclass(frozen=True)
@@ -120,12 +121,19 @@ class Calendar:
         end = span.end and self.period_at(span.end - timedelta.resolution, frequency).end
         return Span(start, end)
 
-    def unfinished(self, span: Span, frequency: Frequency, finished: Collection[int]) -> Span:
-        """A run of periods less the ``finished`` ones, given in epoch seconds, that it begins with."""
-        start = span.start
-        while start and start.timestamp() in finished and start.timestamp() in span:
-            start = self.period_at(start, frequency).end
-        return Span(start, span.end)
+    def stretches(self, starts: Collection[int], frequency: Frequency) -> list[Span]:
+        """The periods that begin at ``starts``, in epoch seconds, joined where they touch; the longest first.
+
+        Periods from wildly wrong clocks, which Python's dates can't hold, are left out.
+        """
+        joined: list[Span] = []
+        for start in sorted(start for start in starts if start in _PYTHON_YEARS):
+            period = self.period_at(datetime.fromtimestamp(start, UTC), frequency)
+            if period.start.timestamp() != start:
+                raise ValueError(f"a stored {frequency} period doesn't fit the anchor {self.anchor} in {self.zone}")
+            touches = joined and joined[-1].end == period.start
+            joined.append(Span(joined.pop().start, period.end) if touches else period)
+        return sorted(joined, key=lambda stretch: stretch.start - stretch.end)
 
     def _months_from_anchor(self, wall: Column) -> Column:
         return (F.year(wall) - self.anchor.year) * 12 + F.month(wall) - self.anchor.month

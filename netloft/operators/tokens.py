@@ -8,19 +8,16 @@ stays within the partition as long as the dictionary is small enough to broadcas
 
 from __future__ import annotations
 
-import json
-import math
 import string
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from netloft.functions.evaluation import once
 from netloft.functions.text import lookup_form
 from netloft.operators.joins import measured_resource
+from netloft.operators.segmentation import choose_in_clusters
 
 # Chinese numerals, in their plain, financial and traditional forms.
 NUMERALS = "一二两三四五六七八九十零壹贰叁肆伍陆柒捌玖拾百千万亿佰仟萬億兆卅廿"
@@ -112,7 +109,7 @@ def smart_tokens(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Le
     )
     shape = f"transform(tokens, t -> array(t.start_pos - cluster, t.end_pos - cluster, int(t.rank = {_CHAR})))"
     contested = F.expr(f"if(rivals > 1, string({shape}), NULL)")
-    decided = clusters.withColumn("chosen", F.arrow_udf(_choose_in_clusters, "array<int>")(contested))
+    decided = clusters.withColumn("chosen", F.arrow_udf(choose_in_clusters, "array<int>")(contested))
     chosen = decided.withColumn("place", F.explode(F.coalesce("chosen", F.array(F.lit(0))))).selectExpr(
         *keys,
         "chunk",
@@ -129,7 +126,7 @@ def _reading_order(keys: Sequence[str]) -> WindowSpec:
 def _chunks(texts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Folded ``characters`` with spaces for separators, cut between tokens; ``chunk`` is the offset of the cut.
 
-    However long a text is, this bounds the arrays and windows that follow.
+    The arrays and windows that follow thus grow with the longest unbroken stretch, not with the text.
     """
     spaced = F.regexp_replace(fold(F.col(column)), _SEPARATOR, " ")
     cuts = F.regexp_extract_all(spaced, F.lit(f".{{1,{_CHUNK_LENGTH}}}+[^ ]*+"), 0)
@@ -203,64 +200,6 @@ def _spans(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon)
     return spans.withColumns({"overlaps": reach > F.col("start_pos"), "repeated": same_start & same_end})
 
 
-def _choose_in_clusters(shapes: pa.Array) -> pa.Array:
-    """For each cluster, the places of its winning tokens and of the characters that those leave uncovered.
-
-    A shape lists each span's start, end and whether it is a bare character. Few shapes differ, and each is
-    decided once.
-    """
-
-    def choose(shape: str) -> list[int]:
-        spans = json.loads(shape)
-        winners = set(best_segmentation([(start, end) for start, end, is_character in spans if not is_character]))
-        covered = {offset for span in winners for offset in range(*span)}
-        return [
-            place
-            for place, (start, end, is_character) in enumerate(spans)
-            if (start not in covered if is_character else (start, end) in winners)
-        ]
-
-    distinct = shapes.dictionary_encode()
-    return pa.array(map(choose, distinct.dictionary.to_pylist()), pa.list_(pa.int32())).take(distinct.indices)
-
-
-def best_segmentation(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Choose among overlapping ``(start, end)`` spans, given by start and then longest first.
-
-    The options are the greedy reading from the left, and one reading for each span that it passes over, last
-    first, which keeps what it can of the option before. The best covers most characters with the fewest
-    tokens; further ties go to the widest, the latest, the most even and the one with its long tokens last.
-    """
-    starts = [start for start, _ in spans]
-
-    def greedy_from(place: int) -> Iterator[tuple[int, int]]:
-        while place < len(spans):
-            yield spans[place]
-            place = bisect_left(starts, spans[place][1], place)
-
-    def options() -> Iterator[list[tuple[int, int]]]:
-        option = list(greedy_from(0))
-        yield option
-        first_reading = set(option)
-        for place in reversed(range(len(spans))):
-            start, end = span = spans[place]
-            if span in first_reading:
-                continue
-            if end <= option[0][0]:
-                option = [span, *option]
-            else:
-                option = [*(kept for kept in option if kept[1] <= start), *greedy_from(place)]
-            yield option
-
-    def merit(option: list[tuple[int, int]]) -> tuple[int, ...]:
-        lengths = [end - start for start, end in option]
-        first, last = option[0][0], option[-1][1]
-        lateness = sum(ordinal * length for ordinal, length in enumerate(lengths, 1))
-        return sum(lengths), -len(lengths), last - first, last, math.prod(lengths), lateness
-
-    return max(options(), key=merit)
-
-
 def _merge_quantities(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join digits to a numeral that touches them, and either to a unit that touches it."""
     order = Window.partitionBy(*keys, "chunk").orderBy("start_pos")

@@ -47,6 +47,8 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Observed aggregates come back as listener events, which a full queue would drop.
+        "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     }
     builder = SparkSession.builder.appName(name).config(map={**startup, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())

@@ -38,8 +38,10 @@ class Database:
 
     def create(self, table: str, rows: DataFrame) -> None:
         """Make a new table that holds ``rows``."""
-        writer = rows.write.options(numPartitions=self.connections, batchsize=self.batch_size)
-        writer.jdbc(self.url, _checked(table), properties=dict(self.properties))
+        self._write(table, rows, "error")
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        self._write(table, rows, "append")
 
     def create_empty(self, table: str, columns: Mapping[str, str]) -> None:
         """Make a new table from column names and their SQL definitions."""
@@ -83,8 +85,9 @@ class Database:
         """
         for _ in range(_STAGING_ATTEMPTS):
             table = f"staging_{uuid.uuid4().hex[:16]}"
-            self.create(table, rows)
+            self.create(table, rows.limit(0))
             try:
+                self.append(table, rows)
                 if self._count(table) == count:
                     yield table
                     return
@@ -92,6 +95,10 @@ class Database:
                 self.execute(f"DROP TABLE {table}")
         raise RuntimeError(f"could not stage exactly {count} rows in {_STAGING_ATTEMPTS} attempts")
 
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.options(numPartitions=self.connections, batchsize=self.batch_size)
+        writer.jdbc(self.url, _checked(table), mode, dict(self.properties))
+
     def _count(self, table: str) -> int:
         with self._connect() as connection, closing(connection.createStatement()) as runner:
             answer = runner.executeQuery(f"SELECT COUNT(*) FROM {table}")

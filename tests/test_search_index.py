@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from netloft.operators.documents import DocumentMapping, typed_fields
 from netloft.operators.joins import RESOURCE_LIMIT_SETTING
 from netloft.operators.search import keyword_search
-from netloft.operators.tokens import Lexicon, all_tokens, best_segmentation, smart_tokens
+from netloft.operators.segmentation import best_segmentation
+from netloft.operators.tokens import Lexicon, all_tokens, smart_tokens
 from netloft.plans.search_index import IndexChange, SearchIndex
 from netloft.session import session_setting
 from netloft.sources.folders import ConcurrentChange
@@ -55,6 +56,13 @@ def test_densely_overlapping_text_with_a_broadcast_and_a_shuffled_dictionary(spa
         assert_rows(tokens, [(number, *token) for number, text in rows for token in expected(text)])
 
 
+def test_a_single_cluster_of_a_hundred_thousand_spans_is_decided_whole(spark):
+    texts = table(spark, "id int, text string", [(1, "b2" * 50_000)])
+    tokens = smart_tokens(texts, ["id"], "text", lexicon_of(spark))
+    assert_rows(tokens.select("start_pos", "end_pos", "type"), [(0, 100_000, "mixed")])
+    assert len(best_segmentation([(start, start + 2) for start in range(20_000)])) == 10_000
+
+
 def test_the_choice_among_spans_equals_walking_and_backing_up():
     chance = random.Random(11)
     for _ in range(3000):
