@@ -188,10 +188,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--force", action="store_true", help="redo periods that are finished")
     option("--set", action="append", default=[], metavar="NAME=VALUE", type=lambda text: text.split("=", 1))
 
-    crawling = argparse.ArgumentParser(add_help=False)
-    option = crawling.add_argument
-    option("--now", type=_epoch_millis, default=int(time.time() * 1000), help="ISO time or epoch milliseconds")
-    option("--force", action="store_true", help="go on in spite of the lock of a run that has died")
+    clock = argparse.ArgumentParser(add_help=False)
+    clock.add_argument("--now", type=_epoch_millis, default=int(time.time() * 1000), help="ISO time or milliseconds")
+    locking = argparse.ArgumentParser(add_help=False)
+    locking.add_argument("--force", action="store_true", help="go on in spite of the lock of a run that has died")
 
     option = job(_report, "config", shared=[periods])
     option("--reports", nargs="+", help="by default all in the file")
@@ -201,27 +201,27 @@ def build_parser() -> argparse.ArgumentParser:
     option("--table", help="by default the report's name followed by the frequency")
     option("--children", action="store_true", help="export the days and hours within the periods too")
 
-    option = job(_inject, "table", shared=[crawling])
+    option = job(_inject, "table", shared=[clock, locking])
     option("urls", nargs="+")
 
-    option = job(_generate, "table", "segments", shared=[crawling])
+    option = job(_generate, "table", "segments", shared=[clock, locking])
     option("--lists", type=int, default=Selection.lists, help="fetch lists per segment")
     option("--segment-size", type=int, default=Selection.segment_size)
     option("--max-segments", type=int)
     option("--types", nargs="+", help="select only URLs whose attribute type is one of these")
     option("--due-only", action="store_true")
 
-    option = job(_fetch, "segments", "responses", shared=[crawling])
+    option = job(_fetch, "segments", "responses", shared=[clock])
     option("--parse", action="store_true", help="parse at once and follow frames in the same run")
 
     job(_parse, "segments")
 
-    option = job(_update, "table", "segments", shared=[crawling])
+    option = job(_update, "table", "segments", shared=[clock, locking])
     option("--only", nargs="+", metavar="SEGMENT", help="by default all fetched segments not merged yet")
     option("--no-additions", action="store_true", help="add no new URLs")
     option("--retry-limit", type=int, default=RETRY_LIMIT)
 
-    option = job(_crawl, "folder", "responses", shared=[crawling])
+    option = job(_crawl, "folder", "responses", shared=[clock, locking])
     option("urls", nargs="+")
     option("--stop-after", type=int, metavar="ROUND")
 

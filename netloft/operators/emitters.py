@@ -38,11 +38,11 @@ def python_emitter(emit: Callable[[dict[str, Any]], Iterable[tuple[str | None, i
     return lambda record: F.arrow_udf(emit_batch, _EMISSIONS)(F.to_json(record))
 
 
-def emit_metrics(events: DataFrame, emitters: Mapping[str, Emitter]) -> DataFrame:
-    """Run all reports over one scan of the events' JSON bodies.
+def emit_rows(events: DataFrame, emitters: Mapping[str, Emitter]) -> DataFrame:
+    """Run all emitters over one scan of the events' JSON bodies.
 
-    Gives ``n`` emissions and their ``total`` per ``report`` and ``dimension``. A failing record emits nothing
-    in that report and is counted in the report's ``failed`` row, which is there even if the count is 0.
+    Each emission is a row of ``report``, ``dimension`` and ``value`` beside the event's other columns, from which
+    a ``Report`` can compute any metric. A failing record gives instead a single row that is marked ``failed``.
     """
     failure = F.array(F.lit(None)).cast(_EMISSIONS)
     record = F.col("record")
@@ -53,12 +53,21 @@ def emit_metrics(events: DataFrame, emitters: Mapping[str, Emitter]) -> DataFram
         )
         for name, emit in emitters.items()
     ]
-    emitted = (
+    others = events.drop("body").columns
+    return (
         with_json_object(events)
-        .select(F.inline(F.array(*outputs)))
-        .select("report", F.explode("emissions").alias("emitted"))
-        .select("report", F.col("emitted").isNull().alias("failed"), "emitted.*", F.lit(1).alias("n"))
+        .select(*others, F.inline(F.array(*outputs)))
+        .select(*others, "report", F.explode("emissions").alias("emitted"))
+        .select(*others, "report", F.col("emitted").isNull().alias("failed"), "emitted.*")
     )
+
+
+def emit_metrics(events: DataFrame, emitters: Mapping[str, Emitter]) -> DataFrame:
+    """The number ``n`` of emissions and their ``total``, per ``report`` and ``dimension``.
+
+    Failed records are counted in each report's ``failed`` row, which is there even if the count is 0.
+    """
+    emitted = emit_rows(events, emitters).withColumn("n", F.lit(1))
     no_failures = events.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(emitters))).alias("report"), F.lit(True).alias("failed"), F.lit(0).alias("n")
     )

@@ -43,6 +43,6 @@ def trace_steps(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
             {name: F.when(passing, value).otherwise(before.get(name)) for name, value in step.change.items()}
         )
         if step.keep is not None:
-            verdict = F.when(step.keep, None).otherwise(step.name)
-            rows = rows.withColumn("dropped_by", F.coalesce("dropped_by", verdict))
+            decision = F.when(step.keep, None).otherwise(step.name)
+            rows = rows.withColumn("dropped_by", F.coalesce("dropped_by", decision))
     return rows

@@ -52,6 +52,13 @@ def measured_resource(rows: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return _measured_side(rows, limit, **measures)
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop rows that match none of ``keys`` ahead of a shuffle, if those are few enough to broadcast."""
+    wanted, measured = measured_lookup(keys)
+    is_small = measured["size"] <= broadcast_limit(rows.sparkSession)
+    return rows.join(wanted, keys.columns, "left_semi") if is_small else rows
+
+
 def partitioned_side(rows: DataFrame, key: str) -> DataFrame:
     """A large side with distinct keys that is joined many times, and is shuffled and sorted for that only once."""
     settled = settle(rows)

@@ -100,8 +100,8 @@ def conform_records(rows: DataFrame, schema: StructType, body: str = "body") ->
         .when(reduce(or_, (values[path].isNull() & ~is_absent(sent(path)) for path in leaves)), "wrong_type")
         .when(built.incomplete, "missing")
     )
-    judged = parsed.withColumn("_values", once(typed)).withColumn("reason", once(reason))
-    return judged.select(*rows.columns, "reason", F.when(F.col("reason").isNull(), built.value).alias("record"))
+    checked = parsed.withColumn("_values", once(typed)).withColumn("reason", once(reason))
+    return checked.select(*rows.columns, "reason", F.when(F.col("reason").isNull(), built.value).alias("record"))
 
 
 def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:

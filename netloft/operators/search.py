@@ -108,8 +108,8 @@ def boolean_search(clauses: DataFrame, postings: DataFrame, terms: DataFrame, le
         .agg(F.count_distinct("clause_id").alias("holding"))
         .where("holding = n_clauses")
     )
-    verdicts = met.groupBy("query_id", "key").agg(F.bool_or("negated").alias("excluded"))
-    return verdicts.where("NOT excluded").drop("excluded")
+    decisions = met.groupBy("query_id", "key").agg(F.bool_or("negated").alias("excluded"))
+    return decisions.where("NOT excluded").drop("excluded")
 
 
 def _terms_in_ranges(ranges: DataFrame, terms: DataFrame) -> DataFrame:

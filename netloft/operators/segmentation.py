@@ -15,7 +15,7 @@ Extent = tuple[int, int]
 
 
 class _Sums(NamedTuple):
-    """What a row of tokens is judged by. ``lateness`` is the sum of each token's ordinal times its length."""
+    """What a row of tokens is rated by. ``lateness`` is the sum of each token's ordinal times its length."""
 
     tokens: int = 0
     covered: int = 0
@@ -42,7 +42,7 @@ def best_segmentation(spans: Sequence[Extent]) -> list[Extent]:
     first, which keeps what it can of the option before. The best covers most characters with the fewest
     tokens; further ties go to the widest, the latest, the most even and the one with its long tokens last.
 
-    Every option is a head of kept spans and a greedy tail. Both carry their sums, so an option is judged without
+    Every option is a head of kept spans and a greedy tail. Both carry their sums, so an option is rated without
     being walked, and the thousands of spans in a long hex string don't take quadratic time.
     """
     starts = [start for start, _ in spans]

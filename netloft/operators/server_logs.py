@@ -70,7 +70,7 @@ def component_timings(server_logs: DataFrame, lists: DataFrame, list_names: Sequ
     Events are reduced to one row per component and layer before any list is consulted.
     """
     timed = server_logs.where(F.col("kind").isin("perf", "request"))
-    judged = (
+    checked = (
         timed.groupBy(F.lower("comp").alias("comp"), F.lower("layer").alias("layer"))
         .agg(F.count("*").alias("calls"), F.sum("perf").alias("total"), F.max("perf").alias("max_perf"))
         .withColumn("filter_name", F.explode(F.lit(list(list_names))))
@@ -79,9 +79,9 @@ def component_timings(server_logs: DataFrame, lists: DataFrame, list_names: Sequ
         entries = lists.where(F.col("kind") == kind).select(
             "filter_name", F.col("entry").alias(kind), F.lit(True).alias(f"{kind}_listed")
         )
-        judged = judged.join(entries, ["filter_name", kind], "left")
+        checked = checked.join(entries, ["filter_name", kind], "left")
     listed = F.col("comp_listed").isNotNull() & F.col("layer_listed").isNotNull()
-    return judged.groupBy("filter_name", listed.alias("listed"), "comp").agg(
+    return checked.groupBy("filter_name", listed.alias("listed"), "comp").agg(
         F.sum("calls").alias("calls"),
         (F.sum("total") / F.sum("calls")).alias("avg_perf"),
         F.max("max_perf").alias("max_perf"),

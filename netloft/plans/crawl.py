@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from netloft.functions.urls import is_valid_url
 from netloft.operators import crawl
 from netloft.operators.crawl import RETRY_LIMIT, STATE_COLUMNS, Selection, Status
-from netloft.operators.joins import partitioned_side
+from netloft.operators.joins import narrowed_to, partitioned_side
 from netloft.operators.ordering import latest_per_key
 from netloft.operators.pages import LINK_FINDINGS, fetched, page_links, read_pages
 from netloft.operators.parsers import STANDARD_PARSERS, Parser, audit_entries, linked_rows, parse_pages, record_types
@@ -80,7 +80,8 @@ def _write_parts(segments: Segments, parts: Mapping[str, DataFrame]) -> None:
 
 def fetch(segments: Segments, fetch_list: DataFrame, responses: DataFrame, now: int) -> None:
     """Store the outcome of each listed URL, and the content of those that succeeded, in its ``segment``."""
-    attempts = settle(crawl.attempt_fetches(fetch_list, crawl.latest_captures(responses.drop("attrs")), now))
+    captures = crawl.latest_captures(narrowed_to(responses.drop("segment", "attrs"), fetch_list.select("url")))
+    attempts = settle(crawl.attempt_fetches(fetch_list, captures, now))
     _write_parts(segments, {OUTCOMES: _outcomes(attempts), CONTENT: _content(attempts)})
 
 

@@ -91,7 +91,7 @@ FROM branches LEFT JOIN accepted USING (event_id)
 
 
 def component_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Server timings per component, judged under the ``perf`` and the ``err`` allow lists."""
+    """Server timings per component, checked under the ``perf`` and the ``err`` allow lists."""
     lists = parse_allow_lists(read_table(spark, sf_dir, "report_filters"))
     return component_timings(parse_server_logs(events_of(spark, sf_dir, "server")), lists, ["perf", "err"])
 
@@ -99,14 +99,14 @@ def component_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
 COMPONENT_PERFORMANCE_SQL = f"""
 WITH lists AS (
     SELECT kind, filter_name AS name, unnest(string_split(lower(entries), ';')) AS entry FROM report_filters
-), judged AS (
+), checked AS (
     SELECT unnest(['perf', 'err']) AS filter_name, lower(comp) AS comp, lower(layer) AS layer, perf
     FROM ({SPLIT_SERVER_LOGS_SQL}) WHERE kind IN ('perf', 'request')
 ), flagged AS (
     SELECT *, EXISTS (FROM lists WHERE kind = 'comp' AND name = filter_name AND entry = nullif(comp, ''))
           AND EXISTS (FROM lists WHERE kind = 'layer' AND name = filter_name AND entry = nullif(layer, ''))
           AS listed
-    FROM judged
+    FROM checked
 )
 SELECT filter_name, listed, comp, count(*) AS calls, avg(perf) AS avg_perf, max(perf) AS max_perf
 FROM flagged GROUP BY ALL
@@ -208,7 +208,7 @@ FROM (SELECT *, make_timestamp(epoch_us(ts)) AS time, time >= '2024-02-01' AND t
 
 
 def validated_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the log rows that fit a target table, and the others with their reasons; return each verdict."""
+    """Write the log rows that fit a target table, and the others with their reasons; return each decision."""
     target = [
         TargetColumn("sid", nullable=False, max_bytes=32),
         TargetColumn("uid", nullable=False, max_bytes=32),
@@ -261,11 +261,11 @@ CLIENT_RECORD = (
 
 def conformed_client_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the clients' flat reports as nested ``CLIENT_RECORD``s, and quarantine those that don't fit."""
-    judged = conform_records(events_of(spark, sf_dir, "client").select("event_id", "body"), CLIENT_RECORD)
+    checked = conform_records(events_of(spark, sf_dir, "client").select("event_id", "body"), CLIENT_RECORD)
     datasets = write_routed(
-        judged.withColumn("verdict", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")),
+        checked.withColumn("decision", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")),
         work_folder(spark, "client-records"),
-        by="verdict",
+        by="decision",
         routes={"accepted": ["event_id", "record.*"], "rejected": ["event_id", "reason", "body"]},
     )
     return union_all(datasets.values()).selectExpr(
@@ -294,7 +294,7 @@ WITH {_JSON_EVENTS_SQL}, clients AS (FROM events WHERE source = 'client'), membe
            bool_or(path NOT IN ('uid', 'app.id', 'net.dns', 'flag', 'net.link.wifi.ssid', 'net.link.cell.carrier'))
                AS stray
     FROM typed GROUP BY event_id
-), judged AS (
+), checked AS (
     SELECT event_id,
            CASE WHEN doc IS NULL THEN 'malformed' WHEN stray THEN 'unknown_path' WHEN wrong THEN 'wrong_type'
                 WHEN sent['uid'] || sent['app.id'] || sent['net.dns'] IS NULL THEN 'missing' END AS reason,
@@ -306,7 +306,7 @@ SELECT event_id, reason, kept['uid'] AS uid, kept['app.id'] AS app_id, kept['net
        CASE WHEN kept['net.link.wifi.ssid'] IS NOT NULL THEN 'wifi'
             WHEN kept['net.link.cell.carrier'] IS NOT NULL THEN 'cell' END AS link_kind,
        coalesce(kept['net.link.wifi.ssid'], kept['net.link.cell.carrier']) AS link_name
-FROM judged
+FROM checked
 """
 
 

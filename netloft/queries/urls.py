@@ -18,16 +18,12 @@ def _suffixes(spark: SparkSession, sf_dir: str) -> PublicSuffixes:
     return PublicSuffixes(list_entries(read_table(spark, sf_dir, "word_lists"), "domain_suffixes"))
 
 
-def _distinct_links(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "outlinks").select("link_id", "src", "url").distinct()
-
-
 def normalized_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct link target with its normal form, stored with the malformed ones in a folder of their own."""
     targets = read_table(spark, sf_dir, "outlinks").groupBy("url").agg(F.count("*").alias("n_links"))
     normalized = targets.select("url", normalize_url(F.col("url")).alias("normalized"), "n_links")
-    judged = normalized.withColumn("quality", F.when(F.col("normalized").isNull(), "malformed").otherwise("valid"))
-    return store(judged, work_folder(spark, "targets"), "quality").drop("quality")
+    checked = normalized.withColumn("quality", F.when(F.col("normalized").isNull(), "malformed").otherwise("valid"))
+    return store(checked, work_folder(spark, "targets"), "quality").drop("quality")
 
 
 NORMALIZED_TARGETS_SQL = f"""
@@ -66,9 +62,9 @@ FROM crawl_db LEFT JOIN labelled ON url = raw
 def link_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The registered domains at both ends of each link, and whether the link stays within one."""
     suffixes = _suffixes(spark, sf_dir)
-    links = suffixes.with_domain(_distinct_links(spark, sf_dir), "src", "src_domain")
-    links = suffixes.with_domain(links, "url", "domain", "suffix")
-    return links.drop("src", "url").withColumn("same_domain", F.col("src_domain") == F.col("domain"))
+    links = suffixes.with_domain(read_table(spark, sf_dir, "outlinks"), "src", "src_domain")
+    links = suffixes.with_domain(links, "url", "domain", "suffix").select("link_id", "src_domain", "domain", "suffix")
+    return links.distinct().withColumn("same_domain", F.col("src_domain") == F.col("domain"))
 
 
 _DOMAINS_SQL = rf"""suffixes AS (
@@ -94,7 +90,8 @@ FROM outlinks LEFT JOIN domains origin ON src = origin.raw LEFT JOIN domains tar
 
 def domain_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The links between registered domains, and how many of their targets are new to the crawl."""
-    return domain_graph(_distinct_links(spark, sf_dir), read_table(spark, sf_dir, "crawl_db"), _suffixes(spark, sf_dir))
+    links = read_table(spark, sf_dir, "outlinks").select("link_id", "src", "url").distinct()
+    return domain_graph(links, read_table(spark, sf_dir, "crawl_db"), _suffixes(spark, sf_dir))
 
 
 DOMAIN_LINKS_SQL = f"""

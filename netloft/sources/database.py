@@ -30,9 +30,14 @@ class Database:
     batch_size: int = 10_000
 
     def read(self, table: str, **options: str) -> DataFrame:
-        """A table's rows; ``options`` are Spark's, such as those that split the read over tasks."""
+        """A small table's rows, over one connection; ``options`` are those of Spark's JDBC source."""
         return self.spark.read.jdbc(self.url, _checked(table), properties={**self.properties, **options})
 
+    def read_in_ranges(self, table: str, column: str, low: int, high: int) -> DataFrame:
+        """All of a table's rows, read side by side in ranges of a column that mostly lies between two bounds."""
+        bounds = {"lowerBound": str(low), "upperBound": str(high), "numPartitions": str(self.connections)}
+        return self.read(table, partitionColumn=column, **bounds)
+
     def query(self, statement: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, f"({statement}) answer", properties=dict(self.properties))
 

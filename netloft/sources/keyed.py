@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netloft.operators.joins import lookup_side
+from netloft.operators.joins import lookup_side, narrowed_to
 from netloft.operators.ordering import latest_per_key
 from netloft.sources.folders import Folder
 
@@ -74,7 +74,8 @@ class KeyedTable:
         return rows
 
     def lookup(self, probes: DataFrame, columns: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-        """Add ``found`` and the ``columns`` of each probe's newest stored row."""
+        """Add ``found`` and the ``columns`` of the newest stored row to probes that have distinct keys."""
         stored = self.read().select(*dict.fromkeys([*self.keys, *columns, *newest_by]))
-        newest = latest_per_key(stored, self.keys, newest_by).select(*self.keys, F.lit(True).alias("found"), *columns)
-        return probes.join(lookup_side(newest), self.keys, "left").fillna({"found": False})
+        newest = latest_per_key(narrowed_to(stored, probes.select(*self.keys)), self.keys, newest_by)
+        answers = newest.select(*self.keys, F.lit(True).alias("found"), *columns)
+        return probes.join(answers, self.keys, "left").fillna({"found": False})

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netloft.functions.addresses import ip_text
+from netloft.functions.json import json_int, json_members
+from netloft.functions.periods import Frequency
 from netloft.operators import areas
 from netloft.operators.allow_lists import filter_by_list
 from netloft.operators.bloom import BloomFilter
-from netloft.operators.emitters import emit_metrics, python_emitter
+from netloft.operators.emitters import emission, emit_metrics, emit_rows, python_emitter
 from netloft.operators.graphs import list_triangles
 from netloft.operators.intercept import Step, apply_steps, trace_steps
 from netloft.operators.joins import lookup_side
 from netloft.operators.json_records import conform_records
+from netloft.operators.metrics import Max, Report
 from netloft.operators.ordering import number_rows, with_previous
+from netloft.operators.reports import compute_report
 from netloft.session import session_setting
-from tests.support import assert_rows, plan_of, rows_of, table
+from tests.support import assert_rows, plan_of, rows_of, table, utc
 
 
 def bodies(spark, *texts):
@@ -107,6 +111,17 @@ def test_an_exception_in_a_python_emitter_fails_only_its_record(spark):
     assert_rows(emit_metrics(records, {"shares": python_emitter(shares)}), expected)
 
 
+def test_emissions_feed_any_report(spark):
+    def waits(record):
+        members = F.map_entries(json_members(record))
+        return F.transform(members, lambda member: emission(member["key"], json_int(member["value"])))
+
+    events = bodies(spark, '{"dns":3,"tcp":9}', '{"dns":7}').withColumn("ts", F.lit(utc("2024-02-01 08:30")))
+    report = Report("waits", ["dimension"], [Max("longest", "value")])
+    rows = compute_report(emit_rows(events, {"waits": waits}), report, Frequency.DAILY)
+    assert_rows(rows, [(utc("2024-02-01"), "dns", 7.0), (utc("2024-02-01"), "tcp", 9.0)])
+
+
 def test_an_optional_record_needs_its_required_fields_only_if_it_has_data(spark):
     schema = StructType.fromDDL("waits array<int>, place struct<x: double not null, y: double>")
     given = bodies(spark, '{"WAITS":[1,2]}', '{"waits":[1,"2"]}', '{"place.y":1}', '{"place.x":1,"place.y":2.5}')

@@ -113,8 +113,8 @@ def test_guessed_charsets_agree_with_held_out_declarations(spark, sample):
     ]
     assert_rows([row[:3] for row in rows], expected)
     assert all(0 <= confidence <= 1 for *_, confidence in rows)
-    verdicts = [guess == declared for _, declared, held_out, guess, _ in rows if held_out and declared]
-    assert sum(verdicts) >= 0.8 * len(verdicts)
+    decisions = [guess == declared for _, declared, held_out, guess, _ in rows if held_out and declared]
+    assert sum(decisions) >= 0.8 * len(decisions)
 
 
 def test_redirect_representatives(spark, sample):

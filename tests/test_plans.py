@@ -1,6 +1,7 @@
 """Properties of physical plans that small data would never show: shuffles, pushdown and hot keys."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from netloft.functions.periods import Frequency, Span
 from netloft.operators.crawl import update_entries
 from netloft.operators.documents import DocumentMapping, build_postings
-from netloft.operators.joins import lookup_side, partitioned_side
+from netloft.operators.joins import lookup_side, narrowed_to, partitioned_side
 from netloft.operators.metrics import Active, Count, Report
 from netloft.operators.reports import report_state, with_period
 from netloft.operators.tokens import Lexicon
@@ -82,6 +83,12 @@ def test_a_hot_partition_is_written_by_many_tasks(spark, tmp_path):
     assert len(data_files(tmp_path / "t/part=cold")) == 1 and len(data_files(tmp_path / "t/part=hot")) > 4
 
 
+def test_rows_are_narrowed_only_if_the_keys_can_be_broadcast(spark):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
+        few, many = (narrowed_to(spark.range(5000), spark.range(keys)) for keys in (10, 1000))
+    assert (few.count(), many.count(), shuffles(few), shuffles(many)) == (10, 5000, 0, 0)
+
+
 def test_a_partitioned_side_is_not_shuffled_again(spark):
     side = partitioned_side(spark.range(1000, numPartitions=8).selectExpr("string(id) AS key", "id AS value"), "key")
     joined = spark.range(2000).selectExpr("string(id) AS key").join(side, "key", "left")
@@ -89,6 +96,15 @@ def test_a_partitioned_side_is_not_shuffled_again(spark):
 
 
 def test_settled_rows_and_work_folders_lie_in_the_shared_folder(spark):
-    assert "ExistingRDD" in plan_of(settle(spark.range(3)))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared in work_folder(spark, "test") != work_folder(spark, "test")
+    settled = settle(spark.range(3))
+    shared = spark.sparkContext.getCheckpointDir()
+    assert "ReliableCheckpointRDD" in settled.rdd.toDebugString().decode()
+    assert (spark.conf.get("spark.checkpoint.dir", None) or "") in shared
+    folders = {work_folder(spark, "test") for _ in range(2)}
+    assert len(folders) == 2 and all(folder.startswith(shared) for folder in folders)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
