@@ -12,7 +12,7 @@ from functools import partial
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netloft.functions.urls import is_valid_url
@@ -61,9 +61,11 @@ def generate(table: SnapshotTable, segments: Segments, selection: Selection, for
         candidates = crawl.assign_segments(entries.where(selection.admits()), selection)
         name = F.format_string(f"{segment_name(selection.now)}-{table.version}-%06d", "segment_no")
         taken = crawl.with_list_positions(candidates.where(F.col("segment_no").isNotNull()))
-        lists = taken.withColumns({"segment": name, "list": F.col("fetch_list")})
+        write_lists = partial(
+            segments.write_lists, FETCH_LISTS, taken.withColumn("segment", name), "fetch_list", ["url"]
+        )
         stamped = entries.where(~selection.admits()).unionByName(candidates.select(*entries.columns))
-        table.install(stamped, together_with=[partial(segments.write, FETCH_LISTS, lists, "list", ["url"])])
+        table.install(stamped, together_with=[write_lists])
 
 
 def _outcomes(attempts: DataFrame, *extra: str) -> DataFrame:
@@ -74,24 +76,30 @@ def _content(attempts: DataFrame) -> DataFrame:
     return fetched(attempts).select("segment", "response_id", "url", "fetch_time", "headers", "content", "attrs")
 
 
-def _write_parts(segments: Segments, parts: Mapping[str, DataFrame]) -> None:
-    in_parallel(segments.spark, [partial(segments.write, part, rows) for part, rows in parts.items()])
+def _in_several_segments() -> Column:
+    return ~F.min("segment").eqNullSafe(F.max("segment"))
+
+
+def _write_parts(segments: Segments, parts: Mapping[str, DataFrame], several: bool) -> None:
+    in_parallel(segments.spark, [partial(segments.write, part, rows, gather=several) for part, rows in parts.items()])
 
 
 def fetch(segments: Segments, fetch_list: DataFrame, responses: DataFrame, now: int) -> None:
     """Store the outcome of each listed URL, and the content of those that succeeded, in its ``segment``."""
     captures = crawl.latest_captures(narrowed_to(responses.drop("segment", "attrs"), fetch_list.select("url")))
-    attempts = settle(crawl.attempt_fetches(fetch_list, captures, now))
-    _write_parts(segments, {OUTCOMES: _outcomes(attempts), CONTENT: _content(attempts)})
+    attempts, measured = settle_measured(
+        crawl.attempt_fetches(fetch_list, captures, now), several=_in_several_segments()
+    )
+    _write_parts(segments, {OUTCOMES: _outcomes(attempts), CONTENT: _content(attempts)}, measured["several"])
 
 
 def parse(segments: Segments, pages: DataFrame, parsers: Mapping[str, Parser] = STANDARD_PARSERS) -> None:
     """Store in each page's ``segment`` its links, its records by type, or the reason why it wasn't parsed."""
     needed = pages.select("segment", "response_id", "url", "attrs", "headers", "content")
-    parsed = settle(parse_pages(needed, parsers))
+    parsed, measured = settle_measured(parse_pages(needed, parsers), several=_in_several_segments())
     records = {kind: parsed.select("segment", "response_id", F.inline(kind)) for kind in record_types(parsers)}
     errors = parsed.where(F.col("error").isNotNull()).select("segment", "response_id", "url", "error")
-    _write_parts(segments, {LINKS: linked_rows(parsed), PARSE_ERRORS: errors, **records})
+    _write_parts(segments, {LINKS: linked_rows(parsed), PARSE_ERRORS: errors, **records}, measured["several"])
 
 
 def update(
@@ -166,16 +174,19 @@ def fetch_and_parse(
     """Fetch and parse in one run, following links with ``immediate_tags`` until none is new.
 
     Each URL is tried once. Its outcome tells its ``hop`` from the fetch list and the number of its
-    ``deferred_links``, which are stored for the next update.
+    ``deferred_links``, which are stored for the next update. All captures are parsed once up front, so for a list
+    that is small beside them, ``fetch`` followed by ``parse`` is cheaper.
     """
     captures = _linked_captures(responses)
     frontier = fetch_list.select("segment", "entry_id", *STATE_COLUMNS)
-    hops: list[DataFrame] = []
+    hops, several = [], False
     for hop in count():
         attempts, measured = settle_measured(
             crawl.attempt_fetches(frontier, captures, now).withColumn("hop", F.lit(hop)),
             leading_on=F.count_if(F.arrays_overlap("links.tag", F.lit(list(immediate_tags)))),
+            several=_in_several_segments(),
         )
+        several |= measured["several"]
         hops = [*hops, attempts] if len(hops) < _HOPS_PER_UNION else [settle(union_all(hops)), attempts]
         if not measured["leading_on"]:
             break
@@ -188,7 +199,7 @@ def fetch_and_parse(
     tried = union_all(hops).withColumn("links", F.coalesce(deferred, F.array()))
     pages = tried.join(responses.select("response_id", "headers", "content"), "response_id")
     outcomes = _outcomes(tried.withColumn("deferred_links", F.size("links").cast("bigint")), "hop", "deferred_links")
-    _write_parts(segments, {OUTCOMES: outcomes, CONTENT: _content(pages), LINKS: linked_rows(tried)})
+    _write_parts(segments, {OUTCOMES: outcomes, CONTENT: _content(pages), LINKS: linked_rows(tried)}, several)
 
 
 def crawl_to_the_end(
@@ -221,13 +232,16 @@ def _crawl_round(table: SnapshotTable, segments: Segments, captures: DataFrame,
     """Try every unfetched URL once; false if there is none."""
     entries, number = table.read(), table.notes.get("round", 0) + 1
     labels = {"segment": F.lit(f"round-{number:06d}"), "round": F.lit(number)}
-    frontier = entries.where(F.col("status") == Status.UNFETCHED).withColumns(labels)
+    is_open = F.col("status") == Status.UNFETCHED
+    frontier, closed = entries.where(is_open).withColumns(labels), entries.where(~is_open)
     attempts, measured = settle_measured(crawl.attempt_fetches(frontier, captures, now), tried=F.count("*"))
     if not measured["tried"]:
         return False
     outcomes, links = _outcomes(attempts, "round"), linked_rows(attempts)
-    writes = [partial(segments.write, OUTCOMES, outcomes), partial(segments.write, LINKS, links)]
-    table.install(crawl.update_entries(entries, outcomes, links, now), together_with=writes, round=number)
+    # Closed entries can't change. They are copied as they are, and only their URLs are shuffled.
+    changed = crawl.update_entries(frontier, outcomes, links, now).join(closed, "url", "left_anti")
+    write_segment = partial(_write_parts, segments, {OUTCOMES: outcomes, LINKS: links}, several=False)
+    table.install(closed.unionByName(changed), together_with=[write_segment], round=number)
     return True
 
 

@@ -31,20 +31,22 @@ class Segments:
         self.spark = spark
         self.folder = Folder(spark, root)
 
-    def write(self, part: str, rows: DataFrame, file_per: str | None = None, sort_by: Sequence[str] = ()) -> None:
+    def write(self, part: str, rows: DataFrame, gather: bool = True) -> None:
         """Store a part of each ``segment`` that has rows. It appears whole; one that exists is kept.
 
-        With ``file_per``, each value of that column becomes a folder with a single file in ``sort_by`` order, so
-        the caller must know those to be of bounded size.
+        Rows are first gathered by segment, splitting large ones. That shuffle can be spared if there is only one.
         """
-        levels = ["segment", file_per] if file_per else ["segment"]
-        labelled = rows.withColumn("segment", folder_label(F.col("segment")))
-        if file_per:
-            labelled = labelled.repartition(*levels).sortWithinPartitions(*levels, *sort_by)
-        else:
-            labelled = labelled.hint("rebalance", "segment")
+        self._write(part, rows.hint("rebalance", "segment") if gather else rows, ["segment"])
+
+    def write_lists(self, part: str, rows: DataFrame, list_column: str, sort_by: Sequence[str]) -> None:
+        """``write`` with a single sorted file for each list of a segment, so lists must be of bounded size."""
+        lists = rows.withColumn("list", F.col(list_column)).repartition("segment", list_column)
+        self._write(part, lists, ["segment", "list"], sort_by)
+
+    def _write(self, part: str, rows: DataFrame, levels: list[str], sort_by: Sequence[str] = ()) -> None:
         draft = f"_drafts/{unique_name(part)}"
-        labelled.write.partitionBy(levels).parquet(self.folder / draft)
+        labelled = rows.withColumn("segment", folder_label(F.col("segment")))
+        labelled.sortWithinPartitions(*levels, *sort_by).write.partitionBy(levels).parquet(self.folder / draft)
         with suppress(ConcurrentChange):
             self.folder.write_json(f"_schemas/{part}.json", rows.drop(*levels).schema.jsonValue())
         drafts = self.folder.find(f"{draft}/segment=*")
