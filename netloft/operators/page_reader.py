@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import takewhile
 
 # Known charsets with their codecs, and the names that stand for a superset.
 CODECS = {"utf-8": "utf-8", "windows-1252": "cp1252", "gb18030": "gb18030", "windows-949": "cp949"}
@@ -34,7 +35,11 @@ LINK_ATTRIBUTES = {
 # XML can't hold control characters, so they travel as the 32 Unicode noncharacters.
 CONTROLS = "".join(chr(code) for code in range(32) if chr(code) not in "\t\n\r")
 CONTROL_STAND_INS = "".join(chr(0xFDD0 + ord(control)) for control in CONTROLS)
+
+# XPath in Spark returns no markup, so each start tag ends with its element's offset and length, at a fixed width.
 SPAN_ATTRIBUTE = "_span"
+_SPAN = f' {SPAN_ATTRIBUTE}="%09d,%09d">'
+_SPAN_WIDTH = len(_SPAN % (0, 0))
 
 _WINDOW_BITS = {"gzip": 31, "x-gzip": 31, "deflate": -15}
 _VOID_TAGS = set("area base br col embed frame hr img input link meta param source track wbr".split())
@@ -49,7 +54,6 @@ _IMPLIED_ENDS = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"tr", "td", "th"},
-    "body": {"head", "title"},
 }
 
 # Limits on nesting, like a browser's, keep a page of unclosed tags from costing quadratic time. No text is lost.
@@ -70,10 +74,13 @@ _TERMINATED_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 _SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/\Z""")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([^\s;"']*)""", re.IGNORECASE)
 _SPACES = re.compile(r"\s+", re.ASCII)
-_XML_ESCAPES = str.maketrans(
-    {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
-    | dict(zip(CONTROLS + "\ufffe\uffff", CONTROL_STAND_INS + "\ufffd\ufffd"))
-)
+_XML_ESCAPES = {
+    **{character: f"&#{ord(character)};" for character in "\t\n\r"},
+    **{character: html.escape(character) for character in '&<>"'},
+    **dict(zip(CONTROLS, CONTROL_STAND_INS)),
+    **dict.fromkeys(map(chr, (0xFFFE, 0xFFFF)), "\N{REPLACEMENT CHARACTER}"),
+}
+_XML_SPECIAL = re.compile(f"[{''.join(_XML_ESCAPES)}]")
 
 
 def unpack(content: bytes, encoding: str | None, limit: int) -> bytes:
@@ -134,21 +141,22 @@ class _Element:
     def xml(self, start: int = 0) -> str:
         """Well-formed markup in which each element says, in ``SPAN_ATTRIBUTE``, where it lies."""
         tag = _xml_name(self.tag)
-        values = {_xml_name(name): value for name, value in _attributes(self.attribute_text).items()}
-        attributes = "".join(f' {name}="{value.translate(_XML_ESCAPES)}"' for name, value in values.items())
-
-        def opening(length: int) -> str:
-            return f'<{tag}{attributes} {SPAN_ATTRIBUTE}="{start:09},{length:09}">'
-
-        inner, end = [], start + len(opening(0))
+        opening, closing = f"<{tag}", f"</{tag}>"
+        if self.attribute_text:
+            values = {_xml_name(name): value for name, value in _attributes(self.attribute_text).items()}
+            opening += "".join(f' {name}="{_xml_text(value)}"' for name, value in values.items())
+        inner, end = [], start + len(opening) + _SPAN_WIDTH
         for child in self.children:
             if isinstance(child, _Element):
                 inner.append(child.xml(end))
             else:
-                inner.append("<!---->" if child is None else child.translate(_XML_ESCAPES))
+                inner.append("<!---->" if child is None else _xml_text(child))
             end += len(inner[-1])
-        closing = f"</{tag}>"
-        return opening(end + len(closing) - start) + "".join(inner) + closing
+        return "".join([opening, _SPAN % (start, end + len(closing) - start), *inner, closing])
+
+
+def _xml_text(text: str) -> str:
+    return _XML_SPECIAL.sub(lambda special: _XML_ESCAPES[special[0]], text)
 
 
 def _xml_name(name: str) -> str:
@@ -174,8 +182,8 @@ def _scan(source: str) -> Iterator[tuple[str, str, str]]:
     yield _unescape(source[place:]), "", ""
 
 
-def _elements(source: str) -> list[_Element]:
-    """All elements in document order, the root first. An unclosed element ends with its parent."""
+def _elements(source: str, until: str | None = None) -> list[_Element]:
+    """The root and all elements in document order, ``until`` a tag. An unclosed element ends with its parent."""
     root = _Element("html")
     elements, opened, tags = [root], [root], ["html"]
 
@@ -187,6 +195,8 @@ def _elements(source: str) -> list[_Element]:
     for text, tag, attributes in _scan(source):
         if text:
             opened[-1].children.append(text)
+        if tag == until:
+            return elements
         if not tag:
             opened[-1].children.append(None)
         elif tag[0] == "/":
@@ -197,6 +207,8 @@ def _elements(source: str) -> list[_Element]:
         else:
             while tags[-1] in _IMPLIED_ENDS.get(tag, ()) or len(tags) > _MAX_DEPTH:
                 close(tags[-1])
+            while tag == "body" and not {"head", "title"}.isdisjoint(tags):
+                close(tags[-1])
             if tag in LINK_ATTRIBUTES and tags.count(tag) == _MAX_NESTED_LINKS:
                 close(tag)
             elements.append(_Element(tag, attributes))
@@ -255,9 +267,15 @@ class Page:
     def _all(self) -> list[_Element]:
         return _elements(self.html)
 
+    @cached_property
+    def _head(self) -> list[_Element]:
+        """The elements before the body. Unless the whole page has been read already, only they are."""
+        if "_all" in vars(self):
+            return list(takewhile(lambda element: element.tag != "body", self._all))
+        return _elements(self.html, until="body")
+
     def _before_body(self, tag: str) -> list[_Element]:
-        end = next((place for place, element in enumerate(self._all) if element.tag == "body"), None)
-        return [element for element in self._all[:end] if element.tag == tag]
+        return [element for element in self._head if element.tag == tag]
 
     @property
     def title(self) -> str:

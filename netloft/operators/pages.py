@@ -21,19 +21,19 @@ from netloft.operators.page_reader import CODECS, CONTROL_STAND_INS, CONTROLS, S
 
 MAX_PAGE_BYTES = 2_097_152
 
-# What ``read_pages`` can find in a page.
+# What ``read_pages`` can find in a page, in the order in which findings build on each other.
 FINDINGS = {
     "body": "binary",
     "n_bytes": "bigint",
     "signature": "string",
     "encoding": "struct<charset:string,origin:string>",
     "html": "string",
-    "title": "string",
     "text": "string",
-    "metas": "array<struct<name:string,http_equiv:string,content:string>>",
-    "base": "string",
     "link_tags": "array<struct<tag:string,target:string,anchor:string,rel:string,method:string,hollow:boolean>>",
     "xml": "string",
+    "title": "string",
+    "metas": "array<struct<name:string,http_equiv:string,content:string>>",
+    "base": "string",
 }
 LINK_FINDINGS = ("metas", "base", "link_tags")
 
@@ -55,8 +55,10 @@ def read_pages(
     """
     if default_charset not in CODECS or max_bytes < 1:
         raise ValueError(f"the default charset must be one of {', '.join(CODECS)} and the size limit positive")
+    if unknown := set(findings) - set(FINDINGS):
+        raise ValueError(f"a page has no finding named {', '.join(sorted(unknown))}")
     kept = responses.drop("headers", "content").schema
-    added = StructType.fromDDL(", ".join(f"{name} {FINDINGS[name]}" for name in dict.fromkeys(findings)))
+    added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in FINDINGS.items() if name in findings))
     kept_names = kept.names
     arrow_types = {field.name: to_arrow_type(field.dataType) for field in added}
 
@@ -65,8 +67,9 @@ def read_pages(
             for start in range(0, len(batch), _PAGES_AT_ONCE):
                 some = batch.slice(start, _PAGES_AT_ONCE)
                 captures = zip(*(column.to_pylist() for column in some.columns[:3]))
-                pages = [Page(*capture, max_bytes, default_charset) for capture in captures]
-                found = [pa.array([getattr(page, name) for page in pages], kind) for name, kind in arrow_types.items()]
+                pages = (Page(*capture, max_bytes, default_charset) for capture in captures)
+                rows = [[getattr(page, name) for name in arrow_types] for page in pages]
+                found = map(pa.array, zip(*rows), arrow_types.values())
                 yield pa.record_batch([*some.columns[3:], *found], [*kept_names, *arrow_types])
 
     headers = [header_value(F.col("headers"), name).alias(name) for name in ("Content-Encoding", "Content-Type")]

@@ -174,8 +174,10 @@ def fetch_and_parse(
     """Fetch and parse in one run, following links with ``immediate_tags`` until none is new.
 
     Each URL is tried once. Its outcome tells its ``hop`` from the fetch list and the number of its
-    ``deferred_links``, which are stored for the next update. All captures are parsed once up front, so for a list
-    that is small beside them, ``fetch`` followed by ``parse`` is cheaper.
+    ``deferred_links``, which are stored for the next update. A damaged page gives the links that can be read.
+
+    All captures are parsed once up front, so for a list that is small beside them, ``fetch`` followed by ``parse``
+    is cheaper.
     """
     captures = _linked_captures(responses)
     frontier = fetch_list.select("segment", "entry_id", *STATE_COLUMNS)

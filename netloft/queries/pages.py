@@ -80,7 +80,7 @@ def decoded_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's title and plain text."""
-    return read_pages(_pages(spark, sf_dir), ["title", "text"])
+    return read_pages(_pages(spark, sf_dir), ["title", "text"]).select("response_id", "title", "text")
 
 
 def page_links(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -63,6 +63,11 @@ def test_query_parameters_are_not_taken_for_character_names():
     assert page("<a href='?a=1&copy=2&amp;b'>x</a>").link_tags[0][1] == "?a=1&copy=2&b"
 
 
+def test_an_unclosed_title_ends_at_the_body_whether_or_not_that_is_read():
+    head_only, whole = (page("<title>Name <b>bold<body>content") for _ in range(2))
+    assert (whole.text, whole.title, head_only.title) == ("Name bold content", "Name bold", "Name bold")
+
+
 def test_a_tag_that_is_cut_off_stays_text():
     assert page("<p>if a <b then").text == "if a <b then"
 
