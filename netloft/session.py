@@ -49,9 +49,8 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # Jobs of many steps repeat their plans; keep the compiled code, and compile it without a loader per session.
+        # Jobs of many steps repeat their plans, more of them than Spark's cache of compiled code holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.artifact.isolation.enabled": "false",
         # Observed aggregates come back as listener events, which a full queue would drop.
         "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     }
