@@ -4,27 +4,33 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import json
 import logging
+import pkgutil
 import time
 import tomllib
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netloft import queries
 from netloft.functions.periods import Frequency, Span, moment
 from netloft.operators.crawl import RETRY_LIMIT, Selection
 from netloft.operators.documents import DocumentMapping
+from netloft.operators.graphs import list_triangles
+from netloft.operators.ordering import first_rows
 from netloft.operators.search import boolean_search
 from netloft.operators.tokens import Lexicon
 from netloft.plans import crawl
 from netloft.plans.export import export_report
 from netloft.plans.lookups import stored_dictionaries, stored_ip_tables
-from netloft.plans.report_config import load_report_job
+from netloft.plans.report_config import ConfiguredJob, load_report_job
 from netloft.plans.reports import ReportJob
 from netloft.plans.search_index import SearchIndex
 from netloft.session import build_session
@@ -33,12 +39,18 @@ from netloft.sources.database import Database
 from netloft.sources.segments import Segments
 from netloft.sources.snapshots import SnapshotTable
 from netloft.sources.tables import SCHEMAS
-from netloft.sources.text import compact_lines, read_numbered_lines
+from netloft.sources.text import compact_lines, read_numbered_lines, write_json_lines
 from netloft.streaming.ingest import FORMATS, EventStore
 from netloft.streaming.ledgers import HourLedger
 from netloft.streaming.replay import drain
 
 
+def _configured(spark: SparkSession, args: Namespace) -> ConfiguredJob:
+    logs, job = load_report_job(spark, args.config, dict(args.set))
+    calendar = replace(job.calendar, anchor=args.anchor or job.calendar.anchor)
+    return ConfiguredJob(logs, replace(job, calendar=calendar))
+
+
 def _periods(job: ReportJob, args: Namespace) -> Span:
     """From start to end; a start alone means its one period, and neither means all."""
     span = Span.of(args.start, args.end, job.calendar.zone)
@@ -55,20 +67,24 @@ def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
     return Lexicon.from_word_lists(_word_lists(spark, args.word_lists), ["main", "added"], ["disabled"])
 
 
+def _read(spark: SparkSession, paths: str | list[str], args: Namespace, schema: str | None = None) -> DataFrame:
+    return spark.read.load(paths, format_name(args.format), schema)
+
+
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(SCHEMAS["http_responses"]).parquet(args.responses)
 
 
 def _report(spark: SparkSession, args: Namespace) -> dict:
     """Publish the reports of a configuration file."""
-    logs, job = load_report_job(spark, args.config, dict(args.set))
+    logs, job = _configured(spark, args)
     job = job.only(args.reports) if args.reports else job
-    return job.run(logs.read(spark), args.frequency, _periods(job, args), args.force)
+    return job.run(logs.read(spark), args.frequency, _periods(job, args), args.force, args.children)
 
 
 def _export(spark: SparkSession, args: Namespace) -> dict:
     """Load a published report into a database table."""
-    job = load_report_job(spark, args.config, dict(args.set)).job
+    job = _configured(spark, args).job
     connection = tomllib.loads(Path(args.database).read_text(encoding="utf-8"))
     database = Database(spark, connection.pop("url"), connection)
     options = {"force": args.force, "table": args.table, "children": args.children}
@@ -114,14 +130,14 @@ def _crawl(spark: SparkSession, args: Namespace) -> dict:
 def _index(spark: SparkSession, args: Namespace) -> dict:
     """Add records to a search index, creating it if need be."""
     mapping = DocumentMapping(**tomllib.loads(Path(args.mapping).read_text(encoding="utf-8")))
-    records = spark.read.load(args.inputs, format_name(args.format))
+    records = _read(spark, args.inputs, args)
     return asdict(SearchIndex(spark, args.index, mapping, args.shards).add(records, _lexicon(spark, args)))
 
 
 def _search(spark: SparkSession, args: Namespace) -> None:
     """Answer a table of boolean searches from a stored index."""
     index = SearchIndex(spark, args.index)
-    clauses = spark.read.load(args.clauses, format_name(args.format), SCHEMAS["search_clauses"])
+    clauses = _read(spark, args.clauses, args, SCHEMAS["search_clauses"])
     boolean_search(clauses, index.postings(), index.terms(), _lexicon(spark, args)).write.parquet(args.output)
 
 
@@ -153,10 +169,42 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact_lines(spark, args.source, args.output)
 
 
+def _sample(spark: SparkSession, args: Namespace) -> None:
+    """Cut the first records of a dataset into a small one of the same format."""
+    first_rows(_read(spark, args.source, args), args.order, args.rows).write.save(args.output, format_name(args.format))
+
+
+def _to_json(spark: SparkSession, args: Namespace) -> None:
+    """Export a dataset as JSON lines."""
+    write_json_lines(_read(spark, args.source, args), args.output, args.keep_nulls)
+
+
+def _triangles(spark: SparkSession, args: Namespace) -> None:
+    """List the triangles of a table of undirected edges."""
+    list_triangles(_read(spark, args.source, args), *args.ends).write.parquet(args.output)
+
+
+def _ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    found = {}
+    for _, area, _ in pkgutil.iter_modules(queries.__path__):
+        module = importlib.import_module(f"{queries.__name__}.{area}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]:
+                found[f"{area}.{name}"] = function
+    return found
+
+
+def _queries(spark: SparkSession, args: Namespace) -> dict:
+    """List the ready-made queries and what each does."""
+    return {name: query.__doc__ for name, query in _ready_made().items()}
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, such as reports.daily_rollup, over a folder of the standard tables."""
-    module, _, function = args.name.partition(".")
-    result = getattr(importlib.import_module(f"netloft.queries.{module}"), function)(spark, args.tables)
+    query = _ready_made().get(args.name)
+    if query is None:
+        raise SystemExit(f"there is no query named {args.name}; the command 'queries' lists them")
+    result = query(spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -185,7 +233,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--frequency", type=Frequency, choices=list(Frequency), default=Frequency.DAILY)
     option("--start", help="an ISO date or time; alone, it means its one period")
     option("--end", help="an ISO date or time, exclusive")
+    option("--anchor", type=date.fromisoformat, help="a date on which a long period starts; by default the file's")
     option("--force", action="store_true", help="redo periods that are finished")
+    option("--children", action="store_true", help="also do the days and hours within the periods")
     option("--set", action="append", default=[], metavar="NAME=VALUE", type=lambda text: text.split("=", 1))
 
     clock = argparse.ArgumentParser(add_help=False)
@@ -193,13 +243,15 @@ def build_parser() -> argparse.ArgumentParser:
     locking = argparse.ArgumentParser(add_help=False)
     locking.add_argument("--force", action="store_true", help="go on in spite of the lock of a run that has died")
 
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--format", default="parquet", help="of the input: parquet, avro, orc or json")
+
     option = job(_report, "config", shared=[periods])
     option("--reports", nargs="+", help="by default all in the file")
 
     option = job(_export, "config", "report", shared=[periods])
     option("--database", required=True, help="a TOML file with the JDBC url and any connection properties")
     option("--table", help="by default the report's name followed by the frequency")
-    option("--children", action="store_true", help="export the days and hours within the periods too")
 
     option = job(_inject, "table", shared=[clock, locking])
     option("urls", nargs="+")
@@ -225,16 +277,14 @@ def build_parser() -> argparse.ArgumentParser:
     option("urls", nargs="+")
     option("--stop-after", type=int, metavar="ROUND")
 
-    option = job(_index, "index")
+    option = job(_index, "index", shared=[files])
     option("inputs", nargs="+")
     option("--mapping", required=True, help="a TOML file with key, revision, [texts] and [exact]")
     option("--word-lists", required=True, help="a folder of main, added, disabled, units and stopwords files")
     option("--shards", type=int, default=8)
-    option("--format", default="parquet")
 
-    option = job(_search, "index", "clauses", "output")
+    option = job(_search, "index", "clauses", "output", shared=[files])
     option("--word-lists", required=True)
-    option("--format", default="parquet")
 
     option = job(_ingest, "inbox", "output")
     option("--format", choices=list(FORMATS), default="parquet")
@@ -243,6 +293,17 @@ def build_parser() -> argparse.ArgumentParser:
     for run in (_ip_tables, _dictionaries, _compact):
         job(run, "source", "output")
 
+    option = job(_sample, "source", "output", shared=[files])
+    option("--order", nargs="+", required=True, metavar="COLUMN")
+    option("--rows", type=int, default=10)
+
+    option = job(_to_json, "source", "output", shared=[files])
+    option("--keep-nulls", action="store_true")
+
+    option = job(_triangles, "source", "output", shared=[files])
+    option("--ends", nargs=2, default=["src", "url"], metavar="COLUMN")
+
+    job(_queries)
     option = job(_query, "name", "tables")
     option("--output", help="a new Parquet folder; by default the first rows are shown")
     return parser
@@ -255,4 +316,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("netloft").setLevel(logging.INFO)
     outcome = args.run(build_session(master=args.master), args)
     if outcome is not None:
-        print(json.dumps(outcome))
+        print(json.dumps(outcome, indent=2))

@@ -124,15 +124,17 @@ class Calendar:
     def stretches(self, starts: Collection[int], frequency: Frequency) -> list[Span]:
         """The periods that begin at ``starts``, in epoch seconds, joined where they touch; the longest first.
 
-        Periods from wildly wrong clocks, which Python's dates can't hold, are left out.
+        Left out are long periods of another anchor, which may overlap this calendar's, and periods from wildly
+        wrong clocks, which Python's dates can't hold.
         """
         joined: list[Span] = []
         for start in sorted(start for start in starts if start in _PYTHON_YEARS):
             period = self.period_at(datetime.fromtimestamp(start, UTC), frequency)
-            if period.start.timestamp() != start:
-                raise ValueError(f"a stored {frequency} period doesn't fit the anchor {self.anchor} in {self.zone}")
-            touches = joined and joined[-1].end == period.start
-            joined.append(Span(joined.pop().start, period.end) if touches else period)
+            if period.start.timestamp() == start:
+                touches = joined and joined[-1].end == period.start
+                joined.append(Span(joined.pop().start, period.end) if touches else period)
+            elif frequency.child is not Frequency.DAILY:
+                raise ValueError(f"a stored {frequency} period doesn't fit the zone {self.zone}")
         return sorted(joined, key=lambda stretch: stretch.start - stretch.end)
 
     def _months_from_anchor(self, wall: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from netloft.cli import main
 from netloft.plans.export import create_exception_table
 from netloft.sources.database import trial_database
+from netloft.sources.periods import PeriodTable
 from netloft.sources.snapshots import SnapshotTable
 from netloft.sources.tables import SCHEMAS
 from tests.support import assert_rows, data_files, table, utc
@@ -64,6 +65,11 @@ def test_report_and_export(spark, run, tmp_path):
     week = "--set root=@ --frequency Weekly --start 2024-02-03"
     assert run(f"report @/job.toml {week} --reports apps") == {"apps": 1}
     assert run(f"report @/job.toml {week}") == {"apps": 0, "all": 1}
+    overlapping = "--set root=@ --frequency Weekly --start 2024-02-08 --anchor 2024-02-02 --children"
+    assert run(f"report @/job.toml {overlapping} --reports all") == {"all": 1}
+    published = {name: PeriodTable(spark, f"{tmp_path}/reports/published/{name}/all") for name in ("Weekly", "Daily")}
+    assert_rows(published["Weekly"].read(), [(utc("2024-02-01"), 2), (utc("2024-02-02"), 2)])
+    assert_rows(published["Daily"].read(), [(utc("2024-02-07"), 1), (utc("2024-02-08"), 1)])
 
     database = trial_database(spark)
     database.create_empty("weeks", {"timestamp": "BIGINT", "app": "VARCHAR(9)", "calls": "INT"})
@@ -128,6 +134,18 @@ def test_ip_tables(run, tmp_path):
     assert run("ip-tables @/ranges.txt @/ip") == {"ranges": 1, "areas": 2, "rejected": 1}
 
 
+def test_dataset_tools(spark, run, tmp_path):
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "a")]
+    table(spark, "src string, url string", edges).write.parquet(f"{tmp_path}/edges")
+    run("sample @/edges @/few --order src url --rows 3")
+    run("triangles @/few @/triangles")
+    run("to-json @/triangles @/lines")
+    run("compact @/lines @/compacted")
+    assert [file.read_text() for file in data_files(tmp_path / "compacted")] == ['{"a":"a","b":"b","c":"c"}\n']
+
+
 def test_a_ready_made_query(spark, run, sample, tmp_path):
+    listed = run("queries")
+    assert "datasets.head_sample" in listed and all(listed.values())
     run(f"query datasets.head_sample {sample.folder} --output @/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 10
