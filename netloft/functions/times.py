@@ -77,8 +77,11 @@ def round_down(time: Column, unit: str, size: int, zone: str = "UTC") -> Column:
     if not 1 <= size <= most:
         raise ValueError(f"a bucket must be 1 to {most} {unit}s long, not {size}")
     micros = seconds * 1_000_000
-    into_larger_unit = F.pmod(F.unix_micros(wall_clock(time, zone)), F.lit(micros * most))
-    return F.timestamp_micros(F.unix_micros(time) - into_larger_unit % (micros * size))
+    wall = F.unix_micros(wall_clock(time, zone))
+    excess = F.pmod(wall, F.lit(micros * most)) % (micros * size)
+    if seconds * size > 3600:  # The clocks may have been changed since the bucket began.
+        return instant(F.timestamp_micros(wall - excess), zone)
+    return F.timestamp_micros(F.unix_micros(time) - excess)
 
 
 def expand_template(template: str, time: Column, zone: str = "UTC", headers: Column | None = None) -> Column:

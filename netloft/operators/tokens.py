@@ -45,8 +45,8 @@ _RUNS = {
 TYPES = ("english", "arabic", "mixed", "unit", "word", "numeral", "char")
 _UNIT, _WORD, _CHAR = (TYPES.index(name) for name in ("unit", "word", "char"))
 
-# Any other character only separates, so no token reaches across one.
-_SEPARATOR = rf"[^a-z0-9#&+.@_,\-{CJK}]"
+# Any other character only separates, so no token reaches across one. The commonest are ruled out first.
+_SEPARATOR = rf"[^\u4e00-\u9fff](?<![ a-z0-9#&+.@_,-])(?<![{CJK}])"
 _CHUNK_LENGTH = 2000
 _STRIDE = 24
 
@@ -129,7 +129,7 @@ def _chunks(texts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     The arrays and windows that follow thus grow with the longest unbroken stretch, not with the text.
     """
     spaced = F.regexp_replace(fold(F.col(column)), _SEPARATOR, " ")
-    cuts = F.regexp_extract_all(spaced, F.lit(f".{{1,{_CHUNK_LENGTH}}}+[^ ]*+"), 0)
+    cuts = F.regexp_extract_all(spaced, F.lit(f".{{1,{_CHUNK_LENGTH}}}+[^ ]*"), 0)
     offsets = "aggregate(cuts, array(0), (starts, cut) -> starts || array(element_at(starts, -1) + length(cut)))"
     return (
         texts.select(*keys, column)
@@ -147,9 +147,9 @@ def _leads(chunks: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
     and a running sum of their lengths places them. Words may start anywhere; their pieces are strides.
     """
     runs = {name: f"[{first}]{rest}" for name, (first, rest) in _RUNS.items()}
-    tilings = {name: f"({runs[name]})?[^{first}]*+" for name, (first, _) in _RUNS.items()} | {
-        "unit": rf"(?:\A|(?=(.{{0,{longest}}})))[^0-9{_NUMERAL}]*+(?:{runs['arabic']}|{runs['numeral']})?",
-        "word": f"(?=(.{{1,{_STRIDE + longest}}})).{{1,{_STRIDE}}}+ *+",
+    tilings = {name: f"({runs[name]})?[^{first}]*" for name, (first, _) in _RUNS.items()} | {
+        "unit": rf"(?:\A|(?=(.{{0,{longest}}})))[^0-9{_NUMERAL}]*(?:{runs['arabic']}|{runs['numeral']})?",
+        "word": f"(?=(.{{1,{_STRIDE + longest}}})).{{1,{_STRIDE}}}+ *",
     }
 
     def tiles(pattern: str) -> Column:

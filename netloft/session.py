@@ -25,8 +25,10 @@ _REQUIRED_SETTINGS = {
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on, and tuning defaults where the user has set none."""
     defaults = {
-        # Split a hot join key even when that costs one more shuffle.
+        # Split a hot join key early, and even when that costs one more shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
         # Small shuffles often feed costly work, such as tokenizing or writing many folders.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         # List period folders with one task per core rather than one per folder.

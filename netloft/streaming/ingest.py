@@ -13,8 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from netloft.functions.maps import overlay, string_map
 from netloft.functions.text import folder_label
 from netloft.functions.times import event_time, expand_template, round_down
+from netloft.session import session_setting
 from netloft.sources.avro import AVRO
 
+_TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 # Output formats, as Spark's format and compression. The text formats hold a body per line and nothing else.
 FORMATS = {
     "parquet": ("parquet", "snappy"),
@@ -63,30 +66,33 @@ class EventStore:
     """Events in a folder per bucket under ``<path>/events``, exactly once and however late.
 
     Spark's file sink lists complete files in a log that readers follow, so files of a failed batch stay unseen.
+    A hot bucket is split over tasks at ``bytes_per_file``, by default the session's advisory partition size.
     """
 
     path: str
     buckets: Buckets = BY_SOURCE_HOUR_AND_HOST
     format: str = "parquet"
     rows_per_file: int = 1_000_000
+    bytes_per_file: int | None = None
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ValueError(f"unknown format {self.format!r}; choose one of {', '.join(FORMATS)}")
 
     def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start storing. A file is closed at ``rows_per_file`` rows and at the end of each trigger's batch."""
+        """Start storing. A file ends at ``rows_per_file``, near ``bytes_per_file``, and with its trigger's batch."""
         spark_format, compression = FORMATS[self.format]
-        return (
+        writer = (
             self._laid_out(events)
             .hint("rebalance", *self.buckets.levels)
             .writeStream.format(spark_format)
             .partitionBy(*self.buckets.levels)
             .options(path=f"{self.path}/events", checkpointLocation=f"{self.path}/checkpoint")
             .options(compression=compression, maxRecordsPerFile=self.rows_per_file)
-            .trigger(**trigger)
-            .start()
         )
+        spark = events.sparkSession
+        with session_setting(spark, _TASK_SIZE_SETTING, self.bytes_per_file or spark.conf.get(_TASK_SIZE_SETTING)):
+            return writer.trigger(**trigger).start()
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Columns of the stored events. Besides their own, they have ``event_time`` and the exact ``bucket``."""

@@ -19,8 +19,9 @@ class StreamingReport:
     """Merges each batch into the stored hourly state of the hours that it touches, and publishes those again.
 
     Per-user state lies in files rather than in the state store, so no watermark is needed to bound it: a log
-    row counts however late it comes, and hours without new rows cost nothing. The state has the layout of a
-    ``ReportJob`` at the same root, which can roll it up to longer periods.
+    row counts however late it comes. A batch costs as much as the state of the hours that it touches, so trigger
+    it every several minutes rather than seconds. The state has the layout of a ``ReportJob`` at the same root,
+    which can roll it up to longer periods.
     """
 
     def __init__(

@@ -98,6 +98,12 @@ def test_bucket_sizes_out_of_range_are_refused(spark, unit, size):
         times.round_down(F.col("time"), unit, size)
 
 
+def test_a_bucket_of_hours_starts_at_local_midnight_on_the_day_that_clocks_change(spark):
+    given = [utc("2024-03-31 00:30"), utc("2024-03-31 02:30")]
+    starts = values_of(spark, lambda time: times.round_down(time, "hour", 5, "Europe/Berlin"), given, "timestamp")
+    assert starts == [utc("2024-03-30 23:00")] * 2
+
+
 @pytest.mark.parametrize("frequency", Frequency)
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin", "Asia/Kathmandu"])
 def test_periods_agree_between_spark_and_python(spark, frequency, zone):

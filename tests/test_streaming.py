@@ -8,7 +8,6 @@ import pytest
 from netloft.functions.periods import Frequency
 from netloft.operators.metrics import Active, Count, Report
 from netloft.plans.reports import ReportJob
-from netloft.session import session_setting
 from netloft.sources.tables import SCHEMAS
 from netloft.streaming.ingest import Buckets, EventStore, stamp_events
 from netloft.streaming.ledgers import HourLedger
@@ -55,8 +54,8 @@ def test_text_output_rolls_by_count_within_rounded_buckets(deliver, tmp_path, fi
 def test_a_hot_bucket_is_written_by_many_tasks(spark, tmp_path):
     columns = ["id AS event_id", "timestamp'2024-03-01' AS arrived_at", "binary(sha2(string(id), 512)) AS body"]
     spark.range(50_000, numPartitions=8).selectExpr(*columns).write.parquet(f"{tmp_path}/inbox")
-    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m"):
-        drain(spark.readStream.schema(EVENTS).parquet(f"{tmp_path}/inbox"), EventStore(f"{tmp_path}/out").start)
+    store = EventStore(f"{tmp_path}/out", bytes_per_file=1 << 20)
+    drain(spark.readStream.schema(EVENTS).parquet(f"{tmp_path}/inbox"), store.start)
     files = data_files(tmp_path / "out/events")
     assert len(files) > 1 and len({file.parent for file in files}) == 1
 
