@@ -163,6 +163,7 @@ def folder_label(text: Column) -> Column:
     return F.when(is_safe, text).otherwise(bind(label, shortened))
 
 
-def from_folder_label(label: Column) -> Column:
-    decoded = F.coalesce(F.try_url_decode(F.translate(label, "~", "%")), label)
-    return F.when(label == "~", "").when(label.contains("~"), decoded).otherwise(label)
+def from_folder_label(labels: Column) -> Column:
+    """The text of a folder label, or of several that are joined by slashes."""
+    escapes = F.translate(F.regexp_replace(labels, "(?<![^/])~(?![^/])", ""), "~", "%")
+    return F.coalesce(F.when(labels.contains("~"), F.try_url_decode(escapes)), labels)

@@ -17,6 +17,8 @@ from netloft.session import session_setting, settle, settle_measured
 RESOURCE_LIMIT_SETTING = "spark.netloft.resourceBroadcastBytes"
 DEFAULT_RESOURCE_LIMIT = 256 << 20
 
+_HANDFUL = 100
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
@@ -52,11 +54,26 @@ def measured_resource(rows: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return _measured_side(rows, limit, **measures)
 
 
-def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def look_up(table: DataFrame, sought: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a large table to the rows that are ``sought`` in it."""
+    side, measured = measured_lookup(sought, count=F.count("*"))
+    return _skipping_to(table, side.select(*keys), measured["count"]).join(side, keys)
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop rows that match none of ``keys`` ahead of a shuffle, if those are few enough to broadcast."""
-    wanted, measured = measured_lookup(keys)
-    is_small = measured["size"] <= broadcast_limit(rows.sparkSession)
-    return rows.join(wanted, keys.columns, "left_semi") if is_small else rows
+    side, measured = measured_lookup(keys, count=F.count("*"))
+    if measured["size"] > broadcast_limit(table.sparkSession):
+        return table
+    return _skipping_to(table, side, measured["count"]).join(side, keys.columns, "left_semi")
+
+
+def _skipping_to(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """A handful of keys also become a filter, with which the scan of a sorted table skips most of its data."""
+    if count <= _HANDFUL:
+        for name, values in zip(keys.columns, zip(*keys.collect())):
+            table = table.where(F.col(name).isin(list(values)))
+    return table
 
 
 def partitioned_side(rows: DataFrame, key: str) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netloft.functions.text import lookup_form
-from netloft.operators.joins import lookup_side
+from netloft.operators.joins import look_up, lookup_side
 from netloft.operators.tokens import Lexicon, smart_tokens
 from netloft.operators.unions import union_all
 
+_TERM = ["field", "term"]
+
 
 def _search_tokens(searches: DataFrame, lexicon: Lexicon) -> DataFrame:
     return lexicon.without_stop_words(smart_tokens(searches, ["search_id", "field"], "text", lexicon))
@@ -52,7 +54,7 @@ def keyword_search(searches: DataFrame, postings: DataFrame, lexicon: Lexicon) -
     # A phrase is found where all its characters agree on the offset between document and search.
     positions = F.when(F.col("part_size") > 1, F.col("positions")).otherwise(F.array("start_pos"))
     found = (
-        postings.join(lookup_side(parts.drop("end_pos", "type")), ["field", "term"])
+        look_up(postings, parts.drop("end_pos", "type"), _TERM)
         .withColumn("positions", positions)
         .repartition("search_id", "key")
         .withColumn("position", F.explode("positions"))
@@ -77,7 +79,7 @@ def synonym_search(searches: DataFrame, postings: DataFrame, lexicon: Lexicon, g
     synonyms = groups.select(F.explode("members").alias("sought"), "members")
     terms = F.explode(F.array_append(F.coalesce("members", F.array()), F.col("sought")))
     expanded = _search_terms(searches, lexicon).join(synonyms, "sought", "left").withColumn("term", terms)
-    hits = postings.join(lookup_side(expanded.drop("members").distinct()), ["field", "term"])
+    hits = look_up(postings, expanded.drop("members").distinct(), _TERM)
     counted = hits.groupBy("search_id", "key", "n_terms").agg(
         F.size(F.collect_set("sought")).alias("met"), F.count_if(F.col("term") == F.col("sought")).alias("own")
     )
@@ -96,7 +98,7 @@ def boolean_search(clauses: DataFrame, postings: DataFrame, terms: DataFrame, le
     keywords = clauses.where("op = 'keyword'").selectExpr("clause_id AS search_id", "field", "lo AS text")
     matches = union_all(
         [
-            postings.join(lookup_side(wanted), ["field", "term"]).select("clause_id", "key"),
+            look_up(postings, wanted, _TERM).select("clause_id", "key"),
             keyword_search(keywords, postings, lexicon).where("`full`").selectExpr("search_id AS clause_id", "key"),
         ]
     )
@@ -154,10 +156,10 @@ def ranked_search(
         .withColumn("term", F.when(in_upper_case, F.upper("sought")).otherwise(F.col("sought")))
     )
     weight = F.col("boost") * (1 + F.log(documents / (F.col("doc_freq") + 1)))
-    weighted = terms.join(sought, ["field", "term"]).select(*sought.columns, weight.alias("weight"))
+    weighted = terms.join(sought, _TERM).select(*sought.columns, weight.alias("weight"))
     score = F.col("weight") * F.sqrt("freq")
     scored = (
-        postings.join(lookup_side(weighted), ["field", "term"])
+        look_up(postings, weighted, _TERM)
         .repartition("search_id", "key")
         .groupBy("search_id", "key", "n_terms", "sought")
         .agg((F.max(score) + ranking.tie * (F.sum(score) - F.max(score))).alias("score"))

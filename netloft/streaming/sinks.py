@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import Any
@@ -19,7 +20,7 @@ from netloft.sources.sequence_files import read_sequence_files, write_sequence_f
 from netloft.streaming.ingest import Buckets
 
 
-class BatchSink:
+class BatchSink(ABC):
     """A folder to which batches are added whole.
 
     A batch is written out of sight, the final names of its files are recorded, and only then do the files
@@ -37,9 +38,9 @@ class BatchSink:
             self.folder.write_json(record, self._write(events, f"_drafts/{unique_name(str(batch))}", batch))
         self.folder.reveal(self.folder.read_json(record))
 
+    @abstractmethod
     def _write(self, events: DataFrame, draft: str, batch: int) -> Mapping[str, str]:
         """Write a batch under ``draft`` and return the final name of each thing written."""
-        raise NotImplementedError
 
 
 class TableSink(BatchSink):
@@ -87,9 +88,9 @@ class SequenceFileSink(BatchSink):
         depth = len(self.buckets.levels)
         pattern = "*/" * depth + "*.seq"
         paths = [self.folder / pattern] if self.folder.exists(pattern) else []
-        folders = F.slice(F.split("file", "/"), -depth - 1, depth)
+        folders = F.substring_index(F.substring_index("file", "/", -depth - 1), "/", depth)
         return read_sequence_files(self.spark, paths, "bigint", "binary").select(
-            F.array_join(F.transform(folders, from_folder_label), "/").alias("bucket"),
+            from_folder_label(folders).alias("bucket"),
             F.col("key").alias("stamp"),
             F.col("value").alias("body"),
         )

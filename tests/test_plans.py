@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from netloft.functions.periods import Frequency, Span
 from netloft.operators.crawl import update_entries
 from netloft.operators.documents import DocumentMapping, build_postings
-from netloft.operators.joins import lookup_side, narrowed_to, partitioned_side
+from netloft.operators.joins import look_up, lookup_side, narrowed_to, partitioned_side
 from netloft.operators.metrics import Active, Count, Report
 from netloft.operators.reports import report_state, with_period
 from netloft.operators.tokens import Lexicon
@@ -89,6 +89,11 @@ def test_rows_are_narrowed_only_if_the_keys_can_be_broadcast(spark):
     assert (few.count(), many.count(), shuffles(few), shuffles(many)) == (10, 5000, 0, 0)
 
 
+def test_a_handful_of_sought_keys_reach_the_scan(spark, sample):
+    sought = spark.range(2).selectExpr("concat('p', id) AS pid")
+    assert "In(pid, [p0,p1])" in plan_of(look_up(read_table(spark, sample.folder, "listings"), sought, ["pid"]))
+
+
 def test_a_partitioned_side_is_not_shuffled_again(spark):
     side = partitioned_side(spark.range(1000, numPartitions=8).selectExpr("string(id) AS key", "id AS value"), "key")
     joined = spark.range(2000).selectExpr("string(id) AS key").join(side, "key", "left")
