@@ -112,7 +112,7 @@ def resolve_url(base: Column, target: Column) -> Column:
         scheme, authority, path, query = (F.regexp_extract(page, base_parts, group) for group in (1, 2, 3, 4))
         target_parts = r"(?s)\A(//[^/?#]*)?([^?#]*)(.*)"
         own_authority, own_path, tail = (F.regexp_extract(target, target_parts, group) for group in (1, 2, 3))
-        folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)\A.*/", 0))
+        folder = F.when((path == "") & (authority != ""), "/").otherwise(F.regexp_extract(path, r"(?s)\A.*/", 0))
         full_path = F.when(target.startswith("/"), own_path).otherwise(F.concat(folder, own_path))
         host = F.when(target.startswith("//"), own_authority).otherwise(authority)
         return (

@@ -93,11 +93,13 @@ def choose_in_clusters(shapes: pa.Array) -> pa.Array:
         spans = json.loads(shape)
         winners = set(best_segmentation([(start, end) for start, end, is_character in spans if not is_character]))
         covered = {offset for span in winners for offset in range(*span)}
-        return [
-            place
+        # A character comes once for each word that starts with it, and is kept once.
+        kept = {
+            start: place
             for place, (start, end, is_character) in enumerate(spans)
             if (start not in covered if is_character else (start, end) in winners)
-        ]
+        }
+        return list(kept.values())
 
     distinct = shapes.dictionary_encode()
     return pa.array(map(choose, distinct.dictionary.to_pylist()), pa.list_(pa.int32())).take(distinct.indices)

@@ -22,15 +22,22 @@ from netloft.operators.segmentation import choose_in_clusters
 # Chinese numerals, in their plain, financial and traditional forms.
 NUMERALS = "一二两三四五六七八九十零壹贰叁肆伍陆柒捌玖拾百千万亿佰仟萬億兆卅廿"
 
-# A pattern tests a range far faster than a set of scattered characters. So while patterns run, the numerals are
-# swapped for these Latin-1 letters, which by then have been blanked out of the text as separators.
+# A pattern tests a range far faster than a set of scattered characters. So while patterns run, the numerals trade
+# places with a row of Latin-1 letters.
 _NUMERAL_STAND_INS = "".join(chr(0xC0 + place) for place in range(len(NUMERALS)))
 _NUMERAL = f"{_NUMERAL_STAND_INS[0]}-{_NUMERAL_STAND_INS[-1]}"
 
 # Hangul, kana, Han and half-width forms: characters that are a token by themselves if nothing covers them.
-CJK = (
-    r"\u1100-\u11ff\u3040-\u30ff\u3130-\u318f\u31f0-\u31ff\u3400-\u4dbf"
-    r"\u4e00-\u9fff\uac00-\ud7af\uf900-\ufaff\uff00-\uffef"
+CJK_BLOCKS = (
+    (0x1100, 0x11FF),
+    (0x3040, 0x30FF),
+    (0x3130, 0x318F),
+    (0x31F0, 0x31FF),
+    (0x3400, 0x4DBF),
+    (0x4E00, 0x9FFF),
+    (0xAC00, 0xD7AF),
+    (0xF900, 0xFAFF),
+    (0xFF00, 0xFFEF),
 )
 
 # Token types that are runs: the characters that start one, and the pattern of its rest.
@@ -45,8 +52,8 @@ _RUNS = {
 TYPES = ("english", "arabic", "mixed", "unit", "word", "numeral", "char")
 _UNIT, _WORD, _CHAR = (TYPES.index(name) for name in ("unit", "word", "char"))
 
-# Any other character only separates, so no token reaches across one. The commonest are ruled out first.
-_SEPARATOR = rf"[^\u4e00-\u9fff](?<![ a-z0-9#&+.@_,-])(?<![{CJK}])"
+# No run has any of these, so a text may be cut before one, unless it occurs in a dictionary entry.
+_BREAKS = " \t\n!?;:()、。"
 _CHUNK_LENGTH = 2000
 _STRIDE = 24
 
@@ -56,8 +63,10 @@ class Lexicon:
 
     def __init__(self, entries: DataFrame):
         longest = F.coalesce(F.max(F.length("entry")), F.lit(1))
-        self.entries, measured = measured_resource(entries, longest=longest)
-        self.longest = measured["longest"]
+        used = F.array(*(F.bool_or(F.col("entry").contains(character)) for character in _BREAKS))
+        self.entries, measured = measured_resource(entries, longest=longest, used=used)
+        self.longest: int = measured["longest"]
+        self.breaks = "".join(character for character, is_used in zip(_BREAKS, measured["used"]) if not is_used)
 
     @classmethod
     def from_word_lists(
@@ -123,13 +132,13 @@ def _reading_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "chunk").orderBy("start_pos", F.desc("end_pos"), "rank")
 
 
-def _chunks(texts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Folded ``characters`` with spaces for separators, cut between tokens; ``chunk`` is the offset of the cut.
+def _chunks(texts: DataFrame, keys: Sequence[str], column: str, breaks: str) -> DataFrame:
+    """The folded ``characters`` of each text, cut between tokens; ``chunk`` is the offset of the cut.
 
     The arrays and windows that follow thus grow with the longest unbroken stretch, not with the text.
     """
-    spaced = F.regexp_replace(fold(F.col(column)), _SEPARATOR, " ")
-    cuts = F.regexp_extract_all(spaced, F.lit(f".{{1,{_CHUNK_LENGTH}}}+[^ ]*"), 0)
+    pattern = f"(?s).{{1,{_CHUNK_LENGTH}}}+[^{breaks}]*" if breaks else "(?s).+"
+    cuts = F.regexp_extract_all(fold(F.col(column)), F.lit(pattern), 0)
     offsets = "aggregate(cuts, array(0), (starts, cut) -> starts || array(element_at(starts, -1) + length(cut)))"
     return (
         texts.select(*keys, column)
@@ -140,11 +149,15 @@ def _chunks(texts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
 
 
+def _swap_numerals(column: str) -> Column:
+    return F.translate(column, NUMERALS + _NUMERAL_STAND_INS, _NUMERAL_STAND_INS + NUMERALS)
+
+
 def _leads(chunks: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
     """Where a token of each ``rank`` may start, with the ``lead`` there: a whole run, or text to look up.
 
     Spark's patterns give no offsets. So each rank's pattern tiles the chunk with pieces that begin at a lead,
-    and a running sum of their lengths places them. Words may start anywhere; their pieces are strides.
+    and a running sum of their lengths places them. Words may start anywhere but at a space; their pieces are strides.
     """
     runs = {name: f"[{first}]{rest}" for name, (first, rest) in _RUNS.items()}
     tilings = {name: f"({runs[name]})?[^{first}]*" for name, (first, _) in _RUNS.items()} | {
@@ -153,23 +166,23 @@ def _leads(chunks: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
     }
 
     def tiles(pattern: str) -> Column:
-        pieces, leads = (F.regexp_extract_all("characters", F.lit(pattern), group) for group in (0, 1))
+        pieces, leads = (F.regexp_extract_all("characters", F.lit(f"(?s){pattern}"), group) for group in (0, 1))
         return F.arrays_zip(pieces.alias("piece"), leads.alias("lead"))
 
     so_far = Window.partitionBy(*keys, "chunk", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     by_rank = F.array(*(tiles(tilings[name]) for name in TYPES[:_CHAR]))
     return (
-        chunks.withColumn("characters", F.translate("characters", NUMERALS, _NUMERAL_STAND_INS))
+        chunks.withColumn("characters", _swap_numerals("characters"))
         .select(*keys, "chunk", F.posexplode(by_rank).alias("rank", "tiles"))
         .selectExpr(*keys, "chunk", "rank", "posexplode_outer(tiles) AS (place, tile)")
         .selectExpr(*keys, "chunk", "rank", "place", "tile.lead", "length(tile.piece) AS size")
         .where("size > 0")
         .withColumn("offset", F.sum("size").over(so_far).cast("int") - F.col("size"))
         .where("lead <> ''")
-        .withColumn("lead", once(F.translate("lead", _NUMERAL_STAND_INS, NUMERALS)))
+        .withColumn("lead", once(_swap_numerals("lead")))
         .withColumn("step", F.expr(f"explode(sequence(0, if(rank = {_WORD}, least(size, {_STRIDE}) - 1, 0)))"))
         .withColumn("lead", F.expr(f"if(rank = {_WORD}, substring(lead, step + 1, {longest}), lead)"))
-        .selectExpr(*keys, "chunk", "rank", "chunk + offset + step AS start_pos", "lead")
+        .selectExpr(*keys, "chunk", "rank", "chunk + offset + step AS start_pos", "lead", "ascii(lead) AS code")
     )
 
 
@@ -180,13 +193,13 @@ def _spans(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon)
     before it is the same.
     """
     ranks = f"array_compact(array(if(is_unit, {_UNIT}, NULL), if(is_word, {_WORD}, NULL)))"
-    entries = lexicon.entries.where("NOT contains(entry, ' ')").selectExpr("entry", f"explode({ranks})")
+    entries = lexicon.entries.selectExpr("entry", f"explode({ranks})")
     short = entries.where("length(entry) = 1").toDF("short", "short_rank")
     long = entries.where("length(entry) > 1").toDF("long", "long_rank")
-    character = "if(ascii(lead) > 127, left(lead, 1), NULL)"
-    own = f"CASE rank WHEN {_WORD} THEN {character} WHEN {_UNIT} THEN NULL ELSE lead END"
+    is_cjk = " OR ".join(f"code >= {low} AND code <= {high}" for low, high in CJK_BLOCKS)
+    own = f"CASE rank WHEN {_WORD} THEN if({is_cjk}, left(lead, 1), NULL) WHEN {_UNIT} THEN NULL ELSE lead END"
     spans = (
-        _leads(_chunks(texts, keys, column), keys, lexicon.longest)
+        _leads(_chunks(texts, keys, column, lexicon.breaks), keys, lexicon.longest)
         .join(short, F.expr("rank = short_rank AND left(lead, 1) = short"), "left")
         .join(long, F.expr("rank = long_rank AND left(lead, 2) = left(long, 2) AND startswith(lead, long)"), "left")
         .selectExpr("*", f"posexplode(array({own}, short, long)) AS (source, term)")

@@ -55,7 +55,8 @@ def bucket_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 BUCKET_LABELS_SQL = """
 SELECT event_id, strftime(time, '/%Y-%m-%d/%H/') AS path,
        strftime(time, '%a %A %b %B|%a %b %-d %H:%M:%S %Y|%m/%d/%y|%I %-I %p') AS label,
-       concat(strftime(time, '%y%j %-H:%M:%S +0000 '), micros // 1000000, ' ', micros // 1000, '%') AS stamp
+       concat(strftime(time, '%y%j %-H:%M:%S +0000 '), floor(micros / 1e6)::BIGINT, ' ',
+              floor(micros / 1e3)::BIGINT, '%') AS stamp
 FROM (SELECT event_id, epoch_us(arrived_at) AS micros, make_timestamp(micros) AS time FROM log_events)
 """
 

@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from netloft.functions.text import folder_label
 from netloft.session import in_parallel, work_folder
 from netloft.sources.folders import Folder
 from netloft.sources.tables import store
@@ -27,6 +28,14 @@ class Level:
     type: str = "string"
     source: str | None = None
 
+    def folder_of(self, value: Column) -> Column:
+        return F.when(value != "", folder_label(value)) if self.type == "string" else value
+
+    @property
+    def exact_column(self) -> str:
+        """Where the files keep a text level's value, which may be too long for a folder name."""
+        return f"{self.name}__exact"
+
 
 def write_partitioned(rows: DataFrame, path: str, levels: Sequence[Level], rows_per_file: int = 0) -> None:
     """Write nested folders in the order of ``levels``; null, empty and unconvertible values share one.
@@ -35,10 +44,13 @@ def write_partitioned(rows: DataFrame, path: str, levels: Sequence[Level], rows_
     so a small partition gets one file and a hot one is split over many tasks.
     """
     _check(levels, rows.columns)
-    names = [level.name for level in levels]
-    laid_out = rows.withColumns(
-        {level.name: F.col(level.source or level.name).try_cast(level.type) for level in levels}
-    )
+    names, columns = [level.name for level in levels], {}
+    for level in levels:
+        value = F.col(level.source or level.name).try_cast(level.type)
+        columns[level.name] = level.folder_of(value)
+        if level.type == "string":
+            columns[level.exact_column] = F.nullif(value, F.lit(""))
+    laid_out = rows.withColumns(columns)
     writer = laid_out.hint("rebalance", *names).write.option("maxRecordsPerFile", max(rows_per_file, 0))
     writer.partitionBy(names).parquet(path)
     description = {"levels": [asdict(level) for level in levels], "schema": laid_out.schema.jsonValue()}
@@ -61,11 +73,16 @@ def _check(levels: Sequence[Level], columns: Sequence[str]) -> None:
 def read_partitioned(spark: SparkSession, path: str, **partition: object) -> DataFrame:
     """Read with the declared types: everything, or only the folders whose levels have the given values."""
     description = Folder(spark, path).read_json(_DESCRIPTION)
-    if unknown := set(partition) - {level["name"] for level in description["levels"]}:
+    levels = [Level(**level) for level in description["levels"]]
+    if unknown := set(partition) - {level.name for level in levels}:
         raise ValueError(f"{path} has no level {', '.join(sorted(unknown))}")
     rows = spark.read.schema(StructType.fromJson(description["schema"])).parquet(path)
-    for name, value in partition.items():
-        rows = rows.where(F.col(name).eqNullSafe(value))
+    for level in levels:
+        if level.name in partition:
+            wanted = F.lit(partition[level.name]).cast(level.type)
+            rows = rows.where(F.col(level.name).eqNullSafe(level.folder_of(wanted)))
+        if level.type == "string":
+            rows = rows.withColumn(level.name, F.col(level.exact_column)).drop(level.exact_column)
     return rows
 
 

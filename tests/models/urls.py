@@ -46,14 +46,14 @@ def resolve(base: str, target: str) -> str:
     if not new_authority and not new_path:
         return scheme + authority + path + (new_query or query) + fragment
     if not new_authority and not new_path.startswith("/"):
-        new_path = (path[: path.rfind("/") + 1] or "/") + new_path
-    kept, steps = [], new_path.split("/")[1:]
+        new_path = (path[: path.rfind("/") + 1] or ("/" if authority else "")) + new_path
+    kept, (rootless, *steps) = [], new_path.split("/")
     for step in steps + [""] * (steps[-1:] in (["."], [".."])):
         if step == "..":
             del kept[-1:]
         elif step != ".":
             kept.append(step)
-    return scheme + (new_authority or authority) + "".join(f"/{step}" for step in kept) + new_query + fragment
+    return scheme + (new_authority or authority) + "/".join([rootless, *kept]) + new_query + fragment
 
 
 def domain(host: str, suffixes: set[str]) -> str:

@@ -39,6 +39,7 @@ SERVICE_LOGS = [
     {"received_at": utc("2024-02-01")},
     _LOG | {"ts": utc("1969-12-31 23:59:59.5"), "uid": "", "sub": "", "appid": "", "sid": ""},
     _LOG | {"ts": utc("2024-03-01"), "uid": "edge", "sub": "a/b=c %", "appid": " Padded ", "units": -3},
+    *(_LOG | {"sub": name} for name in ["汉" * 100, "__HIVE_DEFAULT_PARTITION__"]),
     _LOG | {"uid": "refunded", "units": 4, "wait_ms": 1999, "upload_waits": [None, -1, 0, 249, 250]},
     _LOG | {"uid": "refunded", "units": -4, "wait_ms": -(2**31), "ts": utc("2024-02-12 20:00")},
     _LOG | {"sid": "long" * 9, "uid": "u", "ret": 0, "appid": "汉字" * 3, "stime": "2024-02-30 10:00:00"},
@@ -229,7 +230,7 @@ LISTINGS = [
     _LISTING | {"category": ["a,b", None], "pubdate": utc("2024-02-20 00:00:00.000001")},
     _LISTING | {"pubdate": None, "state": "XL", "description": "replaced by an update with a lower number"},
     {"pid": "case", "businessname": f" of  ÉCOLE ßig a.b/c\\`d` <\"&'> {GRIN}x\tAS", "zip": "1234567", "city": GRIN},
-    {"pid": "mixed", "description": f"ＫＩＴ－７ win-10. c++ ..1,000.5,, a1.2b -x@y café{GRIN}ｶ한글かな 研究生命起源"},
+    {"pid": "mixed", "description": f"ＫＩＴ－７ win-10. c++ ..1,000.5,, a1.2b -x@y café À à{GRIN}ｶ한글かな 研究生命起源"},
     {"pid": "units", "description": "3万元 12公里 三十个 1.个 5 个 两千千克 7.5平方米元 x9个"},
     {"pid": "long", "description": "研究生命起源" * 400 + "，" + "tail-7 研究 " * 300},
     {"pid": "phrase", "description": "龘龖 龗龘龘 龖", "category": ["研究"]},
@@ -246,6 +247,7 @@ IP_LINES = [
 
 WORD_LISTS = [
     *({"list_name": "main", "line": word} for word in ["研究", "研究生", "生命", "起源", " C++ ", "win", "三十", "个"]),
+    *({"list_name": "main", "line": word} for word in ["CAFÉ", "1,000.5,, a1", "à"]),
     *({"list_name": "codes_odd/list", "line": line} for line in ["\tA", "", " ", "a\n"]),
     {"list_name": "synonyms", "line": " 起源 ,, WIN,起源"},
     {"list_name": "url_prefixes", "line": "http://test/"},

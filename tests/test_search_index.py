@@ -17,14 +17,15 @@ from netloft.sources.folders import ConcurrentChange
 from tests.models.search import Token, Tokenizer, decide
 from tests.support import assert_rows, plan_of, rows_of, table
 
-WORDS = {"研究", "研究生", "生命", "究生命", "命", "a研", "一个", "个人", "万元", "1a"}
+WORDS = {"研究", "研究生", "生命", "究生命", "究生命力量", "命", "a研", "一个", "个人", "万元", "1a", "é a"}
 UNITS = {"个", "元", "千克"}
+ENTRIES = "entry string, is_word boolean, is_unit boolean, is_stop boolean"
 NOTES = DocumentMapping("id", "n", texts={"text": "text"}, exact={"tag": "tag"})
 
 
 def lexicon_of(spark) -> Lexicon:
     entries = [(entry, entry in WORDS, entry in UNITS, False) for entry in sorted(WORDS | UNITS)]
-    return Lexicon(table(spark, "entry string, is_word boolean, is_unit boolean, is_stop boolean", entries))
+    return Lexicon(table(spark, ENTRIES, entries))
 
 
 def notes(spark, *rows):
@@ -42,10 +43,27 @@ def test_the_smart_reading_prefers_even_words_and_joins_quantities(spark):
     ]
 
 
+def test_a_character_that_several_losing_words_start_with_comes_back_once(spark):
+    tokens = smart_tokens(table(spark, "id int, text string", [(1, "研究生命力量")]), ["id"], "text", lexicon_of(spark))
+    assert_rows(tokens.select("term", "type"), [("研", "char"), ("究生命力量", "word")])
+
+
+def test_a_generated_dictionary_over_a_tiny_alphabet(spark):
+    chance, alphabet = random.Random(9), "甲乙丙一千a1."
+    words, units = ({"".join(chance.choices(alphabet, k=chance.randint(1, 5))) for _ in range(n)} for n in (120, 12))
+    words -= {"甲", "乙", "一"}
+    entries = [(entry, entry in words, entry in units, False) for entry in sorted(words | units)]
+    lexicon, model = Lexicon(table(spark, ENTRIES, entries)), Tokenizer(words, units)
+    rows = [(number, "".join(chance.choices(alphabet + " ", k=60))) for number in range(500)]
+    for cut, expected in ((all_tokens, model.candidates), (smart_tokens, model.smart)):
+        tokens = cut(table(spark, "id int, text string", rows), ["id"], "text", lexicon)
+        assert_rows(tokens, [(number, *token) for number, text in rows for token in expected(text)])
+
+
 @pytest.mark.parametrize("broadcast_limit", [2**20, 0])
 def test_densely_overlapping_text_with_a_broadcast_and_a_shuffled_dictionary(spark, broadcast_limit):
     chance, model = random.Random(5), Tokenizer(WORDS, UNITS)
-    pieces = [*sorted(WORDS | UNITS), *"一千万1a.,-é "]
+    pieces = [*sorted(WORDS | UNITS), *"一千万1a.,-éÀ \n"]
     rows = [(number, "".join(chance.choices(pieces, k=4000 if number < 2 else 15))) for number in range(400)]
     texts = table(spark, "id int, text string", rows)
     with session_setting(spark, RESOURCE_LIMIT_SETTING, broadcast_limit):
