@@ -65,8 +65,8 @@ class TreeBuilder(HTMLParser):
         depths = [depth for depth, node in enumerate(self.open) if node.tag == tag]
         if depths:
             del self.open[depths[-1] :]
-        else:
-            self.handle_comment("")
+        elif self.open[-1].children and isinstance(self.open[-1].children[-1], str):
+            self.open[-1].children.append("")  # A stray end tag separates words but is no node.
 
     def handle_data(self, data):
         children = self.open[-1].children

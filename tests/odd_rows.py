@@ -169,6 +169,7 @@ _MARKUP = f"""<?xml version="1.0"?><!DOCTYPE html><HTML lang=en><head><title> Od
 <div class=story>a<!-- <a href=/hidden>x</a> -->b&nbsp;<p>c<div class=story>d</div><b>e</div></h1>
 <a href=outer> <a href='inner?q=1'>in</a> </a><a href=/blank> </a><a href=/empty></a><a href="/closed"/>
 <a href>self</a><a href=" //Other.test "><img src=../../../i.png alt=">"></a><a href=";x#f">params</a>
+<a href=/stray></u></a><span class=price>1</u>2</span>
 <a href=dup>first</a><a href=./dup>second</a><a rel=NOFOLLOW href=/no>x</a><a href="mailto:a@b">m</a>
 <form action=/get><input></form><form method=Post action=/post>x</form><script src=s.js>if (a<b) "</p>"</script>
 <div class=pager><a href="?page=2">2</a><a href="">0</a><a href="tel:1">t</a><span><a href=/deep>d</a></span></div>

@@ -3,6 +3,7 @@
 from contextlib import suppress
 from datetime import UTC, datetime
 from hashlib import md5
+from itertools import groupby
 from xml.etree import ElementTree
 
 from netloft.queries import pages, urls
@@ -51,8 +52,11 @@ def test_scraped_fields(spark, sample):
 
     def texts(node, wanted, deep, inside=False):
         inside = (deep and inside) or any(node is each for each in wanted)
-        for child in node.children:
-            yield from [child] * inside if isinstance(child, str) else texts(child, wanted, deep, inside)
+        for is_text, children in groupby(node.children, lambda child: isinstance(child, str)):
+            if not is_text:
+                yield from (text for child in children for text in texts(child, wanted, deep, inside))
+            elif inside:
+                yield "".join(children)
 
     def fields(page):
         pagers = page.find("div", **{"class": "pager"})
