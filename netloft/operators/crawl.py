@@ -228,22 +228,21 @@ def update_entries(
     picks = (f"max_by({kind}, if(kind = '{kind}', ({order}), NULL)) AS {kind}" for kind, order in orders.items())
     latest = tag_union(inputs, ["url"]).groupBy("url").agg(*map(F.expr, picks))
     old, fetch, link = F.col("old"), F.col("fetch"), F.col("link")
-    is_retry = fetch.status == Status.FETCH_RETRY
-    after_retry = F.when(fetch.retries + 1 < retry_limit, Status.UNFETCHED).otherwise(Status.GONE)
-    keeps_modified_time = (fetch.modified_time == 0) & (old.modified_time > 0)
-    fetched = {
-        "entry_id": old.entry_id,
-        "status": F.coalesce(*(F.when(fetch.status == got, kept) for got, kept in STATUS_AFTER.items()), after_retry),
-        "fetch_time": fetch.fetch_time,
-        "modified_time": F.when(keeps_modified_time, old.modified_time).otherwise(fetch.modified_time),
-        "fetch_interval": fetch.fetch_interval,
-        "retries": F.when(is_retry, fetch.retries + 1).otherwise(F.coalesce(old.retries, fetch.retries)),
-        "score": fetch.score,
-        "signature": fetch.signature,
-        "selected_at": F.lit(None).cast("bigint"),
-        "attrs": fetch.attrs,
-        "metadata": overlay(old.metadata, fetch.metadata),
+    transitions = " ".join(f"WHEN {outcome} THEN {status}" for outcome, status in STATUS_AFTER.items())
+    after_retry = f"if(fetch.retries + 1 < {retry_limit}, {Status.UNFETCHED}, {Status.GONE})"
+    changes = {
+        "entry_id": "old.entry_id",
+        "status": f"CASE fetch.status {transitions} ELSE {after_retry} END",
+        "fetch_time": "fetch.fetch_time",
+        "modified_time": "if(fetch.modified_time = 0, greatest(old.modified_time, 0), fetch.modified_time)",
+        "fetch_interval": "fetch.fetch_interval",
+        "retries": f"if(fetch.status = {Status.FETCH_RETRY}, fetch.retries + 1, coalesce(old.retries, fetch.retries))",
+        "score": "fetch.score",
+        "signature": "fetch.signature",
+        "selected_at": "bigint(NULL)",
+        "attrs": "fetch.attrs",
     }
+    fetched = {name: F.expr(sql) for name, sql in changes.items()} | {"metadata": overlay(old.metadata, fetch.metadata)}
     linked = unfetched_entry(now, fetch_interval=link.fetch_interval, attrs=link.attrs)
     entry = F.when(fetch.isNotNull(), _struct_of(fetched)).otherwise(F.coalesce(old, _struct_of(linked)))
     merged = latest if add_new else latest.where(old.isNotNull())

@@ -6,6 +6,7 @@ the lock of a run that has died. Times are epoch milliseconds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -33,6 +34,7 @@ IMMEDIATE_TAGS = ("frame", "iframe")
 
 _LINK_COLUMNS = "link_id bigint, url string, fetch_interval bigint, attrs map<string,string>"
 _HOPS_PER_UNION = 16
+_ATTEMPTS_PER_FILE = 20_000
 
 
 def segment_name(now: int) -> str:
@@ -239,6 +241,8 @@ def _crawl_round(table: SnapshotTable, segments: Segments, captures: DataFrame,
     attempts, measured = settle_measured(crawl.attempt_fetches(frontier, captures, now), tried=F.count("*"))
     if not measured["tried"]:
         return False
+    # Late rounds are small, and shouldn't write a file for every partition of the captures.
+    attempts = attempts.coalesce(math.ceil(measured["tried"] / _ATTEMPTS_PER_FILE))
     outcomes, links = _outcomes(attempts, "round"), linked_rows(attempts)
     # Closed entries can't change. They are copied as they are, and only their URLs are shuffled.
     changed = crawl.update_entries(frontier, outcomes, links, now).join(closed, "url", "left_anti")
