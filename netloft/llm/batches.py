@@ -33,7 +33,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield batch.slice(start, end - start)
 
 
-def map_batches(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
     """``mapInArrow`` for a step that yields columns by name. Columns that it leaves out are null."""
     declared = StructType.fromDDL(schema)
     fields = to_arrow_schema(declared)

@@ -6,16 +6,69 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netloft.llm.chat import rotate_perspectives
+from netloft.llm.jaccard import similarity_components
 from netloft.llm.mixing import measure_documents, schedule_blocks, tempered_mixture
+from netloft.llm.neighbours import VantageIndex
+from netloft.llm.packing import Packing, pack_documents
+from netloft.llm.passages import repeated_passages
+from netloft.llm.quality import classify_quality, fit_quality_model
 from netloft.llm.secrets import BASE_RULES, BlobLedger
+from netloft.llm.shingles import Similarity
 from netloft.llm.tables import read_corpus_table
+from netloft.llm.toxicity import classify_toxicity
 from netloft.session import work_folder
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score and whether to keep it, learned from heuristics without any given label."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return classify_quality(docs, fit_quality_model(docs))
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of at least 0.85 on four-word shingles."""
+    return similarity_components(read_corpus_table(spark, sf_dir, "documents"), Similarity(words=4, threshold=0.85))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 largest inner products found among all other vectors, for each vector whose id is a multiple of 20."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings")
+    return VantageIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), count=20)
+
+
+def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack with the word-piece tokenizer in ``tokenizer_dir`` or ``$TOKENIZER_DIR``, adding each piece's checksum."""
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(docs, tokenizer, Packing(end_id=1, capacity=2048))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of at most 2,048 tokens."""
+    return standard_pieces(read_corpus_table(spark, sf_dir, "documents")).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned without the labels of a held-out quarter of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out)
+    scored, _ = classify_toxicity(read_corpus_table(spark, sf_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.3D) AS predicted"))
+
+
+def copied_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The passages of 50 or more words to remove, because an earlier document has them too, give or take edits."""
+    return repeated_passages(read_corpus_table(spark, sf_dir, "documents"))
+
+
 def rotated_dialogues(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversation as each of its participants would have held it as the assistant, with loss masks."""
     return rotate_perspectives(read_corpus_table(spark, sf_dir, "conversations"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netloft.llm.batches import Columns, map_texts
-from netloft.llm.spans import replace_spans
+from netloft.llm.spans import rewrite_documents
 from netloft.operators.joins import lookup_side, measured_lookup
 from netloft.session import settle, unique_name
 from netloft.sources.folders import Folder, Manifest
@@ -155,7 +155,7 @@ def _scan_batch(batch: pa.RecordBatch, rules: Sequence[Rule]) -> Columns:
     return {"blob": batch["blob"], "rules": batch["rules"], "matches": matches}
 
 
-def redact(text: Column, findings: Column, mark: str = "<SECRET>") -> Column:
-    """``text`` with one ``mark`` in place of each secret value, or of several that overlap."""
-    values = F.transform(findings, lambda found: F.struct(found["value_start"].alias("start"), found["end"].alias("end")))
-    return replace_spans(text, values, mark)
+def redact_documents(docs: DataFrame, scanned: DataFrame, mark: str = "<SECRET>") -> DataFrame:
+    """``docs`` with one ``mark`` in place of each secret value that their scan found, or of several that overlap."""
+    values = scanned.select("doc_id", F.inline("findings")).withColumn("start", F.col("value_start"))
+    return rewrite_documents(docs, values, mark)

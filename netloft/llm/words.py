@@ -74,6 +74,8 @@ class Words:
             grams[:-step] += words[step:] * (remaining[:-step] > step)
         return scramble(grams)
 
-    def character_offset(self, text: int, byte: int) -> int:
-        """The number of code points in a text before a byte of ``data``."""
-        return len(self.data[self._text_starts[text] : byte].decode(errors="replace"))
+    def character_offsets(self, texts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The number of code points that each of ``texts`` has before the matching position in ``data``."""
+        continuations = np.flatnonzero(self.marks(bytes(range(0x80, 0xC0))))
+        origins = self._text_starts[texts]
+        return positions - origins - np.searchsorted(continuations, positions) + np.searchsorted(continuations, origins)
