@@ -10,11 +10,12 @@ import hashlib
 import html
 import re
 import zlib
-from collections.abc import Iterator
-from contextlib import suppress
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import takewhile
+from html.entities import html5
+from itertools import accumulate, takewhile
 
 # Known charsets with their codecs, and the names that stand for a superset.
 CODECS = {"utf-8": "utf-8", "windows-1252": "cp1252", "gb18030": "gb18030", "windows-949": "cp949"}
@@ -32,15 +33,19 @@ LINK_ATTRIBUTES = {
     "img": "src",
 }
 
-# XML can't hold control characters, so they travel as the 32 Unicode noncharacters.
-CONTROLS = "".join(chr(code) for code in range(32) if chr(code) not in "\t\n\r")
-CONTROL_STAND_INS = "".join(chr(0xFDD0 + ord(control)) for control in CONTROLS)
+# XML can't hold control characters, so they travel as their UTF-8 in hex between two of this noncharacter.
+HEX_FENCE = "\ufdd0"
 
 # XPath in Spark returns no markup, so each start tag ends with its element's offset and length, at a fixed width.
 SPAN_ATTRIBUTE = "_span"
 _SPAN = f' {SPAN_ATTRIBUTE}="%09d,%09d">'
-_SPAN_WIDTH = len(_SPAN % (0, 0))
 
+# Paths of plain steps, like //div[@class='story']/a/@href, are followed here, with no detour through XML.
+_NAME = "[a-z][a-z0-9-]*"
+_STEP = re.compile(rf"(//?)({_NAME})(?:\[@({_NAME})='([^']*)'\])?")
+PLAIN_PATH = re.compile(rf"(?P<steps>(?:{_STEP.pattern})+)(?P<values>(?P<text>//?)text\(\)|/@(?P<name>{_NAME}))?")
+
+_UNPACKED_AT_ONCE = 2048
 _WINDOW_BITS = {"gzip": 31, "x-gzip": 31, "deflate": -15}
 _VOID_TAGS = set("area base br col embed frame hr img input link meta param source track wbr".split())
 
@@ -56,31 +61,25 @@ _IMPLIED_ENDS = {
     "tr": {"tr", "td", "th"},
 }
 
-# Limits on nesting, like a browser's, keep a page of unclosed tags from costing quadratic time. No text is lost.
-_MAX_DEPTH = 200
-_MAX_NESTED_LINKS = 4
+# Java's XML parser fails on names of 1,000 characters and on elements with 10,000 attributes.
+_LONGEST_XML_NAME = 900
+_ATTRIBUTES_PER_TAG = 9000
 
 _TAG_BODY = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: (?P<tag>/?[a-z][^\s/>]*+) (?P<attributes>{_TAG_BODY})
-            | !--.*?(?:--(?=>)|\Z)
+            | !--(?:-?(?=>)|.*?(?:--!?(?=>)|\Z))
             | [!?/][^>]*+
           ) (?P<end>>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _CODE_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in ("script", "style")}
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_TERMINATED_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+_REFERENCE = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]++(?:;|(?!=))))")
 _SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/\Z""")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([^\s;"']*)""", re.IGNORECASE)
 _SPACES = re.compile(r"\s+", re.ASCII)
-_XML_ESCAPES = {
-    **{character: f"&#{ord(character)};" for character in "\t\n\r"},
-    **{character: html.escape(character) for character in '&<>"'},
-    **dict(zip(CONTROLS, CONTROL_STAND_INS)),
-    **dict.fromkeys(map(chr, (0xFFFE, 0xFFFF)), "\N{REPLACEMENT CHARACTER}"),
-}
-_XML_SPECIAL = re.compile(f"[{''.join(_XML_ESCAPES)}]")
+_XML_SPECIAL = re.compile(f'([&<>"\t\n\r])|[\x00-\x1f{HEX_FENCE}\ufffe\uffff]')
 
 
 def unpack(content: bytes, encoding: str | None, limit: int) -> bytes:
@@ -88,20 +87,28 @@ def unpack(content: bytes, encoding: str | None, limit: int) -> bytes:
     window_bits = _WINDOW_BITS.get((encoding or "").strip().lower())
     if window_bits is None:
         return content[:limit]
-    # A failing call returns nothing, so a damaged body is fed again byte by byte.
-    for pieces in ([content], (content[place : place + 1] for place in range(len(content)))):
-        stream, body = zlib.decompressobj(window_bits), bytearray()
-        with suppress(zlib.error):
-            for piece in pieces:
-                while piece and len(body) < limit:
-                    body += stream.decompress(piece, limit - len(body))
-                    piece = b""
-                    if stream.eof and window_bits > 0:  # Another gzip member may follow.
-                        piece, stream = stream.unused_data, zlib.decompressobj(window_bits)
-            break
+    blocks = [content[start : start + _UNPACKED_AT_ONCE] for start in range(0, len(content), _UNPACKED_AT_ONCE)]
+    body, damaged = _inflate(blocks, window_bits, limit)
+    if damaged is not None:  # A failing call returns nothing, so its block is fed again byte by byte.
+        body, _ = _inflate([*blocks[:damaged], *(bytes([byte]) for byte in blocks[damaged])], window_bits, limit)
     return bytes(body)
 
 
+def _inflate(pieces: Sequence[bytes], window_bits: int, limit: int) -> tuple[bytearray, int | None]:
+    """What the pieces unpack to, and the number of the damaged one, if any."""
+    stream, body = zlib.decompressobj(window_bits), bytearray()
+    for number, piece in enumerate(pieces):
+        while piece and len(body) < limit and not stream.eof:
+            try:
+                body += stream.decompress(piece, limit - len(body))
+            except zlib.error:
+                return body, number
+            piece = stream.unused_data
+            if stream.eof and window_bits > 0:  # Another gzip member may follow.
+                stream = zlib.decompressobj(window_bits)
+    return body, None
+
+
 def _unescape(text: str) -> str:
     try:
         return html.unescape(text)
@@ -113,60 +120,45 @@ def _attributes(text: str) -> dict[str, str]:
     values: dict[str, str] = {}
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(text):
         value = double_quoted or single_quoted or bare
-        if "&" in value:  # Only terminated names are decoded, so that "?a=1&copy=2" survives.
-            value = _TERMINATED_ENTITY.sub(lambda entity: _unescape(entity[0]), value)
+        if "&" in value:  # A name that runs on or is followed by "=" is no reference, so "?a=1&copy=2" survives.
+            value = _REFERENCE.sub(lambda it: html5.get(it[1], it[0]) if it[1] else _unescape(it[0]), value)
         values.setdefault(name.lower(), value)
     return values
 
 
-@dataclass(slots=True)
-class _Element:
-    tag: str
-    attribute_text: str = ""
-    children: list[_Element | str | None] = field(default_factory=list)  # None is a comment.
-
-    def pieces(self) -> str:
-        if self.tag in _CODE_END:
-            return ""
-        return " ".join([child if type(child) is str else child.pieces() for child in self.children if child])
-
-    def text(self) -> str:
-        return _SPACES.sub(" ", self.pieces()).strip(" ")
+def _xml_text(text: str) -> str:
+    return _XML_SPECIAL.sub(lambda it: f"&#{ord(it[0])};" if it[1] else it[0].encode().hex().join(HEX_FENCE * 2), text)
 
-    def is_hollow(self) -> bool:
-        """Whether the element is empty, or holds nothing but white space and another of its tag."""
-        content = [child for child in self.children if type(child) is not str or not _SPACES.fullmatch(child)]
-        return not self.children or (len(content) == 1 and getattr(content[0], "tag", None) == self.tag)
 
-    def xml(self, start: int = 0) -> str:
-        """Well-formed markup in which each element says, in ``SPAN_ATTRIBUTE``, where it lies."""
-        tag = _xml_name(self.tag)
-        opening, closing = f"<{tag}", f"</{tag}>"
-        if self.attribute_text:
-            values = {_xml_name(name): value for name, value in _attributes(self.attribute_text).items()}
-            opening += "".join(f' {name}="{_xml_text(value)}"' for name, value in values.items())
-        inner, end = [], start + len(opening) + _SPAN_WIDTH
-        for child in self.children:
-            if isinstance(child, _Element):
-                inner.append(child.xml(end))
-            else:
-                inner.append("<!---->" if child is None else _xml_text(child))
-            end += len(inner[-1])
-        return "".join([opening, _SPAN % (start, end + len(closing) - start), *inner, closing])
+def _xml_name(name: str) -> str:
+    if len(name) > _LONGEST_XML_NAME:
+        return f"_{hashlib.sha256(name.encode()).hexdigest()}"
+    return name if name.isascii() and name.isalpha() else re.sub(r"\A(?![a-z])|[^a-z0-9._-]", "x", name)
 
 
-def _xml_text(text: str) -> str:
-    return _XML_SPECIAL.sub(lambda special: _XML_ESCAPES[special[0]], text)
+@dataclass(slots=True)
+class _Element:
+    """A tag whose content is the nodes after ``place`` up to ``end``."""
 
+    tag: str
+    attribute_text: str
+    place: int
+    end: int
 
-def _xml_name(name: str) -> str:
-    return name if name.isascii() and name.isalpha() else re.sub(r"\A(?![a-z])|[^a-z0-9._-]", "x", name)
+    def tags(self) -> tuple[str, str]:
+        """The start tag in XML, and the end tag. Attributes too many for one tag go to extra children."""
+        tag = _xml_name(self.tag)
+        values = {_xml_name(name): value for name, value in _attributes(self.attribute_text).items()}
+        written = [f' {name}="{_xml_text(value)}"' for name, value in values.items()]
+        starts = range(0, len(written) + 1, _ATTRIBUTES_PER_TAG)
+        own, *others = ("".join(written[start : start + _ATTRIBUTES_PER_TAG]) for start in starts)
+        return f"<{tag}{own}>", "".join(f"<_attributes{more}/>" for more in others) + f"</{tag}>"
 
 
 def _scan(source: str) -> Iterator[tuple[str, str, str]]:
     """Each stretch of text, with the name and attribute text of the tag after it.
 
-    An end tag's name starts with a slash. Comments, declarations and the end of the page have no name.
+    An end tag's name starts with a slash, and the page ends with that of html. Comments and declarations have none.
     """
     place = 0
     while (found := _MARKUP.search(source, place)) and (found["end"] or found[0].startswith("<!--")):
@@ -179,45 +171,121 @@ def _scan(source: str) -> Iterator[tuple[str, str, str]]:
             end_tag = _CODE_END[tag].search(source, place)
             yield source[place : end_tag.start()], f"/{tag}", ""
             place = end_tag.end()
-    yield _unescape(source[place:]), "", ""
-
-
-def _elements(source: str, until: str | None = None) -> list[_Element]:
-    """The root and all elements in document order, ``until`` a tag. An unclosed element ends with its parent."""
-    root = _Element("html")
-    elements, opened, tags = [root], [root], ["html"]
-
-    def close(tag: str) -> None:
-        while len(tags) > 1 and tags.pop() != tag:
-            pass
-        del opened[len(tags) :]
-
-    for text, tag, attributes in _scan(source):
-        if text:
-            opened[-1].children.append(text)
-        if tag == until:
-            return elements
-        if not tag:
-            opened[-1].children.append(None)
-        elif tag[0] == "/":
-            if tag[1:] in tags:
-                close(tag[1:])
-        elif tag == "html":
-            root.attribute_text = root.attribute_text or attributes
-        else:
-            while tags[-1] in _IMPLIED_ENDS.get(tag, ()) or len(tags) > _MAX_DEPTH:
-                close(tags[-1])
-            while tag == "body" and not {"head", "title"}.isdisjoint(tags):
-                close(tags[-1])
-            if tag in LINK_ATTRIBUTES and tags.count(tag) == _MAX_NESTED_LINKS:
-                close(tag)
-            elements.append(_Element(tag, attributes))
-            opened[-1].children.append(elements[-1])
-            if tag not in _VOID_TAGS:
-                opened.append(elements[-1])
-                tags.append(tag)
-    opened[-1].children.pop()  # The end of the page is no comment.
-    return elements
+    yield _unescape(source[place:]), "/html", ""
+
+
+class _Tree:
+    """A page's nodes in document order, ``until`` a tag: elements, texts, and None for a comment.
+
+    An unclosed element ends with its parent. The list is flat, so nesting of any depth costs nothing extra.
+    """
+
+    def __init__(self, source: str, until: str | None = None):
+        self.document, self.root = _Element("", "", 0, 2), _Element("html", "", 1, 2)
+        self.nodes: list[_Element | str | None] = [self.document, self.root]
+        self.parents, self.elements = [self.document] * 2, [self.root]
+        opened, counts = [self.root], Counter(html=1)
+
+        def add(node: _Element | str | None) -> None:
+            self.nodes.append(node)
+            self.parents.append(opened[-1])
+
+        def close(tag: str) -> None:
+            while len(opened) > 1:
+                element = opened.pop()
+                element.end = len(self.nodes)
+                counts[element.tag] -= 1
+                if element.tag == tag:
+                    break
+
+        for text, tag, attributes in _scan(source):
+            if text:
+                add(text)
+            if tag == until:
+                break
+            if not tag:
+                add(None)
+            elif tag[0] == "/":
+                if counts[tag[1:]]:
+                    close(tag[1:])
+            elif tag == "html":
+                self.root.attribute_text = self.root.attribute_text or attributes
+            else:
+                implied = _IMPLIED_ENDS.get(tag, ())
+                while opened[-1].tag in implied or (tag == "body" and counts["head"] + counts["title"]):
+                    close(opened[-1].tag)
+                add(element := _Element(tag, attributes, len(self.nodes), len(self.nodes) + 1))
+                self.elements.append(element)
+                if tag not in _VOID_TAGS:
+                    opened.append(element)
+                    counts[tag] += 1
+        close("html")
+        self.document.end = self.root.end = len(self.nodes)
+
+    def pieces(self, element: _Element) -> list[str]:
+        """For an element and each node in it, the words that it shows, each followed by one space."""
+        inside = slice(element.place, element.end)
+        return [
+            _SPACES.sub(" ", f"{node} ").lstrip(" ") if type(node) is str and parent.tag not in _CODE_END else ""
+            for node, parent in zip(self.nodes[inside], self.parents[inside])
+        ]
+
+    def text(self, element: _Element) -> str:
+        return "".join(self.pieces(element))[:-1]
+
+    def is_hollow(self, element: _Element) -> bool:
+        """Whether the element is empty, or holds nothing but white space and another of its tag."""
+        content, place = [], element.place + 1
+        while place < element.end:
+            child = self.nodes[place]
+            if type(child) is not str or not _SPACES.fullmatch(child):
+                content.append(getattr(child, "tag", None))
+            place = getattr(child, "end", place + 1)
+        return element.end == element.place + 1 or content == [element.tag]
+
+    def xml(self, element: _Element, spans: bool = False) -> str:
+        """Well-formed markup. With ``spans``, each element says in ``SPAN_ATTRIBUTE`` where it lies."""
+        parts, unclosed, extents = [], [], []
+        for after, node in enumerate(self.nodes[element.place : element.end], element.place + 1):
+            if isinstance(node, _Element):
+                opening, closing = node.tags()
+                unclosed.append((node.end, len(parts), opening[:-1], closing))
+                parts.append(opening[:-1] + _SPAN % (0, 0) if spans else opening)
+            else:
+                parts.append("<!---->" if node is None else _xml_text(node))
+            while unclosed and unclosed[-1][0] == after:
+                _, first, head, closing = unclosed.pop()
+                parts.append(closing)
+                extents.append((head, first, len(parts)))
+        offsets = [0, *accumulate(map(len, parts))]
+        for head, first, last in extents if spans else ():
+            parts[first] = head + _SPAN % (offsets[first], offsets[last] - offsets[first])
+        return "".join(parts)
+
+    def select(self, path: str) -> list[str]:
+        """The texts or attribute values at a ``PLAIN_PATH``, or else the markup of its first element."""
+        plain, found = PLAIN_PATH.fullmatch(path), [self.document]
+        for axis, tag, name, value in _STEP.findall(plain["steps"]):
+            named = (node for node in self._under(found, axis) if type(node) is _Element and node.tag == tag)
+            found = [node for node in named if not name or _attributes(node.attribute_text).get(name) == value]
+        if plain["text"]:
+            return [node for node in self._under(found, plain["text"]) if type(node) is str]
+        if plain["name"]:
+            return [_attributes(element.attribute_text).get(plain["name"], "") for element in found]
+        return [self.xml(element) for element in found[:1]]
+
+    def _under(self, elements: Sequence[_Element], axis: str) -> list[_Element | str | None]:
+        """The children (/) or descendants (//), each once. Texts with only a stray end tag between are one."""
+        chosen, reached, nodes, last = {element.place for element in elements}, 0, [], None
+        for element in elements:
+            for place in range(max(element.place + 1, reached), element.end):
+                node, parent = self.nodes[place], self.parents[place].place
+                if axis == "//" or parent in chosen:
+                    if type(node) is str:
+                        node, last = nodes.pop() + node if last == (place - 1, parent) else node, (place, parent)
+                    nodes.append(node)
+            reached = max(reached, element.end)
+        return nodes
 
 
 def _known_charset(declaration: str | None) -> str | None:
@@ -235,6 +303,7 @@ class Page:
     content_type: str | None
     max_bytes: int
     default_charset: str
+    paths: Sequence[str] = ()
 
     @cached_property
     def body(self) -> bytes:
@@ -264,26 +333,25 @@ class Page:
         return re.sub("\ufffd\ufffd+", "\ufffd", self.body.decode(CODECS[self.encoding[0]], "replace"))
 
     @cached_property
-    def _all(self) -> list[_Element]:
-        return _elements(self.html)
+    def _all(self) -> _Tree:
+        return _Tree(self.html)
 
     @cached_property
-    def _head(self) -> list[_Element]:
-        """The elements before the body. Unless the whole page has been read already, only they are."""
-        if "_all" in vars(self):
-            return list(takewhile(lambda element: element.tag != "body", self._all))
-        return _elements(self.html, until="body")
+    def _head(self) -> _Tree:
+        """A tree with what precedes the body. Unless the whole page has been read already, only that is."""
+        return self._all if "_all" in vars(self) else _Tree(self.html, until="body")
 
     def _before_body(self, tag: str) -> list[_Element]:
-        return [element for element in self._head if element.tag == tag]
+        before = takewhile(lambda element: element.tag != "body", self._head.elements)
+        return [element for element in before if element.tag == tag]
 
     @property
     def title(self) -> str:
-        return next((element.text() for element in self._before_body("title")), "")
+        return next((self._head.text(element) for element in self._before_body("title")), "")
 
     @property
     def text(self) -> str:
-        return self._all[0].text()
+        return self._all.text(self._all.root)
 
     @property
     def metas(self) -> list[tuple]:
@@ -296,14 +364,31 @@ class Page:
         return next((target for target in targets if target is not None), None)
 
     @property
-    def link_tags(self) -> list[tuple]:
-        linking = ((each, _attributes(each.attribute_text)) for each in self._all if each.tag in LINK_ATTRIBUTES)
-        return [
-            (element.tag, target, element.text(), values.get("rel", ""), values.get("method", ""), element.is_hollow())
-            for element, values in linking
-            if (target := values.get(LINK_ATTRIBUTES[element.tag])) is not None
-        ]
+    def linking(self) -> tuple[bytes, list[tuple]]:
+        """The text within linking elements, and those elements, each with the start and size of its part of it.
+
+        Nested anchors share their text, so the result is no larger than the page.
+        """
+        tree, anchors, found, outermost = self._all, bytearray(), [], None
+        for element in tree.elements:
+            if element.tag not in LINK_ATTRIBUTES:
+                continue
+            values = _attributes(element.attribute_text)
+            if (target := values.get(LINK_ATTRIBUTES[element.tag])) is None:
+                continue
+            if outermost is None or element.place >= outermost.end:
+                outermost, pieces = element, [piece.encode() for piece in tree.pieces(element)]
+                offsets = list(accumulate(map(len, pieces), initial=len(anchors)))
+                anchors += b"".join(pieces)
+            start, end = offsets[element.place - outermost.place], offsets[element.end - outermost.place]
+            rules = values.get("rel", ""), values.get("method", ""), tree.is_hollow(element)
+            found.append((element.tag, target, start, max(end - start - 1, 0), *rules))
+        return bytes(anchors), found
 
     @property
     def xml(self) -> str:
-        return self._all[0].xml()
+        return self._all.xml(self._all.root, spans=True)
+
+    @property
+    def selected(self) -> list[list[str]]:
+        return [self._all.select(path) for path in self.paths]

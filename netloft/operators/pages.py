@@ -17,7 +17,7 @@ from netloft.functions.http import header_value
 from netloft.functions.maps import map_keeping_last
 from netloft.functions.text import after_first, matches, trim
 from netloft.functions.urls import normalize_url, resolve_url
-from netloft.operators.page_reader import CODECS, CONTROL_STAND_INS, CONTROLS, SPAN_ATTRIBUTE, Page
+from netloft.operators.page_reader import CODECS, HEX_FENCE, PLAIN_PATH, SPAN_ATTRIBUTE, Page
 
 MAX_PAGE_BYTES = 2_097_152
 
@@ -29,13 +29,17 @@ FINDINGS = {
     "encoding": "struct<charset:string,origin:string>",
     "html": "string",
     "text": "string",
-    "link_tags": "array<struct<tag:string,target:string,anchor:string,rel:string,method:string,hollow:boolean>>",
+    "linking": (
+        "struct<anchors:binary,"
+        "tags:array<struct<tag:string,target:string,start:int,size:int,rel:string,method:string,hollow:boolean>>>"
+    ),
     "xml": "string",
+    "selected": "array<array<string>>",
     "title": "string",
     "metas": "array<struct<name:string,http_equiv:string,content:string>>",
     "base": "string",
 }
-LINK_FINDINGS = ("metas", "base", "link_tags")
+LINK_FINDINGS = ("metas", "base", "linking")
 
 # Pages unpack to many times their size, so a task holds only this many results at once.
 _PAGES_AT_ONCE = 128
@@ -46,12 +50,17 @@ def fetched(responses: DataFrame) -> DataFrame:
 
 
 def read_pages(
-    responses: DataFrame, findings: Sequence[str], max_bytes: int = MAX_PAGE_BYTES, default_charset: str = "utf-8"
+    responses: DataFrame,
+    findings: Sequence[str],
+    max_bytes: int = MAX_PAGE_BYTES,
+    default_charset: str = "utf-8",
+    paths: Sequence[str] = (),
 ) -> DataFrame:
     """Replace ``headers`` and ``content`` by the named ``FINDINGS``, reading each page once.
 
     Bodies are unpacked up to ``max_bytes`` and read leniently as HTML. The charset is the first known one of
     the header's, the meta tag's and the default. Damaged data and bad markup never fail the job.
+    ``selected`` has what lies at each of some plain ``paths``.
     """
     if default_charset not in CODECS or max_bytes < 1:
         raise ValueError(f"the default charset must be one of {', '.join(CODECS)} and the size limit positive")
@@ -67,7 +76,7 @@ def read_pages(
             for start in range(0, len(batch), _PAGES_AT_ONCE):
                 some = batch.slice(start, _PAGES_AT_ONCE)
                 captures = zip(*(column.to_pylist() for column in some.columns[:3]))
-                pages = (Page(*capture, max_bytes, default_charset) for capture in captures)
+                pages = (Page(*capture, max_bytes, default_charset, paths) for capture in captures)
                 rows = [[getattr(page, name) for name in arrow_types] for page in pages]
                 found = map(pa.array, zip(*rows), arrow_types.values())
                 yield pa.record_batch([*some.columns[3:], *found], [*kept_names, *arrow_types])
@@ -144,18 +153,23 @@ def page_links(ignore_tags: Sequence[str] = (), pattern: str | None = None, repe
         def link(element: Column, place: Column) -> Column:
             target = bind(trim(element.target), lambda text: _with_parameters_of(base, text))
             url = bind(bind(target, lambda text: resolve_url(base, text)), normalize_url)
-            members = {"url": url, "place": place, "tag": element.tag, "anchor": element.anchor}
+            members = {"url": url, "place": place, "tag": element.tag, "start": element.start, "size": element.size}
             return F.struct(*(value.alias(name) for name, value in members.items()))
 
-        links = F.transform(F.filter("link_tags", is_followed), link)
+        links = F.transform(F.filter("linking.tags", is_followed), link)
         return F.filter(links, lambda each: matches(each.url, pattern) if pattern else each.url.isNotNull())
 
     def first_per_url(links: Column) -> Column:
         return F.filter(links, lambda link, place: ~F.get(links, place - 1).url.eqNullSafe(link.url))
 
-    base = F.coalesce(resolve_url(F.col("url"), F.col("base")), F.col("url"))
-    links = bind(base, links_from)
-    return F.when(is_nofollow(), F.array()).otherwise(links if repeats else bind(F.sort_array(links), first_per_url))
+    def with_anchor(link: Column, anchors: Column) -> Column:
+        anchor = F.substring(anchors, link.start + 1, link.size).cast("string")
+        return link.withField("anchor", anchor).dropFields("start", "size")
+
+    links = bind(F.coalesce(resolve_url(F.col("url"), F.col("base")), F.col("url")), links_from)
+    kept = links if repeats else bind(F.sort_array(links), first_per_url)
+    described = bind(F.col("linking.anchors"), lambda texts: F.transform(kept, lambda link: with_anchor(link, texts)))
+    return F.when(is_nofollow(), F.array()).otherwise(described)
 
 
 def _with_parameters_of(base: Column, target: Column) -> Column:
@@ -185,25 +199,47 @@ class XPathField:
     path: str
     take: Literal["values", "links", "markup"] = "values"
 
-
-def xpath_field(field: XPathField) -> Column:
-    """A scraped field, from a page's ``url`` and ``xml`` finding."""
-    if field.take == "markup":
-        span = F.split(F.xpath_string("xml", F.lit(f"({field.path})[1]/@{SPAN_ATTRIBUTE}")), ",")
+    @property
+    def is_plain(self) -> bool:
+        """Whether the path is simple enough to be followed while the page is read."""
+        plain = PLAIN_PATH.fullmatch(self.path)
+        return plain is not None and bool(plain["values"]) != (self.take == "markup")
+
+    def nodes_in_xml(self) -> Column:
+        """What the path selects from a page's ``xml`` finding, by Spark's XPath, which parses it anew."""
+        if self.take != "markup":
+            return F.transform(F.xpath("xml", F.lit(self.path)), from_xml_text)
+        span = F.split(F.xpath_string("xml", F.lit(f"({self.path})[1]/@{SPAN_ATTRIBUTE}")), ",")
         markup = bind(span.try_cast("array<int>"), lambda at: F.substr("xml", F.get(at, 0) + 1, F.get(at, 1)))
-        return _with_controls(F.regexp_replace(markup, f' {SPAN_ATTRIBUTE}="[0-9,]*"', ""))
-    nodes = F.transform(F.xpath("xml", F.lit(field.path)), _with_controls)
-    values = F.array_remove(F.transform(nodes, trim), "")
-    if field.take == "links":
-        values = F.transform(values, lambda target: bind(resolve_url(F.col("url"), target), normalize_url))
-    return F.array_join(values, "\n")
+        return F.array(F.regexp_replace(markup, f' {SPAN_ATTRIBUTE}="[0-9,]*"', ""))
+
+    def value_of(self, nodes: Column) -> Column:
+        if self.take == "markup":
+            return from_xml_text(F.get(nodes, 0))
+        values = F.array_remove(F.transform(nodes, trim), "")
+        if self.take == "links":
+            values = F.transform(values, lambda target: bind(resolve_url(F.col("url"), target), normalize_url))
+        return F.array_join(values, "\n")
+
+
+def from_xml_text(text: Column) -> Column:
+    """Text from the ``xml`` finding with the characters restored that XML can't hold."""
 
+    def restored(piece: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, F.unhex(piece).cast("string")).otherwise(piece)
 
-def _with_controls(text: Column) -> Column:
-    return F.translate(text, CONTROL_STAND_INS, CONTROLS)
+    return F.array_join(F.transform(F.split(text, HEX_FENCE), restored), "")
 
 
 def extract_fields(responses: DataFrame, fields: Mapping[str, XPathField]) -> DataFrame:
-    """Add a column for each named field. Element and attribute names in paths are lower-case."""
-    columns = {name: xpath_field(field) for name, field in fields.items()}
-    return read_pages(responses, ["xml"]).withColumns(columns).drop("xml")
+    """Add a column for each named field. Element and attribute names in paths are lower-case.
+
+    All plain paths, made of names with at most a test like ``[@class='story']``, share the one reading of a page.
+    """
+    paths = [field.path for field in fields.values() if field.is_plain]
+    findings = ["selected"] if len(paths) == len(fields) else ["selected", "xml"]
+    columns = {
+        name: field.value_of(F.col("selected")[paths.index(field.path)] if field.is_plain else field.nodes_in_xml())
+        for name, field in fields.items()
+    }
+    return read_pages(responses, findings, paths=paths).withColumns(columns).drop(*findings)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from netloft.operators.charsets import CharsetModel, byte_features
 from netloft.operators.page_reader import Page, unpack
 from netloft.operators.pages import FINDINGS, XPathField, extract_fields, extract_links, extract_meta, read_pages
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, plan_of, rows_of, table
 
 
 def pages_of(spark, *contents):
@@ -60,7 +60,51 @@ def test_unpacking_stops_at_the_limit_and_keeps_what_precedes_damage():
 
 
 def test_query_parameters_are_not_taken_for_character_names():
-    assert page("<a href='?a=1&copy=2&amp;b'>x</a>").link_tags[0][1] == "?a=1&copy=2&b"
+    assert page("<a href='?a=1&copy=2&amp;b&copyright'>x</a>").linking[1][0][1] == "?a=1&copy=2&b&copyright"
+    assert page("<meta name=a content='Tom &amp Jerry &copy 2024'>").metas == [("a", None, "Tom & Jerry © 2024")]
+
+
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!---->", "<!-- x --!>", "<!-- > -->"])
+def test_a_comment_ends_where_it_does_in_a_browser(comment):
+    assert page(f"<p>a{comment}b<p>c").text == "a b c"
+
+
+def test_links_and_fields_are_found_at_any_depth(spark):
+    content = "<a href=/next><b>Next</b></a><h1>Deep <i>down</i></h1><div class=story><p>Once<p>upon</div>"
+    pages = pages_of(spark, f"{'<font>' * 5000}{content}".encode())
+    assert_rows(extract_links(pages).select("url", "anchor"), [("http://site.test/next", "Next")])
+    paths = {"//div[@class='story']//text()": "values", "//div[1]//text()": "values", "//h1": "markup"}
+    found = extract_fields(pages, {f"field{n}": XPathField(*field) for n, field in enumerate(paths.items())})
+    assert_rows(found.drop("url"), [("Once\nupon", "Once\nupon", "<h1>Deep <i>down</i></h1>")])
+
+
+def test_nested_anchors_keep_their_whole_text(spark):
+    words = [f"é{number}" for number in range(50)]
+    pages = pages_of(spark, "".join(f"<a href=/{number}> {word}\n" for number, word in enumerate(words)).encode())
+    expected = [(f"http://site.test/{number}", " ".join(words[number:])) for number in range(50)]
+    assert_rows(extract_links(pages).select("url", "anchor"), expected)
+
+
+@pytest.mark.parametrize("heading", ["//h1", "//h1[1]"])
+def test_no_page_is_too_odd_for_its_fields(spark, heading):
+    text = "a\x01\ufdd0\ufdd1\uffffz"
+    oddities = [f"<p {'n' * 1200}=1>", f"<{'n' * 1200}>", f"<p {' '.join(f'a{n}=1' for n in range(10_500))}>"]
+    pages = pages_of(spark, *(f"{oddity}<h1>{text}</h1>".encode() for oddity in oddities))
+    found = extract_fields(pages, {"text": XPathField(f"{heading}/text()"), "markup": XPathField(heading, "markup")})
+    assert_rows(found.drop("url"), [(text, f"<h1>{text}</h1>")] * 3)
+    assert ("xpath" in plan_of(found).lower()) == ("[1]" in heading)
+
+
+def test_plain_paths_select_what_xpath_does(spark):
+    chance = random.Random(4)
+    pieces = ["<div>", "<div class=x>", "</div>", "<a href=1>", "<a href=2 class=x>", "</a>"]
+    pieces += ["</b>", "<!---->", "t ", "u"]
+    pages = pages_of(spark, *("".join(chance.choices(pieces, k=30)).encode() for _ in range(200)))
+    paths = ["//div/text()", "//div[@class='x']//text()", "/html/div//a[@class='x']/@href", "//div/a/div/text()"]
+    fields = [*map(XPathField, paths), XPathField("//a//div", "markup")]
+    general = [XPathField(f"({field.path})", field.take) for field in fields]
+    found, expected = (extract_fields(pages, dict(zip("abcde", each))) for each in (fields, general))
+    assert_rows(found, rows_of(expected))
 
 
 def test_an_unclosed_title_ends_at_the_body_whether_or_not_that_is_read():
@@ -78,7 +122,7 @@ def test_a_tag_that_is_cut_off_stays_text():
 def test_a_page_of_unclosed_markup_gives_findings_of_its_own_order_of_size(piece):
     hostile = page(piece * 30_000)
     assert hostile.text.count("word") == hostile.html.count("word")
-    assert sum(len(link[2]) for link in hostile.link_tags) < 10 * len(hostile.html)
+    assert len(hostile.linking[0]) <= len(hostile.html)
     assert len(hostile.xml) < 10 * len(hostile.html)
 
 
