@@ -36,6 +36,7 @@ from netloft.plans.search_index import SearchIndex
 from netloft.session import build_session
 from netloft.sources.avro import format_name
 from netloft.sources.database import Database
+from netloft.sources.fetch_lists import ALL_SEGMENTS
 from netloft.sources.segments import Segments
 from netloft.sources.snapshots import SnapshotTable
 from netloft.sources.tables import SCHEMAS
@@ -105,7 +106,8 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 
 def _fetch(spark: SparkSession, args: Namespace) -> list[str]:
     """Fetch the segments that are waiting, from captured responses."""
-    return crawl.fetch_segments(Segments(spark, args.segments), _responses(spark, args), args.now, args.parse)
+    numbers = range(min(args.numbers), max(args.numbers) + 1) if args.numbers else ALL_SEGMENTS
+    return crawl.fetch_segments(Segments(spark, args.segments), _responses(spark, args), args.now, args.parse, numbers)
 
 
 def _parse(spark: SparkSession, args: Namespace) -> list[str]:
@@ -144,7 +146,7 @@ def _search(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the event files that arrive in a folder by source, hour and host, and keep the ledger of hours."""
     events = spark.readStream.schema(SCHEMAS["log_events"]).parquet(args.inbox)
-    jobs = [EventStore(args.output, format=args.format), HourLedger(spark, f"{args.output}/hours")]
+    jobs = [EventStore(args.output, format=args.format, codec=args.codec), HourLedger(spark, f"{args.output}/hours")]
     if args.every is None:
         drain(events, *(job.start for job in jobs))
         return
@@ -265,6 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = job(_fetch, "segments", "responses", shared=[clock])
     option("--parse", action="store_true", help="parse at once and follow frames in the same run")
+    option("--numbers", nargs="+", type=int, metavar="N", help="only this segment, or those from a first to a last")
 
     job(_parse, "segments")
 
@@ -288,6 +291,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = job(_ingest, "inbox", "output")
     option("--format", choices=list(FORMATS), default="parquet")
+    option("--codec", help="by default the usual one of the format")
     option("--every", metavar="INTERVAL", help="such as '30 seconds'; without it, stop when the inbox is drained")
 
     for run in (_ip_tables, _dictionaries, _compact):

@@ -14,7 +14,7 @@ MINOR_WORDS = ("of", "for", "in", "at", "on", "as")
 # The five predefined XML entities; the ampersand must be replaced first.
 XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;"}
 
-_LONGEST_FOLDER_LABEL = 200
+LONGEST_FOLDER_LABEL = 200
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -156,14 +156,18 @@ def folder_label(text: Column) -> Column:
         label = F.regexp_replace(label, unsafe, escape)
 
     def shortened(name: Column) -> Column:
-        with_digest = F.concat(F.substring(name, 1, _LONGEST_FOLDER_LABEL), F.md5(name))
-        return F.when(F.length(name) > _LONGEST_FOLDER_LABEL, with_digest).otherwise(name)
+        with_digest = F.concat(F.substring(name, 1, LONGEST_FOLDER_LABEL), F.md5(name))
+        return F.when(F.length(name) > LONGEST_FOLDER_LABEL, with_digest).otherwise(name)
 
-    is_safe = matches(text, f"[A-Za-z0-9][A-Za-z0-9._-]{{0,{_LONGEST_FOLDER_LABEL - 1}}}")
+    is_safe = matches(text, f"[A-Za-z0-9][A-Za-z0-9._-]{{0,{LONGEST_FOLDER_LABEL - 1}}}")
     return F.when(is_safe, text).otherwise(bind(label, shortened))
 
 
-def from_folder_label(labels: Column) -> Column:
-    """The text of a folder label, or of several that are joined by slashes."""
-    escapes = F.translate(F.regexp_replace(labels, "(?<![^/])~(?![^/])", ""), "~", "%")
-    return F.coalesce(F.when(labels.contains("~"), F.try_url_decode(escapes)), labels)
+def is_shortened_label(label: Column) -> Column:
+    return F.length(label) > LONGEST_FOLDER_LABEL
+
+
+def from_folder_label(label: Column) -> Column:
+    """The text of a folder label; null if it was shortened, in which case the writer must have kept the text."""
+    decoded = F.when(label == "~", "").when(label.contains("~"), F.try_url_decode(F.translate(label, "~", "%")))
+    return F.when(~is_shortened_label(label), F.coalesce(decoded, label))

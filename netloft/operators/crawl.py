@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from netloft.functions.evaluation import bind
 from netloft.functions.maps import map_keeping_last, overlay, string_map
-from netloft.functions.text import after_first
+from netloft.functions.text import after_first, trim
 from netloft.functions.urls import FULLY_NORMALIZED_SCHEMES, is_valid_url, normalize_url
 from netloft.operators.ordering import latest_per_key, number_rows
 from netloft.operators.unions import tag_union
@@ -58,12 +58,17 @@ RETRY_LIMIT = 3
 
 
 def normalize_urls(
-    rows: DataFrame, column: str = "url", schemes: Sequence[str] = FULLY_NORMALIZED_SCHEMES
+    rows: DataFrame, column: str = "url", schemes: Sequence[str] = FULLY_NORMALIZED_SCHEMES, stable: bool = False
 ) -> DataFrame:
-    """The rows whose URL is valid, with that URL normalized."""
+    """The rows whose URL is valid, with that URL normalized.
+
+    Dropping a fragment can leave a space at the end. A ``stable`` form loses that too, so normalizing it again
+    changes nothing.
+    """
     url = F.col(column)
+    normal = trim(normalize_url(url, schemes)) if stable else normalize_url(url, schemes)
     # Never null, so that a later join adds no null test that would normalize each URL a second time.
-    return rows.where(is_valid_url(url)).withColumn(column, F.coalesce(normalize_url(url, schemes), F.lit("")))
+    return rows.where(is_valid_url(url)).withColumn(column, F.coalesce(normal, F.lit("")))
 
 
 def current_entries(table: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def seed_url() -> Column:
     return F.substring_index("line", "\t", 1)
 
 
-def parse_seeds(lines: DataFrame, now: int) -> DataFrame:
+def parse_seeds(lines: DataFrame, now: int, stable: bool = True) -> DataFrame:
     """Lines of a URL and tab-separated ``key=value`` items as entries, with their ``line_no``.
 
     The item ``parse_class`` becomes an attribute and the others metadata. Invalid URLs drop.
@@ -113,19 +118,19 @@ def parse_seeds(lines: DataFrame, now: int) -> DataFrame:
         return map_keeping_last(keys, F.transform(items, lambda item: after_first(item, "=")))
 
     items = F.filter(F.split("line", "\t"), lambda item, place: (place > 0) & item.contains("="))
-    seeds = normalize_urls(lines.select("line_no", seed_url().alias("url"), bind(items, as_map).alias("items")))
+    seeds = lines.select("line_no", seed_url().alias("url"), bind(items, as_map).alias("items"))
     entry = unfetched_entry(
         now,
         score=F.lit(1.0),
         attrs=F.map_filter("items", lambda key, _: key == "parse_class"),
         metadata=F.map_filter("items", lambda key, _: key != "parse_class"),
     )
-    return seeds.withColumns(entry).drop("items")
+    return normalize_urls(seeds, stable=stable).withColumns(entry).drop("items")
 
 
-def inject_seeds(table: DataFrame, seeds: DataFrame) -> DataFrame:
+def inject_seeds(table: DataFrame, seeds: DataFrame, stable: bool = True) -> DataFrame:
     """Add each new URL's last seed. A URL that the table has keeps its entry."""
-    rows = normalize_urls(table).unionByName(seeds, allowMissingColumns=True)
+    rows = normalize_urls(table, stable=stable).unionByName(seeds, allowMissingColumns=True)
     order = [F.col("line_no").isNull(), "fetch_time", "entry_id", "line_no"]
     return latest_per_key(rows, ["url"], order).drop("line_no")
 
@@ -180,9 +185,9 @@ def assign_segments(candidates: DataFrame, selection: Selection) -> DataFrame:
 
 
 def with_list_positions(taken: DataFrame) -> DataFrame:
-    """Add each URL's ``position`` in its fetch list. A list is no longer than a segment."""
+    """Put rows in order of segment, list and URL, and add each one's ``position`` in its list of bounded length."""
     in_list = Window.partitionBy("segment_no", "fetch_list").orderBy("url")
-    return taken.withColumn("position", F.row_number().over(in_list))
+    return taken.repartitionByRange("segment_no", "fetch_list").withColumn("position", F.row_number().over(in_list))
 
 
 def latest_captures(responses: DataFrame) -> DataFrame:
@@ -191,12 +196,16 @@ def latest_captures(responses: DataFrame) -> DataFrame:
 
 
 def attempt_fetches(fetch_list: DataFrame, captures: DataFrame, now: int) -> DataFrame:
-    """Join listed entries to their capture, if any, as outcomes: success for code 200, else retry."""
+    """Join listed entries to their capture, if any, as outcomes: success for code 200, else retry.
+
+    All outcomes have the same time, and retries the least id. So if two spellings of one URL are tried, a success
+    prevails in the update.
+    """
     answers = captures.drop(*(name for name in fetch_list.columns if name != "url"))
     columns = {
         "status": F.when(F.col("code") == 200, Status.FETCH_SUCCESS).otherwise(Status.FETCH_RETRY),
         "fetch_time": F.lit(now).cast("bigint"),
-        "outcome_id": F.coalesce("response_id", F.lit(0)),
+        "outcome_id": F.when(F.col("code") == 200, F.col("response_id")).otherwise(-(2**63)),
     }
     return fetch_list.join(answers, "url", "left").withColumns(columns)
 

@@ -6,7 +6,6 @@ the lock of a run that has died. Times are epoch milliseconds.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -16,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netloft.functions.evaluation import once
 from netloft.functions.urls import is_valid_url
 from netloft.operators import crawl
 from netloft.operators.crawl import RETRY_LIMIT, STATE_COLUMNS, Selection, Status
@@ -25,16 +25,16 @@ from netloft.operators.pages import LINK_FINDINGS, fetched, page_links, read_pag
 from netloft.operators.parsers import STANDARD_PARSERS, Parser, audit_entries, linked_rows, parse_pages, record_types
 from netloft.operators.unions import union_all
 from netloft.session import in_parallel, settle, settle_measured
-from netloft.sources.segments import CONTENT, FETCH_LISTS, LINKS, OUTCOMES, Segments
+from netloft.sources.fetch_lists import ALL_SEGMENTS
+from netloft.sources.segments import CONTENT, LINKS, OUTCOMES, Segments
 from netloft.sources.snapshots import SnapshotTable
-from netloft.sources.tables import CRAWL_STATE, SCHEMAS, no_rows
+from netloft.sources.tables import CRAWL_STATE, SCHEMAS, no_rows, spread
 
 PARSE_ERRORS = "parse_errors"
 IMMEDIATE_TAGS = ("frame", "iframe")
 
 _LINK_COLUMNS = "link_id bigint, url string, fetch_interval bigint, attrs map<string,string>"
 _HOPS_PER_UNION = 16
-_ATTEMPTS_PER_FILE = 20_000
 
 
 def segment_name(now: int) -> str:
@@ -45,27 +45,27 @@ def _entries(table: SnapshotTable) -> DataFrame:
     return table.read() if table.exists else no_rows(table.spark, SCHEMAS["crawl_db"])
 
 
-def inject(table: SnapshotTable, lines: DataFrame, now: int, force: bool = False) -> None:
-    """Merge start URLs into the table, creating it if need be. Invalid lines go to ``<table>/rejected_lines``."""
+def inject(table: SnapshotTable, lines: DataFrame, now: int, force: bool = False, stable: bool = True) -> None:
+    """Merge start URLs into the table, creating it if need be. Invalid lines go to ``<table>/rejected_lines``.
+
+    URLs are normalized until they are ``stable``, so injecting again changes nothing; otherwise once, like links.
+    """
     rejected = lines.where(~is_valid_url(crawl.seed_url())).select("line_no", "line").write.mode("append")
     with table.locked(force):
-        merged = crawl.inject_seeds(_entries(table), crawl.parse_seeds(lines, now))
+        merged = crawl.inject_seeds(_entries(table), crawl.parse_seeds(lines, now, stable), stable)
         table.install(merged, together_with=[partial(rejected.parquet, table.folder / "rejected_lines")])
 
 
 def generate(table: SnapshotTable, segments: Segments, selection: Selection, force: bool = False) -> None:
     """Write the selected URLs as new segments of fetch lists, and stamp them in the table.
 
-    Segments are named by time, table version and number, so repeating a stopped run completes the same ones.
+    A selection is named by its time and table version, so repeating a stopped run completes the same one.
     """
     with table.locked(force):
         entries = settle(crawl.current_entries(table.read()))
         candidates = crawl.assign_segments(entries.where(selection.admits()), selection)
-        name = F.format_string(f"{segment_name(selection.now)}-{table.version}-%06d", "segment_no")
         taken = crawl.with_list_positions(candidates.where(F.col("segment_no").isNotNull()))
-        write_lists = partial(
-            segments.write_lists, FETCH_LISTS, taken.withColumn("segment", name), "fetch_list", ["url"]
-        )
+        write_lists = partial(segments.lists.add, f"{segment_name(selection.now)}-{table.version}", taken)
         stamped = entries.where(~selection.admits()).unionByName(candidates.select(*entries.columns))
         table.install(stamped, together_with=[write_lists])
 
@@ -119,13 +119,18 @@ def update(
         table.install(crawl.update_entries(*inputs, now, retry_limit, add_new))
 
 
-def fetch_segments(segments: Segments, responses: DataFrame, now: int, parse_at_once: bool = False) -> list[str]:
-    """Fetch the stored lists that are still waiting, and return their segments."""
-    with segments.consuming(FETCH_LISTS) as names:
-        if names:
-            fetcher = fetch_and_parse if parse_at_once else fetch
-            fetcher(segments, segments.read(FETCH_LISTS, names), responses, now)
-    return names
+def fetch_segments(
+    segments: Segments, responses: DataFrame, now: int, parse_at_once: bool = False, numbers: range = ALL_SEGMENTS
+) -> list[str]:
+    """Fetch the listed segments that are still waiting, or those among them with certain ``numbers``.
+
+    Consecutive segments that are fetched together are stored as one. Returns the names of those stored.
+    """
+    with segments.lists.taking(numbers) as runs:
+        if runs:
+            listed = union_all(rows.withColumn("segment", F.lit(name)) for name, rows in runs.items())
+            (fetch_and_parse if parse_at_once else fetch)(segments, listed, responses, now)
+    return list(runs)
 
 
 def parse_segments(segments: Segments, parsers: Mapping[str, Parser] = STANDARD_PARSERS) -> list[str]:
@@ -157,13 +162,15 @@ def append_audit_logs(responses: DataFrame, path: str, parsers: Mapping[str, Par
 def _linked_captures(responses: DataFrame) -> DataFrame:
     """Each URL's response with its ``links`` in place of its content.
 
-    Loops join this narrow table again and again. So page content is scanned and parsed only once, and the table
-    is laid out by URL, which leaves only each round's own URLs to be shuffled.
+    Loops join this narrow table again and again, so it is laid out by URL, which leaves only each round's own URLs
+    to be shuffled. Pages are parsed once, where they are scanned. Superseded captures are skipped before that if
+    the ids of the others can be broadcast, and are otherwise dropped afterwards; no content is moved to find them.
     """
-    needed = responses.select("url", "response_id", "fetch_time", "code", "headers", "content")
-    captures = crawl.latest_captures(needed.withColumn("content", F.when(F.col("code") == 200, F.col("content"))))
-    linked = read_pages(captures, LINK_FINDINGS).select("url", "response_id", "code", page_links().alias("links"))
-    return partitioned_side(linked, "url")
+    winners = crawl.latest_captures(responses.select("url", "response_id", "fetch_time")).select("response_id")
+    needed = spread(responses.select("url", "response_id", "fetch_time", "code", "headers", "content"))
+    pages = narrowed_to(needed, winners).withColumn("content", F.when(F.col("code") == 200, F.col("content")))
+    linked = read_pages(pages, LINK_FINDINGS).withColumn("links", once(page_links())).drop(*LINK_FINDINGS)
+    return partitioned_side(crawl.latest_captures(linked).drop("fetch_time"), "url")
 
 
 def fetch_and_parse(
@@ -221,7 +228,7 @@ def crawl_to_the_end(
     round's number. Called again after a stop, or after ``stop_after`` rounds, the crawl goes on from there.
     """
     if "round" not in table.notes:
-        inject(table, seed_lines, now, force)
+        inject(table, seed_lines, now, force, stable=False)
     captures = _linked_captures(responses)
     finished = table.notes.get("round", 0)
     while stop_after is None or finished < stop_after:
@@ -234,20 +241,21 @@ def crawl_to_the_end(
 
 def _crawl_round(table: SnapshotTable, segments: Segments, captures: DataFrame, now: int) -> bool:
     """Try every unfetched URL once; false if there is none."""
-    entries, number = table.read(), table.notes.get("round", 0) + 1
+    (entries, closed_earlier), number = table.read_apart(), table.notes.get("round", 0) + 1
     labels = {"segment": F.lit(f"round-{number:06d}"), "round": F.lit(number)}
-    is_open = F.col("status") == Status.UNFETCHED
-    frontier, closed = entries.where(is_open).withColumns(labels), entries.where(~is_open)
-    attempts, measured = settle_measured(crawl.attempt_fetches(frontier, captures, now), tried=F.count("*"))
+    is_closed = F.col("status") != Status.UNFETCHED
+    frontier, closed = entries.where(~is_closed).withColumns(labels), entries.where(is_closed)
+    attempts, measured = settle_measured(
+        crawl.attempt_fetches(frontier, captures, now).hint("rebalance"), tried=F.count("*")
+    )
     if not measured["tried"]:
         return False
-    # Late rounds are small, and shouldn't write a file for every partition of the captures.
-    attempts = attempts.coalesce(math.ceil(measured["tried"] / _ATTEMPTS_PER_FILE))
     outcomes, links = _outcomes(attempts, "round"), linked_rows(attempts)
-    # Closed entries can't change. They are copied as they are, and only their URLs are shuffled.
-    changed = crawl.update_entries(frontier, outcomes, links, now).join(closed, "url", "left_anti")
+    # Closed entries can't change. They are written once, and later rounds read only their URLs.
+    known = closed_earlier.select("url").union(closed.select("url"))
+    changed = crawl.update_entries(frontier, outcomes, links, now).join(known, "url", "left_anti")
     write_segment = partial(_write_parts, segments, {OUTCOMES: outcomes, LINKS: links}, several=False)
-    table.install(closed.unionByName(changed), together_with=[write_segment], round=number)
+    table.advance(closed.unionByName(changed), is_closed, together_with=[write_segment], round=number)
     return True
 
 

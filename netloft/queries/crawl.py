@@ -12,9 +12,9 @@ from netloft.operators.parsers import merge_attempts, parse_attempts
 from netloft.operators.schedules import adaptive_schedule, fixed_schedule
 from netloft.operators.unions import union_all
 from netloft.plans import crawl
-from netloft.queries.shared import NOW, latest_sql, url_parts_sql
+from netloft.queries.shared import NOW, latest_sql, trim_sql, url_parts_sql
 from netloft.session import configure, work_folder
-from netloft.sources.segments import CONTENT, FETCH_LISTS, LINKS, OUTCOMES, Segments
+from netloft.sources.segments import CONTENT, LINKS, OUTCOMES, Segments
 from netloft.sources.snapshots import SnapshotTable
 from netloft.sources.tables import SCHEMAS, read_table, spread, table_path
 
@@ -43,8 +43,8 @@ def _map_text_sql(mapping: str) -> str:
     return f"coalesce(array_to_string({pairs}, ';'), '')"
 
 
-def _normalized_sql(table: str) -> str:
-    return f"(SELECT {table}.* REPLACE (normalized AS url) FROM {table} JOIN parts ON url = raw)"
+def _normalized_sql(table: str, url: str = "normalized") -> str:
+    return f"(SELECT {table}.* REPLACE ({url} AS url) FROM {table} JOIN parts ON url = raw)"
 
 
 def injected_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,9 +59,9 @@ def injected_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 INJECTED_TABLE_SQL = f"""
 WITH seeds AS (SELECT line_no, string_split(line, chr(9)) AS fields, fields[1] AS url FROM inject_lines),
 {url_parts_sql("SELECT url FROM seeds UNION SELECT url FROM crawl_db")},
-kept AS ({latest_sql(_normalized_sql("crawl_db"), "entry_id")}),
+kept AS ({latest_sql(_normalized_sql("crawl_db", trim_sql("normalized")), "entry_id")}),
 added AS (
-    SELECT url, arg_max(fields[2:], line_no) AS items FROM {_normalized_sql("seeds")}
+    SELECT url, arg_max(fields[2:], line_no) AS items FROM {_normalized_sql("seeds", trim_sql("normalized"))}
     WHERE url NOT IN (SELECT url FROM kept) GROUP BY url
 ), items AS (
     SELECT url, split_part(item, '=', 1) AS name, arg_max(item, place) AS pair
@@ -82,7 +82,7 @@ def fetch_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Select everything that is up for fetching into segments of 1000 URLs and four lists; return the lists."""
     segments = _new_segments(spark)
     crawl.generate(_crawl_table(spark, sf_dir), segments, Selection(NOW, segment_size=1000, lists=4))
-    return segments.read(FETCH_LISTS).selectExpr(
+    return segments.lists.read().selectExpr(
         "url", "status", "selected_at", "segment_no AS segment", "fetch_list", "position"
     )
 
@@ -92,7 +92,7 @@ def capped_fetch_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, segments = _crawl_table(spark, sf_dir), _new_segments(spark)
     selection = Selection(NOW, segment_size=1000, max_segments=10, types=("news", "shop"))
     crawl.generate(table, segments, selection)
-    candidates = union_all([segments.read(FETCH_LISTS), table.read().where(selection.admits())])
+    candidates = union_all([segments.lists.read(), table.read().where(selection.admits())])
     return candidates.selectExpr("url", "attrs['type'] AS type", "segment_no AS segment")
 
 

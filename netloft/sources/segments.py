@@ -10,47 +10,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netloft.functions.text import folder_label, from_folder_label
+from netloft.functions.text import LONGEST_FOLDER_LABEL, folder_label, from_folder_label, is_shortened_label
+from netloft.operators.joins import lookup_side
 from netloft.session import unique_name
+from netloft.sources.fetch_lists import FetchLists
 from netloft.sources.folders import ConcurrentChange, Folder
 from netloft.sources.tables import no_rows
 
 # The parts of a segment, in the order in which a crawl writes them.
-FETCH_LISTS = "crawl_generate"
 OUTCOMES = "crawl_fetch"
 CONTENT = "content"
 LINKS = "crawl_parse"
 
 _USED = "_USED"
+_LONG_NAMES = "_long_names"
 
 
 class Segments:
-    """Crawl batches. A row's segment is told by its path and isn't stored in the files."""
+    """Crawl batches, and the ``lists`` of those that are still to be fetched.
+
+    A row's segment is told by its path and isn't stored in the files. Names too long for a folder are listed aside.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.lists = FetchLists(spark, self.folder / "_fetch_lists")
 
     def write(self, part: str, rows: DataFrame, gather: bool = True) -> None:
         """Store a part of each ``segment`` that has rows. It appears whole; one that exists is kept.
 
         Rows are first gathered by segment, splitting large ones. That shuffle can be spared if there is only one.
         """
-        self._write(part, rows.hint("rebalance", "segment") if gather else rows, ["segment"])
-
-    def write_lists(self, part: str, rows: DataFrame, list_column: str, sort_by: Sequence[str]) -> None:
-        """``write`` with a single sorted file for each list of a segment, so lists must be of bounded size."""
-        lists = rows.withColumn("list", F.col(list_column)).repartition("segment", list_column)
-        self._write(part, lists, ["segment", "list"], sort_by)
-
-    def _write(self, part: str, rows: DataFrame, levels: list[str], sort_by: Sequence[str] = ()) -> None:
         draft = f"_drafts/{unique_name(part)}"
-        labelled = rows.withColumn("segment", folder_label(F.col("segment")))
-        labelled.sortWithinPartitions(*levels, *sort_by).write.partitionBy(levels).parquet(self.folder / draft)
+        labelled = rows.withColumn("label", folder_label(F.col("segment")))
+        gathered = labelled.hint("rebalance", "label") if gather else labelled
+        gathered.drop("segment").write.partitionBy("label").parquet(self.folder / draft)
         with suppress(ConcurrentChange):
-            self.folder.write_json(f"_schemas/{part}.json", rows.drop(*levels).schema.jsonValue())
-        drafts = self.folder.find(f"{draft}/segment=*")
-        self.folder.reveal({name: f"{name.rpartition('=')[2]}/{part}" for name in drafts})
+            self.folder.write_json(f"_schemas/{part}.json", rows.drop("segment").schema.jsonValue())
+        labels = {name: name.rpartition("=")[2] for name in self.folder.find(f"{draft}/label=*")}
+        if any(len(label) > LONGEST_FOLDER_LABEL for label in labels.values()):
+            long_names = labelled.where(is_shortened_label(F.col("label"))).select("label", "segment").distinct()
+            long_names.write.parquet(self.folder / f"{_LONG_NAMES}/{unique_name(part)}")
+        self.folder.reveal({name: f"{label}/{part}" for name, label in labels.items()})
 
     def names(self, part: str) -> list[str]:
         """The segments that have a part."""
@@ -70,7 +72,8 @@ class Segments:
     def read(self, part: str, names: Collection[str] | None = None, schema: str | None = None) -> DataFrame:
         """A part of all segments, or of those in ``names``, with ``segment``. Segments may lack the part."""
         columns = schema or StructType.fromJson(self.folder.read_json(f"_schemas/{part}.json"))
-        folders = [folder for name, folder in self._folders(part).items() if names is None or name in names]
+        wanted = None if names is None else set(names)
+        folders = [folder for name, folder in self._folders(part).items() if wanted is None or name in wanted]
         return self._read(columns, folders).drop("part_name")
 
     def scan(self, schema: str) -> DataFrame:
@@ -84,7 +87,14 @@ class Segments:
 
     def _folders(self, part: str) -> dict[str, str]:
         labels = {folder.partition("/")[0]: folder for folder in self.folder.find(f"[^_.]*/{part}")}
-        return {"" if label == "~" else unquote(label.replace("~", "%")): folder for label, folder in labels.items()}
+        names = {label: "" if label == "~" else unquote(label.replace("~", "%")) for label in labels}
+        if any(len(label) > LONGEST_FOLDER_LABEL for label in labels) and self.folder.exists(_LONG_NAMES):
+            names |= dict(self._long_names().collect())  # No more rows than there are folders.
+        return {names[label]: folder for label, folder in labels.items()}
+
+    def _long_names(self) -> DataFrame:
+        reader = self.spark.read.schema("label string, segment string")
+        return reader.parquet(self.folder / f"{_LONG_NAMES}/*").distinct().toDF("_label", "_long_name")
 
     def _read(self, schema: StructType | str, names: Sequence[str]) -> DataFrame:
         if not names:
@@ -98,5 +108,9 @@ class Segments:
         is_nested = F.substring_index(folders, "/", -1).contains("=")
         place = F.when(is_nested, F.substring_index(folders, "/", 2)).otherwise(F.substring_index(folders, "/", -2))
         placed = rows.withColumn("_folders", last_folders).withColumn("_folders", place)
-        segment, part = (F.substring_index(folders, "/", side) for side in (1, -1))
-        return placed.select(from_folder_label(segment).alias("segment"), part.alias("part_name"), *rows.columns)
+        label, part = (F.substring_index(folders, "/", side) for side in (1, -1))
+        name = from_folder_label(label)
+        if self.folder.exists(_LONG_NAMES):
+            placed = placed.join(lookup_side(self._long_names()), label == F.col("_label"), "left")
+            name = F.coalesce(name, "_long_name")
+        return placed.select(F.coalesce(name, label).alias("segment"), part.alias("part_name"), *rows.columns)

@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from netloft.session import in_parallel, unique_name
 from netloft.sources.folders import Folder, Manifest
+from netloft.sources.tables import no_rows
 
 
 class SnapshotTable:
@@ -42,16 +43,27 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been installed at {self.folder.path}")
-        path = self._current.get("adopted") or self.folder / self._current["snapshot"]
-        return self.spark.read.schema(StructType.fromJson(self._current["schema"])).parquet(path)
+        return self._read([self._changeable_path(), *self._final_paths()])
+
+    def read_apart(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that ``advance`` replaces, and those that it has stored for good."""
+        return self._read([self._changeable_path()]), self._read(self._final_paths())
 
     def install(self, rows: DataFrame, together_with: Iterable[Callable[[], Any]] = (), **notes: Any) -> None:
         """Write ``rows`` and make them the table, once the writes ``together_with`` have succeeded too."""
-        snapshot = unique_name(f"snapshot-{self.version + 1}")
-        writer = rows.write.partitionBy(self._partition_by)
-        in_parallel(self.spark, [lambda: writer.parquet(self.folder / snapshot), *together_with])
+        snapshot = self._write(rows, self._partition_by, together_with)
         self._commit({"snapshot": snapshot, "schema": rows.schema.jsonValue(), "notes": self.notes | notes})
 
+    def advance(
+        self, rows: DataFrame, is_final: Column, together_with: Iterable[Callable[[], Any]] = (), **notes: Any
+    ) -> None:
+        """``install`` for a table that fills up with final rows. Later snapshots share those rather than copy them."""
+        snapshot = self._write(rows.withColumn("final", is_final), ["final"], together_with)
+        changeable, final = (f"{snapshot}/final={value}" for value in ("false", "true"))
+        self.folder.touch(f"{side}/_SUCCESS" for side in (changeable, final))
+        content = {"snapshot": changeable, "final": [*self._current.get("final", []), final]}
+        self._commit(content | {"schema": rows.schema.jsonValue(), "notes": self.notes | notes})
+
     def adopt(self, path: str, schema: str) -> SnapshotTable:
         """Make an existing Parquet dataset the current snapshot without copying or changing it."""
         self._commit({"adopted": path, "schema": StructType.fromDDL(schema).jsonValue()})
@@ -71,6 +83,22 @@ class SnapshotTable:
         with self.folder.lock(f"_lock-{self.version}", force):
             yield
 
+    def _changeable_path(self) -> str:
+        return self._current.get("adopted") or self.folder / self._current["snapshot"]
+
+    def _final_paths(self) -> list[str]:
+        return [self.folder / name for name in self._current.get("final", [])]
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._current["schema"])
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _write(self, rows: DataFrame, partition_by: list[str], together_with: Iterable[Callable[[], Any]]) -> str:
+        snapshot = unique_name(f"snapshot-{self.version + 1}")
+        writer = rows.write.partitionBy(partition_by)
+        in_parallel(self.spark, [lambda: writer.parquet(self.folder / snapshot), *together_with])
+        return snapshot
+
     def _commit(self, content: dict[str, Any]) -> None:
         self._manifest.commit(self.version, content)
         self.version, self._current = self.version + 1, content

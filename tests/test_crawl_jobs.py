@@ -1,6 +1,6 @@
 """The crawl steps on a small made-up site: options, locking, stopping and resuming."""
 
-from collections import Counter
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +9,7 @@ from netloft.operators.crawl import Selection, Status
 from netloft.operators.parsers import STANDARD_PARSERS, Parser
 from netloft.plans import crawl
 from netloft.sources.folders import ConcurrentChange
-from netloft.sources.segments import CONTENT, FETCH_LISTS, LINKS, OUTCOMES, Segments
+from netloft.sources.segments import CONTENT, LINKS, OUTCOMES, Segments
 from netloft.sources.snapshots import SnapshotTable
 from netloft.sources.tables import SCHEMAS
 from tests.odd_rows import NOW
@@ -47,12 +47,22 @@ def links_to(spark, *urls):
     return table(spark, SCHEMAS["outlinks"], rows)
 
 
+def stored_lists(folder: str) -> list[list[str]]:
+    rows = [row for file in data_files(folder) for row in pq.read_table(file).to_pylist()]
+    lists = groupby(rows, key=lambda row: (row["segment_no"], row["fetch_list"]))
+    return [[row["url"] for row in listed] for _, listed in lists]
+
+
+def snapshot_files(crawl_table):
+    return [file for file in data_files(crawl_table.folder.path) if "/snapshot-" in str(file)]
+
+
 def no_outcomes(spark):
     return table(spark, SCHEMAS["fetch_outcomes"], [])
 
 
 def test_injecting_creates_the_table_sets_bad_lines_aside_and_never_changes_an_entry(spark, crawl_table):
-    crawl.inject(crawl_table, seeds(spark, "HTTP://Site.test\tk=1", "not a url"), NOW)
+    crawl.inject(crawl_table, seeds(spark, "HTTP://Site.test/ #top\tk=1", "not a url"), NOW)
     first = rows_of(crawl_table.read())
     crawl.inject(crawl_table, seeds(spark, "http://site.test/\tk=2"), NOW + 1)
     assert rows_of(crawl_table.read()) == first and len(first) == 1
@@ -67,9 +77,9 @@ def test_generating_cuts_a_repeatable_shuffle_and_stamps_only_what_it_takes(spar
     crawl.generate(crawl_table, segments, selection)
     crawl.generate(twin, Segments(spark, f"{tmp_path}/twin-segments"), selection)
 
-    lists = [pq.read_table(file)["url"].to_pylist() for file in data_files(segments.folder.path)]
+    lists = stored_lists(segments.lists.folder.path)
     assert [len(urls) for urls in lists] == [8, 8, 7, 7] * 2 and all(urls == sorted(urls) for urls in lists)
-    assert lists == [pq.read_table(file)["url"].to_pylist() for file in data_files(tmp_path / "twin-segments")]
+    assert lists == stored_lists(Segments(spark, f"{tmp_path}/twin-segments").lists.folder.path)
     assert max(max(urls) for urls in lists[:4]) > min(min(urls) for urls in lists[4:])
     assert_rows(
         crawl_table.read().where(f"selected_at = {NOW}").select("url"), [(url,) for urls in lists for url in urls]
@@ -77,8 +87,33 @@ def test_generating_cuts_a_repeatable_shuffle_and_stamps_only_what_it_takes(spar
 
     for _ in range(2):
         crawl.generate(crawl_table, segments, selection)
-    assert sorted(Counter(rows_of(segments.read(FETCH_LISTS).select("segment"))).values()) == [15, 30, 30, 30]
-    assert crawl_table.read().count() == 105
+    with segments.lists.taking() as runs:
+        sizes = [size for rows in runs.values() for _, size in rows_of(rows.groupBy("segment_no").count())]
+    assert sorted(sizes) == [15, 30, 30, 30] and crawl_table.read().count() == 105
+
+
+def test_many_segments_share_few_files_and_one_can_be_fetched_alone(spark, crawl_table, segments, responses):
+    crawl.inject(crawl_table, seeds(spark, *(f"http://site.test/{number}" for number in range(3000))), NOW)
+    crawl.generate(crawl_table, segments, Selection(NOW, segment_size=6, lists=3))
+    assert len(data_files(segments.lists.folder.path)) <= 8
+    alone = crawl.fetch_segments(segments, responses, NOW, numbers=range(7, 8))
+    listed = segments.lists.read().where("segment_no = 7").select("url")
+    assert_rows(segments.read(OUTCOMES).select("url"), rows_of(listed))
+    names = [*alone, *crawl.fetch_segments(segments, responses, NOW)]
+    assert [name.split("-", 2)[2] for name in names] == ["000007", "000001-000006", "000008-000500"]
+    assert segments.read(OUTCOMES).count() == 3000
+
+
+def test_a_success_prevails_over_the_retry_of_another_spelling(spark, crawl_table, segments):
+    codes = {"http://a.test/x": 200, "http://A.test/x": 500}
+    state = {"status": 1, "fetch_time": 1, "modified_time": 0, "retries": 2}
+    entries = [state | {"entry_id": number, "url": url} for number, url in enumerate(codes)]
+    answers = [{"response_id": n, "url": url, "fetch_time": 1, "code": codes[url]} for n, url in enumerate(codes)]
+    crawl_table.install(table(spark, SCHEMAS["crawl_db"], entries))
+    crawl.generate(crawl_table, segments, Selection(NOW))
+    crawl.fetch_segments(segments, table(spark, SCHEMAS["http_responses"], answers), NOW)
+    crawl.update_from_segments(crawl_table, segments, NOW)
+    assert_rows(crawl_table.read().select("url", "status"), [("http://a.test/x", Status.FETCHED)])
 
 
 def test_urls_that_are_not_due_can_be_left_out(spark, crawl_table):
@@ -153,6 +188,7 @@ def test_a_crawl_that_is_stopped_twice_ends_like_one_that_is_not(spark, crawl_ta
     final = crawl_table.read().select("url", "status", "retries").join(crawl.crawl_history(segments), "url")
     expected = {"": (2, 0, 0, 1), "a": (2, 0, 1, 2), "b": (2, 0, 2, 3), "missing": (3, 3, 1, 4)}
     assert_rows(final, [(f"http://site.test/{path}", *state) for path, state in expected.items()])
+    assert sum(pq.read_table(file)["status"].to_pylist().count(2) for file in snapshot_files(crawl_table)) == 3
 
 
 def test_audit_logs_are_appended_and_errors_are_explained(spark, responses, tmp_path):

@@ -64,12 +64,12 @@ def test_parsed_segments(spark, sample):
 
 
 def test_segment_cycle(spark, sample):
-    web, captures = links_by_url(sample), latest(sample.rows("http_responses"), "response_id")
+    web = links_by_url(sample)
     stored = latest([row | {"url": normalize(row["url"])} for row in sample.rows("crawl_db")], "entry_id")
     table = {url: (row["status"], row["fetch_time"], row["retries"]) for url, row in stored.items()}
 
     def precedence(row: dict) -> tuple:
-        return captures.get(row["url"], {}).get("response_id", 0), row["retries"]
+        return row["url"] in web, row["retries"]
 
     for row in sorted(selectable(sample).values(), key=precedence):
         url, retries = normalize(row["url"]), row["retries"] + 1
