@@ -31,6 +31,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 

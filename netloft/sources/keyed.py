@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netloft.operators.joins import lookup_side, narrowed_to
+from netloft.operators.joins import lookup_side
 from netloft.operators.ordering import latest_per_key
+from netloft.session import unique_name
 from netloft.sources.folders import Folder
 
 _DESCRIPTION = "_table.json"
 
 
 def _bucket_of(keys: Sequence[Column | str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    return F.pmod(F.hash(*keys), F.lit(buckets))
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, through which alone Spark writes and reads buckets. Its files outlast it."""
+    name = unique_name("keyed").replace("-", "_")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 class KeyedTable:
     """One folder per bucket, whose files, taken in order, hold the bucket's rows in sort order.
 
     A bucket is cut into ranges that are sorted and written side by side, so neither its size nor a hot key
-    falls on one task.
+    falls on one task. The buckets are Spark's own, so a join on the keys leaves the stored rows where they are.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -41,13 +53,22 @@ class KeyedTable:
         """Store rows in order of their ``keys``, which may repeat, and ``then_by`` within a key."""
         if buckets < 1:
             raise ValueError("a keyed table needs at least one bucket")
+        folder = Folder(rows.sparkSession, path)
+        if folder.exists():
+            raise FileExistsError(f"{path} exists already")
         order = ["bucket", *keys, *then_by]
         bucketed = rows.withColumn("bucket", _bucket_of(keys, buckets))
         # Rows that tie in the whole order are told apart by the task that read them, so a range can end among them.
         ranges = bucketed.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
-        ranges.drop("_source").sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
+        ordered, sort_by = ranges.drop("_source"), list(keys)
+        if then_by:  # The bucket writer sorts by ascending columns only, so any further order is turned into one.
+            ordered = ordered.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+            sort_by.append("_place")
+        with _passing_table(rows.sparkSession) as name:
+            writer = ordered.write.partitionBy("bucket").bucketBy(buckets, *keys).sortBy(*sort_by)
+            writer.saveAsTable(name, "parquet", path=folder.uri)
         description = {"keys": list(keys), "buckets": buckets, "schema": bucketed.schema.jsonValue()}
-        Folder(rows.sparkSession, path).write_json(_DESCRIPTION, description)
+        folder.write_json(_DESCRIPTION, description)
         return cls(rows.sparkSession, path)
 
     def read(self) -> DataFrame:
@@ -73,9 +94,20 @@ class KeyedTable:
             rows = rows.where(F.col(name) == value)
         return rows
 
+    def read_by_bucket(self) -> DataFrame:
+        """All rows, in a partition per bucket whenever that spares a shuffle on the keys."""
+        columns = StructType([field for field in self.schema if field.name != "bucket"]).toDDL()
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        with _passing_table(self.spark) as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup true) "
+                f"CLUSTERED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION {Folder(self.spark, self.path).uri!r}"
+            )
+            return self.spark.table(name)
+
     def lookup(self, probes: DataFrame, columns: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-        """Add ``found`` and the ``columns`` of the newest stored row to probes that have distinct keys."""
-        stored = self.read().select(*dict.fromkeys([*self.keys, *columns, *newest_by]))
-        newest = latest_per_key(narrowed_to(stored, probes.select(*self.keys)), self.keys, newest_by)
-        answers = newest.select(*self.keys, F.lit(True).alias("found"), *columns)
-        return probes.join(answers, self.keys, "left").fillna({"found": False})
+        """Add ``found`` and the ``columns`` of the newest stored row to probes, which alone are shuffled."""
+        stored = self.read_by_bucket().select(*dict.fromkeys([*self.keys, *columns, *newest_by]))
+        answers = latest_per_key(stored, self.keys, newest_by).select(*self.keys, F.lit(True).alias("found"), *columns)
+        dealt = probes.repartition(self.buckets, *self.keys)
+        return dealt.join(answers.hint("merge"), self.keys, "left").fillna({"found": False})

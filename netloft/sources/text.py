@@ -11,7 +11,10 @@ from netloft.session import session_setting
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """Each ``line`` of the files under some folders. Small files share a task; hidden ones are ignored."""
+    """Each ``line`` of the files under some folders. Small files share a task; hidden ones are ignored.
+
+    A byte order mark at the start of a file is no part of its first line.
+    """
     return spark.read.text(list(paths), recursiveFileLookup=True).withColumnRenamed("value", "line")
 
 
@@ -40,7 +43,20 @@ def compact_lines(spark: SparkSession, source: str, target: str, file_size: str
         session_setting(spark, "spark.sql.files.openCostInBytes", "16k"),
         session_setting(spark, "spark.sql.files.minPartitionNum", 1),
     ):
-        read_lines(spark, source).write.text(target)
+        write_lines(read_lines(spark, source), target)
+
+
+def safe_as_first(line: Column, is_first: Column) -> Column:
+    """A file's first line gets a byte order mark if it begins with that character, which readers would drop."""
+    mark = "\N{BYTE ORDER MARK}"
+    return F.when(is_first & line.startswith(mark), F.concat(F.lit(mark), line)).otherwise(line)
+
+
+def write_lines(lines: DataFrame, path: str, compression: str = "none") -> None:
+    """Write one file per partition, so that ``read_lines`` gives every ``line`` back exactly."""
+    is_first = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    writer = lines.select(safe_as_first(F.col("line"), is_first)).write.option("maxRecordsPerFile", 0)
+    writer.text(path, compression=compression)
 
 
 def one_line(text: Column) -> Column:
@@ -53,7 +69,7 @@ def write_delimited(
     """Write ``key<separator>value`` lines, unquoted. A null side drops the separator; two drop the line."""
     sides = [one_line(F.col(name).cast("string")) for name in (key, value)]
     pairs = rows.where(F.col(key).isNotNull() | F.col(value).isNotNull())
-    pairs.select(F.concat_ws(separator, *sides)).write.text(path, compression=compression)
+    write_lines(pairs.select(F.concat_ws(separator, *sides).alias("line")), path, compression)
 
 
 def write_json_lines(rows: DataFrame, path: str, keep_nulls: bool = False, compression: str = "none") -> None:

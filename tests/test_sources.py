@@ -19,7 +19,7 @@ from netloft.sources.sequence_files import read_pages_as_text, write_sequence_fi
 from netloft.sources.snapshots import SnapshotTable
 from netloft.sources.tables import SCHEMAS, read_table
 from netloft.sources.text import compact_lines, count_lines, read_numbered_lines, write_delimited
-from tests.support import assert_rows, data_files, rows_of, table
+from tests.support import assert_rows, data_files, plan_of, rows_of, table
 
 
 def test_avro_keeps_every_column_and_honours_the_deflate_level(spark, sample, tmp_path):
@@ -71,6 +71,23 @@ def test_delimited_text_takes_a_separator_and_is_gzipped_by_default(spark, tmp_p
     assert data_files(tmp_path / "plain")[0].read_text() == "1::a\nb\n2\n"
 
 
+def test_a_leading_byte_order_mark_survives_writing_and_compacting(spark, tmp_path):
+    lines = spark.range(6, numPartitions=3).select(F.lit("\N{BYTE ORDER MARK}k").alias("k"), F.lit("v").alias("v"))
+    write_delimited(lines, f"{tmp_path}/written", "k", "v")
+    compact_lines(spark, f"{tmp_path}/written", f"{tmp_path}/compacted")
+    for folder in ("written", "compacted"):
+        assert_rows(count_lines(spark, f"{tmp_path}/{folder}"), [("\N{BYTE ORDER MARK}k\tv", 6)])
+
+
+def test_a_lookup_computes_its_probes_once_and_shuffles_nothing_else(spark, tmp_path):
+    stored = spark.range(3000).selectExpr("string(id % 1000) AS key", "id AS version")
+    keyed = KeyedTable.write(stored, f"{tmp_path}/it's here", ["key"], buckets=3)
+    found = keyed.lookup(spark.range(998, 1002).selectExpr("string(id) AS key"), ["version"], ["version"])
+    assert plan_of(found).count("Exchange") == plan_of(found).count("Range") == 1 and "Bucketed: true" in plan_of(found)
+    assert_rows(found, [("998", True, 2998), ("999", True, 2999), ("1000", False, None), ("1001", False, None)])
+    assert not spark.catalog.listTables()
+
+
 def test_a_hot_key_spreads_over_files_and_stays_in_order(spark, tmp_path):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, id) AS key", "id")
     KeyedTable.write(rows, f"{tmp_path}/t", ["key"], buckets=2, then_by=[F.desc("id")])
@@ -118,6 +135,15 @@ def test_segments_are_discovered_from_folders(spark, tmp_path):
     )
 
 
+def test_a_segment_name_of_any_length_comes_back_exactly(spark, tmp_path):
+    names = ["", "short", "段" * 23, "段" * 300, "段" * 301]
+    segments = Segments(spark, str(tmp_path))
+    segments.write("content", table(spark, "segment string, url string", [(name, "a") for name in names]))
+    assert sorted(segments.names("content")) == names
+    assert_rows(segments.record_counts(), [(name, "content", 1, 1) for name in names])
+    assert_rows(segments.read("content", names[-1:]), [(names[-1], "a")])
+
+
 def test_a_batch_is_merged_only_once(spark, tmp_path):
     for name in ("monday", "tuesday", "monday"):
         totals = SnapshotTable(spark, str(tmp_path))
