@@ -121,6 +121,11 @@ class Calendar:
         end = span.end and self.period_at(span.end - timedelta.resolution, frequency).end
         return Span(start, end)
 
+    def holding(self, times: Collection[int], frequency: Frequency) -> set[int]:
+        """The starts of the periods that hold some times, all in epoch seconds, as far as Python's dates reach."""
+        moments = (datetime.fromtimestamp(time, UTC) for time in times if time in _PYTHON_YEARS)
+        return {int(self.period_at(each, frequency).start.timestamp()) for each in moments}
+
     def stretches(self, starts: Collection[int], frequency: Frequency) -> list[Span]:
         """The periods that begin at ``starts``, in epoch seconds, joined where they touch; the longest first.
 

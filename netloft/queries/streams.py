@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netloft.operators.metrics import Avg, Count, Max, Report
+from netloft.operators.metrics import Active, Avg, Count, Max, Report
 from netloft.operators.unions import union_all
 from netloft.queries.reports import CALLS, MEASURED_WAIT, active_users
 from netloft.queries.shared import TIMED_LOGS_SQL
 from netloft.session import work_folder
 from netloft.sources.tables import read_table
-from netloft.streaming.ingest import Buckets, EventStore, stamp_events
+from netloft.streaming.buckets import Buckets
+from netloft.streaming.ingest import EventStore, stamp_events
 from netloft.streaming.ledgers import BucketCounts, HourLedger
+from netloft.streaming.ready_reports import ReadyHourReports
 from netloft.streaming.replay import StreamJob, replay
 from netloft.streaming.reports import StreamingReport
 from netloft.streaming.sinks import SequenceFileSink, TableSink, fan_out
@@ -142,7 +144,8 @@ def reopened_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = EventStore(work_folder(spark, "events"), Buckets({"hour": "%Y-%m-%dT%H"}))
     ledger = HourLedger(spark, work_folder(spark, "hours"))
     _replay_events(spark, sf_dir, store.start, ledger.start)
-    return ledger.reopened.read().select("source", "hour_start", "late_events", "last_arrival", "events", "body_bytes")
+    reopened = ledger.reopened.read().join(ledger.totals.read(), list(ledger.KEYS))
+    return reopened.select("source", "hour_start", "late_events", "last_arrival", "events", "body_bytes")
 
 
 REOPENED_HOURS_SQL = f"""
@@ -153,6 +156,31 @@ FROM events GROUP BY ALL HAVING late_events > 0
 """
 
 
+def ready_hour_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each source's ready hours, days and months as they are published after all late events have been taken in."""
+    volume = [Count("events"), Avg("avg_bytes", "length(body)"), Active("active", "host", "events", (0, 10))]
+    reopening = [Count("redone", where="reopened"), Active("reopened_hours", "hour_start", "redone")]
+    traffic = Report("traffic", ["source"], volume + reopening)
+    reports = ReadyHourReports(spark, work_folder(spark, "reports"), [traffic])
+    _replay_events(spark, sf_dir, reports.start)
+    published = {frequency: reports.job.published("traffic", frequency).read() for frequency in reports.frequencies}
+    labelled = (rows.select(F.lit(frequency.value).alias("frequency"), "*") for frequency, rows in published.items())
+    return union_all(labelled).drop("redone")
+
+
+READY_HOUR_REPORTS_SQL = f"""
+WITH {_TIMED_EVENTS_SQL}, counted AS (
+    SELECT source, hour_start, size, nullif(headers['host'], '') AS host, arrival > deadline AS late,
+           unnest(['Hourly', 'Daily', 'Monthly']) AS frequency,
+           unnest([hour_start, date_trunc('day', time), date_trunc('month', time)]) AS period_start
+    FROM events WHERE deadline < (SELECT max(arrival) FROM events)
+)
+SELECT frequency, period_start, source, count(*) AS events, avg(size) AS avg_bytes, count(DISTINCT host) AS active,
+       count(DISTINCT host) FILTER (sent > 10) AS active10, count(DISTINCT hour_start) FILTER (late) AS reopened_hours
+FROM (SELECT *, count(*) OVER (PARTITION BY frequency, period_start, source, host) AS sent FROM counted) GROUP BY ALL
+"""
+
+
 def live_hourly_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly calls, errors, waits and exact active users per service, kept up to date over three batches."""
     waits = [Max("max_wait", MEASURED_WAIT), Avg("avg_wait", MEASURED_WAIT)]

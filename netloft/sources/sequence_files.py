@@ -22,6 +22,9 @@ _TYPES = {
 }
 _OUTPUT_FORMAT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
 
+# Hadoop's compression codecs.
+CODECS = {"deflate": "DefaultCodec", "gzip": "GzipCodec", "bzip2": "BZip2Codec", "snappy": "SnappyCodec"}
+
 
 def _pair_encoder(jvm, types: list[str]):
     encoders = jvm.org.apache.spark.sql.Encoders
@@ -32,16 +35,22 @@ def _writable_classes(jvm, types: list[str]) -> list:
     return [jvm.Class.forName(_TYPES[name][1]) for name in types]
 
 
-def write_sequence_files(pairs: DataFrame, path: str) -> None:
-    """Write two columns without nulls as key and value. Partition n becomes the file ``part-<n>``."""
+def write_sequence_files(pairs: DataFrame, path: str, codec: str = "none") -> None:
+    """Write two columns without nulls as key and value. Partition n becomes the file ``part-<n>``.
+
+    With one of the ``CODECS`` the files are compressed in blocks, so they can still be split.
+    """
+    if codec != "none" and codec not in CODECS:
+        raise ValueError(f"unknown codec {codec!r}; choose one of none, {', '.join(CODECS)}")
     jvm = pairs.sparkSession._jvm
     types = [name for _, name in pairs.dtypes]
     bridge = jvm.org.apache.spark.api.python
     converter = bridge.JavaToWritableConverter()
     typed = getattr(pairs._jdf, "as")(_pair_encoder(jvm, types))
     writables = bridge.PythonHadoopUtil.convertRDD(typed.rdd(), converter, converter)
+    compression = [jvm.Class.forName(f"org.apache.hadoop.io.compress.{CODECS[codec]}")] if codec in CODECS else []
     jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(writables.toJavaRDD()).saveAsHadoopFile(
-        path, *_writable_classes(jvm, types), jvm.Class.forName(_OUTPUT_FORMAT)
+        path, *_writable_classes(jvm, types), jvm.Class.forName(_OUTPUT_FORMAT), *compression
     )
 
 

@@ -11,44 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netloft.functions.maps import overlay, string_map
-from netloft.functions.text import folder_label
-from netloft.functions.times import event_time, expand_template, round_down
+from netloft.functions.times import event_time
 from netloft.session import session_setting
 from netloft.sources.avro import AVRO
+from netloft.streaming.buckets import Buckets
+from netloft.streaming.sinks import BatchSink, SequenceFileSink, TableSink, fan_out
 
 _TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SEQUENCE_FILE_BYTES = 128 << 20
 
-# Output formats, as Spark's format and compression. The text formats hold a body per line and nothing else.
+# Output formats, as Spark's format and the default codec. The text formats hold a body per line and nothing else,
+# and SequenceFiles hold pairs of event time and body.
 FORMATS = {
     "parquet": ("parquet", "snappy"),
     "avro": (AVRO, "deflate"),
     "text": ("text", "none"),
     "text.gz": ("text", "gzip"),
+    "sequence": (None, "deflate"),
 }
 
-
-@dataclass(frozen=True)
-class Buckets:
-    """Folder levels, each a template over an event's headers and time, like ``%{host}`` or ``%Y-%m-%d``.
-
-    ``rounding``, such as ``("minute", 10)``, lowers the time first.
-    """
-
-    levels: Mapping[str, str]
-    zone: str = "UTC"
-    rounding: tuple[str, int] | None = None
-
-    def values(self) -> dict[str, Column]:
-        headers = F.col("headers")
-        time = event_time(headers, F.col("arrived_at"))
-        if self.rounding:
-            time = round_down(time, *self.rounding, self.zone)
-        return {name: expand_template(template, time, self.zone, headers) for name, template in self.levels.items()}
-
-    def folders(self) -> dict[str, Column]:
-        return {name: folder_label(value) for name, value in self.values().items()}
-
-
 BY_SOURCE_HOUR_AND_HOST = Buckets(
     {"source": "%{s.n}", "version": "%{s.v}", "day": "%Y-%m-%d", "hour": "%H", "host": "%{host}"}
 )
@@ -74,6 +55,7 @@ class EventStore:
     format: str = "parquet"
     rows_per_file: int = 1_000_000
     bytes_per_file: int | None = None
+    codec: str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -82,20 +64,34 @@ class EventStore:
     def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start storing. A file ends at ``rows_per_file``, near ``bytes_per_file``, and with its trigger's batch."""
         spark_format, compression = FORMATS[self.format]
+        if spark_format is None:
+            return fan_out(events, [self.sink(events.sparkSession)], f"{self.path}/checkpoint", **trigger)
         writer = (
             self._laid_out(events)
             .hint("rebalance", *self.buckets.levels)
             .writeStream.format(spark_format)
             .partitionBy(*self.buckets.levels)
             .options(path=f"{self.path}/events", checkpointLocation=f"{self.path}/checkpoint")
-            .options(compression=compression, maxRecordsPerFile=self.rows_per_file)
+            .options(compression=self.codec or compression, maxRecordsPerFile=self.rows_per_file)
         )
         spark = events.sparkSession
         with session_setting(spark, _TASK_SIZE_SETTING, self.bytes_per_file or spark.conf.get(_TASK_SIZE_SETTING)):
             return writer.trigger(**trigger).start()
 
+    def sink(self, spark: SparkSession) -> BatchSink:
+        """The same storage as a sink for ``fan_out``, for a job that goes on to read what a batch has landed."""
+        spark_format, codec = FORMATS[self.format][0], self.codec or FORMATS[self.format][1]
+        if spark_format is None:
+            limits = self.bytes_per_file or _SEQUENCE_FILE_BYTES, self.rows_per_file
+            return SequenceFileSink(spark, f"{self.path}/events", self.buckets, *limits, codec)
+        if spark_format == "text":
+            raise ValueError("events can't be read back from text files")
+        return TableSink(spark, f"{self.path}/events", self.buckets, spark_format, codec)
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Columns of the stored events. Besides their own, they have ``event_time`` and the exact ``bucket``."""
+        if self.format == "sequence":
+            return self.sink(spark).read().select("bucket", F.timestamp_millis("stamp").alias("event_time"), "body")
         levels = "".join(f", {name} string" for name in self.buckets.levels)
         return spark.read.load(f"{self.path}/events", FORMATS[self.format][0], schema + levels)
 

@@ -1,13 +1,15 @@
 """Running totals of a log stream by time bucket, and which hours are ready or have been reopened.
 
-There is no watermark, because it would drop late events and a wrong clock would move it. State has one row per
-bucket, so it grows with elapsed time and not with traffic.
+There is no watermark, because it would drop late events and a wrong clock would move it. Without one a state
+store could never evict anything, so there is none either: each batch stores its own sums for the buckets that
+it touches, and readers add them up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,34 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netloft.functions.times import event_time, round_down
-from netloft.operators.ordering import latest_per_key
-from netloft.session import in_parallel, session_setting
-from netloft.sources.snapshots import SnapshotTable
+from netloft.session import in_parallel
+from netloft.sources.batch_log import BatchLog
+from netloft.streaming.sinks import fan_out
 
 READY_DELAY = timedelta(minutes=10)
 
-# Events are summed per task before the shuffle, so little reaches the state. Each of its partitions costs a file
-# per batch, which makes the session's usual number of them far too many.
-_STATE_PARTITIONS = 4
+_VOLUME = "events bigint, body_bytes bigint"
+_HOUR = "source string, hour_start timestamp, deadline timestamp"
 
 
 def _volume() -> list[Column]:
-    return [F.count("*").alias("events"), F.sum(F.length("body")).alias("body_bytes")]
+    return [F.lit(1).alias("events"), F.length("body").alias("body_bytes")]
 
 
-def _update_totals(table: SnapshotTable, changed: DataFrame, keys: Sequence[str]) -> None:
-    """Totals only grow, so the fuller row of a key is the newer, and a repeated batch changes nothing."""
-    rows = changed.unionByName(table.read()) if table.exists else changed
-    table.install(latest_per_key(rows, keys, ["events"]))
-
-
-def _start_totals(
-    totals: DataFrame, record: Callable[[DataFrame, int], None], path: str, trigger: Mapping[str, Any]
-) -> StreamingQuery:
-    """Start a streaming aggregate that hands the totals which each batch changes to ``record``."""
-    writer = totals.writeStream.outputMode("update").foreachBatch(record).trigger(**trigger)
-    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        return writer.start(checkpointLocation=f"{path}/checkpoint")
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 class BucketCounts:
@@ -50,17 +40,22 @@ class BucketCounts:
 
     def __init__(self, spark: SparkSession, path: str, sizes: Mapping[str, int], zone: str = "UTC"):
         self.path = path
-        self.totals = SnapshotTable(spark, f"{path}/totals")
+        self.totals = BatchLog(spark, f"{path}/totals", f"unit string, bucket_start timestamp, {_VOLUME}", self._summed)
         self._buckets = [
             F.struct(F.lit(unit).alias("unit"), round_down(F.col("time"), unit, size, zone).alias("bucket_start"))
             for unit, size in sizes.items()
         ]
 
     def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
-        keys = ["unit", "bucket_start"]
+        return fan_out(events, [self], f"{self.path}/checkpoint", **trigger)
+
+    def add(self, events: DataFrame, batch: int) -> None:
         timed = events.withColumn("time", event_time(F.col("headers"), F.col("arrived_at")))
-        totals = timed.select("body", F.inline(F.array(*self._buckets))).groupBy(*keys).agg(*_volume())
-        return _start_totals(totals, lambda changed, _: _update_totals(self.totals, changed, keys), self.path, trigger)
+        self.totals.add(self._summed(timed.select(*_volume(), F.inline(F.array(*self._buckets)))), batch)
+
+    @staticmethod
+    def _summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("unit", "bucket_start").agg(*_sums("events", "body_bytes"))
 
 
 class HourLedger:
@@ -74,32 +69,44 @@ class HourLedger:
     KEYS = ("source", "hour_start", "deadline")
 
     def __init__(self, spark: SparkSession, path: str, delay: timedelta = READY_DELAY):
-        self.spark = spark
         self.path = path
         self.delay = delay
-        self.totals = SnapshotTable(spark, f"{path}/totals")
-        self.ready = SnapshotTable(spark, f"{path}/ready")
-        self.reopened = SnapshotTable(spark, f"{path}/reopened")
+        figures = f"{_HOUR}, {_VOLUME}, late_events bigint, last_arrival timestamp"
+        self.totals = BatchLog(spark, f"{path}/totals", figures, self._summed)
+        self.ready = BatchLog(spark, f"{path}/ready", f"{_HOUR}, marked_in_batch bigint")
+        self.reopened = BatchLog(spark, f"{path}/reopened", _HOUR, lambda rows: rows.distinct())
 
     def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
-        headers, arrival = F.col("headers"), F.col("arrived_at")
+        return fan_out(events, [self], f"{self.path}/checkpoint", **trigger)
+
+    def add(self, events: DataFrame, batch: int) -> None:
+        headers, arrival, deadline = F.col("headers"), F.col("arrived_at"), F.col("deadline")
         hours = events.select(
             F.coalesce(headers["s.n"], F.lit("")).alias("source"),
             round_down(event_time(headers, arrival), "hour", 1).alias("hour_start"),
-            "arrived_at",
-            "body",
+            arrival.alias("last_arrival"),
+            *_volume(),
         ).withColumn("deadline", F.col("hour_start") + F.lit(timedelta(hours=1) + self.delay))
-        late = F.count_if(arrival > F.col("deadline")).alias("late_events")
-        totals = hours.groupBy(*self.KEYS).agg(*_volume(), late, F.max(arrival).alias("last_arrival"))
-        return _start_totals(totals, self._record, self.path, trigger)
-
-    def _record(self, changed: DataFrame, batch: int) -> None:
-        _update_totals(self.totals, changed, self.KEYS)
-        totals = self.totals.read()
-        clock = totals.select(F.max("last_arrival")).scalar()
-        markers = totals.where(F.col("deadline") < clock).select(*self.KEYS, F.lit(batch).alias("marked_in_batch"))
-        if self.ready.exists:
-            earlier = self.ready.read()
-            markers = earlier.unionByName(markers.join(earlier, list(self.KEYS), "left_anti"))
-        reopened = totals.where("late_events > 0")
-        in_parallel(self.spark, [lambda: self.ready.install(markers), lambda: self.reopened.install(reopened)])
+        counted = hours.withColumn("late_events", (F.col("last_arrival") > deadline).cast("int"))
+        self.totals.add(self._summed(counted), batch, clock=F.unix_micros("last_arrival"))
+
+        before, now = (F.timestamp_micros(F.lit(clock).cast("bigint")) for clock in self.totals.maximum("clock"))
+        touched = self.totals.latest()
+        overtaken = self.totals.read().where(deadline >= before)
+        passed = touched.unionByName(overtaken).where(deadline < now).select(*self.KEYS).distinct()
+        markers = passed.join(self.ready.read(), list(self.KEYS), "left_anti")
+        additions = {
+            self.ready: markers.withColumn("marked_in_batch", F.lit(batch).cast("bigint")),
+            self.reopened: touched.where("late_events > 0").select(*self.KEYS),
+        }
+        in_parallel(events.sparkSession, [partial(log.add, rows, batch) for log, rows in additions.items()])
+
+    def due(self) -> DataFrame:
+        """The ready hours whose reports the last batch has called for, by marking them or by adding events."""
+        changed = self.totals.latest().join(self.ready.read(), list(self.KEYS), "left_semi")
+        return changed.select(*self.KEYS).union(self.ready.latest().select(*self.KEYS)).distinct()
+
+    @classmethod
+    def _summed(cls, rows: DataFrame) -> DataFrame:
+        last_arrival = F.max("last_arrival").alias("last_arrival")
+        return rows.groupBy(*cls.KEYS).agg(*_sums("events", "body_bytes", "late_events"), last_arrival)

@@ -32,6 +32,7 @@ class StreamingReport:
         self.time_column = time_column
         self.calendar = calendar
         self.state = PeriodTable(spark, f"{root}/state/{Frequency.HOURLY}/{report.name}", daily_folders=True)
+        self._days = PeriodTable(spark, f"{root}/state/{Frequency.DAILY}/{report.name}")
         self.published = PeriodTable(spark, f"{root}/live/{report.name}", daily_folders=True)
 
     def start(self, logs: DataFrame, **trigger: Any) -> StreamingQuery:
@@ -47,5 +48,6 @@ class StreamingReport:
         if batch > self.state.last_batch():
             if self.state.exists:
                 state = merge_state(state.unionByName(self.state.read(only=touched)), self.report)
+            self._days.withdraw(self.calendar.holding(touched, Frequency.DAILY))
             self.state.write(state, replace=True, batch=batch)
         self.published.write(finish(self.state.read(only=touched), self.report), replace=True)

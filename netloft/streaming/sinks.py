@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-import math
+import posixpath
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
-from typing import Any
+from collections.abc import Collection, Iterator, Sequence
+from typing import Any, Protocol
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netloft.functions.text import from_folder_label
-from netloft.session import unique_name
+from netloft.functions.text import folder_label
+from netloft.functions.times import event_time
+from netloft.operators.joins import lookup_side, measured_lookup
+from netloft.operators.ordering import number_rows
+from netloft.session import settle, unique_name
 from netloft.sources.folders import Folder
 from netloft.sources.sequence_files import read_sequence_files, write_sequence_files
-from netloft.streaming.ingest import Buckets
+from netloft.sources.tables import SCHEMAS, no_rows
+from netloft.streaming.buckets import Buckets
+
+
+class BatchTaker(Protocol):
+    def add(self, events: DataFrame, batch: int) -> None:
+        """Take in a batch, or finish doing so if it has been offered before."""
 
 
 class BatchSink(ABC):
@@ -27,7 +38,7 @@ class BatchSink(ABC):
     take those names. If the batch is run again after a stop, the record tells what is left to do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: Buckets = Buckets({})):
+    def __init__(self, spark: SparkSession, path: str, buckets: Buckets):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.buckets = buckets
@@ -35,72 +46,155 @@ class BatchSink(ABC):
     def add(self, events: DataFrame, batch: int) -> None:
         record = f"_batches/{batch}.json"
         if not self.folder.exists(record):
-            self.folder.write_json(record, self._write(events, f"_drafts/{unique_name(str(batch))}", batch))
-        self.folder.reveal(self.folder.read_json(record))
+            self.folder.write_json(record, self._write(events, unique_name(str(batch)), batch))
+        self._reveal(self.folder.read_json(record))
+
+    @abstractmethod
+    def read_bodies(self, **labels: Collection[str]) -> DataFrame:
+        """Each event's ``body`` and the exact value of each level; only from folders with these ``labels``."""
 
     @abstractmethod
-    def _write(self, events: DataFrame, draft: str, batch: int) -> Mapping[str, str]:
-        """Write a batch under ``draft`` and return the final name of each thing written."""
+    def _write(self, events: DataFrame, attempt: str, batch: int) -> Any:
+        """Write a batch under ``_drafts/<attempt>`` and return what ``_reveal`` needs to know."""
+
+    @abstractmethod
+    def _reveal(self, record: Any) -> None:
+        """Give the written files their final names, as far as they don't have them."""
+
+    def _matching(self, labels: dict[str, Collection[str]], folder: str, last: str) -> list[str]:
+        """A glob pattern for the buckets with these labels, if it matches anything."""
+        choices = {level: f"{{{','.join(labels[level])}}}" if level in labels else "*" for level in self.buckets.levels}
+        pattern = "/".join([*(folder.format(level=level, label=label) for level, label in choices.items()), last])
+        return [self.folder / pattern] if all(labels.values()) and self.folder.exists(pattern) else []
 
 
 class TableSink(BatchSink):
-    """Whole events as a Parquet table with a folder per bucket, and in that one per batch."""
+    """Whole events as a table with a folder per bucket, and in that one per batch."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        buckets: Buckets = Buckets({}),
+        format: str = "parquet",
+        codec: str = "snappy",
+    ):
+        super().__init__(spark, path, buckets)
+        self.format = format
+        self.codec = codec
 
-    def _write(self, events: DataFrame, draft: str, batch: int) -> Mapping[str, str]:
-        levels = list(self.buckets.levels)
-        events.withColumns(self.buckets.folders()).write.partitionBy(levels).parquet(self.folder / draft)
+    def read(self, schema: str) -> DataFrame:
+        levels = "".join(f", {name} string" for name in self.buckets.levels)
+        return self.spark.read.load(self.folder.path, self.format, f"{schema}{levels}, batch bigint")
+
+    def read_bodies(self, **labels: Collection[str]) -> DataFrame:
+        events = no_rows(self.spark, SCHEMAS["log_events"])
+        if paths := self._matching(labels, "{level}={label}", "batch=*"):
+            events = self.spark.read.load(paths, self.format, events.schema, recursiveFileLookup=True)
+        return events.withColumns(self.buckets.values()).select(*self.buckets.levels, "body")
+
+    def _write(self, events: DataFrame, attempt: str, batch: int) -> dict[str, str]:
+        levels, draft = list(self.buckets.levels), f"_drafts/{attempt}"
+        writer = events.withColumns(self.buckets.folders()).write.partitionBy(levels)
+        writer.save(self.folder / draft, self.format, compression=self.codec)
         written = self.folder.find("/".join([draft, *(f"{level}=*" for level in levels)]))
         return {name: f"{name}/batch={batch}".removeprefix(f"{draft}/") for name in written}
 
-    def read(self, schema: str) -> DataFrame:
-        levels = "".join(f", {name} string" for name in self.buckets.levels)
-        return self.spark.read.schema(f"{schema}{levels}, batch bigint").parquet(self.folder.path)
+    def _reveal(self, record: dict[str, str]) -> None:
+        self.folder.reveal(record)
 
 
 class SequenceFileSink(BatchSink):
-    """Pairs of the ``timestamp`` header and the body, as SequenceFiles in a folder per bucket.
+    """Pairs of event time in milliseconds and body, as SequenceFiles in a folder per bucket.
 
-    A bucket's events are spread over as many files, and so tasks, as their size needs.
+    A bucket's events are spread over as many files, and so tasks, as their size and number need. Clients choose
+    the headers, so there may be any number of buckets. The layout of a batch is therefore a table, which also keeps
+    the exact values behind each folder name, and tasks move the files, through Arrow's file systems.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: Buckets, bytes_per_file: int = 128 << 20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        buckets: Buckets,
+        bytes_per_file: int = 128 << 20,
+        rows_per_file: int = 0,
+        codec: str = "none",
+    ):
         super().__init__(spark, path, buckets)
         self.bytes_per_file = bytes_per_file
-
-    def _write(self, events: DataFrame, draft: str, batch: int) -> Mapping[str, str]:
-        placed = events.withColumn("folder", F.concat_ws("/", *self.buckets.folders().values()))
-        sizes = placed.groupBy("folder").agg(F.sum(F.length("body") + 20)).collect()  # One row per folder.
-        files = {folder: math.ceil(size / self.bytes_per_file) for folder, size in sizes}
-        if not files:
-            return {}
-        firsts = list(accumulate(files.values(), initial=0))[:-1]
-        layout = pa.table({"folder": list(files), "first": firsts, "files": list(files.values())})
-        number = (F.col("first") + F.pmod(F.xxhash64("event_id"), "files")).cast("int")
-        dealt = placed.join(events.sparkSession.createDataFrame(layout), "folder").select(
-            number.alias("file"), F.col("headers")["timestamp"].cast("bigint").alias("stamp"), "body"
-        )
-        write_sequence_files(dealt.repartitionById(sum(files.values()), "file").drop("file"), self.folder / draft)
-        names = (f"{folder}/events-{batch}-{piece}.seq" for folder, pieces in files.items() for piece in range(pieces))
-        return {f"{draft}/part-{part:05d}": name for part, name in enumerate(names)}
+        self.rows_per_file = rows_per_file
+        self.codec = codec
 
     def read(self) -> DataFrame:
         """Each stored pair as ``bucket``, ``stamp`` and ``body``."""
-        depth = len(self.buckets.levels)
-        pattern = "*/" * depth + "*.seq"
-        paths = [self.folder / pattern] if self.folder.exists(pattern) else []
-        folders = F.substring_index(F.substring_index("file", "/", -depth - 1), "/", depth)
-        return read_sequence_files(self.spark, paths, "bigint", "binary").select(
-            from_folder_label(folders).alias("bucket"),
-            F.col("key").alias("stamp"),
-            F.col("value").alias("body"),
-        )
+        return self._pairs({}).select(F.array_join("levels", "/").alias("bucket"), "stamp", "body")
 
+    def read_bodies(self, **labels: Collection[str]) -> DataFrame:
+        levels = (F.col("levels")[place].alias(name) for place, name in enumerate(self.buckets.levels))
+        return self._pairs(labels).select(*levels, "body")
 
-def fan_out(events: DataFrame, sinks: Sequence[BatchSink], checkpoint: str, **trigger: Any) -> StreamingQuery:
+    def _pairs(self, labels: dict[str, Collection[str]]) -> DataFrame:
+        if not (paths := self._matching(labels, "{label}", "*.seq")):
+            return no_rows(self.spark, "levels array<string>, stamp bigint, body binary")
+        depth = len(self.buckets.levels)
+        folder = F.substring_index(F.substring_index("file", "/", -depth - 1), "/", depth)
+        pairs = read_sequence_files(self.spark, paths, "bigint", "binary").toDF("stamp", "body", "file")
+        values = lookup_side(self._layout("*").select("folder", "levels").distinct())
+        return pairs.withColumn("folder", folder).join(values, "folder")
+
+    def _layout(self, attempt: str) -> DataFrame:
+        reader = self.spark.read.schema("folder string, levels array<string>, draft string, name string")
+        return reader.parquet(self.folder / f"_layouts/{attempt}")
+
+    def _write(self, events: DataFrame, attempt: str, batch: int) -> str:
+        pairs = events.select(
+            F.array(*self.buckets.values().values()).cast("array<string>").alias("levels"),
+            F.xxhash64("event_id").alias("draw"),
+            F.unix_millis(event_time(F.col("headers"), F.col("arrived_at"))).alias("stamp"),
+            "body",
+        )
+        by_rows = F.try_divide(F.count("*"), F.lit(self.rows_per_file))
+        pieces = F.ceil(F.greatest(F.sum(F.length("body") + 20) / self.bytes_per_file, by_rows)).alias("pieces")
+        needed = pairs.groupBy("levels").agg(pieces).withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
+        files = number_rows(settle(needed), ["levels", "piece"], "part")
+        firsts, measured = measured_lookup(files.where("piece = 0"), files=F.sum("pieces"))
+        if measured["files"]:
+            part = (F.col("part") + F.pmod("draw", "pieces")).cast("int").alias("part")
+            placed = pairs.join(firsts, "levels").select(part, "stamp", "body")
+            dealt = placed.repartitionById(measured["files"], "part").drop("part")
+            write_sequence_files(dealt, self.folder / f"_drafts/{attempt}", self.codec)
+        files.select(
+            F.array_join(F.transform("levels", folder_label), "/").alias("folder"),
+            "levels",
+            F.format_string(f"_drafts/{attempt}/part-%05d", "part").alias("draft"),
+            F.format_string(f"events-{batch}-%d.seq", "piece").alias("name"),
+        ).write.parquet(self.folder / f"_layouts/{attempt}")
+        return attempt
+
+    def _reveal(self, record: str) -> None:
+        uri = re.sub(r"\As3[an]:", "s3:", self.folder.uri)
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+            for batch in batches:
+                for file in batch.to_pylist():
+                    draft, folder = (posixpath.join(root, file[name]) for name in ("draft", "folder"))
+                    if files.get_file_info(draft).is_file:
+                        files.create_dir(folder)
+                        files.move(draft, posixpath.join(folder, file["name"]))
+                yield batch
+
+        layout = self._layout(record).drop("levels")
+        layout.mapInArrow(move, layout.schema).write.format("noop").mode("append").save()
+
+
+def fan_out(events: DataFrame, sinks: Sequence[BatchTaker], checkpoint: str, **trigger: Any) -> StreamingQuery:
     """Copy a stream to each sink. After a stop between two sinks, a restart serves only those that lack the batch."""
 
     def deliver(batch: DataFrame, number: int) -> None:
-        batch.persist()
+        if len(sinks) > 1:
+            batch.persist()
         try:
             for sink in sinks:
                 sink.add(batch, number)

@@ -3,14 +3,17 @@
 import gzip
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from netloft.functions.periods import Frequency
 from netloft.operators.metrics import Active, Count, Report
 from netloft.plans.reports import ReportJob
 from netloft.sources.tables import SCHEMAS
-from netloft.streaming.ingest import Buckets, EventStore, stamp_events
-from netloft.streaming.ledgers import HourLedger
+from netloft.streaming.buckets import Buckets
+from netloft.streaming.ingest import EventStore, stamp_events
+from netloft.streaming.ledgers import BucketCounts, HourLedger
+from netloft.streaming.ready_reports import ReadyHourReports
 from netloft.streaming.replay import drain
 from netloft.streaming.reports import StreamingReport
 from netloft.streaming.sinks import SequenceFileSink, TableSink, fan_out
@@ -92,11 +95,48 @@ def test_a_hot_bucket_is_spread_over_several_sequence_files_once(spark, tmp_path
     assert_rows(sink.read().select("bucket", "body"), [("c1", b"body %d" % number) for number in range(100)])
 
 
+@pytest.mark.parametrize(("codec", "written"), [(None, b"DefaultCodec"), ("bzip2", b"BZip2Codec")])
+def test_sequence_files_are_compressed_in_blocks_and_keep_any_source_name(spark, deliver, tmp_path, codec, written):
+    sources = ["", "a/b", "源" * 23, "源" * 300]
+    store = EventStore(f"{tmp_path}/o u%t", Buckets({"source": "%{s.n}"}), "sequence", codec=codec)
+    drain(deliver(*((n, at("10:00"), "c1", {"s.n": source}, b"x") for n, source in enumerate(sources))), store.start)
+    assert_rows(store.read(spark, EVENTS), [(source, at("10:00"), b"x") for source in sources])
+    for file in data_files(f"{store.path}/events"):
+        assert written in file.read_bytes().partition(b"Writable\1\1")[2]
+
+
+def test_a_batch_writes_only_the_buckets_that_it_touches(spark, tmp_path):
+    counts = BucketCounts(spark, str(tmp_path), {"hour": 1})
+    counts.add(table(spark, EVENTS, [event(hour, f"{hour}:00") for hour in range(10, 20)]), batch=0)
+    before = set(data_files(tmp_path))
+    for _ in range(2):
+        counts.add(table(spark, EVENTS, [event(99, "10:30")]), batch=1)
+    assert sum(pq.read_metadata(file).num_rows for file in set(data_files(tmp_path)) - before) == 1
+    counts.totals.compact()
+    assert_rows(counts.totals.read().select("events"), [(2,), *[(1,)] * 9])
+
+
+@pytest.mark.parametrize("file_format", ["sequence", "parquet"])
+def test_a_stop_between_an_hour_and_its_day_leaves_nothing_stale(spark, deliver, tmp_path, monkeypatch, file_format):
+    reports = ReadyHourReports(spark, f"{tmp_path}/out", [Report("all", [], [Count("events")])], format=file_format)
+    hours, days, months = (reports.job.published("all", frequency) for frequency in reports.frequencies)
+    drain(deliver(event(1, "08:05"), event(2, "09:05"), event(3, "11:30")), reports.start)
+    untouched = hours.read(only={at("09:00").timestamp()}).inputFiles()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="not callable"):
+        patch.setattr("netloft.plans.reports.roll_up", None)
+        drain(stream := deliver(event(4, "08:10", arrived="11:31")), reports.start)
+    drain(stream, reports.start)
+    assert_rows(hours.read(), [(at("08:00"), 2), (at("09:00"), 1)])
+    assert_rows(days.read().union(months.read()), [(at("00:00"), 3)] * 2)
+    assert untouched and set(untouched) < set(hours.read().inputFiles())
+
+
 def test_an_hour_is_marked_once_past_its_deadline_and_reopened_by_a_late_event(spark, deliver, tmp_path):
     def after(*events):
         ledger = HourLedger(spark, f"{tmp_path}/ledger")
         drain(deliver(*events), ledger.start)
-        return ledger.ready.read().select("hour_start", "marked_in_batch"), ledger.reopened.read()
+        reopened = ledger.reopened.read().join(ledger.totals.read(), list(ledger.KEYS))
+        return ledger.ready.read().select("hour_start", "marked_in_batch"), reopened
 
     ready, reopened = after(event(1, "10:05"), event(2, "23:00", arrived="11:10"))
     assert ready.isEmpty() and reopened.isEmpty()
