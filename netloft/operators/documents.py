@@ -88,17 +88,20 @@ class DocumentMapping:
     """How a record becomes a document, in SQL over its columns.
 
     Records with a null ``key`` are skipped, and of those with one key the greatest ``revision`` counts. ``texts``
-    are the fields that are cut into tokens; each of ``exact`` is a single term.
+    are the fields that are cut into tokens; each of ``exact`` is a single term. ``typed`` gives further fields as
+    ``typed_fields`` makes them, of which those marked as text are cut into tokens.
     """
 
     key: str
     revision: str
     texts: Mapping[str, str] = field(default_factory=dict)
     exact: Mapping[str, str] = field(default_factory=dict)
+    typed: str | None = None
 
     def versions(self, records: DataFrame) -> DataFrame:
         """Each record as ``key``, ``revision`` and a column per field."""
-        fields = (f"string({value}) AS `{name}`" for name, value in {**self.texts, **self.exact}.items())
+        fields = [f"string({value}) AS `{name}`" for name, value in {**self.texts, **self.exact}.items()]
+        fields += [f"{self.typed} AS typed"] if self.typed else []
         return records.selectExpr(f"string({self.key}) AS key", f"{self.revision} AS revision", *fields)
 
     def documents(self, records: DataFrame) -> DataFrame:
@@ -111,9 +114,16 @@ def build_postings(documents: DataFrame, mapping: DocumentMapping, lexicon: Lexi
     def values(fields: Collection[str], name: str) -> DataFrame:
         return documents.unpivot("key", list(fields), "field", name).where(F.col(name) != "")
 
-    postings = []
-    if mapping.texts:
-        tokens = all_tokens(values(mapping.texts, "content"), ["key", "field"], "content", lexicon)
+    postings, texts = [], [values(mapping.texts, "content")] if mapping.texts else []
+    if mapping.typed:
+        pairs = documents.select("key", "typed").repartition("key").selectExpr("key", "posexplode(typed)")
+        pairs, is_text = pairs.select("key", "pos", "col.*"), F.col("field").rlike(r"_m?t\z")
+        content = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"], " ").alias("content")
+        texts.append(pairs.where(is_text).groupBy("key", "field").agg(content))
+        repeats = pairs.where(~is_text).groupBy("key", "field", F.col("value").alias("term"))
+        postings.append(repeats.agg(F.array_repeat(F.lit(0), F.count("*").cast("int")).alias("positions")))
+    if texts:
+        tokens = all_tokens(union_all(texts), ["key", "field"], "content", lexicon)
         grouped = lexicon.without_stop_words(tokens).groupBy("key", "field", "term")
         postings.append(grouped.agg(F.sort_array(F.collect_list("start_pos")).alias("positions")))
     if mapping.exact:

@@ -15,20 +15,19 @@ class PublicSuffixes:
     """The suffixes under which domains are registered, from a table of distinct lower-case ``entry`` values."""
 
     def __init__(self, entries: DataFrame):
-        labels = F.coalesce(F.max(F.size(F.split("entry", r"\."))), F.lit(1))
-        self._entries, measured = measured_resource(entries, labels=labels)
-        self._most_labels = measured["labels"]
+        self._entries, measured = measured_resource(entries, labels=F.collect_set(F.size(F.split("entry", r"\."))))
+        self._lengths = sorted(measured["labels"] or [1], reverse=True)
 
     def with_domain(self, rows: DataFrame, url: str, domain: str, suffix: str | None = None) -> DataFrame:
         """Add the URL's registered ``domain`` and, if named, its ``suffix``; both are null for an invalid URL.
 
         The domain is the longest listed suffix with the one label before it. A numeric host is its own domain,
-        and a host without a listed suffix has its last label. There is one join per suffix length, so no row
-        is multiplied and none has to be grouped again.
+        and a host without a listed suffix has its last label. There is one join per length that occurs, so no
+        row is multiplied and none has to be grouped again.
         """
         host = F.col("_host")
         found = rows.withColumn("_host", once(F.regexp_replace(url_host(F.col(url)), r"\.\z", "")))
-        lengths = range(self._most_labels, 0, -1)
+        lengths = self._lengths
         for labels in lengths:
             tail = F.substring_index(host, ".", -labels)
             found = found.join(self._entries.toDF(f"_{labels}"), (tail == F.col(f"_{labels}")) & (tail != host), "left")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netloft.functions.evaluation import bind
 from netloft.functions.text import lookup_form
 from netloft.operators.joins import look_up, lookup_side
 from netloft.operators.tokens import Lexicon, smart_tokens
@@ -148,16 +149,14 @@ def ranked_search(
     searches: DataFrame, postings: DataFrame, terms: DataFrame, documents: int, lexicon: Lexicon, ranking: Ranking
 ) -> DataFrame:
     """The best documents of each search by TF-IDF, as ``search_id``, ``rank``, ``key`` and ``score``."""
-    fields = [F.struct(F.lit(name), F.lit(float(boost))) for name, boost in ranking.boosts.items()]
     in_upper_case = F.col("field").isin(list(ranking.upper_case_fields))
     sought = (
         _search_terms(searches, lexicon)
-        .select("search_id", "n_terms", "sought", F.inline(F.array(*fields)).alias("field", "boost"))
+        .select("search_id", "n_terms", "sought", _each_field(ranking.boosts))
         .withColumn("term", F.when(in_upper_case, F.upper("sought")).otherwise(F.col("sought")))
     )
-    weight = F.col("boost") * (1 + F.log(documents / (F.col("doc_freq") + 1)))
-    weighted = terms.join(sought, _TERM).select(*sought.columns, weight.alias("weight"))
-    score = F.col("weight") * F.sqrt("freq")
+    weighted = _weighted(sought, terms, documents)
+    score = F.col("boost") * F.col("rarity") * F.sqrt("freq")
     scored = (
         look_up(postings, weighted, _TERM)
         .repartition("search_id", "key")
@@ -167,10 +166,92 @@ def ranked_search(
         .agg(F.sum("score").alias("score"), F.count("*").alias("met"))
         .where(F.col("met") >= _terms_required(F.col("n_terms")))
     )
+    return _best(scored, ranking.top)
+
+
+@dataclass(frozen=True)
+class FieldRanking:
+    """Boosts for one field of tokens and any number of ``exact`` fields, and for a whole phrase in the former."""
+
+    text_field: str
+    text_boost: float
+    exact: Mapping[str, float]
+    phrase_boost: float = 1.0
+    top: int = 10
+
+
+def field_search(
+    searches: DataFrame, postings: DataFrame, terms: DataFrame, documents: int, lexicon: Lexicon, ranking: FieldRanking
+) -> DataFrame:
+    """The best documents in which every space-separated word matches, as in ``ranked_search``.
+
+    A word matches an exact field that equals it, or the text field if that has all its tokens, and scores its best
+    field. The tokens score again if the text has them all in order, each at most one character after the last.
+    """
+    word = ["search_id", "n_words", "word_no"]
+    listed = searches.select("search_id", F.array_remove(F.split("text", " "), "").alias("words"))
+    words = listed.selectExpr("search_id", "size(words) AS n_words", "posexplode(words) AS (word_no, term)")
+    in_search = Window.partitionBy("search_id")
+    tokens = lexicon.without_stop_words(smart_tokens(words, word, "term", lexicon)).select(
+        *word,
+        "term",
+        F.count("*").over(Window.partitionBy("search_id", "word_no")).alias("word_terms"),
+        F.count("*").over(in_search).alias("n_tokens"),
+        F.row_number().over(in_search.orderBy("word_no", "start_pos")).alias("token_no"),
+    )
+    sought = union_all(
+        [
+            tokens.select("*", _each_field({ranking.text_field: ranking.text_boost})),
+            words.select("*", F.lit(1).alias("word_terms"), _each_field(ranking.exact)),
+        ]
+    )
+    score = (F.col("rarity") * F.sqrt("freq")).alias("score")
+    token = F.when(F.col("n_tokens") > 1, F.struct("token_no", "n_tokens", "term", "positions", score))
+    matched = (
+        look_up(postings, _weighted(sought, terms, documents), _TERM)
+        .repartition("search_id", "key")
+        .groupBy(*word, "key", "field", "boost", "word_terms")
+        .agg(F.sum(score).alias("score"), F.count("*").alias("met"), F.collect_list(token).alias("tokens"))
+        .where("met = word_terms")
+        .groupBy(*word, "key")
+        .agg(F.max(F.col("boost") * F.col("score")).alias("score"), F.flatten(F.collect_list("tokens")).alias("tokens"))
+        .groupBy("search_id", "key", "n_words")
+        .agg(F.sum("score").alias("score"), F.count("*").alias("met"), F.collect_list("tokens").alias("tokens"))
+        .where("met = n_words")
+    )
+    bonus = ranking.phrase_boost * bind(F.sort_array(F.flatten("tokens")), _phrase_score)
+    return _best(matched.withColumn("score", F.col("score") + bonus), ranking.top)
+
+
+def _phrase_score(tokens: Column) -> Column:
+    """The sum of the found tokens' scores if they are all there and follow each other, else 0."""
+
+    def continued(ends: Column, token: Column) -> Column:
+        near = F.array_intersect(token.positions, F.concat(ends, F.transform(ends, lambda end: end + 1)))
+        starts = F.when(token.token_no == 1, token.positions).otherwise(near)
+        return F.transform(starts, lambda start: start + F.length(token.term))
+
+    ends = F.aggregate(tokens, F.array().cast("array<int>"), continued)
+    is_phrase = (F.size(tokens) == F.get(tokens, 0).n_tokens) & (F.size(ends) > 0)
+    return F.when(is_phrase, F.aggregate(tokens.score, F.lit(0.0), lambda total, score: total + score)).otherwise(0.0)
+
+
+def _each_field(boosts: Mapping[str, float]) -> Column:
+    fields = F.array(*(F.struct(F.lit(name), F.lit(boost)) for name, boost in boosts.items()))
+    return F.inline(fields.cast("array<struct<field:string,boost:double>>"))
+
+
+def _weighted(sought: DataFrame, terms: DataFrame, documents: int) -> DataFrame:
+    """The sought terms that the index has, with their ``rarity``."""
+    rarity = 1 + F.log(documents / (F.col("doc_freq") + 1))
+    return look_up(terms, sought, _TERM).select(*sought.columns, rarity.alias("rarity"))
+
+
+def _best(scored: DataFrame, top: int) -> DataFrame:
     # Spark applies the limit within each task before this window's shuffle.
     best_first = Window.partitionBy("search_id").orderBy(F.round("score", 6).desc(), "key")
     ranked = scored.select("search_id", F.row_number().over(best_first).alias("rank"), "key", "score")
-    return ranked.where(F.col("rank") <= ranking.top)
+    return ranked.where(F.col("rank") <= top)
 
 
 def _terms_required(terms: Column) -> Column:

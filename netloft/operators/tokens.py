@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from netloft.functions.evaluation import once
-from netloft.functions.text import lookup_form
+from netloft.functions.text import lookup_form, matches
 from netloft.operators.joins import measured_resource
 from netloft.operators.segmentation import choose_in_clusters
 
@@ -39,6 +39,7 @@ CJK_BLOCKS = (
     (0xF900, 0xFAFF),
     (0xFF00, 0xFFEF),
 )
+_CJK = "".join(f"{chr(low)}-{chr(high)}" for low, high in CJK_BLOCKS)
 
 # Token types that are runs: the characters that start one, and the pattern of its rest.
 _RUNS = {
@@ -52,21 +53,26 @@ _RUNS = {
 TYPES = ("english", "arabic", "mixed", "unit", "word", "numeral", "char")
 _UNIT, _WORD, _CHAR = (TYPES.index(name) for name in ("unit", "word", "char"))
 
-# No run has any of these, so a text may be cut before one, unless it occurs in a dictionary entry.
+# No token has any of these, so a text may be cut before one.
 _BREAKS = " \t\n!?;:()、。"
 _CHUNK_LENGTH = 2000
 _STRIDE = 24
 
 
 class Lexicon:
-    """Dictionary words, units and stop words, from distinct ``entry``, ``is_word``, ``is_unit``, ``is_stop``."""
+    """Dictionary words, units and stop words, from distinct ``entry``, ``is_word``, ``is_unit``, ``is_stop``.
+
+    Words and units with characters other than a-z, 0-9 and those of ``CJK_BLOCKS`` never match.
+    """
 
     def __init__(self, entries: DataFrame):
-        longest = F.coalesce(F.max(F.length("entry")), F.lit(1))
-        used = F.array(*(F.bool_or(F.col("entry").contains(character)) for character in _BREAKS))
-        self.entries, measured = measured_resource(entries, longest=longest, used=used)
+        can_match = matches(F.col("entry"), f"[{_CJK}a-z0-9]+")
+        usable = entries.withColumns({role: F.col(role) & can_match for role in ("is_word", "is_unit")})
+        longest = F.coalesce(F.max(F.when(F.col("is_word") | F.col("is_unit"), F.length("entry"))), F.lit(1))
+        latin = F.when(F.col("is_word") & (F.ascii("entry") < 128), F.substring("entry", 1, 1))
+        self.entries, measured = measured_resource(usable, longest=longest, initials=F.collect_set(latin))
         self.longest: int = measured["longest"]
-        self.breaks = "".join(character for character, is_used in zip(_BREAKS, measured["used"]) if not is_used)
+        self.latin_initials = "".join(sorted(measured["initials"]))
 
     @classmethod
     def from_word_lists(
@@ -132,12 +138,12 @@ def _reading_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "chunk").orderBy("start_pos", F.desc("end_pos"), "rank")
 
 
-def _chunks(texts: DataFrame, keys: Sequence[str], column: str, breaks: str) -> DataFrame:
+def _chunks(texts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The folded ``characters`` of each text, cut between tokens; ``chunk`` is the offset of the cut.
 
     The arrays and windows that follow thus grow with the longest unbroken stretch, not with the text.
     """
-    pattern = f"(?s).{{1,{_CHUNK_LENGTH}}}+[^{breaks}]*" if breaks else "(?s).+"
+    pattern = f"(?s).{{1,{_CHUNK_LENGTH}}}+[^{_BREAKS}]*"
     cuts = F.regexp_extract_all(fold(F.col(column)), F.lit(pattern), 0)
     offsets = "aggregate(cuts, array(0), (starts, cut) -> starts || array(element_at(starts, -1) + length(cut)))"
     return (
@@ -153,16 +159,20 @@ def _swap_numerals(column: str) -> Column:
     return F.translate(column, NUMERALS + _NUMERAL_STAND_INS, _NUMERAL_STAND_INS + NUMERALS)
 
 
-def _leads(chunks: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
+def _leads(chunks: DataFrame, keys: Sequence[str], lexicon: Lexicon) -> DataFrame:
     """Where a token of each ``rank`` may start, with the ``lead`` there: a whole run, or text to look up.
 
     Spark's patterns give no offsets. So each rank's pattern tiles the chunk with pieces that begin at a lead,
-    and a running sum of their lengths places them. Words may start anywhere but at a space; their pieces are strides.
+    and a running sum of their lengths places them. The pieces for words are strides, each of which takes along
+    the text after it in which no word can start.
     """
+    longest = lexicon.longest
+    initials = f"{chr(CJK_BLOCKS[0][0])}-{chr(CJK_BLOCKS[-1][1])}{_NUMERAL}{lexicon.latin_initials}"
+    may_start = (F.col("code") >= CJK_BLOCKS[0][0]) | F.col("code").isin(list(map(ord, lexicon.latin_initials)))
     runs = {name: f"[{first}]{rest}" for name, (first, rest) in _RUNS.items()}
     tilings = {name: f"({runs[name]})?[^{first}]*" for name, (first, _) in _RUNS.items()} | {
         "unit": rf"(?:\A|(?=(.{{0,{longest}}})))[^0-9{_NUMERAL}]*(?:{runs['arabic']}|{runs['numeral']})?",
-        "word": f"(?=(.{{1,{_STRIDE + longest}}})).{{1,{_STRIDE}}}+ *",
+        "word": f"(?=(.{{1,{_STRIDE + longest}}})).{{1,{_STRIDE}}}+[^{initials}]*",
     }
 
     def tiles(pattern: str) -> Column:
@@ -183,6 +193,7 @@ def _leads(chunks: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
         .withColumn("step", F.expr(f"explode(sequence(0, if(rank = {_WORD}, least(size, {_STRIDE}) - 1, 0)))"))
         .withColumn("lead", F.expr(f"if(rank = {_WORD}, substring(lead, step + 1, {longest}), lead)"))
         .selectExpr(*keys, "chunk", "rank", "chunk + offset + step AS start_pos", "lead", "ascii(lead) AS code")
+        .where((F.col("rank") != _WORD) | may_start)
     )
 
 
@@ -199,7 +210,7 @@ def _spans(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon)
     is_cjk = " OR ".join(f"code >= {low} AND code <= {high}" for low, high in CJK_BLOCKS)
     own = f"CASE rank WHEN {_WORD} THEN if({is_cjk}, left(lead, 1), NULL) WHEN {_UNIT} THEN NULL ELSE lead END"
     spans = (
-        _leads(_chunks(texts, keys, column, lexicon.breaks), keys, lexicon.longest)
+        _leads(_chunks(texts, keys, column), keys, lexicon)
         .join(short, F.expr("rank = short_rank AND left(lead, 1) = short"), "left")
         .join(long, F.expr("rank = long_rank AND left(lead, 2) = left(long, 2) AND startswith(lead, long)"), "left")
         .selectExpr("*", f"posexplode(array({own}, short, long)) AS (source, term)")

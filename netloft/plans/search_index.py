@@ -155,7 +155,7 @@ class SearchIndex:
             if name in sort_orders:
                 write_sharded(tables[name], path, "key", self.shards, sort_orders[name])
             else:
-                tables[name].write.parquet(path)
+                tables[name].sortWithinPartitions(*tables[name].columns[:2]).write.parquet(path)
 
         in_parallel(self.spark, [partial(write, name) for name in tables])
 

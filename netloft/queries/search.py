@@ -11,12 +11,12 @@ from netloft.functions.periods import moment
 from netloft.operators import search
 from netloft.operators.crawl import latest_captures
 from netloft.operators.dictionaries import list_lines
-from netloft.operators.documents import DocumentMapping, build_postings, term_statistics
+from netloft.operators.documents import DocumentMapping, build_postings, term_statistics, typed_fields
 from netloft.operators.pages import fetched, is_noindex, read_pages
 from netloft.operators.tokens import Lexicon, all_tokens, smart_tokens
 from netloft.plans.search_index import SearchIndex, write_typed_documents
 from netloft.session import settle, settle_measured, work_folder
-from netloft.sources.tables import read_table
+from netloft.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -30,17 +30,33 @@ LISTING = DocumentMapping(
 LISTING_RANKING = search.Ranking(
     {"text": 0.5, "businessname": 1.0, "city": 1.2, "state": 1.5}, upper_case_fields=["state"]
 )
+LOG_RANKING = search.FieldRanking(
+    text_field="rec_result_t",
+    text_boost=100,
+    exact={"sub_s": 99, "sid": 98, "caller_name_s": 94, "uid_s": 81, "appid_s": 72, "ts_date": 46, "ret_i": 38},
+)
+STANDING_LOG_SEARCHES = ["dictate 7001", "keyvox01 u-demo"]
 
 
 def _listings_and_lexicon(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Lexicon]:
     return read_table(spark, sf_dir, "listings"), Lexicon.from_word_lists(read_table(spark, sf_dir, "word_lists"))
 
 
-def _indexed_listings(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Lexicon, int]:
-    """The listings' postings, the lexicon that they were cut with, and the number of documents."""
+def _indexed_listings(spark: SparkSession, sf_dir: str) -> tuple[SearchIndex, Lexicon]:
+    """A stored index of the listings in eight shards, and the lexicon that they were cut with."""
     listings, lexicon = _listings_and_lexicon(spark, sf_dir)
-    documents, measured = settle_measured(LISTING.documents(listings), count=F.count("*"))
-    return settle(build_postings(documents, LISTING, lexicon)), lexicon, measured["count"]
+    index = SearchIndex(spark, work_folder(spark, "index"), LISTING, shards=8)
+    change = index.add(listings, lexicon)
+    log.info("indexed %d listings and skipped %d without a key", change.added, change.skipped)
+    return index, lexicon
+
+
+def _log_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "service_logs").select(
+        *("sid", "log_id", "uid", "appid", "sub", "ret", "wait_ms", "audio_bytes", "is_new", "rec_result"),
+        F.col("caller").dropFields("caller_pkg").alias("caller"),
+        *("stat", "upload_waits", "ts", "stime"),
+    )
 
 
 def _keyword_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,9 +86,7 @@ def custom_term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def listing_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Index the listings in eight shards; return the stored postings with their document frequencies."""
-    index = SearchIndex(spark, work_folder(spark, "index"), LISTING, shards=8)
-    change = index.add(*_listings_and_lexicon(spark, sf_dir))
-    log.info("indexed %d listings and skipped %d without a key", change.added, change.skipped)
+    index, _ = _indexed_listings(spark, sf_dir)
     postings = index.postings().join(index.terms(), ["field", "term"])
     return postings.selectExpr("field", "term", "key AS pid", "freq", "positions[0] AS first_pos", "doc_freq", "shard")
 
@@ -92,9 +106,7 @@ def maintained_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pruned_index_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete the listings that the saved name searches find, compact the index, and return its term statistics."""
-    listings, lexicon = _listings_and_lexicon(spark, sf_dir)
-    index = SearchIndex(spark, work_folder(spark, "index"), LISTING)
-    index.add(listings, lexicon)
+    index, lexicon = _indexed_listings(spark, sf_dir)
     searches = _keyword_searches(spark, sf_dir).where("field = 'businessname'")
     index.delete(search.keyword_search(searches, index.postings(), lexicon).where("`full`"))
     index.compact()
@@ -103,12 +115,7 @@ def pruned_index_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def log_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each session's last log record as a document of type-suffixed fields; return the field values."""
-    records = read_table(spark, sf_dir, "service_logs").select(
-        *("sid", "log_id", "uid", "appid", "sub", "ret", "wait_ms", "audio_bytes", "is_new", "rec_result"),
-        F.col("caller").dropFields("caller_pkg").alias("caller"),
-        *("stat", "upload_waits", "ts", "stime"),
-    )
-    path = work_folder(spark, "log-documents")
+    records, path = _log_records(spark, sf_dir), work_folder(spark, "log-documents")
     documents, skipped = write_typed_documents(records, path, "sid", "log_id", texts=["rec_result"], dates=["stime"])
     log.info("skipped %d log records without a session", skipped)
     return documents.select("sid", F.inline("fields"))
@@ -136,6 +143,21 @@ SELECT sid, pair[1] AS field, pair[2] AS value FROM pairs WHERE value IS NOT NUL
 """
 
 
+def ranked_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index the sessions' typed log documents; return the ten most relevant for each saved or standing search."""
+    records = _log_records(spark, sf_dir)
+    fields = typed_fields(records.drop("sid", "log_id").schema, texts=["rec_result"], dates=["stime"])
+    mapping = DocumentMapping("sid", "log_id", exact={"sid": "sid"}, typed="fields")
+    lexicon = Lexicon.from_word_lists(read_table(spark, sf_dir, "word_lists"))
+    index = SearchIndex(spark, work_folder(spark, "log-index"), mapping)
+    index.add(spread(records).withColumn("fields", fields), lexicon)
+    standing = spark.range(1).select(F.explode(F.lit(STANDING_LOG_SEARCHES)))
+    texts = _keyword_searches(spark, sf_dir).select("text").union(standing).dropna().distinct()
+    searches = texts.withColumn("search_id", F.col("text"))
+    ranked = search.field_search(searches, index.postings(), index.terms(), index.size, lexicon, LOG_RANKING)
+    return ranked.withColumnsRenamed({"search_id": "search", "key": "sid"})
+
+
 def page_index_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Index each URL's latest page unless it says noindex; return each term's statistics and its top URL."""
     responses = fetched(read_table(spark, sf_dir, "http_responses")).drop("segment", "code", "attrs")
@@ -149,24 +171,24 @@ def page_index_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keyword_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listings that each saved keyword search finds, in full and in quick mode."""
-    postings, lexicon, _ = _indexed_listings(spark, sf_dir)
-    matches = search.keyword_search(_keyword_searches(spark, sf_dir), postings, lexicon)
+    index, lexicon = _indexed_listings(spark, sf_dir)
+    matches = search.keyword_search(_keyword_searches(spark, sf_dir), index.postings(), lexicon)
     modes = "explode(if(`full`, array('full', 'quick'), array('quick'))) AS mode"
     return matches.selectExpr("search_id AS clause_id", modes, "key AS pid")
 
 
 def boolean_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listings that each saved combination of term, keyword and range clauses finds."""
-    postings, lexicon, _ = _indexed_listings(spark, sf_dir)
+    index, lexicon = _indexed_listings(spark, sf_dir)
     clauses = read_table(spark, sf_dir, "search_clauses")
-    return search.boolean_search(clauses, postings, term_statistics(postings), lexicon).withColumnRenamed("key", "pid")
+    return search.boolean_search(clauses, index.postings(), index.terms(), lexicon).withColumnRenamed("key", "pid")
 
 
 def ranked_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most relevant listings for each saved search of the catch-all field."""
-    postings, lexicon, documents = _indexed_listings(spark, sf_dir)
+    index, lexicon = _indexed_listings(spark, sf_dir)
     searches = _keyword_searches(spark, sf_dir).where("field = 'text'")
-    ranked = search.ranked_search(searches, postings, term_statistics(postings), documents, lexicon, LISTING_RANKING)
+    ranked = search.ranked_search(searches, index.postings(), index.terms(), index.size, lexicon, LISTING_RANKING)
     return ranked.withColumnsRenamed({"search_id": "clause_id", "key": "pid"})
 
 
@@ -174,6 +196,6 @@ def synonym_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listings that each saved search of the catch-all field finds when synonyms count too."""
     groups = search.synonym_groups(list_lines(read_table(spark, sf_dir, "word_lists"), "synonyms"))
     searches = _keyword_searches(spark, sf_dir).where("field = 'text'")
-    postings, lexicon, _ = _indexed_listings(spark, sf_dir)
-    matches = search.synonym_search(searches, postings, lexicon, groups)
+    index, lexicon = _indexed_listings(spark, sf_dir)
+    matches = search.synonym_search(searches, index.postings(), lexicon, groups)
     return matches.withColumnsRenamed({"search_id": "clause_id", "key": "pid"})

@@ -72,7 +72,9 @@ def decide(cluster: list[Token]) -> list[Token]:
 
 class Tokenizer:
     def __init__(self, words: set[str], units: set[str] = frozenset(), stop_words: set[str] = frozenset()):
-        self.words, self.units, self.stop_words = words, units, stop_words
+        allowed = re.compile(f"[a-z0-9{''.join(f'{chr(low)}-{chr(high)}' for low, high in CHARACTER_RANGES)}]+")
+        self.words, self.units = (set(filter(allowed.fullmatch, entries)) for entries in (words, units))
+        self.stop_words = stop_words
         self.lengths = {len(entry) for entry in words | units}
 
     def candidates(self, text: str | None) -> list[Token]:
@@ -203,3 +205,40 @@ class Index:
                 rarity = 1 + math.log(len(self.documents) / (self.doc_freq[field, term] + 1))
                 scores.append(boost * math.sqrt(len(positions)) * rarity)
         return sorted(scores)
+
+
+def best_sessions(values: list[tuple], tokenizer: Tokenizer, searches: set[str]) -> list[tuple]:
+    """The ten best documents of each search, from rows of session, field and value."""
+    boosts = {"sub_s": 99, "sid": 98, "caller_name_s": 94, "uid_s": 81, "appid_s": 72, "ts_date": 46, "ret_i": 38}
+    sessions, postings = {sid for sid, _, _ in values}, defaultdict(dict)
+    for sid, field, value in values:
+        for term, positions in (tokenizer.positions(value) if field == "rec_result_t" else {value: [0]}).items():
+            postings[field, term][sid] = positions
+
+    def scores(field: str, terms: list[str]) -> dict[str, float]:
+        lists = [postings[field, term] for term in terms]
+        return {
+            sid: sum(math.sqrt(len(each[sid])) * (1 + math.log(len(sessions) / (len(each) + 1))) for each in lists)
+            for sid in (sessions.intersection(*lists) if terms else ())
+        }
+
+    def has_phrase(sid: str, terms: list[str], end: int | None = None) -> bool:
+        starts = postings["rec_result_t", terms[0]][sid]
+        near = (start for start in starts if end is None or start - end in (0, 1))
+        return any(len(terms) == 1 or has_phrase(sid, terms[1:], start + len(terms[0])) for start in near)
+
+    found = []
+    for search in searches:
+        words = [(word, [token.term for token in tokenizer.search_tokens(word)]) for word in search.split(" ") if word]
+        per_word, phrase = [], [term for _, terms in words for term in terms]
+        for word, terms in words:
+            options = [(100 * score, sid) for sid, score in scores("rec_result_t", terms).items()]
+            options += [(boosts[name] * score, sid) for name in boosts for sid, score in scores(name, [word]).items()]
+            per_word.append({sid: score for score, sid in sorted(options)})
+        totals = {sid: sum(each[sid] for each in per_word) for sid in sessions.intersection(*per_word) if words}
+        for sid, score in scores("rec_result_t", phrase).items():
+            if sid in totals and len(phrase) > 1 and has_phrase(sid, phrase):
+                totals[sid] += score
+        best = sorted(totals, key=lambda sid: (-round(totals[sid], 6), sid))[:10]
+        found += [(search, rank, sid, totals[sid]) for rank, sid in enumerate(best, 1)]
+    return found

@@ -37,6 +37,9 @@ class Sample:
     def rows(self, name: str) -> list[dict]:
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist(maps_as_pydicts="strict")
 
+    def sql(self, statement: str) -> list[tuple]:
+        return self._database.sql(statement).fetchall()
+
     def assert_matches_sql(self, result: DataFrame, sql: str) -> None:
         expected = self._database.sql(sql)
         assert result.columns == expected.columns

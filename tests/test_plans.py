@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from netloft.functions.periods import Frequency, Span
 from netloft.operators.crawl import update_entries
 from netloft.operators.documents import DocumentMapping, build_postings
+from netloft.operators.domains import PublicSuffixes
 from netloft.operators.joins import look_up, lookup_side, narrowed_to, partitioned_side
 from netloft.operators.metrics import Active, Count, Report
 from netloft.operators.reports import report_state, with_period
+from netloft.operators.search import keyword_search
 from netloft.operators.tokens import Lexicon
+from netloft.plans.search_index import SearchIndex
 from netloft.queries import lookups, pages, search, urls
 from netloft.session import session_setting, settle, work_folder
 from netloft.sources.partitioned import Level, write_partitioned
 from netloft.sources.tables import read_table
-from tests.support import data_files, plan_of
+from tests.support import data_files, plan_of, table
 
 
 def shuffles(result) -> int:
@@ -44,6 +47,12 @@ def test_lookups_shuffle_only_to_drop_repeated_rows(spark, sample, query):
     assert shuffles(query(spark, sample.folder)) == 1
 
 
+def test_suffixes_are_joined_only_at_the_lengths_that_occur(spark):
+    suffixes = PublicSuffixes(table(spark, "entry string", [("test",), (".".join("x" * 30),)]))
+    domains = suffixes.with_domain(table(spark, "url string", [("http://www.a.test/",)]), "url", "domain")
+    assert plan_of(domains).count("Join") == 2 and domains.first().domain == "a.test"
+
+
 def test_pages_are_read_once_and_their_links_need_no_grouping(spark, sample):
     links = pages.page_links(spark, sample.folder)
     assert plan_of(links).count("MapInArrow") == 1 and shuffles(links) == 0
@@ -57,7 +66,18 @@ def test_postings_are_built_in_the_jvm_with_one_shuffle_of_the_raw_text(spark, s
 
 
 def test_the_best_documents_are_picked_before_the_shuffle_by_search(spark, sample):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(search.ranked_matches(spark, sample.folder)))
+    plan = plan_of(search.ranked_matches(spark, sample.folder))
+    assert re.search("WindowGroupLimit.*Partial", plan)
+    assert re.search(r"FileScan parquet \[field#\d+,term", plan) and "positions" not in plan
+
+
+def test_hundreds_of_sought_terms_reach_the_scan_of_the_index(spark, sample, tmp_path):
+    lexicon = Lexicon.from_word_lists(read_table(spark, sample.folder, "word_lists"))
+    index = SearchIndex(spark, str(tmp_path), DocumentMapping("id", "id", exact={"number": "id"}), shards=2)
+    index.add(spark.range(1000), lexicon)
+    searches = spark.range(300).selectExpr("id AS search_id", "'number' AS field", "string(id) AS text")
+    found = keyword_search(searches, index.postings(), lexicon)
+    assert re.search(r"PushedFilters: .*In\(term, \[0,1,10,100,", plan_of(found)) and found.count() == 300
 
 
 def test_a_hot_key_is_split_when_the_lookup_side_is_too_large_to_broadcast(spark):

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from netloft.queries import search
 from tests.models.pages import latest
-from tests.models.search import Index, Tokenizer, current
+from tests.models.search import Index, Tokenizer, best_sessions, current
 from tests.models.urls import BLANKS
 from tests.support import assert_rows, rows_of, utc
 
@@ -113,6 +113,12 @@ def test_ranked_matches(spark, sample):
     assert_rows(search.ranked_matches(spark, sample.folder), expected)
 
 
+def test_ranked_sessions(spark, sample):
+    values = sample.sql(f"{search.LOG_DOCUMENTS_SQL} UNION SELECT sid, 'sid', sid FROM documents")
+    searches = {clause["lo"] for clause in keyword_clauses(sample)} - {None} | set(search.STANDING_LOG_SEARCHES)
+    assert_rows(search.ranked_sessions(spark, sample.folder), best_sessions(values, sample.tokenizer, searches))
+
+
 def test_synonym_matches(spark, sample):
     groups = [{member.strip(BLANKS) for member in line.split(",")} for line in sample.entries("synonyms")]
     expected = []
