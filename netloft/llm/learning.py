@@ -43,8 +43,10 @@ def log_odds(positive: float, total: float) -> float:
     return float(np.log((positive + 1) / (total - positive + 1)))
 
 
-def fit_logistic(features: np.ndarray, positives: np.ndarray, totals: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Newton's method for a few dense features, each row of which stands for ``totals`` examples."""
+def fit_logistic(
+    features: np.ndarray, positives: np.ndarray, totals: np.ndarray, ridge: float = 1.0
+) -> tuple[np.ndarray, float]:
+    """Weights and log loss by Newton's method, for a few dense features whose rows stand for ``totals`` examples."""
     weights = np.zeros(features.shape[1])
     for _ in range(100):
         chances = sigmoid(features @ weights)
@@ -52,4 +54,5 @@ def fit_logistic(features: np.ndarray, positives: np.ndarray, totals: np.ndarray
         curvature = (features.T * (totals * chances * (1 - chances))) @ features + ridge * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(np.abs(step).max(), 1)
-    return weights
+    margins = features @ weights
+    return weights, float(totals @ np.logaddexp(0, margins) - positives @ margins)

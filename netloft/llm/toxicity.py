@@ -1,8 +1,9 @@
 """Toxicity by compression distance.
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document is
-compressed with both, and its margin is the number of bytes that the toxic dictionary saves. A logistic
-calibration turns the numbers of windows that reach each margin into a probability.
+compressed with both, and its margin is the number of bytes that the toxic dictionary saves. Calibration
+picks the margin at which a window counts as a hit, and beyond which as two. It then turns the density of hits, in
+the whole text and in its worst stretch, into a probability.
 
 A toxic document is mostly ordinary text. So windows are short, and the toxic dictionary learns only from those
 windows of toxic documents that begin in a way which is rare in the others.
@@ -23,19 +24,20 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netloft.llm.batches import Columns, map_batches, text_slices, texts_of
+from netloft.llm.batches import Columns, bounds_from, map_batches, text_slices, texts_of
 from netloft.llm.learning import SampleBound, fit_logistic
 from netloft.llm.words import WHITE_SPACE, Words
 from netloft.session import settle
 
 MARGINS = (2, 3, 4, 5, 6)
 
-_EVIDENCE = "doc_id long, n_windows long, hits array<long>"
+_EVIDENCE = "doc_id long, n_windows long, hits array<long>, peaks array<long>"
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _STEM_BYTES = (4, 5, 6, 7, 8, 32)
 # Zstandard stores very short input as it is and seeks no match in its last bytes, so windows are padded.
 _PADDING = bytes(24)
 _SLICE_BYTES = 4 << 20
+_STRETCH_WINDOWS = 256
 _FOLDS = 4
 
 
@@ -63,29 +65,40 @@ class Dictionaries:
         words, windows, codes = _windows(batch["text"], self.window_words)
         padded = [b" %b %b" % (window, _PADDING) for window in windows]
         margins = (_compressed_lengths(padded, self.ordinary) - _compressed_lengths(padded, self.toxic))[codes]
-        hits = [np.bincount(words.owners[margins >= margin], minlength=len(batch)) for margin in MARGINS]
-        return {"doc_id": batch["doc_id"], "n_windows": words.counts, "hits": np.transpose(hits).tolist()}
+        firsts = bounds_from(words.counts // _STRETCH_WINDOWS + 1)
+        stretches = firsts[words.owners] + words.places // _STRETCH_WINDOWS
+        counted = (np.concatenate([stretches[margins >= least], stretches[margins > least]]) for least in MARGINS)
+        hits = np.transpose([np.bincount(each, minlength=firsts[-1]) for each in counted])
+        return {
+            "doc_id": batch["doc_id"].to_pylist(),
+            "n_windows": words.counts.tolist(),
+            "hits": np.add.reduceat(hits, firsts[:-1]).tolist(),
+            "peaks": np.maximum.reduceat(hits, firsts[:-1]).tolist(),
+        }
 
     def evidence(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_windows``, and as ``hits`` how many windows of the whole text reach each of ``MARGINS``."""
+        """``doc_id``, ``n_windows``, and for each of ``MARGINS`` all ``hits`` and the ``peaks`` within a stretch."""
         return map_batches(texts_of(docs), lambda rows: map(self.measure, text_slices(rows, _SLICE_BYTES)), _EVIDENCE)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries and the calibrated weights of their evidence."""
+    """Dictionaries, the ``margin`` from which a window is a hit, and the ``weights`` of the evidence."""
 
     dictionaries: Dictionaries
-    calibration: tuple[float, ...]
+    margin: int
+    weights: tuple[float, ...]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score further documents as ``classify_toxicity`` does."""
         return self.judge(self.dictionaries.evidence(docs))
 
     def judge(self, evidence: DataFrame) -> DataFrame:
-        margin = sum(weight * feature for weight, feature in zip(self.calibration, _features()))
-        score = F.when(F.col("n_windows") > 0, 1 / (1 + F.exp(-margin))).otherwise(0.0)
-        return evidence.select("doc_id", score.alias("score"), "n_windows", "hits")
+        chosen = MARGINS.index(self.margin)
+        counted = evidence.withColumns({name: F.col(name)[chosen] for name in ("hits", "peaks")})
+        odds = F.exp(-sum(weight * feature for weight, feature in zip(self.weights, _features())))
+        score = F.when(F.col("n_windows") > 0, 1 / (1 + odds)).otherwise(0.0)
+        return counted.select("doc_id", score.alias("score"), "n_windows", "hits")
 
 
 def classify_toxicity(
@@ -93,7 +106,7 @@ def classify_toxicity(
     labels: DataFrame,
     bound: SampleBound = SampleBound(),
     window_words: int = 1,
-    dictionary_bytes: int = 32 << 10,
+    dictionary_bytes: int = 110 << 10,
 ) -> tuple[DataFrame, ToxicityModel]:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and give each row of ``docs`` a ``score`` from 0 to 1.
 
@@ -111,28 +124,28 @@ def classify_toxicity(
     evidence = settle(dictionaries.evidence(docs))
     sampled = docs.sparkSession.createDataFrame(unseen, _EVIDENCE)
     fair = evidence.join(F.broadcast(sampled.select("doc_id")), "doc_id", "left_anti").unionByName(sampled)
-    model = ToxicityModel(dictionaries, _calibrate(fair.join(known, "doc_id")))
+    model = ToxicityModel(dictionaries, *_calibrate(fair.join(known, "doc_id")))
     return model.judge(evidence), model
 
 
 def _features() -> list[Column]:
-    windows, hits = F.col("n_windows"), [F.col("hits")[number] for number in range(len(MARGINS))]
-    densities = [F.log1p(100 * count / (windows + 50)) for count in hits]
-    return [F.lit(4.0), F.log1p(windows / 500), *map(F.log1p, hits), *densities]
+    """A constant, large enough for the penalty on weights not to bind it, and the two densities."""
+    return [F.lit(4.0), F.log1p("peaks"), F.log1p(200 * F.col("hits") / (F.col("n_windows") + 30))]
 
 
-def _calibrate(labelled: DataFrame) -> tuple[float, ...]:
-    """Fit the weights to a histogram of the evidence. Counts are rounded on a log scale, which bounds its size."""
-
-    def rounded(count: Column) -> Column:
-        return F.expm1(F.round(F.log1p(count) * 3) / 3)
-
-    bins = rounded(F.col("n_windows")).alias("n_windows"), F.transform("hits", rounded).alias("hits")
-    histogram = labelled.groupBy(*bins).agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("total"))
-    # Ten imagined ordinary texts without evidence keep scores low when there is little to learn from.
-    imagined = (0, 10, 4.0, *[0.0] * (2 * len(MARGINS) + 1))
-    cells = np.array([imagined, *sorted(histogram.select("toxic", "total", *_features()).collect())])
-    return tuple(fit_logistic(cells[:, 2:], cells[:, 0], cells[:, 1]).tolist())
+def _calibrate(labelled: DataFrame) -> tuple[int, tuple[float, ...]]:
+    """The margin and weights that best fit a histogram of the evidence, whose log-scale bins bound its size."""
+    per_margin = labelled.select("toxic", "n_windows", F.posexplode(F.arrays_zip("hits", "peaks")))
+    counts = {"n_windows": "n_windows", "hits": "col.hits", "peaks": "col.peaks"}
+    bins = (F.expm1(F.round(F.log1p(count) * 3) / 3).alias(name) for name, count in counts.items())
+    histogram = per_margin.groupBy("pos", *bins).agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("total"))
+    rows, fits = sorted(histogram.select("pos", "toxic", "total", *_features()).collect()), []
+    for number, margin in enumerate(MARGINS):
+        # Ten imagined ordinary texts without hits keep scores low when there is little to learn from.
+        cells = np.array([(0, 10, 4.0, 0, 0), *(row[1:] for row in rows if row[0] == number)])
+        weights, loss = fit_logistic(cells[:, 2:], cells[:, 0], cells[:, 1])
+        fits.append((loss, margin, tuple(weights.tolist())))
+    return min(fits)[1:]
 
 
 def _cross_fit(sample: pa.Table, window_words: int, size: int) -> tuple[Dictionaries, list[tuple]]:
@@ -161,7 +174,7 @@ def _cross_fit(sample: pa.Table, window_words: int, size: int) -> tuple[Dictiona
     for fold in range(_FOLDS):
         rows = sample.filter(sample["doc_id"].to_numpy() % _FOLDS == fold).to_batches()
         for measured in map(without(fold).measure, text_slices(rows)):
-            unseen += zip(measured["doc_id"].to_pylist(), measured["n_windows"].tolist(), measured["hits"])
+            unseen += zip(*measured.values())
     return without(None), unseen
 
 
