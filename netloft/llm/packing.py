@@ -9,6 +9,7 @@ the other, which leaves near-equal windows. If one exceeds the capacity, the poo
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 import os
 from collections.abc import Iterator, Sequence
@@ -18,7 +19,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ from netloft.llm.batches import Columns, as_columns, map_batches, text_slices, t
 from netloft.llm.encoding import Encoder
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-_SEQUENCES_PER_TASK = 1 << 32
+_SEQUENCES_PER_PARTITION = 1 << 32
 
 Window = tuple[int, tuple[int, ...]]
 Piece = tuple[int, int, int]
@@ -65,7 +65,8 @@ class Packing:
 
     A long document fills whole sequences, and its rest is halved again and again down to ``small_piece`` ids,
     which gives differencing the small change that it needs. Documents that fit a sequence stay whole, unless a
-    pool would then take over ``tolerance`` more sequences than its ids need; then shorter ones are halved too.
+    pool would then take over ``tolerance`` more sequences than its ids need; then shorter ones are halved
+    too, and further.
     """
 
     end_id: int
@@ -85,15 +86,15 @@ class Packing:
         kept_whole = self.capacity
         while True:
             pieces = [piece for document in enumerate(lengths) for piece in self._rest(*document, kept_whole)]
-            most = allowed if kept_whole > self.small_piece else math.inf
+            most = allowed if kept_whole > 8 else math.inf
             if (windows := fit_windows([length for _, _, length in pieces], self.capacity, most)) is not None:
                 return full + [[pieces[number] for number in sorted(numbers)] for _, numbers in windows]
             kept_whole //= 2
 
     def _rest(self, number: int, length: int, kept_whole: int) -> Iterator[Piece]:
-        left = length % self.capacity
+        left, small = length % self.capacity, max(min(self.small_piece, kept_whole // 8), 1)
         while left:
-            taken = left - left // 2 if length > kept_whole and left > self.small_piece else left
+            taken = left - left // 2 if length > kept_whole and left > small else left
             yield number, length - left, taken
             left -= taken
 
@@ -115,22 +116,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | Path, packing: Packing
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        sequence_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
+        numbers = itertools.count()
         for pool in text_slices(batches, packing.pool_bytes):
             ids, bounds = shared.value["encoder"].encode(pool["text"])
             ids = np.insert(ids, bounds[1:], packing.end_id).astype("<u4", copy=False)
             origins = (bounds + np.arange(len(bounds))).tolist()
             doc_ids, lengths, rows = pool["doc_id"].to_pylist(), np.diff(origins).tolist(), []
             for pieces in packing.sequences(lengths):
-                offset = 0
+                sequence_id, offset = pool["partition"][0].as_py() * _SEQUENCES_PER_PARTITION + next(numbers), 0
                 for number, start, length in pieces:
                     content = ids[origins[number] + start :][:length].tobytes()
                     rows.append((doc_ids[number], start, length, content, lengths[number], sequence_id, offset))
                     offset += length
-                sequence_id += 1
             yield as_columns(_PIECES, rows)
 
-    return map_batches(texts_of(docs), pack, _PIECES)
+    return map_batches(texts_of(docs, F.spark_partition_id().alias("partition")), pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
