@@ -42,6 +42,10 @@ class Similarity:
     def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    def spare(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of its shared shingles a set may put down to chance: about one in a hundred that it must share."""
+        return (sizes * self.ratio.numerator // self.ratio.denominator + 80) // 90
+
 
 def shingle_sets(texts: pa.Array, size: int, commonness: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingles of one text after the other, and their bounds. A short text is one shingle."""
@@ -103,12 +107,13 @@ def take_census(texts: DataFrame, rule: Similarity) -> tuple[DataFrame, np.ndarr
 def meeting_blocks(texts: DataFrame, rule: Similarity, commonness: np.ndarray) -> DataFrame:
     """``block``, ``doc_id`` and ``size``, such that any two different but similar sets share a block.
 
-    Similar sets share one of their rarest few shingles. The holders of such a shingle go to the block of the
-    smallest among them, so that a group of near copies, which shares many, fills few blocks. Of equal sets, at
-    least the one with the least id takes part.
+    Similar sets share some of their rarest shingles, and so many of those are posted that they share more than
+    both can spare. The holders of a shingle are called to the block of the smallest among them. Each stays away
+    from the blocks that call it least often, as far as it can spare the calls, which removes chance meetings.
+    Of equal sets, at least the one with the least id takes part.
     """
     shared = texts.sparkSession.sparkContext.broadcast(commonness)
-    schema = "shingle long, doc_id long, size int, reach int"
+    schema = "shingle long, doc_id long, size int, reach int, spare int"
     postings = map_texts(texts, lambda batch: _prefix_postings(batch, rule, shared.value), schema)
 
     # Rare shingles meet their few holders in a window. Common ones are spread out, and then aggregated and joined.
@@ -127,13 +132,16 @@ def meeting_blocks(texts: DataFrame, rule: Similarity, commonness: np.ndarray) -
     crowds = crowded.groupBy("shingle").agg(F.min(holder).alias("smallest"), F.count("*").alias("holders"))
     smallest = lookup_side(crowds.where("holders > 1").drop("holders"))
     met = kept.where(~common).unionByName(crowded.join(smallest, "shingle")).where("smallest.size <= reach")
-    return met.select(F.col("smallest.doc_id").alias("block"), "doc_id", "size").distinct()
+    calls = met.select(F.col("smallest.doc_id").alias("block"), "doc_id", "size", "spare").repartition("doc_id")
+    so_far = F.sum("count").over(Window.partitionBy("doc_id").orderBy("count", F.desc("block")))
+    answered = calls.groupBy(*calls.columns).count().withColumn("so_far", so_far).where("so_far > spare")
+    return answered.select("block", "doc_id", "size")
 
 
 def _prefix_postings(batch: pa.RecordBatch, rule: Similarity, commonness: np.ndarray) -> Columns:
-    """The shingles that can be the first which a set shares with a similar one.
+    """The shingles that can be among the first few which a set shares with a similar one.
 
-    ``reach`` is the largest size that this other set can have, given that all shingles before are missing from it.
+    ``reach`` is the largest size that this other set can have, given that it lacks all but those few before.
     """
     shingles, bounds = shingle_sets(batch["text"], rule.words, commonness)
     ids, digests = batch["doc_id"].to_numpy(), _digests(shingles, bounds)
@@ -141,11 +149,13 @@ def _prefix_postings(batch: pa.RecordBatch, rule: Similarity, commonness: np.nda
     rows = np.array(sorted(least_of_equals.values()))
     sizes = np.diff(bounds)[rows]
     part, whole = rule.ratio.as_integer_ratio()
-    prefixes = np.minimum(sizes * (whole - part) // whole + 1, sizes)
-    size, skipped = np.repeat(sizes, prefixes), ranges(0, prefixes)
+    few = rule.spare(sizes) + rule.spare(sizes * whole // part)
+    prefixes = np.minimum(sizes * (whole - part) // whole + 1 + few, sizes)
+    size, skipped = np.repeat(sizes, prefixes), np.maximum(ranges(-few, prefixes), 0)
     return {
         "shingle": shingles[ranges(bounds[rows], prefixes)],
         "doc_id": np.repeat(ids[rows], prefixes),
         "size": size,
+        "spare": rule.spare(size),
         "reach": np.minimum((size - skipped) * (whole + part) // part - size, 2**31 - 1),
     }
