@@ -74,6 +74,27 @@ def rotated_dialogues(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rotate_perspectives(read_corpus_table(spark, sf_dir, "conversations"))
 
 
+ROTATED_DIALOGUES_SQL = r"""
+WITH said AS (
+    SELECT conv_id, if(regexp_matches(role, '\S'), role, 'unknown') AS speaker,
+           regexp_replace(coalesce(text, ''), '<(\|im_(start|end)\|>)', '< \1', 'g') || '<|im_end|>' AS body,
+           row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, speaker, coalesce(text, '')) - 1 AS place
+    FROM conversations
+), seen AS (
+    SELECT said.*, perspective, place // 256 AS part,
+           '<|im_start|>' || CASE speaker WHEN perspective THEN 'assistant' WHEN 'system' THEN 'system'
+                             ELSE 'user name=' || speaker END || chr(10) || body || chr(10) AS line
+    FROM said JOIN (SELECT DISTINCT conv_id, speaker AS perspective FROM said WHERE speaker <> 'system') speakers
+    ON said.conv_id IS NOT DISTINCT FROM speakers.conv_id
+)
+SELECT conv_id, perspective, part, count(*)::INT AS n_turns, string_agg(line, '' ORDER BY place) AS text,
+       coalesce(list({'start': (ending - length(body))::INT, 'end': ending::INT} ORDER BY place)
+                FILTER (speaker = perspective), []) AS mask
+FROM (SELECT *, sum(length(line)) OVER (PARTITION BY conv_id, perspective, part ORDER BY place) - 1 AS ending FROM seen)
+GROUP BY conv_id, perspective, part
+"""
+
+
 def source_schedule(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in an interleaving that weights sources by the square root of their size."""
     sizes = measure_documents(read_corpus_table(spark, sf_dir, "documents"))
