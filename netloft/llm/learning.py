@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from netloft.session import settle
 
+_DRAWS = 1 << 52
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -21,9 +23,12 @@ class SampleBound:
 
     def draw(self, texts: DataFrame, eligible: DataFrame) -> pa.Table:
         """Rows of ``eligible`` with their ``text``, in order of ``doc_id``. No text is shuffled to find them."""
-        drawn = eligible.orderBy(F.xxhash64("doc_id"), *eligible.columns).limit(self.documents).distinct()
+        draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
+        # Only rows with a chance of being among the lowest draws are sent on to be ranked.
+        hopeful = eligible.where(draw < _DRAWS * (2 * self.documents + 100) / max(eligible.count(), 1))
+        drawn = hopeful.orderBy(draw, *eligible.columns).limit(self.documents).distinct()
         found = settle(texts.join(F.broadcast(drawn), "doc_id").distinct())
-        sizes = found.groupBy("doc_id").agg(F.sum(F.octet_length("text"))).select(F.xxhash64("doc_id"), "*")
+        sizes = found.groupBy("doc_id").agg(F.sum(F.octet_length("text"))).select(draw, "*")
         room, too_much = self.bytes, []
         for _, doc_id, size in sorted(sizes.collect()):
             if size <= room:

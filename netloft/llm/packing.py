@@ -130,7 +130,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | Path, packing: Packing
                     offset += length
             yield as_columns(_PIECES, rows)
 
-    return map_batches(texts_of(docs, F.spark_partition_id().alias("partition")), pack, _PIECES)
+    # Every pool wastes part of a sequence, so partitions that Spark expects to be far smaller than one are merged.
+    estimated_bytes = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    texts = texts_of(docs).coalesce(min(8 * estimated_bytes // packing.pool_bytes + 1, 2**31 - 1))
+    return map_batches(texts.withColumn("partition", F.spark_partition_id()), pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
