@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all documents which the stage before has kept.
 All but the last return the columns that they were given.
@@ -6,16 +6,19 @@ All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netloft.llm.jaccard import without_near_copies
 from netloft.llm.mixing import measure_documents, mixed_documents, schedule_blocks, tempered_mixture
+from netloft.llm.packing import assemble_sequences
 from netloft.llm.quality import fit_quality_model
 from netloft.llm.queries import standard_pieces
 from netloft.llm.secrets import BlobLedger, redact_documents
 from netloft.llm.tables import configure_for_texts, read_corpus_table
-from netloft.session import work_folder
+from netloft.session import build_session, work_folder
 from netloft.sources.tables import store
 
 
@@ -66,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), work_folder(spark, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and pack a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the padded sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus"), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
