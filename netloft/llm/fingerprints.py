@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netloft.functions.evaluation import bind
-from netloft.llm.batches import texts_of
+from netloft.llm.tables import texts_of
 
 # Scripts without spaces count by the character, and other unbroken runs in pieces of 32.
 WORDS = r"[^\s\x{3040}-\x{9FFF}]{1,32}|\S"

@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netloft.llm.batches import Columns, as_columns, map_groups, texts_of
+from netloft.llm.batches import Columns, as_columns, map_groups
 from netloft.llm.components import connected_components
 from netloft.llm.shingles import Similarity, meeting_blocks, shingle_sets, take_census
 from netloft.llm.signature_tree import Signatures
+from netloft.llm.tables import texts_of
 from netloft.operators.joins import lookup_side, measured_lookup
 from netloft.session import settle
 

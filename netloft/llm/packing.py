@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netloft.llm.batches import Columns, as_columns, map_batches, text_slices, texts_of
+from netloft.llm.batches import Columns, as_columns, map_batches, text_slices
 from netloft.llm.encoding import Encoder
+from netloft.llm.tables import texts_of
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _SEQUENCES_PER_PARTITION = 1 << 32

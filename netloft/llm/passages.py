@@ -28,10 +28,10 @@ from netloft.llm.batches import (
     map_texts,
     run_bounds,
     text_slices,
-    texts_of,
 )
 from netloft.llm.chaining import Anchor, align_chain, collinear_chains
 from netloft.llm.spans import rewrite_documents
+from netloft.llm.tables import texts_of
 from netloft.llm.words import Words
 from netloft.operators.joins import lookup_side
 from netloft.session import settle

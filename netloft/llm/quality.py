@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netloft.llm.batches import map_texts, text_slices, texts_of
+from netloft.llm.batches import map_texts, text_slices
 from netloft.llm.learning import SampleBound, log_odds, sigmoid
+from netloft.llm.tables import texts_of
 from netloft.llm.words import Words, scramble
 
 _CAPITALS = string.ascii_uppercase.encode()

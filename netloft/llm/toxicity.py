@@ -24,8 +24,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netloft.llm.batches import Columns, bounds_from, map_batches, text_slices, texts_of
+from netloft.llm.batches import Columns, bounds_from, map_batches, text_slices
 from netloft.llm.learning import SampleBound, fit_logistic
+from netloft.llm.tables import texts_of
 from netloft.llm.words import WHITE_SPACE, Words
 from netloft.session import settle
 

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from netloft.llm import queries
-from netloft.llm.batches import texts_of
 from netloft.llm.learning import SampleBound
 from netloft.llm.quality import LabelModel, classify_quality, fit_quality_model
+from netloft.llm.tables import texts_of
 from tests.llm.texts import documents, prose, stored, words
 from tests.support import assert_rows, rows_of
 
