@@ -34,7 +34,7 @@ MARGINS = (2, 3, 4, 5, 6)
 
 _EVIDENCE = "doc_id long, n_windows long, hits array<long>, peaks array<long>"
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-_STEM_BYTES = (4, 5, 6, 7, 8, 32)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 # Zstandard stores very short input as it is and seeks no match in its last bytes, so windows are padded.
 _PADDING = bytes(24)
 _SLICE_BYTES = 4 << 20
@@ -179,13 +179,14 @@ def _cross_fit(sample: pa.Table, window_words: int, size: int) -> tuple[Dictiona
     return without(None), unseen
 
 
-def _stems(windows: bytes) -> set[bytes]:
-    """The beginnings of windows that are given one per line."""
-    return {window[:size] for window in windows.split(b"\n") for size in _STEM_BYTES}
+def _stems(windows: bytes) -> Counter[bytes]:
+    """The beginnings of windows that are given one per line, and how many of them have each."""
+    lines = windows.split(b"\n")
+    return Counter(lines + [window[:size] for size in _STEM_BYTES for window in lines if len(window) > size])
 
 
 class _StemCounts:
-    """In how many toxic and ordinary documents of each fold the stems of toxic documents occur."""
+    """For the stems of several toxic documents, how many distinct windows of each fold's documents have them."""
 
     def __init__(self, toxic: Sequence[tuple[int, bytes]], ordinary: Sequence[tuple[int, bytes]]):
         seen = Counter(stem for _, text in toxic for stem in _stems(text))
@@ -195,8 +196,9 @@ class _StemCounts:
         for label, documents in enumerate((ordinary, toxic)):
             for fold, text in documents:
                 stems = _stems(text)
-                self._counts[label, fold, [self._stems[stem] for stem in stems if stem in self._stems]] += 1
-                self._volumes[label, fold] += len(stems)
+                known = [stem for stem in stems if stem in self._stems]
+                self._counts[label, fold, [self._stems[stem] for stem in known]] += [stems[stem] for stem in known]
+                self._volumes[label, fold] += stems.total()
 
     def telling(self, left_out: int | None) -> set[bytes]:
         """Stems at least ten times as frequent in toxic text, with a likelihood ratio that chance doesn't explain."""
@@ -213,15 +215,16 @@ def _train(texts: Sequence[bytes], size: int) -> bytes:
     """A trained dictionary. Text that is too little to train on serves as the dictionary itself."""
     samples = [b" %b " % text.replace(b"\n", b" ") for text in texts if text]
     if len(samples) < 10 or sum(map(len, samples)) < size // 8:
-        return _PADDING + b"".join(samples)[-size:] + _PADDING
+        return b"".join(samples)[-size:] + b" " * 8
     return zstandard.train_dictionary(size, samples, k=64, d=6, split_point=1.0).as_bytes()
 
 
 def _compressed_lengths(windows: Sequence[bytes], dictionary: bytes) -> np.ndarray:
+    """Only the dictionary's content is used, not its entropy tables, so that lengths differ by matches alone."""
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY2, min_match=4, window_log=17, hash_log=15, chain_log=15, search_log=5
     )
-    digested = zstandard.ZstdCompressionDict(dictionary)
+    digested = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     digested.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=digested, compression_params=settings).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
