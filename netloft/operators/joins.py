@@ -29,9 +29,13 @@ def broadcast_within(rows: DataFrame, size: int, limit: int) -> DataFrame:
     return rows.hint("broadcast" if size <= limit else "merge")
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """A side that grows with the data. It is broadcast up to the session's own threshold."""
-    return measured_lookup(rows)[0]
+def lookup_side(rows: DataFrame, at_least: int = 0) -> DataFrame:
+    """A side that grows with the data. It is broadcast up to the session's own threshold.
+
+    Unless broadcasting is switched off, that is ``at_least`` so many bytes, for when the other side's rows are huge.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    return _measured_side(rows, max(limit, at_least) if limit >= 0 else limit)[0]
 
 
 def measured_lookup(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
