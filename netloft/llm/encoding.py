@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,20 +14,29 @@ _REMEMBERED_WORDS = 2_000_000
 _REMEMBERED_BYTES = 96 << 20
 _CALL_TEXTS = 2000
 
+# A plain word is Latin-1 letters and perhaps some punctuation after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)])))
+_MARKS = ".,;:!?#$%&*"
+_PLAIN = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+
 
 class Encoder:
     """A tokenizer that adds no special tokens and never truncates or pads.
 
     If it drops white space, as a probe shows, a text's ids are those of its words in turn. Each distinct word is
-    then encoded once and remembered, up to a bound, which is several times faster.
+    then encoded once and remembered, up to a bound, which is several times faster. If the probe also shows that
+    it cuts plain words only before their punctuation, those go straight to its model.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = (self._encode(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
-        self._by_word = whole.equals(by_word)
+        self._by_word = self._full_ids(_PROBE) == [id_ for word in _PROBE.split() for id_ in self._full_ids(word)]
+        self._model = self._tokenizer.model
+        self._spelling = self._plain_spelling() if self._by_word else {}
+        if any(self._ids_of(word) != self._full_ids(word) for word in ("a", "An.", _LETTERS + _MARKS)):
+            self._spelling = {}
         self._words = pa.array([], pa.string())
         self._ids = self._encode(self._words)
 
@@ -55,8 +66,24 @@ class Encoder:
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         def ids_from(start: int) -> pa.ListArray:
             some = texts.slice(start, _CALL_TEXTS).cast(pa.binary()).to_numpy(zero_copy_only=False)
-            decoded = [text.decode(errors="replace") for text in some]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+            return pa.array([self._ids_of(text.decode(errors="replace")) for text in some], pa.list_(pa.uint32()))
 
         return pa.concat_arrays([ids_from(start) for start in range(0, len(texts) + 1, _CALL_TEXTS)])
+
+    def _ids_of(self, text: str) -> list[int]:
+        if not (plain := self._spelling and _PLAIN.fullmatch(text)):
+            return self._full_ids(text)
+        parts = [part.translate(self._spelling) for part in plain.groups() if part]
+        return [token.id for part in parts for token in self._model.tokenize(part)]
+
+    def _full_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _plain_spelling(self) -> dict[int, str]:
+        """What the model gets to see of each character of plain words."""
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if normalizer is None or cutter is None or not all(token.strip(_LETTERS + _MARKS) for token in added):
+            return {}
+        cuts = {ord(each): cutter.pre_tokenize_str(normalizer.normalize_str(each)) for each in _LETTERS + _MARKS}
+        return {code: "".join(piece for piece, _ in pieces) for code, pieces in cuts.items()}
