@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +20,8 @@ class SampleBound:
     documents: int = 8000
     bytes: int = 24 << 20
 
-    def draw(self, texts: DataFrame, eligible: DataFrame) -> pa.Table:
-        """Rows of ``eligible`` with their ``text``, in order of ``doc_id``. No text is shuffled to find them."""
+    def draw(self, texts: DataFrame, eligible: DataFrame) -> DataFrame:
+        """Rows of ``eligible`` with their ``text``. No other text is shuffled to find them."""
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
         # Only rows with a chance of being among the lowest draws are sent on to be ranked.
         hopeful = eligible.where(draw < _DRAWS * (2 * self.documents + 100) / max(eligible.count(), 1))
@@ -35,8 +34,7 @@ class SampleBound:
                 room -= size
             else:
                 too_much.append(str(doc_id))
-        kept = found.where(f"doc_id NOT IN ({', '.join(too_much)})") if too_much else found
-        return kept.toArrow().sort_by([(name, "ascending") for name in kept.columns])
+        return found.where(f"doc_id NOT IN ({', '.join(too_much)})") if too_much else found
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -26,6 +26,7 @@ _CAPITALS = string.ascii_uppercase.encode()
 _OTHER_LETTERS = string.ascii_lowercase.encode() + bytes(range(0x80, 0x100))
 _SYMBOLS = rb"#$%&*+<=>@[\]^_`{|}~"
 _SENTENCE_ENDS = list(b".!?")
+_SHARD_DOCUMENTS = 1000
 
 
 @dataclass(frozen=True)
@@ -175,7 +176,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Estimate the labellers' accuracies from all documents, and train the scorer on a sample within ``bound``.
 
-    Only the counts of vote patterns are collected, at most three to the power of the number of labellers.
+    Only the counts of vote patterns are collected, at most three to the power of the number of labellers. Tasks
+    train on shards of the sample, and their weights are averaged.
     """
 
     def votes(batch: pa.RecordBatch) -> np.ndarray:
@@ -187,9 +189,16 @@ def fit_quality_model(
     cast = map_texts(texts, lambda batch: dict(zip(names, votes(batch))), ", ".join(f"{name} byte" for name in names))
     tally = np.array(sorted(cast.groupBy(*names).count().collect()), np.int64).reshape(-1, len(names) + 1)
     labels = LabelModel.estimate(tally[:, :-1], tally[:, -1])
-    sample = text_slices(bound.draw(texts, texts.select("doc_id")).to_batches())
-    examples = ((batch, labels.posterior(votes(batch).T)) for batch in sample)
-    return QualityModel(labels, _train(examples, labels.prior, dimensions))
+
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        batches = text_slices(shard.sort_by("doc_id").to_batches())
+        weights = _train(((batch, labels.posterior(votes(batch).T)) for batch in batches), labels.prior, dimensions)
+        return pa.table({"weights": [weights.tobytes()]})
+
+    sample = bound.draw(texts, texts.select("doc_id"))
+    shards = sample.groupBy(F.pmod(F.hash("doc_id"), F.lit(max(sample.count() // _SHARD_DOCUMENTS, 1))))
+    fitted = [np.frombuffer(row.weights) for row in sorted(shards.applyInArrow(fit_shard, "weights binary").collect())]
+    return QualityModel(labels, np.mean(fitted or [np.zeros(dimensions)], axis=0))
 
 
 def classify_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

@@ -120,7 +120,7 @@ def classify_toxicity(
     """
     marked = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = bound.draw(texts_of(docs), known)
+    sample = bound.draw(texts_of(docs), known).toArrow().sort_by("doc_id")
     dictionaries, unseen = _cross_fit(sample, window_words, dictionary_bytes)
     evidence = settle(dictionaries.evidence(docs))
     sampled = docs.sparkSession.createDataFrame(unseen, _EVIDENCE)
