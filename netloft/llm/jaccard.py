@@ -23,7 +23,7 @@ from netloft.llm.batches import Columns, as_columns, map_groups
 from netloft.llm.components import connected_components
 from netloft.llm.shingles import Similarity, meeting_blocks, shingle_sets, take_census
 from netloft.llm.signature_tree import Signatures
-from netloft.llm.tables import texts_of
+from netloft.llm.tables import decision_side, texts_of
 from netloft.operators.joins import lookup_side, measured_lookup
 from netloft.session import settle
 
@@ -76,7 +76,7 @@ def similar_pairs(
 def without_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that have the least id of their component."""
     surplus = similarity_components(docs, rule).where("doc_id != component_id").select("doc_id")
-    return docs.join(lookup_side(surplus), "doc_id", "left_anti").select(docs["*"])
+    return docs.join(decision_side(surplus), "doc_id", "left_anti").select(docs["*"])
 
 
 def _candidates(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:

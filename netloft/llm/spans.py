@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netloft.functions.evaluation import bind
-from netloft.operators.joins import lookup_side
+from netloft.llm.tables import decision_side
 
 
 def replace_spans(text: Column, spans: Column, mark: str) -> Column:
@@ -28,7 +28,7 @@ def replace_spans(text: Column, spans: Column, mark: str) -> Column:
 
 def rewrite_documents(docs: DataFrame, spans: DataFrame, mark: str) -> DataFrame:
     """All of ``docs``, with ``replace_spans`` applied for the rows of ``doc_id``, ``start`` and ``end``."""
-    listed = lookup_side(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    listed = decision_side(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(listed, "doc_id", "left")
     rewritten = F.col("row").withField("text", replace_spans(F.col("row.text"), F.col("spans"), mark))
     return joined.select(rewritten.alias("row")).select("row.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netloft.operators.joins import lookup_side
 from netloft.session import configure
 from netloft.sources.tables import table_path
 
@@ -13,6 +14,7 @@ _SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
+_DECISION_BROADCAST_BYTES = 32 << 20
 
 
 def configure_for_texts(spark: SparkSession) -> SparkSession:
@@ -31,3 +33,8 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     """``doc_id`` as a long and ``text``, empty where it is null. Rows without an id take no part."""
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *others)
     return rows.where(F.col("doc_id").isNotNull())
+
+
+def decision_side(decisions: DataFrame) -> DataFrame:
+    """``lookup_side`` for decisions about a minority of documents, of which a byte can spare shuffling a thousand."""
+    return lookup_side(decisions, at_least=_DECISION_BROADCAST_BYTES)
