@@ -81,20 +81,26 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> Iterator[lis
 
 
 def align_chain(
-    one: Sequence[int], other: Sequence[int], starts: Sequence[tuple[int, int]], max_gap: int, min_identity: float
+    one: Sequence[int], other: Sequence[int], chain: Sequence[Anchor], max_gap: int, min_identity: float
 ) -> list[Alignment]:
-    """Grow alignments outwards from a chain's anchors, and bridge short gaps while the identity allows."""
+    """Grow alignments outwards from a chain's anchors, and bridge short gaps while the identity allows.
+
+    Where ``one`` repeats itself, an anchor leads back into what ``other`` has used up, and starts afresh.
+    """
     found: list[Alignment] = []
-    for x, y in starts:
+    for anchor in chain:
         last = found[-1] if found else Alignment(0, 0, 0, 0, 0)
-        if x < last.x_end or y < last.y_end:
+        covered = max(last.x_end - anchor.x, 0)
+        x, y = anchor.x + covered, anchor.y + covered
+        if covered >= anchor.length or x >= len(one) or y >= len(other):
             continue
-        back_x, back_y, back_edits = _extend(one, other, x - 1, y - 1, -1, x - last.x_end, y - last.y_end)
+        advances = y >= last.y_end
+        back_x, back_y, back_edits = _extend(one, other, x - 1, y - 1, -1, x - last.x_end, y - advances * last.y_end)
         on_x, on_y, on_edits = _extend(one, other, x, y, 1, len(one) - x, len(other) - y)
         grown = Alignment(x - back_x, y - back_y, x + on_x, y + on_y, back_edits + on_edits)
         gap = max(grown.x - last.x_end, grown.y - last.y_end)
         bridged = Alignment(last.x, last.y, grown.x_end, grown.y_end, last.edits + gap + grown.edits)
-        if found and gap <= max_gap and bridged.identity >= min_identity:
+        if found and advances and gap <= max_gap and bridged.identity >= min_identity:
             found[-1] = bridged
         else:
             found.append(grown)

@@ -2,7 +2,8 @@
 
 Documents are reduced to seeds, the minimizers of their word k-mers. Every seed is joined to its first occurrence
 in the corpus, so a passage in a million documents makes a million matches rather than all pairs. A document's
-matches are chained, the words around each chain are fetched from both documents, and these are aligned.
+matches are chained, the words around each chain are fetched from both documents, and these are aligned. The price
+is that a passage is missed if all its seeds occur first in documents that each hold too little of it.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ from netloft.session import settle
 _ALONE, _LEADS, _FOLLOWS = range(3)
 
 _SEEDS = "seed long, doc_id long, place int, length int, role byte"
-_SIDES = "doc_id long, chain int, side int, holder long, anchors array<int>, start int, end int"
-_EXCERPTS = "doc_id long, chain int, side int, holder long, anchors array<int>, origin long, text binary"
+_SIDES = "doc_id long, chain int, side int, holder long, anchors array<array<int>>, start int, end int"
+_EXCERPTS = "doc_id long, chain int, side int, holder long, anchors array<array<int>>, origin long, text binary"
 _PASSAGES = (
     "doc_id long, start long, end long, first_doc_id long, first_start long, first_end long, n_words long, "
     "identity double"
@@ -99,7 +100,8 @@ def _seeds(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     if not len(starts):
         return {}
     grams = words.gram_hashes(rule.seed_words).view(np.int64)
-    chosen = starts + sliding_window_view(grams, rule.window).argmin(axis=1)[starts]
+    windows, portions = sliding_window_view(grams, rule.window), np.array_split(starts, len(starts) // 10_000 + 1)
+    chosen = np.concatenate([some + windows[some].argmin(axis=1) for some in portions])
     # A word that is repeated on and on gives the same seed many times. It counts once, and apart if it is a passage.
     runs, steady = run_bounds(words.owners[chosen], grams[chosen]), run_bounds(words.owners, grams)
     lasts = steady[np.searchsorted(steady, chosen[runs[1:] - 1], "right")] - 1
@@ -183,7 +185,8 @@ def _chain_sides(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
                 stretch[:] = True
                 for side, (holder, places) in enumerate([(doc_id, xs), (partner, ys)]):
                     start, end = max(places[0] - rule.min_words, 0), places[-1] + lengths[-1] + rule.min_words
-                    sides.append((doc_id, number, side, holder, [place - start for place in places], start, end))
+                    anchors = [[place - start, length] for place, length in zip(places, lengths)]
+                    sides.append((doc_id, number, side, holder, anchors, start, end))
     return as_columns(_SIDES, sides)
 
 
@@ -214,8 +217,8 @@ def _aligned(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     found, identities = [], []
     for row in np.flatnonzero(sides[:-1] < sides[1:]).tolist():
         one, other = hashes[bounds[row] : bounds[row + 1]], hashes[bounds[row + 1] : bounds[row + 2]]
-        starts = [(x, y) for x, y in zip(anchors[row], anchors[row + 1]) if x < len(one) and y < len(other)]
-        for alignment in align_chain(one, other, starts, rule.max_gap, rule.min_identity):
+        chain = [Anchor(x, y, length) for (x, length), (y, _) in zip(anchors[row], anchors[row + 1])]
+        for alignment in align_chain(one, other, chain, rule.max_gap, rule.min_identity):
             if alignment.x_end - alignment.x >= rule.min_words and alignment.identity >= rule.min_identity:
                 found.append((row, *alignment))
                 identities.append(alignment.identity)

@@ -43,7 +43,7 @@ def test_the_best_chain_equals_that_of_trying_every_predecessor(seed):
 def test_an_alignment_counts_the_fewest_edits_and_bridges_a_gap():
     one = list(range(100))
     other = [-1, *range(20), -2, *range(21, 40), *range(42, 60), *range(-20, -10), *range(60, 100)]
-    (found,) = align_chain(one, other, [(5, 6), (70, 79)], max_gap=20, min_identity=0.8)
+    (found,) = align_chain(one, other, [Anchor(5, 6, 8), Anchor(70, 79, 8)], max_gap=20, min_identity=0.8)
     assert found == (0, 1, 100, len(other), edit_distance(one, other[1:]))
 
 
@@ -71,6 +71,12 @@ def test_planted_passages_are_found_to_the_character_and_nothing_else(spark):
     assert dict(rows_of(cleaned.select("doc_id", "text"))) == expected
 
 
+def test_a_copy_that_stutters_is_removed_whole(spark):
+    opening, middle, ending = prose(1, 66), prose(2, 330), prose(3, 66)
+    docs = documents(spark, {1: f"{opening} {middle} {ending}", 2: " ".join([opening, *[middle] * 4, ending])})
+    assert not remove_passages(docs, repeated_passages(docs)).where("doc_id = 2").first().text.strip()
+
+
 def test_a_passage_in_thousands_of_documents_gives_one_row_for_each(spark):
     texts = {number: f"{unique(str(number), 5)} {prose(1, 55)}" for number in range(3000)}
     found = repeated_passages(documents(spark, texts).repartition(5))

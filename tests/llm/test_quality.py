@@ -39,7 +39,7 @@ def test_a_corpus_without_junk_loses_only_blank_texts(spark, texts):
 
 def test_the_sample_keeps_to_both_bounds(spark):
     texts = texts_of(documents(spark, {number: "x" * (10 if number else 9000) for number in range(200)}))
-    sizes = [bound.draw(texts, texts.select("doc_id")).num_rows for bound in (SampleBound(30), SampleBound(500, 505))]
+    sizes = [bound.draw(texts, texts.select("doc_id")).count() for bound in (SampleBound(30), SampleBound(500, 505))]
     assert sizes == [30, 50]
 
 
