@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from netloft.functions.evaluation import once
+from netloft.functions.evaluation import bind, once
 from netloft.functions.text import lookup_form, matches
 from netloft.operators.joins import measured_resource
 from netloft.operators.segmentation import choose_in_clusters
@@ -22,11 +22,6 @@ from netloft.operators.segmentation import choose_in_clusters
 # Chinese numerals, in their plain, financial and traditional forms.
 NUMERALS = "一二两三四五六七八九十零壹贰叁肆伍陆柒捌玖拾百千万亿佰仟萬億兆卅廿"
 
-# A pattern tests a range far faster than a set of scattered characters. So while patterns run, the numerals trade
-# places with a row of Latin-1 letters.
-_NUMERAL_STAND_INS = "".join(chr(0xC0 + place) for place in range(len(NUMERALS)))
-_NUMERAL = f"{_NUMERAL_STAND_INS[0]}-{_NUMERAL_STAND_INS[-1]}"
-
 # Hangul, kana, Han and half-width forms: characters that are a token by themselves if nothing covers them.
 CJK_BLOCKS = (
     (0x1100, 0x11FF),
@@ -41,22 +36,19 @@ CJK_BLOCKS = (
 )
 _CJK = "".join(f"{chr(low)}-{chr(high)}" for low, high in CJK_BLOCKS)
 
-# Token types that are runs: the characters that start one, and the pattern of its rest.
-_RUNS = {
-    "english": ("a-z", "[a-z]*"),
-    "arabic": ("0-9", "(?:[0-9,.]*[0-9])?"),
-    "mixed": ("a-z0-9", "[a-z0-9#&+.@_-]*"),
-    "numeral": (_NUMERAL, f"[{_NUMERAL}]*"),
-}
+# Runs of letters, and of letters with digits: the characters that start one, and the pattern of its rest.
+_RUNS = {"english": ("a-z", "[a-z]*"), "mixed": ("a-z0-9", "[a-z0-9#&+.@_-]*")}
+_NUMBER = f"(?:[0-9](?:[0-9,.]*[0-9])?|[{NUMERALS}]+)"
 
 # A span gets the first of these types that fits it.
 TYPES = ("english", "arabic", "mixed", "unit", "word", "numeral", "char")
-_UNIT, _WORD, _CHAR = (TYPES.index(name) for name in ("unit", "word", "char"))
+_ENGLISH, _ARABIC, _MIXED, _UNIT, _WORD, _NUMERAL, _CHAR = range(len(TYPES))
+_TILED = (_ENGLISH, _ARABIC, _MIXED, _WORD)
 
 # No token has any of these, so a text may be cut before one.
 _BREAKS = " \t\n!?;:()、。"
 _CHUNK_LENGTH = 2000
-_STRIDE = 24
+_STRIDE = 12
 
 
 class Lexicon:
@@ -104,7 +96,8 @@ def all_tokens(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexi
 
     ``keys`` must identify a text. Offsets count code points from 0 and the end is exclusive.
     """
-    spans = _spans(texts, keys, column, lexicon).where(f"if(rank = {_CHAR}, NOT overlaps, NOT repeated)")
+    spans = _spans(texts, keys, column, lexicon, every_character=False)
+    spans = spans.where(f"if(rank = {_CHAR}, NOT overlaps, NOT repeated)")
     return spans.select(*keys, "start_pos", "end_pos", "term", F.lit(list(TYPES))[F.col("rank")].alias("type"))
 
 
@@ -116,11 +109,12 @@ def smart_tokens(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Le
     cluster = F.max(F.when(~F.col("overlaps"), F.col("start_pos"))).over(_reading_order(keys))
     token = F.struct("start_pos", (-F.col("end_pos")).alias("longest_first"), "rank", "end_pos", "term")
     clusters = (
-        _spans(texts, keys, column, lexicon)
+        _spans(texts, keys, column, lexicon, every_character=True)
         .where(f"rank = {_CHAR} OR NOT repeated")
         .withColumn("cluster", cluster)
+        .withColumn("token", once(token))
         .groupBy(*keys, "chunk", "cluster")
-        .agg(F.sort_array(F.collect_list(token)).alias("tokens"), F.count_if(F.col("rank") != _CHAR).alias("rivals"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"), F.count_if(F.col("rank") != _CHAR).alias("rivals"))
     )
     shape = f"transform(tokens, t -> array(t.start_pos - cluster, t.end_pos - cluster, int(t.rank = {_CHAR})))"
     contested = F.expr(f"if(rivals > 1, string({shape}), NULL)")
@@ -128,8 +122,7 @@ def smart_tokens(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Le
     chosen = decided.withColumn("place", F.explode(F.coalesce("chosen", F.array(F.lit(0))))).selectExpr(
         *keys,
         "chunk",
-        *(f"tokens[place].{name} AS {name}" for name in ("start_pos", "end_pos", "term")),
-        f"array{TYPES}[tokens[place].rank] AS type",
+        *(f"tokens[place].{name} AS {name}" for name in ("start_pos", "end_pos", "term", "rank")),
     )
     return _merge_quantities(chosen, keys)
 
@@ -155,50 +148,69 @@ def _chunks(texts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
 
 
-def _swap_numerals(column: str) -> Column:
-    return F.translate(column, NUMERALS + _NUMERAL_STAND_INS, _NUMERAL_STAND_INS + NUMERALS)
-
-
 def _leads(chunks: DataFrame, keys: Sequence[str], lexicon: Lexicon) -> DataFrame:
     """Where a token of each ``rank`` may start, with the ``lead`` there: a whole run, or text to look up.
 
     Spark's patterns give no offsets. So each rank's pattern tiles the chunk with pieces that begin at a lead,
-    and a running sum of their lengths places them. The pieces for words are strides, each of which takes along
-    the text after it in which no word can start.
+    and a running sum of their lengths places them. Positions at which no word can start are dropped.
     """
-    longest = lexicon.longest
-    initials = f"{chr(CJK_BLOCKS[0][0])}-{chr(CJK_BLOCKS[-1][1])}{_NUMERAL}{lexicon.latin_initials}"
+    tiles = _tiles(lexicon)
+    so_far = Window.partitionBy(*keys, "chunk").orderBy("tiling", "place").rowsBetween(Window.unboundedPreceding, 0)
+    # Every tiling covers the chunk once, so one sum can run through all of them.
+    offset = (F.sum("size").over(so_far) - F.col("size")) % F.col("chunk_size")
     may_start = (F.col("code") >= CJK_BLOCKS[0][0]) | F.col("code").isin(list(map(ord, lexicon.latin_initials)))
-    runs = {name: f"[{first}]{rest}" for name, (first, rest) in _RUNS.items()}
-    tilings = {name: f"({runs[name]})?[^{first}]*" for name, (first, _) in _RUNS.items()} | {
-        "unit": rf"(?:\A|(?=(.{{0,{longest}}})))[^0-9{_NUMERAL}]*(?:{runs['arabic']}|{runs['numeral']})?",
-        "word": f"(?=(.{{1,{_STRIDE + longest}}})).{{1,{_STRIDE}}}+[^{initials}]*",
-    }
-
-    def tiles(pattern: str) -> Column:
-        pieces, leads = (F.regexp_extract_all("characters", F.lit(f"(?s){pattern}"), group) for group in (0, 1))
-        return F.arrays_zip(pieces.alias("piece"), leads.alias("lead"))
-
-    so_far = Window.partitionBy(*keys, "chunk", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    by_rank = F.array(*(tiles(tilings[name]) for name in TYPES[:_CHAR]))
+    number_length = F.length(F.regexp_extract("lead", rf"\A{_NUMBER}?", 0))
+    steps = f"CASE rank WHEN {_WORD} THEN sequence(0, least(size, {_STRIDE}) - 1) ELSE array(0, run) END"
+    ahead = f"substring(lead, step + 1, {lexicon.longest})"
     return (
-        chunks.withColumn("characters", _swap_numerals("characters"))
-        .select(*keys, "chunk", F.posexplode(by_rank).alias("rank", "tiles"))
-        .selectExpr(*keys, "chunk", "rank", "posexplode_outer(tiles) AS (place, tile)")
-        .selectExpr(*keys, "chunk", "rank", "place", "tile.lead", "length(tile.piece) AS size")
+        chunks.select(*keys, "chunk", "characters", F.length("characters").alias("chunk_size"))
+        .select(*keys, "chunk", "chunk_size", F.posexplode(tiles).alias("tiling", "tiles"))
+        .selectExpr(*keys, "chunk", "chunk_size", "tiling", "posexplode_outer(tiles) AS (place, tile)")
+        .selectExpr(*keys, "chunk", "chunk_size", "tiling", "place", "tile.lead", "length(tile.piece) AS size")
         .where("size > 0")
-        .withColumn("offset", F.sum("size").over(so_far).cast("int") - F.col("size"))
+        .withColumn("offset", offset.cast("int"))
         .where("lead <> ''")
-        .withColumn("lead", once(_swap_numerals("lead")))
-        .withColumn("step", F.expr(f"explode(sequence(0, if(rank = {_WORD}, least(size, {_STRIDE}) - 1, 0)))"))
-        .withColumn("lead", F.expr(f"if(rank = {_WORD}, substring(lead, step + 1, {longest}), lead)"))
-        .selectExpr(*keys, "chunk", "rank", "chunk + offset + step AS start_pos", "lead", "ascii(lead) AS code")
+        .withColumn("rank", F.expr(f"if(tiling = {_ARABIC} AND lead > 'a', {_NUMERAL}, array{_TILED}[tiling])"))
+        .withColumn("run", once(F.when(F.col("tiling") == _ARABIC, number_length)))
+        .withColumn("step", F.explode(F.expr(steps)))
+        .where("step IS NOT NULL AND run IS DISTINCT FROM 0")
+        .withColumn("lead", once(F.expr(f"if(rank = {_WORD} OR step > 0, {ahead}, coalesce(left(lead, run), lead))")))
+        .withColumn("rank", F.expr(f"if(step = run, {_UNIT}, rank)"))
+        .selectExpr(*keys, "chunk", "rank", "chunk + offset + step AS start_pos", "lead")
+        .withColumn("code", once(F.ascii("lead")))
         .where((F.col("rank") != _WORD) | may_start)
     )
 
 
-def _spans(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon) -> DataFrame:
-    """All candidates and single characters with their type's ``rank``.
+def _tiles(lexicon: Lexicon) -> Column:
+    """For each of ``_TILED``, the chunk's pieces with their leads.
+
+    Numbers of both kinds share a tiling, and their lead goes on for as far as a unit can. The pieces for words are
+    strides, each of which takes along the text after it in which no word can start.
+    """
+
+    def matched(pattern: str, group: int = 0) -> Column:
+        return F.regexp_extract_all("characters", F.lit(f"(?s){pattern}"), group)
+
+    def tiling(pattern: str) -> Column:
+        return F.arrays_zip(matched(pattern).alias("piece"), matched(pattern, 1).alias("lead"))
+
+    def running_on(pieces: Column) -> Column:
+        def tile(piece: Column, place: Column) -> Column:
+            following = F.left(F.array_join(F.slice(pieces, place + 2, lexicon.longest), ""), F.lit(lexicon.longest))
+            return F.struct(piece.alias("piece"), F.concat(piece, following).alias("lead"))
+
+        return F.transform(pieces, tile)
+
+    english, mixed = (tiling("([{0}]{1})?[^{0}]*".format(*_RUNS[name])) for name in ("english", "mixed"))
+    numbers = bind(matched(f"{_NUMBER}?[^0-9{NUMERALS}]*"), running_on)
+    initials = f"{chr(CJK_BLOCKS[0][0])}-{chr(CJK_BLOCKS[-1][1])}{lexicon.latin_initials}"
+    strides = tiling(f"(?=(.{{1,{_STRIDE + lexicon.longest}}})).{{1,{_STRIDE}}}+[^{initials}]*")
+    return F.array(english, numbers, mixed, strides)
+
+
+def _spans(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon, every_character: bool) -> DataFrame:
+    """All candidates with their type's ``rank``, and ``every_character`` or those at which no word starts.
 
     In reading order, a span ``overlaps`` if an earlier one reaches into it, and is ``repeated`` if the one
     before it is the same.
@@ -208,10 +220,11 @@ def _spans(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon)
     short = entries.where("length(entry) = 1").toDF("short", "short_rank")
     long = entries.where("length(entry) > 1").toDF("long", "long_rank")
     is_cjk = " OR ".join(f"code >= {low} AND code <= {high}" for low, high in CJK_BLOCKS)
-    own = f"CASE rank WHEN {_WORD} THEN if({is_cjk}, left(lead, 1), NULL) WHEN {_UNIT} THEN NULL ELSE lead END"
+    alone = f"({is_cjk}) AND ({every_character} OR short IS NULL AND long IS NULL)"
+    own = f"CASE rank WHEN {_WORD} THEN if({alone}, left(lead, 1), NULL) WHEN {_UNIT} THEN NULL ELSE lead END"
     spans = (
         _leads(_chunks(texts, keys, column), keys, lexicon)
-        .join(short, F.expr("rank = short_rank AND left(lead, 1) = short"), "left")
+        .join(short, F.expr("rank = short_rank AND code = ascii(short)"), "left")
         .join(long, F.expr("rank = long_rank AND left(lead, 2) = left(long, 2) AND startswith(lead, long)"), "left")
         .selectExpr("*", f"posexplode(array({own}, short, long)) AS (source, term)")
         .where("term IS NOT NULL")
@@ -227,18 +240,21 @@ def _spans(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon)
 def _merge_quantities(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join digits to a numeral that touches them, and either to a unit that touches it."""
     order = Window.partitionBy(*keys, "chunk").orderBy("start_pos")
+    # Spark computes a window expression anew wherever it is written, so each becomes a column first.
+    names, steps = ("rank", "start_pos", "end_pos", "term"), (-1, 1, 2)
+    around = tokens.withColumns({f"{name}{step}": F.lead(name, step).over(order) for name in names for step in steps})
 
     def neighbour(name: str, step: int) -> Column:
-        return F.lead(name, step).over(order) if step else F.col(name)
+        return F.col(f"{name}{step or ''}")
 
     def attaches(step: int) -> Column:
-        pair = F.concat_ws(" ", neighbour("type", step - 1), neighbour("type", step))
-        touching = neighbour("end_pos", step - 1).eqNullSafe(neighbour("start_pos", step))
-        return touching & pair.isin("arabic numeral", "arabic unit", "numeral unit")
+        before, rank = neighbour("rank", step - 1), neighbour("rank", step)
+        fitting = ((before == _ARABIC) & (rank == _NUMERAL)) | (before.isin(_ARABIC, _NUMERAL) & (rank == _UNIT))
+        return F.coalesce(fitting & (neighbour("end_pos", step - 1) == neighbour("start_pos", step)), F.lit(False))
 
     takes_one, takes_two = attaches(1), attaches(1) & attaches(2)
     term = F.concat_ws("", "term", F.when(takes_one, neighbour("term", 1)), F.when(takes_two, neighbour("term", 2)))
-    with_unit = takes_two | (takes_one & (neighbour("type", 1) == "unit"))
-    kind = F.when(with_unit, "quantity").when(takes_one, "numeral").otherwise(F.col("type"))
-    merged = tokens.withColumns({"term": term, "type": kind, "taken": attaches(0)}).where("NOT taken")
+    with_unit = takes_two | (takes_one & (neighbour("rank", 1) == _UNIT))
+    kind = F.when(with_unit, "quantity").when(takes_one, "numeral").otherwise(F.lit(list(TYPES))[F.col("rank")])
+    merged = around.withColumns({"term": term, "type": kind, "taken": attaches(0)}).where("NOT taken")
     return merged.selectExpr(*keys, "start_pos", "start_pos + length(term) AS end_pos", "term", "type")
