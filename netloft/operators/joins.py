@@ -17,7 +17,8 @@ from netloft.session import session_setting, settle, settle_measured
 RESOURCE_LIMIT_SETTING = "spark.netloft.resourceBroadcastBytes"
 DEFAULT_RESOURCE_LIMIT = 256 << 20
 
-_LISTED_KEYS = 10_000
+_LISTED_TERMS = 10_000
+_HANDFUL = 100
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -61,7 +62,7 @@ def measured_resource(rows: DataFrame, **measures: Column) -> tuple[DataFrame, d
 def look_up(table: DataFrame, sought: DataFrame, keys: list[str]) -> DataFrame:
     """Join a large table to the rows that are ``sought`` in it."""
     side, measured = measured_lookup(sought, **_extents(keys))
-    return _skipping_to(table, side.select(*keys), measured).join(side, keys)
+    return _skipping_to(table, side.select(*keys), measured, _LISTED_TERMS).join(side, keys)
 
 
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -69,18 +70,18 @@ def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     side, measured = measured_lookup(keys, **_extents(keys.columns))
     if measured["size"] > broadcast_limit(table.sparkSession):
         return table
-    return _skipping_to(table, side, measured).join(side, keys.columns, "left_semi")
+    return _skipping_to(table, side, measured, _HANDFUL).join(side, keys.columns, "left_semi")
 
 
 def _extents(keys: list[str]) -> dict[str, Column]:
     return {f"extent_{name}": F.struct(F.count(name), F.min(name), F.max(name)) for name in keys}
 
 
-def _skipping_to(table: DataFrame, keys: DataFrame, measured: dict[str, Any]) -> DataFrame:
+def _skipping_to(table: DataFrame, keys: DataFrame, measured: dict[str, Any], most_listed: int) -> DataFrame:
     """The keys also become filters, with which the scan of a sorted table skips data: a list, or else a range."""
     for name, data_type in keys.dtypes:
         count, least, greatest = measured[f"extent_{name}"]
-        if 0 < count <= _LISTED_KEYS:
+        if 0 < count <= most_listed:
             # One parsed expression is far quicker to build than thousands of literals.
             texts = sorted({text for (text,) in keys.select(F.hex(F.col(name).cast("string"))).dropna().collect()})
             values = ", ".join(f"CAST(string(X'{text}') AS {data_type})" for text in texts)

@@ -10,7 +10,7 @@ import hashlib
 import html
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -184,7 +184,7 @@ class _Tree:
         self.document, self.root = _Element("", "", 0, 2), _Element("html", "", 1, 2)
         self.nodes: list[_Element | str | None] = [self.document, self.root]
         self.parents, self.elements = [self.document] * 2, [self.root]
-        opened, counts = [self.root], Counter(html=1)
+        opened, counts = [self.root], defaultdict(int, html=1)
 
         def add(node: _Element | str | None) -> None:
             self.nodes.append(node)

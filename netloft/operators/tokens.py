@@ -152,7 +152,8 @@ def _leads(chunks: DataFrame, keys: Sequence[str], lexicon: Lexicon) -> DataFram
     """Where a token of each ``rank`` may start, with the ``lead`` there: a whole run, or text to look up.
 
     Spark's patterns give no offsets. So each rank's pattern tiles the chunk with pieces that begin at a lead,
-    and a running sum of their lengths places them. Positions at which no word can start are dropped.
+    and a running sum of their lengths places them. Each ``step`` into a piece then gives a row: every position of a
+    stride at which a word can start, and after a number, whose length is ``run``, the place for a unit.
     """
     tiles = _tiles(lexicon)
     so_far = Window.partitionBy(*keys, "chunk").orderBy("tiling", "place").rowsBetween(Window.unboundedPreceding, 0)

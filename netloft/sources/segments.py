@@ -43,14 +43,14 @@ class Segments:
         Rows are first gathered by segment, splitting large ones. That shuffle can be spared if there is only one.
         """
         draft = f"_drafts/{unique_name(part)}"
-        labelled = rows.withColumn("label", folder_label(F.col("segment")))
-        gathered = labelled.hint("rebalance", "label") if gather else labelled
-        gathered.drop("segment").write.partitionBy("label").parquet(self.folder / draft)
+        labelled = rows.withColumn("_label", folder_label(F.col("segment")))
+        gathered = labelled.hint("rebalance", "_label") if gather else labelled
+        gathered.drop("segment").write.partitionBy("_label").parquet(self.folder / draft)
         with suppress(ConcurrentChange):
             self.folder.write_json(f"_schemas/{part}.json", rows.drop("segment").schema.jsonValue())
-        labels = {name: name.rpartition("=")[2] for name in self.folder.find(f"{draft}/label=*")}
+        labels = {name: name.rpartition("=")[2] for name in self.folder.find(f"{draft}/_label=*")}
         if any(len(label) > LONGEST_FOLDER_LABEL for label in labels.values()):
-            long_names = labelled.where(is_shortened_label(F.col("label"))).select("label", "segment").distinct()
+            long_names = labelled.where(is_shortened_label(F.col("_label"))).select("_label", "segment").distinct()
             long_names.write.parquet(self.folder / f"{_LONG_NAMES}/{unique_name(part)}")
         self.folder.reveal({name: f"{label}/{part}" for name, label in labels.items()})
 
@@ -93,7 +93,7 @@ class Segments:
         return {names[label]: folder for label, folder in labels.items()}
 
     def _long_names(self) -> DataFrame:
-        reader = self.spark.read.schema("label string, segment string")
+        reader = self.spark.read.schema("_label string, segment string")
         return reader.parquet(self.folder / f"{_LONG_NAMES}/*").distinct().toDF("_label", "_long_name")
 
     def _read(self, schema: StructType | str, names: Sequence[str]) -> DataFrame:

@@ -44,6 +44,11 @@ SERVICE_LOGS = [
     _LOG | {"uid": "refunded", "units": -4, "wait_ms": -(2**31), "ts": utc("2024-02-12 20:00")},
     _LOG | {"sid": "long" * 9, "uid": "u", "ret": 0, "appid": "汉字" * 3, "stime": "2024-02-30 10:00:00"},
     _LOG | {"sid": "s1", "uid": "u", "ret": 0, "rec_result": f"ab{GRIN * 60}", "stime": "2024-02-29 23:59:59x"},
+    _LOG | {"uid": "\N{BYTE ORDER MARK}marked", "rec_result": "汉" * 400},
+    *(
+        _LOG | {"sid": f"phrase{number}", "rec_result": text, "sub": "dictate", "ret": 7001}
+        for number, text in enumerate(["研究龖龘", "研究，龖 龘", "研究，，龖龘", "龖龘 研究 研究", "研究 研究龖龘", "dictate 7001"])
+    ),
     _LOG | {"sid": "s2", "stat": {"b": None, "a": -(2**31), "B": 1}, "caller": {}, "upload_waits": [-(2**31)]},
     _LOG | {"uid": 'q"\\\t', "rec_result": "one\r\ntwo\tthree", "ret_list": " 1,+2,,-3,2147483648,0x1,\t,4\n,007"},
     _LOG | {"rec_result": "HTTP://A.test/x/../y, http://a.test/y tel:123 http://a.test:x/ http://a.test/y."},
@@ -139,6 +144,8 @@ INJECT_LINES = [
     *({"line": f"{url}\tk=1"} for url in URLS),
     {"line": "http://odd.test/frames\tk=1\tk=2\t=empty\tbare\tParse_Class=x\tparse_class=links\ta=b=c"},
     {"line": "\tparse_class=links"},
+    {"line": "http://odd.test/space #before-the-fragment"},
+    *[{"line": "\N{BYTE ORDER MARK}marked"}] * 2,
 ]
 
 _STATE = {"status": 1, "fetch_time": NOW, "modified_time": 0, "fetch_interval": 1, "retries": 0, "score": 0.5}
