@@ -53,8 +53,10 @@ def stored_lists(folder: str) -> list[list[str]]:
     return [[row["url"] for row in listed] for _, listed in lists]
 
 
-def snapshot_files(crawl_table):
-    return [file for file in data_files(crawl_table.folder.path) if "/snapshot-" in str(file)]
+def closed_entries_ever_written(crawl_table) -> list[str]:
+    files = (file for file in data_files(crawl_table.folder.path) if "/snapshot-" in str(file))
+    rows = (row for file in files for row in pq.read_table(file).to_pylist())
+    return sorted(row["url"].rpartition("/")[2] for row in rows if row["status"] != Status.UNFETCHED)
 
 
 def no_outcomes(spark):
@@ -188,7 +190,8 @@ def test_a_crawl_that_is_stopped_twice_ends_like_one_that_is_not(spark, crawl_ta
     final = crawl_table.read().select("url", "status", "retries").join(crawl.crawl_history(segments), "url")
     expected = {"": (2, 0, 0, 1), "a": (2, 0, 1, 2), "b": (2, 0, 2, 3), "missing": (3, 3, 1, 4)}
     assert_rows(final, [(f"http://site.test/{path}", *state) for path, state in expected.items()])
-    assert sum(pq.read_table(file)["status"].to_pylist().count(2) for file in snapshot_files(crawl_table)) == 3
+    # A closed entry is written only by its own round, and that of page a was run twice.
+    assert closed_entries_ever_written(crawl_table) == ["", "a", "a", "b", "missing"]
 
 
 def test_audit_logs_are_appended_and_errors_are_explained(spark, responses, tmp_path):
