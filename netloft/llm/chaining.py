@@ -59,7 +59,7 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> Iterator[lis
     A chain scores its anchors' lengths, less ``gap_cost`` for each word between them in either text. That cost
     splits into a part for either end, so the best predecessor is a prefix maximum: n log n in all.
     """
-    ordered = sorted(anchors, key=lambda anchor: (anchor.x, -anchor.y))
+    ordered = sorted(anchors, key=lambda anchor: (anchor.x, -anchor.y, anchor.length))
     columns = sorted({anchor.y for anchor in ordered})
     tree, scores, predecessors = _PrefixMaxima(len(columns)), [], []
     for number, (x, y, length) in enumerate(ordered):
@@ -85,8 +85,14 @@ def align_chain(
 ) -> list[Alignment]:
     """Grow alignments outwards from a chain's anchors, and bridge short gaps while the identity allows.
 
-    Where ``one`` repeats itself, an anchor leads back into what ``other`` has used up, and starts afresh.
+    Where ``one`` repeats itself, an anchor leads back into what ``other`` has used up, and starts afresh. Such a
+    fresh start takes in its whole anchor, even if the alignment before it holds a part of that.
     """
+
+    def grown_back(ahead: Alignment, room_x: int, room_y: int) -> Alignment:
+        back_x, back_y, edits = _extend(one, other, ahead.x - 1, ahead.y - 1, -1, room_x, room_y, min_identity)
+        return ahead._replace(x=ahead.x - back_x, y=ahead.y - back_y, edits=ahead.edits + edits)
+
     found: list[Alignment] = []
     for anchor in chain:
         last = found[-1] if found else Alignment(0, 0, 0, 0, 0)
@@ -95,22 +101,22 @@ def align_chain(
         if covered >= anchor.length or x >= len(one) or y >= len(other):
             continue
         advances = y >= last.y_end
-        back_x, back_y, back_edits = _extend(one, other, x - 1, y - 1, -1, x - last.x_end, y - advances * last.y_end)
-        on_x, on_y, on_edits = _extend(one, other, x, y, 1, len(one) - x, len(other) - y)
-        grown = Alignment(x - back_x, y - back_y, x + on_x, y + on_y, back_edits + on_edits)
+        on_x, on_y, edits = _extend(one, other, x, y, 1, len(one) - x, len(other) - y, min_identity)
+        ahead = Alignment(x, y, x + on_x, y + on_y, edits)
+        grown = grown_back(ahead, x - last.x_end, y - advances * last.y_end)
         gap = max(grown.x - last.x_end, grown.y - last.y_end)
         bridged = Alignment(last.x, last.y, grown.x_end, grown.y_end, last.edits + gap + grown.edits)
         if found and advances and gap <= max_gap and bridged.identity >= min_identity:
             found[-1] = bridged
         else:
-            found.append(grown)
+            found.append(grown_back(ahead, covered, y) if covered else grown)
     return found
 
 
 def _extend(
-    one: Sequence[int], other: Sequence[int], x: int, y: int, direction: int, room_x: int, room_y: int
+    one: Sequence[int], other: Sequence[int], x: int, y: int, direction: int, room_x: int, room_y: int, identity: float
 ) -> tuple[int, int, int]:
-    """The best-scoring run of words from a point on: how many of either text, and with how many edits.
+    """The best-scoring run from a point on that keeps the ``identity``: its words in either text, and its edits.
 
     For each number of edits, a front holds how far every diagonal gets. Diagonals that fall too far behind the
     best score are given up.
@@ -123,7 +129,7 @@ def _extend(
             while i < room_x and j < room_y and one[x + direction * i] == other[y + direction * j]:
                 i, j = i + 1, j + 1
             score = (i + j) / 2 - _EDIT_COST * edits
-            if score > best_score:
+            if score > best_score and i - edits >= identity * i:
                 best_score, best = score, (i, j, edits)
             if score >= best_score - _GIVE_UP:
                 for next_i, next_j in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):

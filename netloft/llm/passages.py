@@ -1,46 +1,29 @@
 """Substring deduplication by collinear chaining: passages that repeat across documents, exactly or with edits.
 
-Documents are reduced to seeds, the minimizers of their word k-mers. Every seed is joined to its first occurrence
-in the corpus, so a passage in a million documents makes a million matches rather than all pairs. A document's
-matches are chained, the words around each chain are fetched from both documents, and these are aligned. The price
-is that a passage is missed if all its seeds occur first in documents that each hold too little of it.
+Seeds of word k-mers match a document with earlier ones. Its matches are chained, the words around each chain are
+fetched from both documents, and these are aligned.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netloft.llm.batches import (
-    SLICE_BYTES,
-    Columns,
-    as_columns,
-    map_batches,
-    map_groups,
-    map_texts,
-    run_bounds,
-    text_slices,
-)
+from netloft.llm.batches import SLICE_BYTES, Columns, as_columns, map_batches, map_groups, run_bounds, text_slices
 from netloft.llm.chaining import Anchor, align_chain, collinear_chains
+from netloft.llm.seeds import PassageRule, anchors_by_document, seed_matches
 from netloft.llm.spans import rewrite_documents
 from netloft.llm.tables import texts_of
 from netloft.llm.words import Words
 from netloft.operators.joins import lookup_side
-from netloft.session import settle
-
-# Within its batch, a seed occurs alone, first of several, or after that first one.
-_ALONE, _LEADS, _FOLLOWS = range(3)
 
-_SEEDS = "seed long, doc_id long, place int, length int, role byte"
 _SIDES = "doc_id long, chain int, side int, holder long, anchors array<array<int>>, start int, end int"
 _EXCERPTS = "doc_id long, chain int, side int, holder long, anchors array<array<int>>, origin long, text binary"
 _PASSAGES = (
@@ -49,35 +32,20 @@ _PASSAGES = (
 )
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """A passage has ``min_words`` words, and at least the share ``min_identity`` of them needs no edit.
-
-    Of any ``window`` consecutive runs of ``seed_words`` words, one is a seed. So texts that agree in
-    ``seed_words + window - 1`` words in a row are sure to share one. An alignment may skip ``max_gap`` words.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 12
-    gap_cost: float = 0.1
-    max_gap: int = 20
-
-
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row for each passage that also occurs in a document with a smaller id.
 
     It runs from ``start`` to ``end`` in ``doc_id`` and from ``first_start`` to ``first_end`` in ``first_doc_id``,
     in code points with exclusive ends, and has ``n_words`` and ``identity``. Passages of a document may overlap,
-    but none lies within another. White space and the case of A-Z don't matter.
+    but none lies within another. White space and the case of A-Z don't matter. A run of ``min_words`` words that an
+    earlier document has too lies within passages, but for at most ``window - 1`` words at either end.
 
     Texts of any length are read whole. Null, empty and short texts have no passages, nor has an empty table. Repeats
     within one document don't count, and so neither do repeated rows. Of several earlier documents the first is named.
     """
     texts = texts_of(docs)
-    matches = _first_occurrences(map_texts(texts, lambda batch: _seeds(batch, rule), _SEEDS))
-    sides = map_groups(matches, ["doc_id"], ["place"], lambda batch, _: _chain_sides(batch, rule), _SIDES)
+    matches = seed_matches(texts, rule)
+    sides = map_groups(matches, ["doc_id"], ["place"], lambda *group: _chain_sides(*group, rule), _SIDES)
     # A much-copied document travels once per task that asks for it, with a list no longer than that task's output.
     request = F.struct("doc_id", "chain", "side", "anchors", "start", "end")
     asked = sides.withColumn("task", F.spark_partition_id()).groupBy("holder", "task")
@@ -91,86 +59,13 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rewrite_documents(docs, passages, "")
 
 
-def _seeds(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
-    words = Words(batch["text"])
-    fits = (words.remaining() >= rule.seed_words + rule.window - 1) & (
-        words.counts[words.owners] >= rule.min_words * rule.min_identity
-    )
-    starts = np.flatnonzero(fits)
-    if not len(starts):
-        return {}
-    grams = words.gram_hashes(rule.seed_words).view(np.int64)
-    windows, portions = sliding_window_view(grams, rule.window), np.array_split(starts, len(starts) // 10_000 + 1)
-    chosen = np.concatenate([some + windows[some].argmin(axis=1) for some in portions])
-    # A word that is repeated on and on gives the same seed many times. It counts once, and apart if it is a passage.
-    runs, steady = run_bounds(words.owners[chosen], grams[chosen]), run_bounds(words.owners, grams)
-    lasts = steady[np.searchsorted(steady, chosen[runs[1:] - 1], "right")] - 1
-    chosen = steady[np.searchsorted(steady, chosen[runs[:-1]], "right") - 1]
-    lengths = lasts - chosen + rule.seed_words
-    seeds = grams[chosen] ^ (lengths >= rule.min_words)
-    ids = batch["doc_id"].to_numpy()[words.owners[chosen]]
-    order = np.lexsort((ids, seeds))
-    equals = run_bounds(seeds[order])
-    roles = np.full(len(seeds), _FOLLOWS, np.int8)
-    roles[order[equals[:-1]]] = np.where(np.diff(equals) > 1, _LEADS, _ALONE)
-    return {"seed": seeds, "doc_id": ids, "place": words.places[chosen], "length": lengths, "role": roles}
-
-
-def _first_occurrences(seeds: DataFrame) -> DataFrame:
-    """Match seeds with their first occurrence, if that is in another document.
-
-    Only one occurrence per batch meets the others in a window. Its followers are spread out and learn the answer
-    from a join, whose hot keys Spark splits.
-    """
-    follows = F.col("role") == _FOLLOWS
-    together = Window.partitionBy("seed", "spread").orderBy("doc_id", "place").rowsBetween(Window.unboundedPreceding, 0)
-    first = F.first(F.struct("doc_id", "place", "length")).over(together)
-    met = seeds.withColumn("spread", F.when(follows, F.col("doc_id"))).withColumn("first", first).drop("spread")
-    later = F.col("doc_id") != F.col("first.doc_id")
-    notable = settle(met.where(later | (F.col("role") != _ALONE)))
-    answers = lookup_side(notable.where(F.col("role") == _LEADS).select("seed", "first").distinct())
-    told = notable.where(follows).drop("first").join(answers, "seed")
-    return (
-        notable.where(~follows)
-        .unionByName(told)
-        .where(later)
-        .select(
-            "doc_id",
-            "place",
-            F.col("first.doc_id").alias("partner"),
-            F.col("first.place").alias("partner_place"),
-            F.least("length", "first.length").alias("length"),
-        )
-    )
+def _chain_sides(batch: pa.RecordBatch, bounds: np.ndarray, rule: PassageRule) -> Columns:
+    """For both sides of each chain, the words to fetch and where its anchors lie among them.
 
-
-def _anchors_by_document(batch: pa.RecordBatch, rule: PassageRule) -> dict[int, dict[int, list[Anchor]]]:
-    """Anchors by document and partner. Seeds that follow each other on one diagonal make one anchor.
-
-    Matches with nothing else nearby, such as a common line gives, cover too few words to be part of a passage.
+    A chain within better ones is passed over, unless one of its anchors is a passage by itself.
     """
-
-    def runs(apart: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bounds = run_bounds(np.cumsum(apart), *keys)
-        return bounds, np.maximum.reduceat(x + length, bounds[:-1]) - x[bounds[:-1]]
-
-    rows = np.stack([column.to_numpy() for column in batch.columns])
-    doc, x, partner, y, length = rows
-    bounds, spans = runs(x - np.roll(x + length, 1) > rule.min_words, doc)
-    rows = rows[:, np.repeat(spans >= min(2 * rule.seed_words, rule.min_words - 2 * rule.window), np.diff(bounds))]
-    doc, x, partner, y, length = rows
-    doc, x, partner, y, length = rows = rows[:, np.lexsort((x, y - x, partner, doc))]
-    bounds, spans = runs(x - np.roll(x, 1) > rule.window, doc, partner, y - x)
-    anchors = defaultdict(lambda: defaultdict(list))
-    for (doc_id, x, partner_id, y, _), span in zip(rows[:, bounds[:-1]].T.tolist(), spans.tolist()):
-        anchors[doc_id][partner_id].append(Anchor(x, y, span))
-    return anchors
-
-
-def _chain_sides(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """For both sides of each chain, the words to fetch and where its anchors lie among them."""
     sides = []
-    for doc_id, by_partner in _anchors_by_document(batch, rule).items():
+    for doc_id, by_partner in anchors_by_document(batch, bounds, rule).items():
         chains = []
         for partner, anchors in by_partner.items():
             for chain in collinear_chains(anchors, rule.gap_cost):
@@ -178,13 +73,14 @@ def _chain_sides(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
                 cuts = [0, *(at for at, gap in enumerate(gaps, 1) if gap >= rule.min_words), len(chain)]
                 chains += [(partner, chain[start:end]) for start, end in pairwise(cuts)]
         chains.sort(key=lambda it: (-sum(anchor.length for anchor in it[1]), it))
-        claimed = np.zeros(max(chain[-1].x + chain[-1].length for _, chain in chains), bool)
+        claimed = np.zeros(max(anchor.x + anchor.length for _, chain in chains for anchor in chain), bool)
         for number, (partner, chain) in enumerate(chains):
             xs, ys, lengths = zip(*chain)
-            if not (stretch := claimed[xs[0] : xs[-1] + lengths[-1]]).all():
+            stretch = claimed[xs[0] : max(map(add, xs, lengths))]
+            if max(lengths) >= rule.min_words or not stretch.all():
                 stretch[:] = True
                 for side, (holder, places) in enumerate([(doc_id, xs), (partner, ys)]):
-                    start, end = max(places[0] - rule.min_words, 0), places[-1] + lengths[-1] + rule.min_words
+                    start, end = max(places[0] - rule.min_words, 0), max(map(add, places, lengths)) + rule.min_words
                     anchors = [[place - start, length] for place, length in zip(places, lengths)]
                     sides.append((doc_id, number, side, holder, anchors, start, end))
     return as_columns(_SIDES, sides)

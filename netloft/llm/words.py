@@ -74,6 +74,14 @@ class Words:
             grams[:-step] += words[step:] * (remaining[:-step] > step)
         return scramble(grams)
 
+    def gram_hashes_at(self, firsts: np.ndarray, size: int) -> np.ndarray:
+        """``gram_hashes(size)[firsts]`` at the cost of those alone, where their texts have so many words left."""
+        words = self.hashes()
+        grams = words[firsts]
+        for step in range(1, size):
+            grams = grams * _ODD_MULTIPLIER + words[firsts + step]
+        return scramble(grams)
+
     def character_offsets(self, texts: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of code points that each of ``texts`` has before the matching position in ``data``."""
         continuations = np.flatnonzero(self.marks(bytes(range(0x80, 0xC0))))

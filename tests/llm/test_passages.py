@@ -26,6 +26,22 @@ def unique(label: str, count: int) -> str:
     return " ".join(f"{label}語{number}" for number in range(count))
 
 
+def missed_runs(texts, passages):
+    """By brute force, the repeated runs of fifty words that lie outside passages by more than 11 words at an end."""
+    spans, holders, missed = defaultdict(list), {}, []
+    for doc_id, start, end, *_ in passages:
+        spans[doc_id].append(range(start, end))
+    for doc_id, text in sorted(texts.items()):
+        found = list(re.finditer(r"\S+", text or ""))
+        spelled = [word[0] for word in found]
+        covered = [any(word.start() in span for span in spans[doc_id]) for word in found]
+        for place in range(len(found) - 49):
+            repeated = holders.setdefault(hash(tuple(spelled[place : place + 50])), doc_id) != doc_id
+            if repeated and not all(covered[place + 11 : place + 39]):
+                missed.append((doc_id, place))
+    return missed
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_best_chain_equals_that_of_trying_every_predecessor(seed):
     def gap(a, b):
@@ -47,6 +63,13 @@ def test_an_alignment_counts_the_fewest_edits_and_bridges_a_gap():
     assert found == (0, 1, 100, len(other), edit_distance(one, other[1:]))
 
 
+def test_a_loose_likeness_next_to_an_exact_run_does_not_dilute_it():
+    one = list(range(600))
+    other = [-1 if word >= 50 and word % 7 in (1, 4) else word for word in one]
+    (found,) = align_chain(one, other, [Anchor(0, 0, 50)], max_gap=20, min_identity=0.8)
+    assert found.x == 0 and found.x_end >= 50 and found.identity >= 0.8
+
+
 def test_planted_passages_are_found_to_the_character_and_nothing_else(spark):
     passage, fuzzy = " ".join(words(1, 60)), words(2, 90)
     edited = " ".join([*fuzzy[:25], "changed", *fuzzy[26:50], "added", *fuzzy[50:70], *fuzzy[71:]])
@@ -77,6 +100,33 @@ def test_a_copy_that_stutters_is_removed_whole(spark):
     assert not remove_passages(docs, repeated_passages(docs)).where("doc_id = 2").first().text.strip()
 
 
+def test_a_passage_is_found_although_earlier_documents_hold_all_its_parts(spark):
+    passage = words(1, 60)
+    texts = {start: " ".join(passage[start : start + 49]) for start in range(12)}
+    texts |= {n: f"{unique(f'a{n}', 30)} {' '.join(passage)} {unique(f'b{n}', 30)}" for n in (20, 21)}
+    found = repeated_passages(documents(spark, texts).repartition(3))
+    assert_rows(found.select("doc_id", "first_doc_id", "n_words"), [(21, 20, 60)])
+
+
+def test_no_repeat_is_missed_in_patchworks_of_few_sources(spark):
+    chance = random.Random(5)
+    monotonous = [words(3, 7) * 30, words(4, 23) * 9, chance.choices("abc", k=300), ["o"] * 200]
+    sources = [words(1, 400), words(2, 150), *monotonous]
+
+    def patch() -> str:
+        source = chance.choice(sources)
+        start = chance.randrange(len(source) - 20)
+        return " ".join(source[start : start + chance.choice([20, 35, 45, 49, 50, 52, 65, 130])])
+
+    texts = {
+        number: " ".join(f"{patch()} {unique(f'{number}-{n}', chance.choice([0, 1, 30]))}" for n in range(4))
+        for number in range(150)
+    }
+    found = rows_of(repeated_passages(documents(spark, texts).repartition(7)))
+    assert missed_runs(texts, found) == []
+    assert_rows(repeated_passages(documents(spark, texts).coalesce(1)), found)
+
+
 def test_a_passage_in_thousands_of_documents_gives_one_row_for_each(spark):
     texts = {number: f"{unique(str(number), 5)} {prose(1, 55)}" for number in range(3000)}
     found = repeated_passages(documents(spark, texts).repartition(5))
@@ -89,16 +139,9 @@ def test_tables_without_passages(spark, texts):
 
 
 def test_copied_passages_cover_every_repeat_of_fifty_words_and_are_alike(spark, corpus):
-    texts, spans, holders = stored_texts(corpus), defaultdict(list), {}
-    for doc_id, start, end, first, low, high, n_words, _ in rows_of(queries.copied_passages(spark, corpus)):
-        spans[doc_id].append(range(start, end))
+    texts, found = stored_texts(corpus), rows_of(queries.copied_passages(spark, corpus))
+    for doc_id, start, end, first, low, high, n_words, _ in found:
         one, other = texts[doc_id][start:end].lower().split(), texts[first][low:high].lower().split()
         assert first < doc_id and len(one) == n_words >= 50
         assert n_words > 150 or edit_distance(one, other) <= 0.2 * max(len(one), len(other))
-    for doc_id, text in sorted(texts.items()):
-        found = list(re.finditer(r"\S+", text or ""))
-        spelled = [word[0] for word in found]
-        for place in range(len(found) - 49):
-            run = tuple(spelled[place : place + 50])
-            if holders.setdefault(hash(run), doc_id) != doc_id and len(set(run)) > 10:
-                assert any(found[place + 25].start() in span for span in spans[doc_id])
+    assert missed_runs(texts, found) == []
