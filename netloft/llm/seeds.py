@@ -33,6 +33,7 @@ _DIAGONAL, _WHOLE_RUN, _DOUBTFUL = range(3)
 _PLACE_BITS = 32
 
 _SEEDS = "seed long, doc_id long, place int, length int, role byte"
+_RUNS = f"{_SEEDS}, places array<int>"
 _MATCHES = "doc_id long, place int, partner long, partner_place int, length int, kind byte"
 _MATCH_COLUMNS = ("doc_id", "place", "partner", "partner_place", "length")
 
@@ -68,8 +69,8 @@ def seed_matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     sparse = settle(map_groups(met, ["doc_id"], ["place"], lambda *group: _condense(*group, rule), _MATCHES))
     doubtful = F.col("kind") == _DOUBTFUL
     doubts = sparse.where(doubtful).groupBy("doc_id").agg(F.collect_list(F.struct("place", "length")).alias("doubts"))
-    runs = map_texts(texts.join(decision_side(doubts), "doc_id"), lambda batch: _whole_runs(batch, rule), _SEEDS)
-    whole = _first_occurrences(runs, rule.min_words).where("doc_id != partner")
+    runs = map_texts(texts.join(decision_side(doubts), "doc_id"), lambda batch: _whole_runs(batch, rule), _RUNS)
+    whole = _first_occurrences(runs, rule.min_words).where("doc_id != partner").withColumn("place", F.explode("places"))
     return sparse.where(~doubtful).union(whole.select(*_MATCH_COLUMNS, F.lit(_WHOLE_RUN).cast("byte")))
 
 
@@ -115,12 +116,17 @@ def _minimizers(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
 
 
 def _whole_runs(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """A seed for each distinct run at a text's ``doubts``, with all of these ``places`` at which it starts."""
     words, doubts = Words(batch["text"]), batch["doubts"].flatten()
     rows, places = pc.list_parent_indices(batch["doubts"]).to_numpy(), doubts.field("place").to_numpy()
     counts = np.clip(words.counts[rows] - rule.min_words + 1 - places, 0, doubts.field("length").to_numpy())
-    chosen = ranges(words.bounds[rows] + places, counts)
+    chosen = np.sort(ranges(words.bounds[rows] + places, counts))
     seeds = words.gram_hashes_at(chosen, rule.min_words).view(np.int64)
-    return _with_roles(batch, words, chosen, seeds, np.full(len(chosen), rule.min_words))
+    order = np.argsort(seeds, kind="stable")
+    equals = run_bounds(seeds[order], words.owners[chosen[order]])
+    firsts = order[equals[:-1]]
+    distinct = _with_roles(batch, words, chosen[firsts], seeds[firsts], np.full(len(firsts), rule.min_words))
+    return distinct | {"places": pa.ListArray.from_arrays(equals, words.places[chosen[order]].astype(np.int32))}
 
 
 def _with_roles(
@@ -148,19 +154,13 @@ def _first_occurrences(seeds: DataFrame, seed_words: int) -> DataFrame:
     notable = settle(met.where(repeats | (F.col("role") != _ALONE)))
     answers = lookup_side(notable.where(F.col("role") == _LEADS).select("seed", "first").distinct())
     told = notable.where(follows).drop("first").join(answers, "seed")
-    return (
-        notable.where(~follows)
-        .unionByName(told)
-        .where(repeats)
-        .select(
-            "doc_id",
-            "place",
-            F.col("first.doc_id").alias("partner"),
-            F.col("first.place").alias("partner_place"),
-            F.least("length", "first.length").alias("length"),
-            F.col("length").alias("own_length"),
-        )
-    )
+    match = {
+        "partner": F.col("first.doc_id"),
+        "partner_place": F.col("first.place"),
+        "own_length": F.col("length"),
+        "length": F.least("length", "first.length"),
+    }
+    return notable.where(~follows).unionByName(told).where(repeats).withColumns(match).drop("seed", "role", "first")
 
 
 def _condense(matches: pa.RecordBatch, bounds: np.ndarray, rule: PassageRule) -> Columns:
