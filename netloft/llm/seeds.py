@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,8 +104,8 @@ def _minimizers(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     if not len(starts):
         return {}
     grams = words.gram_hashes(rule.seed_words).view(np.int64)
-    windows, portions = sliding_window_view(grams, rule.window), np.array_split(starts, len(starts) // 10_000 + 1)
-    chosen = np.concatenate([some + windows[some].argmin(axis=1) for some in portions])
+    chosen = _least_in_windows(grams, rule.window)[starts]
+    chosen = chosen[run_bounds(chosen)[:-1]]
     # A word that is repeated on and on gives the same seed many times. It counts once, and apart if it is a passage.
     runs, steady = run_bounds(words.owners[chosen], grams[chosen]), run_bounds(words.owners, grams)
     lasts = steady[np.searchsorted(steady, chosen[runs[1:] - 1], "right")] - 1
@@ -115,6 +114,14 @@ def _minimizers(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     return _with_roles(batch, words, chosen, grams[chosen] ^ (lengths >= rule.min_words), lengths)
 
 
+def _least_in_windows(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For the window from each hash on, the index of the first that is least in its upper half."""
+    least, width = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes)), 1
+    while step := min(width, window - width):
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least & (1 << _PLACE_BITS) - 1
+
+
 def _whole_runs(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     """A seed for each distinct run at a text's ``doubts``, with all of these ``places`` at which it starts."""
     words, doubts = Words(batch["text"]), batch["doubts"].flatten()
