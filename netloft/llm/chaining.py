@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 _EDIT_COST = 3
 _GIVE_UP = 12
+# Just low enough that an edit pays if one word after it matches.
+_LOOSE_EDIT_COST = 1.9
 
 
 class Anchor(NamedTuple):
@@ -113,6 +115,66 @@ def align_chain(
     return found
 
 
+def common_words(one: Sequence[int], other: Sequence[int]) -> int:
+    """The most words that any alignment can leave unedited, with a row of the table as the bits of a number."""
+    places: dict[int, int] = {}
+    for place, word in enumerate(other):
+        places[word] = places.get(word, 0) | 1 << place
+    row = full = (1 << len(other)) - 1
+    for mask in filter(None, map(places.get, one)):
+        matched = row & mask
+        row = (row + matched) | (row - matched)
+    return len(other) - (row & full).bit_count()
+
+
+def widen(one: Sequence[int], other: Sequence[int], core: Alignment, words: int, identity: float) -> Alignment | None:
+    """The best-scoring alignment around ``core`` that has so many ``words`` and the ``identity``, if there is one.
+
+    Both ends are weighed together, so edits may crowd at one end as long as the whole makes up for them. A core
+    that is too short by itself takes in the whole of such an end.
+    """
+    x, y, x_end, y_end, edits = core
+    cost = _EDIT_COST if x_end - x >= words else _LOOSE_EDIT_COST
+    patience = (cost - 1) * (1 - identity) * words / identity
+    backs = _reaches(one, other, x - 1, y - 1, -1, cost, patience)
+    aheads = _reaches(one, other, x_end, y_end, 1, cost, patience)
+    best_score, best = -math.inf, None
+    for back_score, back_x, back_y, back_edits in backs:
+        for on_score, on_x, on_y, on_edits in aheads:
+            if back_score + on_score <= best_score:
+                break
+            wider = Alignment(x - back_x, y - back_y, x_end + on_x, y_end + on_y, edits + back_edits + on_edits)
+            if wider.x_end - wider.x >= words and wider.identity >= identity:
+                best_score, best = back_score + on_score, wider
+    return best
+
+
+def _reaches(
+    one: Sequence[int], other: Sequence[int], x: int, y: int, direction: int, cost: float, patience: float
+) -> list[tuple[float, int, int, int]]:
+    """For each number of edits, the furthest run that ends in a match: score, words in either text, and edits.
+
+    The best come first. Diagonals that fall more than ``patience`` behind the best score are given up.
+    """
+    room_x, room_y = (len(one) - x, len(other) - y) if direction > 0 else (x + 1, y + 1)
+    best_score, found, front, edits = 0.0, {0: (0.0, 0, 0, 0)}, {0: 0}, 0
+    while front:
+        following: dict[int, int] = {}
+        for diagonal, start in front.items():
+            i, j = start, start - diagonal
+            while i < room_x and j < room_y and one[x + direction * i] == other[y + direction * j]:
+                i, j = i + 1, j + 1
+            score = (i + j) / 2 - cost * edits
+            if i > start and (edits not in found or score > found[edits][0]):
+                best_score, found[edits] = max(best_score, score), (score, i, j, edits)
+            if score >= best_score - patience:
+                for next_i, next_j in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
+                    if next_i <= room_x and next_j <= room_y and following.get(next_i - next_j, -1) < next_i:
+                        following[next_i - next_j] = next_i
+        front, edits = following, edits + 1
+    return sorted(found.values(), reverse=True)
+
+
 def _extend(
     one: Sequence[int], other: Sequence[int], x: int, y: int, direction: int, room_x: int, room_y: int, identity: float
 ) -> tuple[int, int, int]:

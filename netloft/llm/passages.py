@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netloft.llm.batches import SLICE_BYTES, Columns, as_columns, map_batches, map_groups, run_bounds, text_slices
-from netloft.llm.chaining import Anchor, align_chain, collinear_chains
+from netloft.llm.chaining import Alignment, Anchor, align_chain, collinear_chains, common_words, widen
 from netloft.llm.seeds import PassageRule, anchors_by_document, seed_matches
 from netloft.llm.spans import rewrite_documents
 from netloft.llm.tables import texts_of
@@ -38,7 +38,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     It runs from ``start`` to ``end`` in ``doc_id`` and from ``first_start`` to ``first_end`` in ``first_doc_id``,
     in code points with exclusive ends, and has ``n_words`` and ``identity``. Passages of a document may overlap,
     but none lies within another. White space and the case of A-Z don't matter. A run of ``min_words`` words that an
-    earlier document has too lies within passages, but for at most ``window - 1`` words at either end.
+    earlier document has too lies within passages. An edited passage always shares a seed with its source.
 
     Texts of any length are read whole. Null, empty and short texts have no passages, nor has an empty table. Repeats
     within one document don't count, and so neither do repeated rows. Of several earlier documents the first is named.
@@ -62,7 +62,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 def _chain_sides(batch: pa.RecordBatch, bounds: np.ndarray, rule: PassageRule) -> Columns:
     """For both sides of each chain, the words to fetch and where its anchors lie among them.
 
-    A chain within better ones is passed over, unless one of its anchors is a passage by itself.
+    A chain within exact passages is passed over, unless one of its anchors is a passage by itself.
     """
     sides = []
     for doc_id, by_partner in anchors_by_document(batch, bounds, rule).items():
@@ -78,7 +78,8 @@ def _chain_sides(batch: pa.RecordBatch, bounds: np.ndarray, rule: PassageRule) -
             xs, ys, lengths = zip(*chain)
             stretch = claimed[xs[0] : max(map(add, xs, lengths))]
             if max(lengths) >= rule.min_words or not stretch.all():
-                stretch[:] = True
+                for x, _, length in chain:
+                    claimed[x : x + length] |= length >= rule.min_words
                 for side, (holder, places) in enumerate([(doc_id, xs), (partner, ys)]):
                     start, end = max(places[0] - rule.min_words, 0), max(map(add, places, lengths)) + rule.min_words
                     anchors = [[place - start, length] for place, length in zip(places, lengths)]
@@ -106,6 +107,17 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             }
 
 
+def _passages_along(one: list[int], other: list[int], chain: list[Anchor], rule: PassageRule) -> Iterator[Alignment]:
+    # Most short chains are chance matches, which counting rules out faster than aligning.
+    if len(one) < 4 * rule.min_words and common_words(one, other) < int(rule.min_words * rule.min_identity):
+        return
+    last = Alignment(0, 0, 0, 0, 0)
+    for core in align_chain(one, other, chain, rule.max_gap, rule.min_identity):
+        known = last.x <= core.x and core.x_end <= last.x_end
+        if not known and (passage := widen(one, other, core, rule.min_words, rule.min_identity)):
+            yield (last := passage)
+
+
 def _aligned(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     words, anchors = Words(batch["text"]), batch["anchors"].to_pylist()
     hashes, bounds = words.hashes().tolist(), words.bounds.tolist()
@@ -114,10 +126,9 @@ def _aligned(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     for row in np.flatnonzero(sides[:-1] < sides[1:]).tolist():
         one, other = hashes[bounds[row] : bounds[row + 1]], hashes[bounds[row + 1] : bounds[row + 2]]
         chain = [Anchor(x, y, length) for (x, length), (y, _) in zip(anchors[row], anchors[row + 1])]
-        for alignment in align_chain(one, other, chain, rule.max_gap, rule.min_identity):
-            if alignment.x_end - alignment.x >= rule.min_words and alignment.identity >= rule.min_identity:
-                found.append((row, *alignment))
-                identities.append(alignment.identity)
+        for alignment in _passages_along(one, other, chain, rule):
+            found.append((row, *alignment))
+            identities.append(alignment.identity)
     if not found:
         return {}
 

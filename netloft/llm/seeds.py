@@ -1,13 +1,14 @@
 """The seeds of repeated passages, joined into anchors between a document and earlier ones.
 
 Every seed is joined to its first occurrence in the corpus, so a passage in a million documents makes a million
-matches rather than all pairs. The first seeds are the minimizers of word k-mers. These may all lead to documents
-that hold only a part of a passage. So wherever a stretch has no minimizer of its own, each run of a passage's least
-length is a seed as well, and its first occurrence holds all of it.
+matches rather than all pairs. The first seeds are all word k-mers. These may all lead to documents that hold only a
+part of a passage. So wherever a stretch has no k-mer of its own, each run of a passage's least length is a seed as
+well, and its first occurrence holds all of it.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -26,10 +27,11 @@ from netloft.session import settle
 
 # Within its batch, a seed occurs alone, first of several, or after that first one.
 _ALONE, _LEADS, _FOLLOWS = range(3)
-# A row stands for minimizers on one diagonal, for a whole run, or for places at which whole runs are to be seeds.
+# A row stands for k-mers on one diagonal, for a whole run, or for places at which whole runs are to be seeds.
 _DIAGONAL, _WHOLE_RUN, _DOUBTFUL = range(3)
 # The documents of a batch are laid on one line, each with room for any place.
 _PLACE_BITS = 32
+_ROUNDING = 1e-9
 
 _SEEDS = "seed long, doc_id long, place int, length int, role byte"
 _RUNS = f"{_SEEDS}, places array<int>"
@@ -41,30 +43,28 @@ _MATCH_COLUMNS = ("doc_id", "place", "partner", "partner_place", "length")
 class PassageRule:
     """A passage has ``min_words`` words, and at least the share ``min_identity`` of them needs no edit.
 
-    Of any ``window`` consecutive runs of ``seed_words`` words, one is a seed. So texts that agree in
-    ``seed_words + window - 1`` words in a row are sure to share one. An alignment may skip ``max_gap`` words.
+    An alignment may skip ``max_gap`` words.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 12
     gap_cost: float = 0.1
     max_gap: int = 20
 
     def __post_init__(self) -> None:
-        if min(self.seed_words, self.window) < 1 or self.seed_words + self.slack > self.min_words:
-            raise ValueError("a passage must be long enough for one window of seeds")
+        if self.min_words < 1 or not 0 < self.min_identity <= 1:
+            raise ValueError("a passage needs at least one word, and an identity above 0 and up to 1")
 
     @property
-    def slack(self) -> int:
-        """The most words that a run can have before its first minimizer, or after its last."""
-        return self.window - 1
+    def seed_words(self) -> int:
+        """So many words in a row are unedited somewhere in every passage, however its edits are spread."""
+        edits = (1 - self.min_identity) * self.min_words
+        return max(math.ceil((self.min_words - edits) / (edits + 1) - _ROUNDING), 1)
 
 
 def seed_matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """So many words, ``length``, from ``place`` in ``doc_id`` and from ``partner_place`` in an earlier ``partner``."""
-    met = _first_occurrences(map_texts(texts, lambda batch: _minimizers(batch, rule), _SEEDS), rule.seed_words)
+    met = _first_occurrences(map_texts(texts, lambda batch: _kmers(batch, rule), _SEEDS), rule.seed_words)
     sparse = settle(map_groups(met, ["doc_id"], ["place"], lambda *group: _condense(*group, rule), _MATCHES))
     doubtful = F.col("kind") == _DOUBTFUL
     doubts = sparse.where(doubtful).groupBy("doc_id").agg(F.collect_list(F.struct("place", "length")).alias("doubts"))
@@ -83,8 +83,8 @@ def anchors_by_document(
     rows, at = _laid_out(matches, bounds)
     whole, ends = matches["kind"].to_numpy() == _WHOLE_RUN, at + rows[-1]
     long = ~whole & (rows[-1] >= rule.min_words)
-    reach = np.maximum.accumulate(np.concatenate([[0], ends[long] + rule.slack]))
-    needed = np.flatnonzero(whole & (ends > reach[np.searchsorted(at[long] - rule.slack, at, "right")]))
+    reach = np.maximum.accumulate(np.concatenate([[0], ends[long]]))
+    needed = np.flatnonzero(whole & (ends > reach[np.searchsorted(at[long], at, "right")]))
     in_a_row = run_bounds(at[needed] - np.arange(len(needed)))
     kept = ~whole
     for some in (in_a_row[:-1], in_a_row[1:] - 1, rows[1, needed] % rule.min_words == 0):
@@ -95,31 +95,21 @@ def anchors_by_document(
     return anchors
 
 
-def _minimizers(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+def _kmers(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     words = Words(batch["text"])
-    fits = (words.remaining() >= rule.seed_words + rule.slack) & (
-        words.counts[words.owners] >= rule.min_words * rule.min_identity
+    fits = (words.remaining() >= rule.seed_words) & (
+        words.counts[words.owners] >= rule.min_words * rule.min_identity - _ROUNDING
     )
     starts = np.flatnonzero(fits)
     if not len(starts):
         return {}
     grams = words.gram_hashes(rule.seed_words).view(np.int64)
-    chosen = _least_in_windows(grams, rule.window)[starts]
-    chosen = chosen[run_bounds(chosen)[:-1]]
-    # A word that is repeated on and on gives the same seed many times. It counts once, and apart if it is a passage.
-    runs, steady = run_bounds(words.owners[chosen], grams[chosen]), run_bounds(words.owners, grams)
-    lasts = steady[np.searchsorted(steady, chosen[runs[1:] - 1], "right")] - 1
-    chosen = steady[np.searchsorted(steady, chosen[runs[:-1]], "right") - 1]
-    lengths = lasts - chosen + rule.seed_words
-    return _with_roles(batch, words, chosen, grams[chosen] ^ (lengths >= rule.min_words), lengths)
-
-
-def _least_in_windows(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For the window from each hash on, the index of the first that is least in its upper half."""
-    least, width = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes)), 1
-    while step := min(width, window - width):
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    return least & (1 << _PLACE_BITS) - 1
+    # A word that is repeated on and on gives the same seed many times. It counts once, and again if it is a passage.
+    steady = run_bounds(words.owners[starts], grams[starts])
+    chosen, lengths = starts[steady[:-1]], np.diff(steady) + rule.seed_words - 1
+    long = lengths >= rule.min_words
+    seeds = np.concatenate([grams[chosen], grams[chosen[long]] ^ 1])
+    return _with_roles(batch, words, np.append(chosen, chosen[long]), seeds, np.append(lengths, lengths[long]))
 
 
 def _whole_runs(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
@@ -171,20 +161,12 @@ def _first_occurrences(seeds: DataFrame, seed_words: int) -> DataFrame:
 
 
 def _condense(matches: pa.RecordBatch, bounds: np.ndarray, rule: PassageRule) -> Columns:
-    """Make one row of the minimizers that follow each other on a diagonal, and add the doubtful places.
-
-    Matches with nothing else nearby, such as a common line gives, cover too few words to be part of a passage.
-    """
+    """Make one row of the k-mers that follow each other on a diagonal, and add the doubtful places."""
     rows, at = _laid_out(matches, bounds)
-    _, starts, ends = _stretches(at, at + matches["own_length"].to_numpy(), rule.window - rule.seed_words)
+    starts, ends = _stretches(at, at + matches["own_length"].to_numpy(), 1 - rule.seed_words)
 
-    doc, x, partner, y, length = rows
-    order = np.lexsort((x, y - x, partner, doc))
-    order = order[((partner != doc) | (y != x))[order]]
-    breaks = np.cumsum(np.diff(x[order], prepend=0) > rule.window)
-    firsts = run_bounds(breaks, doc[order], partner[order], (y - x)[order])[:-1]
-    length[order[firsts]] = np.maximum.reduceat((x + length)[order], firsts) - x[order[firsts]]
-    diagonals = np.sort(order[firsts])
+    doc, x, partner, y, _ = rows
+    diagonals, length = _diagonals(rows, (partner != doc) | (y != x)), rows[-1]
 
     long = diagonals[length[diagonals] >= rule.min_words]
     doubts, counts = _doubtful_places(starts, ends, at[long], (at + length)[long], rule)
@@ -192,22 +174,50 @@ def _condense(matches: pa.RecordBatch, bounds: np.ndarray, rule: PassageRule) ->
     doubtful = np.stack([doc[bounds[owners]], places, doc[bounds[owners]], places, counts])
 
     foreign = diagonals[partner[diagonals] != doc[diagonals]]
-    sizes, starts, ends = _stretches(at[foreign], (at + length)[foreign], rule.min_words)
-    foreign = foreign[np.repeat(ends - starts >= min(2 * rule.seed_words, rule.min_words - 2 * rule.window), sizes)]
+    possible = _possible_in_passages(ranges(starts, ends - starts - rule.seed_words + 1), rule)
+    foreign = foreign[np.searchsorted(possible, at[foreign]) < np.searchsorted(possible, (at + length)[foreign])]
     kinds = np.repeat([_DIAGONAL, _DOUBTFUL], [len(foreign), len(doubts)])
     return dict(zip(_MATCH_COLUMNS, np.hstack([rows[:, foreign], doubtful]))) | {"kind": kinds}
 
 
+def _diagonals(rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Of ``chosen`` matches that touch on a diagonal, give the first the length of all; return these first ones."""
+    doc, x, partner, y, length = rows
+    order = np.lexsort((length, x, y - x, partner, doc))
+    order = order[chosen[order]]
+    breaks = np.cumsum(x[order] > np.roll((x + length)[order], 1))
+    firsts = run_bounds(breaks, doc[order], partner[order], (y - x)[order])[:-1]
+    length[order[firsts]] = np.maximum.reduceat((x + length)[order], firsts) - x[order[firsts]]
+    return np.sort(order[firsts])
+
+
+def _possible_in_passages(repeated: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Those of the ordered places of ``repeated`` k-mers that have enough others around to lie in a passage.
+
+    An edit spoils at most k k-mers, so a passage of n words keeps ``density * n - k + 1`` of them, whichever
+    documents they lead to. No k-mer of any passage is left out.
+    """
+    size = rule.seed_words
+    density = 1 - size * (1 - rule.min_identity)
+    fewest = max(math.ceil(density * rule.min_words - size + 1 - _ROUNDING), 1)
+    if len(repeated) < fewest:
+        return repeated[:0]
+    surplus = np.arange(len(repeated)) - density * repeated
+    lowest, highest = np.minimum.accumulate(surplus), np.maximum.accumulate(surplus[::-1])[::-1]
+    gains = highest[fewest - 1 :] - lowest[: len(repeated) - fewest + 1]
+    enough = gains >= (density - 1) * size - _ROUNDING - 4 * np.spacing(float(repeated[-1]))
+    return repeated[np.convolve(enough, np.ones(fewest)) > 0]
+
+
 def _doubtful_places(
     starts: np.ndarray, ends: np.ndarray, long_starts: np.ndarray, long_ends: np.ndarray, rule: PassageRule
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs start that have all their minimizers in one of the stretches, but lie in no long diagonal.
+    """Where runs start that have all their k-mers in one of the stretches, but lie in no long diagonal.
 
     Consecutive places are given by the first and their number.
     """
-    lows = np.maximum(starts - rule.slack, starts >> _PLACE_BITS << _PLACE_BITS)
-    highs = np.maximum(ends + rule.slack - rule.min_words + 1, lows)
-    edges = np.concatenate([lows, long_ends - rule.min_words + 1, highs, long_starts])
+    highs = np.maximum(ends - rule.min_words + 1, starts)
+    edges = np.concatenate([starts, long_ends - rule.min_words + 1, highs, long_starts])
     order = np.argsort(edges, kind="stable")
     inside, counts = np.cumsum(np.where(order < len(edges) // 2, 1, -1))[:-1] > 0, np.diff(edges[order])
     found = inside & (counts > 0)
@@ -220,7 +230,7 @@ def _laid_out(matches: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray,
     return rows, np.repeat(np.arange(len(bounds) - 1) << _PLACE_BITS, np.diff(bounds)) + rows[1]
 
 
-def _stretches(starts: np.ndarray, ends: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join ordered spans that are at most ``gap`` apart: how many make each stretch, and its start and end."""
+def _stretches(starts: np.ndarray, ends: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join ordered spans that are at most ``gap`` apart: the start and end of each stretch."""
     bounds = run_bounds(np.cumsum(starts - np.roll(np.maximum.accumulate(ends), 1) > gap))
-    return np.diff(bounds), starts[bounds[:-1]], np.maximum.reduceat(ends, bounds[:-1])
+    return starts[bounds[:-1]], np.maximum.reduceat(ends, bounds[:-1])

@@ -94,6 +94,19 @@ def test_planted_passages_are_found_to_the_character_and_nothing_else(spark):
     assert dict(rows_of(cleaned.select("doc_id", "text"))) == expected
 
 
+def test_passages_are_found_however_closely_their_edits_follow_each_other(spark):
+    # The passages and their changed words are made up for the test.
+    changes = [range(4, 56, 5), range(4, 60, 8), range(5, 60, 10), range(3, 48, 4), range(1, 17, 2)] * 4
+    texts = {}
+    for number, changed in enumerate(changes):
+        passage = words(number, 60)
+        edited = " ".join("changed" if place in changed else word for place, word in enumerate(passage))
+        texts[number] = f"{unique(f'a{number}', 30)} {' '.join(passage)} {unique(f'b{number}', 30)}"
+        texts[100 + number] = f"{unique(f'c{number}', 30)} {edited} {unique(f'd{number}', 30)}"
+    found = repeated_passages(documents(spark, texts)).select("doc_id", "first_doc_id", "n_words")
+    assert_rows(found, [(100 + number, number, 60) for number in range(len(changes))])
+
+
 def test_a_copy_that_stutters_is_removed_whole(spark):
     opening, middle, ending = prose(1, 66), prose(2, 330), prose(3, 66)
     docs = documents(spark, {1: f"{opening} {middle} {ending}", 2: " ".join([opening, *[middle] * 4, ending])})
