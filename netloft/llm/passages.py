@@ -38,7 +38,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     It runs from ``start`` to ``end`` in ``doc_id`` and from ``first_start`` to ``first_end`` in ``first_doc_id``,
     in code points with exclusive ends, and has ``n_words`` and ``identity``. Passages of a document may overlap,
     but none lies within another. White space and the case of A-Z don't matter. A run of ``min_words`` words that an
-    earlier document has too lies within passages. An edited passage always shares a seed with its source.
+    earlier document has too lies within passages. An edited passage always shares a seed with its source. It can
+    be missed if each k-mer and each pair of k-mers that they share occurs first in some text unlike them.
 
     Texts of any length are read whole. Null, empty and short texts have no passages, nor has an empty table. Repeats
     within one document don't count, and so neither do repeated rows. Of several earlier documents the first is named.

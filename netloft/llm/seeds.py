@@ -3,7 +3,8 @@
 Every seed is joined to its first occurrence in the corpus, so a passage in a million documents makes a million
 matches rather than all pairs. The first seeds are all word k-mers. These may all lead to documents that hold only a
 part of a passage. So wherever a stretch has no k-mer of its own, each run of a passage's least length is a seed as
-well, and its first occurrence holds all of it.
+well, and its first occurrence holds all of it. For edited copies, so is each ordered pair of repeated k-mers that lie
+about a passage apart, whatever stands between them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,15 @@ from pyspark.sql import functions as F
 from netloft.llm.batches import Columns, map_groups, map_texts, ranges, run_bounds
 from netloft.llm.chaining import Anchor
 from netloft.llm.tables import decision_side
-from netloft.llm.words import Words
+from netloft.llm.words import Words, scramble
 from netloft.operators.joins import lookup_side
 from netloft.session import settle
 
 # Within its batch, a seed occurs alone, first of several, or after that first one.
 _ALONE, _LEADS, _FOLLOWS = range(3)
-# A row stands for k-mers on one diagonal, for a whole run, or for places at which whole runs are to be seeds.
-_DIAGONAL, _WHOLE_RUN, _DOUBTFUL = range(3)
+# A row stands for k-mers on one diagonal, for a whole run, for places at which whole runs are to be seeds, for a
+# pair of k-mers as a seed, or for one k-mer of a matched pair.
+_DIAGONAL, _WHOLE_RUN, _DOUBTFUL, _PAIR, _PAIRED = range(5)
 # The documents of a batch are laid on one line, each with room for any place.
 _PLACE_BITS = 32
 _ROUNDING = 1e-9
@@ -36,6 +39,7 @@ _ROUNDING = 1e-9
 _SEEDS = "seed long, doc_id long, place int, length int, role byte"
 _RUNS = f"{_SEEDS}, places array<int>"
 _MATCHES = "doc_id long, place int, partner long, partner_place int, length int, kind byte"
+_CONDENSED = f"{_MATCHES}, seed long, role byte"
 _MATCH_COLUMNS = ("doc_id", "place", "partner", "partner_place", "length")
 
 
@@ -65,12 +69,20 @@ class PassageRule:
 def seed_matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """So many words, ``length``, from ``place`` in ``doc_id`` and from ``partner_place`` in an earlier ``partner``."""
     met = _first_occurrences(map_texts(texts, lambda batch: _kmers(batch, rule), _SEEDS), rule.seed_words)
-    sparse = settle(map_groups(met, ["doc_id"], ["place"], lambda *group: _condense(*group, rule), _MATCHES))
+    met = met.drop("partner_length")
+    sparse = settle(map_groups(met, ["doc_id"], ["place"], lambda *group: _condense(*group, rule), _CONDENSED))
     doubtful = F.col("kind") == _DOUBTFUL
     doubts = sparse.where(doubtful).groupBy("doc_id").agg(F.collect_list(F.struct("place", "length")).alias("doubts"))
     runs = map_texts(texts.join(decision_side(doubts), "doc_id"), lambda batch: _whole_runs(batch, rule), _RUNS)
     whole = _first_occurrences(runs, rule.min_words).where("doc_id != partner").withColumn("place", F.explode("places"))
-    return sparse.where(~doubtful).union(whole.select(*_MATCH_COLUMNS, F.lit(_WHOLE_RUN).cast("byte")))
+    pairs = sparse.where(F.col("kind") == _PAIR).select("seed", "doc_id", "place", "length", "role")
+    kinds = {
+        _DIAGONAL: sparse.where(F.col("kind") == _DIAGONAL),
+        _WHOLE_RUN: whole,
+        _PAIRED: _both_kmers(_first_occurrences(pairs, rule.min_words).where("doc_id != partner"), rule.seed_words),
+    }
+    marked = (rows.select(*_MATCH_COLUMNS, F.lit(kind).cast("byte").alias("kind")) for kind, rows in kinds.items())
+    return reduce(lambda one, other: one.union(other), marked)
 
 
 def anchors_by_document(
@@ -81,12 +93,12 @@ def anchors_by_document(
     Whole runs count only where no long diagonal accounts for them, and only as many as it takes to cover their words.
     """
     rows, at = _laid_out(matches, bounds)
-    whole, ends = matches["kind"].to_numpy() == _WHOLE_RUN, at + rows[-1]
-    long = ~whole & (rows[-1] >= rule.min_words)
+    whole, kept = matches["kind"].to_numpy() == _WHOLE_RUN, np.zeros(len(at), bool)
+    kept[_diagonals(rows, ~whole)] = True
+    long, ends = kept & (rows[-1] >= rule.min_words), at + rows[-1]
     reach = np.maximum.accumulate(np.concatenate([[0], ends[long]]))
     needed = np.flatnonzero(whole & (ends > reach[np.searchsorted(at[long], at, "right")]))
     in_a_row = run_bounds(at[needed] - np.arange(len(needed)))
-    kept = ~whole
     for some in (in_a_row[:-1], in_a_row[1:] - 1, rows[1, needed] % rule.min_words == 0):
         kept[needed[some]] = True
     anchors = defaultdict(lambda: defaultdict(list))
@@ -130,11 +142,15 @@ def _with_roles(
     batch: pa.RecordBatch, words: Words, chosen: np.ndarray, seeds: np.ndarray, lengths: np.ndarray
 ) -> Columns:
     ids = batch["doc_id"].to_numpy()[words.owners[chosen]]
+    return {"seed": seeds, "doc_id": ids, "place": words.places[chosen], "length": lengths, "role": _roles(seeds, ids)}
+
+
+def _roles(seeds: np.ndarray, ids: np.ndarray) -> np.ndarray:
     order = np.lexsort((ids, seeds))
     equals = run_bounds(seeds[order])
     roles = np.full(len(seeds), _FOLLOWS, np.int8)
     roles[order[equals[:-1]]] = np.where(np.diff(equals) > 1, _LEADS, _ALONE)
-    return {"seed": seeds, "doc_id": ids, "place": words.places[chosen], "length": lengths, "role": roles}
+    return roles
 
 
 def _first_occurrences(seeds: DataFrame, seed_words: int) -> DataFrame:
@@ -155,13 +171,25 @@ def _first_occurrences(seeds: DataFrame, seed_words: int) -> DataFrame:
         "partner": F.col("first.doc_id"),
         "partner_place": F.col("first.place"),
         "own_length": F.col("length"),
+        "partner_length": F.col("first.length"),
         "length": F.least("length", "first.length"),
     }
     return notable.where(~follows).unionByName(told).where(repeats).withColumns(match).drop("seed", "role", "first")
 
 
+def _both_kmers(pairs: DataFrame, size: int) -> DataFrame:
+    """The matches of the opening and the closing k-mer of matched pairs."""
+    sides = pairs.withColumn("closing", F.explode(F.lit([0, 1])))
+    kmers = {
+        "place": F.expr(f"place + closing * (own_length - {size})"),
+        "partner_place": F.expr(f"partner_place + closing * (partner_length - {size})"),
+        "length": F.lit(size),
+    }
+    return sides.withColumns(kmers)
+
+
 def _condense(matches: pa.RecordBatch, bounds: np.ndarray, rule: PassageRule) -> Columns:
-    """Make one row of the k-mers that follow each other on a diagonal, and add the doubtful places."""
+    """Make one row of the k-mers that follow each other on a diagonal, and add doubtful places and pairs."""
     rows, at = _laid_out(matches, bounds)
     starts, ends = _stretches(at, at + matches["own_length"].to_numpy(), 1 - rule.seed_words)
 
@@ -176,8 +204,37 @@ def _condense(matches: pa.RecordBatch, bounds: np.ndarray, rule: PassageRule) ->
     foreign = diagonals[partner[diagonals] != doc[diagonals]]
     possible = _possible_in_passages(ranges(starts, ends - starts - rule.seed_words + 1), rule)
     foreign = foreign[np.searchsorted(possible, at[foreign]) < np.searchsorted(possible, (at + length)[foreign])]
-    kinds = np.repeat([_DIAGONAL, _DOUBTFUL], [len(foreign), len(doubts)])
-    return dict(zip(_MATCH_COLUMNS, np.hstack([rows[:, foreign], doubtful]))) | {"kind": kinds}
+
+    exact = long[partner[long] != doc[long]]
+    reach = np.maximum.accumulate(np.concatenate([[0], (at + length)[exact]]))
+    found = at + rule.seed_words <= reach[np.searchsorted(at[exact], at, "right")]
+    opening, closing = _pairs(rows, at, np.flatnonzero(np.isin(at, possible)), found, rule)
+    # A k-mer is known by its first occurrence.
+    names = scramble(scramble(partner.astype(np.uint64)) + y.astype(np.uint64))
+    seeds = (scramble(names[opening] + np.uint64(1)) + names[closing]).view(np.int64)
+    pairs = np.vstack([rows[:-1, opening], x[closing] - x[opening] + rule.seed_words])
+
+    kinds = np.repeat([_DIAGONAL, _DOUBTFUL, _PAIR], [len(foreign), len(doubts), len(seeds)])
+    before = (len(kinds) - len(seeds), 0)
+    marks = {"kind": kinds, "seed": np.pad(seeds, before), "role": np.pad(_roles(seeds, doc[opening]), before)}
+    return dict(zip(_MATCH_COLUMNS, np.hstack([rows[:, foreign], doubtful, pairs]))) | marks
+
+
+def _pairs(
+    rows: np.ndarray, at: np.ndarray, chosen: np.ndarray, found: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ``chosen`` k-mers that span a passage, or are shorter by as many words as it may have edits.
+
+    A pair tells nothing new if both k-mers are ``found`` in exact passages, or lead to one stretch of one document.
+    """
+    _, x, partner, y, _ = rows
+    farthest, edits = rule.min_words - rule.seed_words, int((1 - rule.min_identity) * rule.min_words + _ROUNDING)
+    lows = np.searchsorted(at[chosen], at[chosen] + max(farthest - edits, 1))
+    counts = np.searchsorted(at[chosen], at[chosen] + farthest, "right") - lows
+    opening, closing = np.repeat(chosen, counts), chosen[ranges(lows, counts)]
+    together = (partner[opening] == partner[closing]) & (np.abs((y - x)[opening] - (y - x)[closing]) <= edits)
+    telling = ~together & ~(found[opening] & found[closing])
+    return opening[telling], closing[telling]
 
 
 def _diagonals(rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:

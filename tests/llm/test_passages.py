@@ -121,6 +121,18 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_parts(spark)
     assert_rows(found.select("doc_id", "first_doc_id", "n_words"), [(21, 20, 60)])
 
 
+def test_an_edited_passage_is_found_although_earlier_documents_hold_all_its_parts(spark):
+    # The passages and their edits are made up for the test.
+    texts, expected = {}, []
+    for number, middle in enumerate([["changed"], [], ["three", "new", "words"]]):
+        passage, first = words(number, 60), 10 * number
+        edited = [*passage[:30], *middle, *passage[31:]]
+        texts |= dict(enumerate(map(" ".join, [passage[:40], passage[20:], passage, edited]), first))
+        expected.append((first + 3, first + 2, len(edited)))
+    found = repeated_passages(documents(spark, texts).repartition(3))
+    assert_rows(found.select("doc_id", "first_doc_id", "n_words"), expected)
+
+
 def test_no_repeat_is_missed_in_patchworks_of_few_sources(spark):
     chance = random.Random(5)
     monotonous = [words(3, 7) * 30, words(4, 23) * 9, chance.choices("abc", k=300), ["o"] * 200]
