@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from netloft.llm.batches import ranges
-from netloft.llm.vantage_tree import TreeSearch, arrange
+from netloft.llm.vantage_tree import arrange, probed_search
 from netloft.session import settle
 
 _TREES = "dims int, shard long, place long, vec_id long, vector array<double>, radius double"
@@ -63,7 +63,7 @@ class VantageIndex:
 
         ``score`` is the inner product of the original vectors in double precision, and ties go to the smaller id.
         With ``relaxation`` 1 the result is exact; larger factors prune more. Queries visit every shard in blocks
-        of about ``block_rows``.
+        of about ``block_rows``, and each visit lowers the factor as far as its recall on probe queries demands.
         """
         if not (1 <= relaxation and 1 <= count <= self.spare_copies):
             raise ValueError(f"relaxation must be at least 1, and count from 1 to {self.spare_copies}")
@@ -75,7 +75,7 @@ class VantageIndex:
                 return _FOUND.empty_table()
             tree, block = tree.sort_by("place"), _once_per_id(block)
             ids, radii, query_ids = tree["vec_id"].to_numpy(), tree["radius"].to_numpy(), block["vec_id"].to_numpy()
-            found = TreeSearch(ids, _matrix(tree), radii, query_ids, _matrix(block), count).run(relaxation)
+            found = probed_search(ids, _matrix(tree), radii, query_ids, _matrix(block), count, relaxation)
             return pa.table(list(found), _FOUND)
 
         cell = ["dims", "shard", "block"]

@@ -16,6 +16,9 @@ _COSINE_ERROR = 1e-11
 _DISTANCE_ERROR = 1e-6
 _PENDING_PAIRS = 1 << 20
 _PRODUCT_CELLS = 1 << 20
+# Probes must do well above a recall of 0.9, because the other queries may do worse.
+_PROBES = 64
+_PROBE_RECALL = 0.98
 
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
@@ -128,3 +131,32 @@ class TreeSearch:
         kept = order[np.arange(len(order)) - np.searchsorted(queries, queries) < self._count]
         self._pairs, self._cosines, self._pending = [pairs[:, kept]], [cosines[kept]], 0
         return scores[kept]
+
+
+def probed_search(
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    radii: np.ndarray,
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    count: int,
+    relaxation: float,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``TreeSearch.run``, with ``relaxation`` lowered until probe queries find their exact neighbours, or else to 1.
+
+    What a factor loses depends on the shard. One long vector crowds all others around the pole, far from every
+    query, and then even a small factor prunes nearly everything.
+    """
+
+    def search(chosen: np.ndarray | slice, factor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return TreeSearch(ids, vectors, radii, query_ids[chosen], queries[chosen], count).run(factor)
+
+    def probed(factor: float) -> set[tuple[int, int]]:
+        return set(zip(*search(np.arange(_PROBES) * len(queries) // _PROBES, factor)[:2]))
+
+    if relaxation > 1 and len(queries) > _PROBES:
+        exact = probed(1)
+        for factor in (1 + (relaxation - 1) / part for part in (1, 2, 4)):
+            if len(exact & probed(factor)) >= _PROBE_RECALL * len(exact):
+                return search(slice(None), factor)
+    return search(slice(None), 1)

@@ -55,6 +55,19 @@ def test_larger_factors_prune_more():
     assert relaxed_work < 0.7 * exact_work < 0.7 * 0.5 * 100 * 4000 and len(exact & relaxed) >= 0.8 * len(exact)
 
 
+@pytest.mark.parametrize("norm", [2, 10, 1000])
+def test_a_few_long_vectors_do_not_spoil_the_default_search(spark, norm):
+    points = np.random.default_rng(3).normal(size=(8000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[1:4] *= norm
+    scores = points[::40] @ points.T
+    scores[np.arange(200), np.arange(0, 8000, 40)] = -np.inf
+    exact = {(40 * row, vec_id) for row, best in enumerate(np.argsort(-scores)[:, :20].tolist()) for vec_id in best}
+    vectors = vector_table(spark, enumerate(points.tolist()))
+    found = VantageIndex.build(vectors).search(vectors.where("vec_id % 40 = 0"), count=20)
+    assert len(exact & set(rows_of(found.select("query_id", "vec_id")))) >= 0.9 * len(exact)
+
+
 def test_empty_tables(spark):
     nothing = vector_table(spark, [])
     found = VantageIndex.build(nothing).search(vector_table(spark, [(1, [1.0])]), 3)
