@@ -7,6 +7,11 @@ block ahead of or behind its weight.
 
 With weights as whole shares of a period, the schedule repeats every period. One period is worked out, and every
 block finds its slot by a join to it; no step follows the corpus in sequence.
+
+Choosing for a slot takes a look at every lane, so the lightest of very many sources share a lane that has the sum of
+their weights. Its turns are dealt down a binary tree, by a Pfair schedule of two sides at every fork. Such a source
+keeps its own weight and blocks. It can be off by its part of the lane in blocks, plus half its part of each side that
+holds it: under one block among like weights, and never over one block and half a block per fork.
 """
 
 from __future__ import annotations
@@ -21,23 +26,30 @@ from pyspark.sql import functions as F
 
 from netloft.functions.evaluation import bind
 from netloft.operators.joins import lookup_side
-from netloft.session import settle
+from netloft.operators.ordering import number_rows
+from netloft.session import settle, settle_measured
 
 _RESOLUTION = 10_000
+_FINE_RESOLUTION = 10**15
+_LANES = 256
 _STRETCH = 100
 _BUCKET_ROWS = 2000
+# Products of shares and slots overflow a long.
+_WIDE = "decimal(38,0)"
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Relative ``weights`` of named sources; all others, the null source among them, share the weight ``other``.
 
+    They count as one source, unless ``others`` is a table with a ``weight`` for each ``source`` of them.
     ``budget`` is the size of the mix. Without it, the mix ends when the first source with a weight runs out.
     """
 
     weights: Mapping[str, float]
     other: float = 0.0
     budget: float | None = None
+    others: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if not all(0 <= weight < math.inf for weight in (*self.weights.values(), self.other)):
@@ -59,24 +71,33 @@ def tempered_mixture(sizes: DataFrame, temperature: float = 2.0, least: float =
     """Weights that grow as ``size ** (1 / temperature)``, which tames large sources without repeating small ones.
 
     The mix is as long as the smallest source allows, but holds ``least`` of the corpus in any case: a source
-    too small for that is weighted so as to be used up exactly. The ``named`` largest sources get their own weight.
+    too small for that is weighted so as to be used up exactly. Every source gets its own weight: the ``named``
+    largest in ``weights``, and the rest in the table ``others``.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("size"))
-    largest = totals.where(F.col("source").isNotNull()).orderBy(F.desc("size"), "source").limit(named)
-    supply = dict(largest.collect())
-    corpus = sizes.agg(F.sum("size")).first()[0] or 0
-    if rest := corpus - sum(supply.values()):
-        supply[None] = rest
-    appetite = {source: size ** (1 / temperature) for source, size in supply.items()}
-    scarcest_first = sorted(supply, key=lambda source: supply[source] / appetite[source])
-    hunger = sum(appetite.values())
-    budget = max([least * corpus, *(supply[source] / appetite[source] * hunger for source in scarcest_first[:1])])
-    amounts, left = {}, budget
-    for source in scarcest_first:
-        amounts[source] = min(supply[source], left * appetite[source] / hunger)
-        left, hunger = left - amounts[source], hunger - appetite[source]
-    other = amounts.pop(None, 0.0)
-    return Mixture(amounts, other, budget)
+    size, appetite = F.col("size"), F.pow("size", 1 / temperature)
+    totals = settle(sizes.groupBy("source").agg(F.sum("size").alias("size")))
+    overall = totals.agg(F.count("*"), F.sum(size), F.sum(appetite), F.min(size / appetite))
+    sources, corpus, hunger, level = overall.first()
+    if not sources:
+        return Mixture({}, budget=0)
+    budget = max(least * corpus, level * hunger)
+    # A source gives level * appetite, or all it has. What the used-up ones lack raises the level for the rest.
+    level, used_up = budget / hunger, 0
+    while True:
+        short = size <= level * appetite
+        count, given, hunger = totals.agg(
+            F.count_if(short), F.sum(F.when(short, size)), F.sum(F.when(~short, appetite))
+        ).first()
+        if count <= used_up or count == sources:
+            break
+        level, used_up = (budget - given) / hunger, count
+    amounts = totals.withColumn("weight", F.least(size, level * appetite))
+    largest = amounts.where(F.col("source").isNotNull()).orderBy(F.desc("size"), "source").limit(named)
+    weights = dict(largest.select("source", "weight").collect())
+    if len(weights) == sources:
+        return Mixture(weights, budget=budget)
+    others = amounts.where(~_is_among(list(weights))).select("source", "weight")
+    return Mixture(weights, others.agg(F.sum("weight")).first()[0], budget, others)
 
 
 def schedule_blocks(sizes: DataFrame, mixture: Mixture, block_size: int = 8192, seed: int = 0) -> DataFrame:
@@ -90,33 +111,29 @@ def schedule_blocks(sizes: DataFrame, mixture: Mixture, block_size: int = 8192,
     its slots unused. Weights of absent sources are ignored. The others are exact if they are shares of at most
     10,000, and are otherwise rounded to such. Equal deadlines go to the source that sorts first. A repeated row
     is scheduled again, and an empty table gives no rows.
+
+    A block in the shared lane has the release and deadline of the turn that it was dealt. Where there is such a lane,
+    many blocks are part full, so ``in_mix`` tells whether a block begins within its source's part of the budget.
     """
-    names = sorted(mixture.weights)
-    # Lane 0 takes the sources that the mixture doesn't name.
-    lane = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0)).cast("int")
-    laned = sizes.withColumn("lane", lane)
-    totals = {row["lane"]: row for row in laned.groupBy("lane").agg(F.count("*"), F.sum("size")).collect()}
-    _, rows, supply = zip(*(totals.get(number, (number, 0, 0)) for number in range(len(names) + 1)))
-    wanted = [mixture.other, *(mixture.weights[name] for name in names)]
-    shares = _whole_shares([weight if count else 0 for weight, count in zip(wanted, rows)])
-    period = sum(shares)
-    pattern = settle(_one_period(sizes.sparkSession, shares))
+    apart = _is_among(list(mixture.weights)) | F.lit(mixture.others is not None)
+    lined = sizes.withColumn("line", F.struct(F.when(apart, F.col("source")).alias("source")))
+    lines, shares, sharing = _laned(_weighted_lines(lined, mixture), max(_LANES, len(mixture.weights) + 1))
 
     def with_slots(blocks: DataFrame) -> DataFrame:
-        shared = blocks.withColumn("share", F.nullif(F.lit(shares)[F.col("lane")], F.lit(0)))
-        # The pattern has a row per slot of one period, however large the corpus.
-        placed = shared.withColumn("nth", F.expr("block % share")).join(F.broadcast(pattern), ["lane", "nth"], "left")
-        return placed.withColumn("slot", F.expr(f"block div share * {period} + phase"))
+        turn = F.coalesce(F.aggregate("forks", F.col("block"), _turn_above), "block") if sharing else F.col("block")
+        return _with_slots(blocks.withColumn("turn", turn).drop("forks", "line", "rows", "supply"), shares)
 
     if mixture.budget is None:
-        first_missing = F.lit([-(-size // block_size) for size in supply]).cast("array<long>")
-        ends = with_slots(sizes.sparkSession.range(1).select(F.posexplode(first_missing).alias("lane", "block")))
-        horizon = ends.agg(F.min("slot")).first()[0] or 0
+        ends = with_slots(lines.withColumn("block", F.expr(f"(supply + {block_size - 1}) div {block_size}")))
+        in_mix = F.col("slot") < (ends.agg(F.min("slot")).first()[0] or 0)
+    elif sharing:
+        in_mix = F.col("block") * block_size < F.col("weight") * mixture.budget * (1 - 1e-12)
     else:
-        horizon = math.ceil(mixture.budget / block_size)
+        in_mix = F.col("slot") < math.ceil(mixture.budget / block_size)
 
     reached = F.expr(f"sequence(before div {block_size}, (before + size - 1) div {block_size})")
-    pieces = with_slots(_lined_up(laned, rows, seed).withColumn("block", F.explode(reached)))
+    queued = _lined_up(lined.join(lines.select("line", "rows"), "line"), seed)
+    pieces = with_slots(queued.join(lines, "line").withColumn("block", F.explode(reached)))
     first = F.greatest("before", F.col("block") * block_size)
     return pieces.select(
         "doc_id",
@@ -125,11 +142,11 @@ def schedule_blocks(sizes: DataFrame, mixture: Mixture, block_size: int = 8192,
         (F.least(F.col("before") + F.col("size"), (F.col("block") + 1) * block_size) - first).alias("length"),
         (first % block_size).alias("offset"),
         "block",
-        F.coalesce(F.col("share") / max(period, 1), F.lit(0.0)).alias("weight"),
-        F.expr(f"block * {period} div share").alias("release"),
-        F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
+        "weight",
+        "release",
+        "deadline",
         "slot",
-        F.coalesce(F.col("slot") < horizon, F.lit(False)).alias("in_mix"),
+        F.coalesce(in_mix, F.lit(False)).alias("in_mix"),
     )
 
 
@@ -141,6 +158,67 @@ def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     return chosen.orderBy("place.slot", "place.offset").select("row.*")
 
 
+def _is_among(names: list[str]) -> Column:
+    return F.coalesce(F.col("source").isin(names), F.lit(False))
+
+
+def _quotient(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def _weighted_lines(lined: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each ``line`` of documents that is cut into blocks, with its ``rows``, its ``supply`` and its ``weight``."""
+    given = [*((name, float(weight)) for name, weight in mixture.weights.items()), (None, float(mixture.other))]
+    names, weights = (F.lit(list(values)) for values in zip(*given))
+    listed = F.arrays_zip(names.cast("array<string>"), weights)
+    wanted = lined.sparkSession.range(0, 1, 1, 1).select(F.inline(listed)).toDF("source", "weight")
+    if mixture.others is not None:
+        wanted = wanted.where(F.col("source").isNotNull()).union(mixture.others.select("source", "weight"))
+    lines = lined.groupBy("line").agg(F.count("*").alias("rows"), F.sum("size").alias("supply"))
+    return lines.join(wanted.select(F.struct("source").alias("line"), "weight"), "line", "left").fillna(0.0, "weight")
+
+
+def _laned(lines: DataFrame, most: int) -> tuple[DataFrame, list[int], bool]:
+    """The lines with their ``lane`` and weights that sum to 1, the lanes' shares, and whether the last is shared.
+
+    The ``most`` heaviest lines have a lane to themselves, and those without weight have none.
+    """
+    weight = F.col("weight")
+    lines, measured = settle_measured(lines, total=F.sum(weight), weighted=F.count_if(weight > 0))
+    total, order = measured["total"] or 1, [weight.desc(), F.col("line")]
+    own = lines.where(weight > 0).orderBy(*order).limit(most).select("line.source", "weight").collect()
+    own.sort(key=lambda line: (line["source"] is not None, line["source"]))
+    sources = F.lit([line["source"] for line in own]).cast("array<string>")
+    position = F.array_position(F.transform(sources, lambda source: F.struct(source.alias("source"))), F.col("line"))
+    laned = lines.withColumn("lane", F.when(position > 0, position - 1).when(weight > 0, len(own)).cast("int"))
+    sharing, rest = measured["weighted"] > len(own), 0.0
+    if sharing:
+        members = laned.where(F.col("lane") == len(own))
+        rest = members.agg(F.sum(weight)).first()[0]
+        forks = _forks(number_rows(members, order, "rank"), measured["weighted"] - len(own), rest)
+        laned = laned.join(forks, "line", "left")
+    shares = _whole_shares([*(line["weight"] for line in own), rest])
+    return lookup_side(laned.withColumn("weight", weight / total)), shares, sharing
+
+
+def _forks(members: DataFrame, count: int, total: float) -> DataFrame:
+    """The ``forks`` above each ``line``, the lowest first: its ``side``, and the shares of that and of ``both``."""
+    share = F.greatest(F.round(F.col("weight") / total * _FINE_RESOLUTION).cast("long"), F.lit(1))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(count.bit_length() - 1)))
+    nodes = members.select("line", "rank", share.alias("share"), levels.alias("level")).withColumns(
+        {"fork": F.expr("shiftright(rank, level + 1)"), "side": F.expr("shiftright(rank, level) % 2")}
+    )
+    sums = nodes.groupBy("level", "fork").agg(F.sum("share").alias("both"), F.expr("sum(share * side) AS second"))
+    own = F.when(F.col("side") == 1, F.col("second")).otherwise(F.col("both") - F.col("second"))
+    forks = F.sort_array(F.collect_list(F.struct("level", "side", own.alias("own"), "both")))
+    return nodes.join(lookup_side(sums), ["level", "fork"]).groupBy("line").agg(forks.alias("forks"))
+
+
+def _turn_above(turn: Column, fork: Column) -> Column:
+    """Which turn of a fork is this turn of one side. Rounding each side's due keeps it within half a block."""
+    return _quotient((2 * turn + 1).cast(_WIDE) * fork["both"] - 1 + fork["side"], 2 * fork["own"])
+
+
 def _whole_shares(weights: Sequence[float]) -> list[int]:
     """Whole numbers in the proportions of ``weights``. No positive weight is rounded to nothing."""
     total = sum(weights) or 1
@@ -151,6 +229,19 @@ def _whole_shares(weights: Sequence[float]) -> list[int]:
     return [max(round(weight / total * _RESOLUTION), int(weight > 0)) for weight in weights]
 
 
+def _with_slots(turns: DataFrame, shares: list[int]) -> DataFrame:
+    """Add the ``release``, ``deadline`` and ``slot`` of each ``turn`` of a ``lane``."""
+    period, pattern = sum(shares), settle(_one_period(turns.sparkSession, shares))
+    shared = turns.withColumn("share", F.get(F.lit(shares), "lane")).withColumn("nth", F.expr("turn % share"))
+    times = {
+        "release": F.expr(f"turn * {period} div share"),
+        "deadline": F.expr(f"((turn + 1) * {period} + share - 1) div share"),
+        "slot": F.expr(f"turn div share * {period} + phase"),
+    }
+    # The pattern has a row per slot of one period, however large the corpus.
+    return shared.join(F.broadcast(pattern), ["lane", "nth"], "left").withColumns(times)
+
+
 def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
     """Earliest deadline first over one period: at which ``phase`` each ``lane`` places its ``nth`` block."""
     period, share_of = sum(shares), F.lit(shares)
@@ -183,20 +274,20 @@ def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.posexplode(order).alias("phase", "it")).select("phase", "it.lane", "it.nth")
 
 
-def _lined_up(laned: DataFrame, rows: Sequence[int], seed: int) -> DataFrame:
-    """Add ``before``, the size of the documents ahead in the same lane.
+def _lined_up(lined: DataFrame, seed: int) -> DataFrame:
+    """The documents with ``before``, the size of those ahead in the same ``line`` of so many ``rows``.
 
-    A lane is dealt into buckets of a few thousand documents. Sums run within a bucket and over the buckets'
+    A line is dealt into buckets of a few thousand documents. Sums run within a bucket and over the buckets'
     totals, so no task sees all documents of a large source.
     """
-    buckets = F.lit([count // _BUCKET_ROWS + 1 for count in rows])[F.col("lane")]
-    drawn = laned.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).withColumn("bucket", F.pmod("draw", buckets))
+    buckets = F.expr(f"rows div {_BUCKET_ROWS} + 1")
+    drawn = lined.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).withColumn("bucket", F.pmod("draw", buckets))
 
     def ahead(window) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    totals = drawn.groupBy("lane", "bucket").agg(F.sum("size").alias("size"))
-    starts = totals.select("lane", "bucket", ahead(Window.partitionBy("lane").orderBy("bucket")).alias("base"))
-    within = ahead(Window.partitionBy("lane", "bucket").orderBy("draw", "doc_id", "source", "size"))
-    summed = drawn.withColumn("within", within).join(lookup_side(starts), ["lane", "bucket"])
-    return summed.withColumn("before", F.col("base") + F.col("within"))
+    totals = drawn.groupBy("line", "bucket").agg(F.sum("size").alias("size"))
+    starts = totals.select("line", "bucket", ahead(Window.partitionBy("line").orderBy("bucket")).alias("base"))
+    within = ahead(Window.partitionBy("line", "bucket").orderBy("draw", "doc_id", "source", "size"))
+    summed = drawn.withColumn("within", within).join(lookup_side(starts), ["line", "bucket"])
+    return summed.select("doc_id", "source", "size", "line", (F.col("base") + F.col("within")).alias("before"))

@@ -59,6 +59,27 @@ def test_tempering_tames_a_large_source_and_is_not_cut_short_by_a_tiny_one(spark
     assert (sorted(uneven.weights), uneven.other, uneven.budget) == (["large", "medium"], 10, pytest.approx(2008))
 
 
+def test_a_thousand_equal_sources_are_all_kept_whole(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "nullif(string(id % 1000), '7') AS source")
+    sizes = measure_documents(docs, F.lit(50))
+    schedule = schedule_blocks(sizes, tempered_mixture(sizes), block_size=100).collect()
+    assert all(row.in_mix and row.weight == pytest.approx(0.001) and row.slot // 1000 == row.block for row in schedule)
+    assert len({row.slot for row in schedule}) == 2000
+
+
+def test_each_of_many_unequal_sources_keeps_its_own_target(spark):
+    supply = {f"s{number}": 20 + number // 4 for number in range(400)}
+    sizes = measure_documents(sourced(spark, [(n, name, "x" * supply[name]) for n, name in enumerate(supply)]))
+    schedule = schedule_blocks(sizes, tempered_mixture(sizes, least=0), block_size=1).collect()
+    kept, hunger = Counter(row.source for row in schedule if row.in_mix), sum(map(math.sqrt, supply.values()))
+    assert kept == {name: math.ceil(math.sqrt(20 * size)) for name, size in supply.items()}
+    assert len({row.slot for row in schedule}) == sum(supply.values())
+    for row in schedule:
+        assert math.isclose(row.weight, math.sqrt(supply[row.source]) / hunger)
+        assert row.release <= row.slot < row.deadline
+        assert row.weight * row.slot - 1 < row.block < row.weight * (row.slot + 1)
+
+
 def test_documents_come_out_in_the_order_of_the_mix(spark):
     docs = sourced(spark, [(number, "ab"[number % 2], "x") for number in range(12)])
     schedule = schedule_blocks(measure_documents(docs), Mixture({"a": 2, "b": 1}), block_size=1)
