@@ -5,10 +5,11 @@ with weight ``w`` is released at slot ``floor(j / w)`` and is due before slot ``
 goes to the released block with the earliest deadline, so after any number of slots each source is less than one
 block ahead of or behind its weight.
 
-With weights as whole shares of a period, the schedule repeats every period. One period is worked out, and every
-block finds its slot by a join to it; no step follows the corpus in sequence.
+The slots are cut into legs that are scheduled side by side. What has been served when a leg begins follows from the
+blocks released shortly before it, so no step follows the corpus in sequence, and yet the slots are those of one pass.
 
-Choosing for a slot takes a look at every lane, so the lightest of very many sources share a lane that has the sum of
+Choosing for a slot takes a look at every lane, and a leg looks back as far as the lightest lane waits for a turn. So
+the lightest of very many sources, and those with under a ten-thousandth of the weight, share a lane with the sum of
 their weights. Its turns are dealt down a binary tree, by a Pfair schedule of two sides at every fork. Such a source
 keeps its own weight and blocks. It can be off by its part of the lane in blocks, plus half its part of each side that
 holds it: under one block among like weights, and never over one block and half a block per fork.
@@ -32,6 +33,7 @@ from netloft.session import settle, settle_measured
 _RESOLUTION = 10_000
 _FINE_RESOLUTION = 10**15
 _LANES = 256
+_LEG_SLOTS = 2000
 _STRETCH = 100
 _BUCKET_ROWS = 2000
 # Products of shares and slots overflow a long.
@@ -108,9 +110,9 @@ def schedule_blocks(sizes: DataFrame, mixture: Mixture, block_size: int = 8192,
     the block's ``release``, ``deadline`` and ``slot``. ``in_mix`` tells whether the slot lies within the budget.
 
     No document is left out: those of a source without weight have no slot, and a source that has run out leaves
-    its slots unused. Weights of absent sources are ignored. The others are exact if they are shares of at most
-    10,000, and are otherwise rounded to such. Equal deadlines go to the source that sorts first. A repeated row
-    is scheduled again, and an empty table gives no rows.
+    its slots unused. Weights of absent sources are ignored. The others hold to 14 decimal places, however long
+    the mix. Equal deadlines go to the source that sorts first. A repeated row is scheduled again, and an empty table
+    gives no rows.
 
     A block in the shared lane has the release and deadline of the turn that it was dealt. Where there is such a lane,
     many blocks are part full, so ``in_mix`` tells whether a block begins within its source's part of the budget.
@@ -181,12 +183,18 @@ def _weighted_lines(lined: DataFrame, mixture: Mixture) -> DataFrame:
 def _laned(lines: DataFrame, most: int) -> tuple[DataFrame, list[int], bool]:
     """The lines with their ``lane`` and weights that sum to 1, the lanes' shares, and whether the last is shared.
 
-    The ``most`` heaviest lines have a lane to themselves, and those without weight have none.
+    The ``most`` heaviest lines have a lane to themselves, unless that leaves a lane too light to look back over.
+    Lines without weight have no lane.
     """
     weight = F.col("weight")
     lines, measured = settle_measured(lines, total=F.sum(weight), weighted=F.count_if(weight > 0))
     total, order = measured["total"] or 1, [weight.desc(), F.col("line")]
     own = lines.where(weight > 0).orderBy(*order).limit(most).select("line.source", "weight").collect()
+    while own:
+        left = total - sum(line["weight"] for line in own) if measured["weighted"] > len(own) else total
+        if min(left, own[-1]["weight"]) * _RESOLUTION >= total * (1 - 1e-9):
+            break
+        own.pop()
     own.sort(key=lambda line: (line["source"] is not None, line["source"]))
     sources = F.lit([line["source"] for line in own]).cast("array<string>")
     position = F.array_position(F.transform(sources, lambda source: F.struct(source.alias("source"))), F.col("line"))
@@ -224,54 +232,79 @@ def _whole_shares(weights: Sequence[float]) -> list[int]:
     total = sum(weights) or 1
     parts = [Fraction(weight / total).limit_denominator(_RESOLUTION) for weight in weights]
     period = math.lcm(*(part.denominator for part in parts))
-    if period <= _RESOLUTION and all(math.isclose(part * total, weight) for part, weight in zip(parts, weights)):
+    exact = all(math.isclose(part * total, weight, rel_tol=1e-14) for part, weight in zip(parts, weights))
+    if period <= _RESOLUTION and exact:
         return [int(part * period) for part in parts]
-    return [max(round(weight / total * _RESOLUTION), int(weight > 0)) for weight in weights]
+    return [max(round(weight / total * _FINE_RESOLUTION), int(weight > 0)) for weight in weights]
 
 
 def _with_slots(turns: DataFrame, shares: list[int]) -> DataFrame:
     """Add the ``release``, ``deadline`` and ``slot`` of each ``turn`` of a ``lane``."""
-    period, pattern = sum(shares), settle(_one_period(turns.sparkSession, shares))
-    shared = turns.withColumn("share", F.get(F.lit(shares), "lane")).withColumn("nth", F.expr("turn % share"))
-    times = {
-        "release": F.expr(f"turn * {period} div share"),
-        "deadline": F.expr(f"((turn + 1) * {period} + share - 1) div share"),
-        "slot": F.expr(f"turn div share * {period} + phase"),
-    }
-    # The pattern has a row per slot of one period, however large the corpus.
-    return shared.join(F.broadcast(pattern), ["lane", "nth"], "left").withColumns(times)
-
-
-def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Earliest deadline first over one period: at which ``phase`` each ``lane`` places its ``nth`` block."""
-    period, share_of = sum(shares), F.lit(shares)
-
-    def progress(served: Column, order: Column) -> Column:
-        return F.struct(served.alias("served"), order.alias("order"))
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def next_block(served: Column, lane: Column) -> Column:
-            released = served * period < (slot + 1) * share_of[lane]
-            deadline = F.ceil((served + 1) * period / share_of[lane])
-            return F.when(released, F.struct(deadline.alias("deadline"), lane.alias("lane"), served.alias("nth")))
+    period, turn, share = max(sum(shares), 1), F.col("turn").cast(_WIDE), F.get(F.lit(shares), "lane")
+    window = {"release": _quotient(turn * period, share), "deadline": _quotient((turn + 1) * period + share - 1, share)}
+    timed = settle(turns.withColumns(window))
+    wait = -(-period // min(filter(None, shares), default=1))
+    length = max(wait, _LEG_SLOTS)
+    legs = timed.select(F.explode(F.expr(f"sequence(release div {length}, (deadline - 1) div {length})")).alias("leg"))
+    # A leg is a tiny row and much work, so the number of partitions isn't left to their size.
+    spread = legs.distinct().repartition(turns.sparkSession.sparkContext.defaultParallelism, "leg")
+    return timed.join(lookup_side(_scheduled_legs(spread, shares, length, wait)), ["lane", "turn"], "left")
+
+
+def _scheduled_legs(legs: DataFrame, shares: list[int], length: int, wait: int) -> DataFrame:
+    """Earliest deadline first over each ``leg`` of ``length`` slots: which ``turn`` of which ``lane`` gets a ``slot``.
+
+    A lane's credit grows by its share in every slot, and a block costs the sum of all shares. A block that may or may
+    not be served when a leg begins was released at most ``wait`` slots before. A run over those slots that leaves out
+    all older blocks serves the right ones of them and some too many, which are those with the latest deadlines.
+    """
+    period, share_of = max(sum(shares), 1), F.lit(shares).cast("array<long>")
+
+    def progress(credits: Column, order: Column) -> Column:
+        return F.struct(credits.alias("credits"), order.alias("order"))
+
+    def block(credit: Column, lane: Column) -> Column:
+        due_in = _quotient(period - credit + share_of[lane] - 1, share_of[lane])
+        return F.struct(due_in.alias("due_in"), lane.alias("lane"), credit.alias("credit"))
+
+    def fill_slot(state: Column, _: Column) -> Column:
+        def next_block(credit: Column, lane: Column) -> Column:
+            return F.when(credit + share_of[lane] > 0, block(credit, lane))
 
         def serve(chosen: Column) -> Column:
-            served = F.transform(state["served"], lambda count, lane: count + (lane == chosen["lane"]).cast("long"))
-            return progress(served, F.array_append(state["order"], chosen))
-
-        return bind(F.array_min(F.transform(state["served"], next_block)), serve)
-
-    def fill_stretch(state: Column, first: Column) -> Column:
-        # Appending copies the array, so blocks are gathered in short stretches first.
-        slots = F.sequence(first, F.least(first + _STRETCH, F.lit(period)) - 1)
-        stretch = F.aggregate(slots, progress(state["served"], no_blocks), fill_slot)
-        return bind(stretch, lambda done: progress(done["served"], F.concat(state["order"], done["order"])))
-
-    no_blocks = F.array().cast("array<struct<deadline:long,lane:int,nth:long>>")
-    beginning = progress(F.lit([0] * len(shares)).cast("array<long>"), no_blocks)
-    firsts = F.lit(list(range(0, period, _STRETCH))).cast("array<int>")
-    order = F.aggregate(firsts, beginning, fill_stretch, lambda state: state["order"])
-    return spark.range(0, 1, 1, 1).select(F.posexplode(order).alias("phase", "it")).select("phase", "it.lane", "it.nth")
+            def charged(credit: Column, lane: Column) -> Column:
+                return credit + share_of[lane] - F.when(lane == chosen["lane"], period).otherwise(0)
+
+            return progress(F.transform(state["credits"], charged), F.array_append(state["order"], chosen))
+
+        return bind(F.array_min(F.transform(state["credits"], next_block)), serve)
+
+    def run(credits: Column, slots: int) -> Column:
+        def fill_stretch(state: Column, size: Column) -> Column:
+            # Appending copies the array, so blocks are gathered in short stretches first.
+            stretch = F.aggregate(F.array_repeat(F.lit(0), size), progress(state["credits"], no_blocks), fill_slot)
+            return bind(stretch, lambda done: progress(done["credits"], F.concat(state["order"], done["order"])))
+
+        no_blocks = F.array().cast("array<struct<due_in:long,lane:int,credit:long>>")
+        sizes = F.lit([min(_STRETCH, slots - done) for done in range(0, slots, _STRETCH)])
+        return F.aggregate(sizes, progress(credits, no_blocks), fill_stretch)
+
+    def without_excess(credits: Column) -> Column:
+        def refunded(lanes: Column) -> Column:
+            return F.transform(credits, lambda it, lane: it + F.array_contains(lanes, lane).cast("long") * period)
+
+        early = F.transform(credits, lambda credit, lane: F.when(credit < 0, block(credit + period, lane)))
+        excess = _quotient(-F.aggregate(credits, F.lit(0).cast("long"), lambda total, it: total + it), period)
+        return bind(F.slice(F.sort_array(early, asc=False)["lane"], 1, excess.cast("int")), refunded)
+
+    first = F.col("leg") * length
+    afresh = F.transform(share_of, lambda share: -F.pmod((wait - first).cast(_WIDE) * share, period).cast("long"))
+    at_first = bind(run(afresh, wait)["credits"], without_excess)
+    opening = F.when(first > 0, at_first).otherwise(F.lit([0] * len(shares)).cast("array<long>"))
+    served = legs.select("leg", F.posexplode(run(opening, length)["order"]).alias("phase", "it"))
+    slot, lane = first + F.col("phase"), F.col("it.lane")
+    turn = _quotient(slot.cast(_WIDE) * share_of[lane] - F.col("it.credit"), period)
+    return served.select(lane, turn.alias("turn"), slot.alias("slot"))
 
 
 def _lined_up(lined: DataFrame, seed: int) -> DataFrame:

@@ -38,6 +38,23 @@ def test_slots_equal_a_sequential_schedule_until_a_source_runs_out(spark):
     assert_rows(schedule.select(F.count("*"), F.count_distinct("doc_id"), F.count_distinct("slot")), [(20_000,) * 3])
 
 
+def test_weights_that_are_no_small_shares_do_not_drift(spark):
+    roots = {f"s{size}": math.sqrt(size) for size in (2, 3, 50, 700, 1100, 13_000, 170_000, 190_000)}
+    total = sum(map(Fraction, roots.values()))
+    weights = {name: Fraction(root) / total for name, root in roots.items()}
+    docs = sourced(spark, [(n, name, "x" * math.ceil(weights[name] * 40_000)) for n, name in enumerate(weights)])
+    mixed = schedule_blocks(measure_documents(docs), Mixture(roots, budget=40_000), block_size=1).where("in_mix")
+    expected = list(earliest_deadline_first(weights, 40_000))
+    assert_rows(mixed.select("slot", "source", "block", "release", "deadline"), expected)
+
+
+def test_a_tiny_weight_is_not_rounded_up(spark):
+    docs = sourced(spark, [(1, "a", "x" * 700), (2, "b", "x" * 300), (3, "tiny", "xxx")])
+    weights = {"a": 0.7, "b": 0.3 - 1e-9, "tiny": 1e-9}
+    for row in schedule_blocks(measure_documents(docs), Mixture(weights), block_size=1).collect():
+        assert weights[row.source] * row.slot - 1 < row.block < weights[row.source] * (row.slot + 1)
+
+
 def test_odd_rows_all_get_a_place_and_blocks_are_full(spark):
     rows = [(1, "a", "x" * 250_050), (2, "a", None), (3, "a", ""), (4, None, "é" * 30), (4, None, "é" * 30)]
     docs = sourced(spark, [*rows, (5, "unlisted", "y" * 70), (6, "muted", "z"), (None, "a", "no id")])
