@@ -40,11 +40,6 @@ HEX_FENCE = "\ufdd0"
 SPAN_ATTRIBUTE = "_span"
 _SPAN = f' {SPAN_ATTRIBUTE}="%09d,%09d">'
 
-# Paths of plain steps, like //div[@class='story']/a/@href, are followed here, with no detour through XML.
-_NAME = "[a-z][a-z0-9-]*"
-_STEP = re.compile(rf"(//?)({_NAME})(?:\[@({_NAME})='([^']*)'\])?")
-PLAIN_PATH = re.compile(rf"(?P<steps>(?:{_STEP.pattern})+)(?P<values>(?P<text>//?)text\(\)|/@(?P<name>{_NAME}))?")
-
 _UNPACKED_AT_ONCE = 2048
 _WINDOW_BITS = {"gzip": 31, "x-gzip": 31, "deflate": -15}
 _VOID_TAGS = set("area base br col embed frame hr img input link meta param source track wbr".split())
@@ -262,30 +257,30 @@ class _Tree:
             parts[first] = head + _SPAN % (offsets[first], offsets[last] - offsets[first])
         return "".join(parts)
 
-    def select(self, path: str) -> list[str]:
-        """The texts or attribute values at a ``PLAIN_PATH``, or else the markup of its first element."""
-        plain, found = PLAIN_PATH.fullmatch(path), [self.document]
-        for axis, tag, name, value in _STEP.findall(plain["steps"]):
-            named = (node for node in self._under(found, axis) if type(node) is _Element and node.tag == tag)
-            found = [node for node in named if not name or _attributes(node.attribute_text).get(name) == value]
-        if plain["text"]:
-            return [node for node in self._under(found, plain["text"]) if type(node) is str]
-        if plain["name"]:
-            return [_attributes(element.attribute_text).get(plain["name"], "") for element in found]
-        return [self.xml(element) for element in found[:1]]
-
-    def _under(self, elements: Sequence[_Element], axis: str) -> list[_Element | str | None]:
-        """The children (/) or descendants (//), each once. Texts with only a stray end tag between are one."""
-        chosen, reached, nodes, last = {element.place for element in elements}, 0, [], None
-        for element in elements:
-            for place in range(max(element.place + 1, reached), element.end):
-                node, parent = self.nodes[place], self.parents[place].place
-                if axis == "//" or parent in chosen:
-                    if type(node) is str:
-                        node, last = nodes.pop() + node if last == (place - 1, parent) else node, (place, parent)
-                    nodes.append(node)
-            reached = max(reached, element.end)
-        return nodes
+    def rows(self) -> list[tuple]:
+        """Each node's place, end, children, tag, attributes, text, and opening and closing markup.
+
+        Texts with only a stray end tag between are one, which the first of them holds.
+        """
+        children, rows = defaultdict(list), []
+        for place, parent in enumerate(self.parents[1:], 1):
+            children[parent.place].append(place)
+        for place, node in enumerate(self.nodes):
+            if type(node) is _Element:
+                attributes = list(_attributes(node.attribute_text).items())
+                tags = node.tags() if place else ("", "")
+                rows.append((place, node.end, children[place], node.tag, attributes, None, *tags))
+            elif node is None:
+                rows.append((place, place + 1, None, None, None, None, "<!---->", ""))
+            else:
+                rest = takewhile(self._continues_text, range(place + 1, len(self.nodes)))
+                text = None if self._continues_text(place) else node + "".join(self.nodes[at] for at in rest)
+                rows.append((place, place + 1, None, None, None, text, _xml_text(node), ""))
+        return rows
+
+    def _continues_text(self, place: int) -> bool:
+        both_texts = type(self.nodes[place - 1]) is type(self.nodes[place]) is str
+        return both_texts and self.parents[place - 1] is self.parents[place]
 
 
 def _known_charset(declaration: str | None) -> str | None:
@@ -303,7 +298,6 @@ class Page:
     content_type: str | None
     max_bytes: int
     default_charset: str
-    paths: Sequence[str] = ()
 
     @cached_property
     def body(self) -> bytes:
@@ -390,5 +384,5 @@ class Page:
         return self._all.xml(self._all.root, spans=True)
 
     @property
-    def selected(self) -> list[list[str]]:
-        return [self._all.select(path) for path in self.paths]
+    def nodes(self) -> list[tuple]:
+        return self._all.rows()

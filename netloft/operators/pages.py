@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -17,7 +18,7 @@ from netloft.functions.http import header_value
 from netloft.functions.maps import map_keeping_last
 from netloft.functions.text import after_first, matches, trim
 from netloft.functions.urls import normalize_url, resolve_url
-from netloft.operators.page_reader import CODECS, HEX_FENCE, PLAIN_PATH, SPAN_ATTRIBUTE, Page
+from netloft.operators.page_reader import CODECS, HEX_FENCE, SPAN_ATTRIBUTE, Page
 
 MAX_PAGE_BYTES = 2_097_152
 
@@ -34,7 +35,10 @@ FINDINGS = {
         "tags:array<struct<tag:string,target:string,start:int,size:int,rel:string,method:string,hollow:boolean>>>"
     ),
     "xml": "string",
-    "selected": "array<array<string>>",
+    "nodes": (
+        "array<struct<place:int,end:int,children:array<int>,tag:string,attributes:map<string,string>,text:string,"
+        "opening:string,closing:string>>"
+    ),
     "title": "string",
     "metas": "array<struct<name:string,http_equiv:string,content:string>>",
     "base": "string",
@@ -44,6 +48,11 @@ LINK_FINDINGS = ("metas", "base", "linking")
 # Pages unpack to many times their size, so a task holds only this many results at once.
 _PAGES_AT_ONCE = 128
 
+# Paths of plain steps, like //div[@class='story']/a/@href, become array expressions, with no detour through XML.
+_NAME = "[a-z][a-z0-9-]*"
+_STEP = re.compile(rf"(//?)({_NAME})(?:\[@({_NAME})='([^']*)'\])?")
+_PLAIN_PATH = re.compile(rf"(?P<steps>(?:{_STEP.pattern})+)(?P<values>(?P<text>//?)text\(\)|/@(?P<name>{_NAME}))?")
+
 
 def fetched(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("code") == 200)
@@ -54,13 +63,11 @@ def read_pages(
     findings: Sequence[str],
     max_bytes: int = MAX_PAGE_BYTES,
     default_charset: str = "utf-8",
-    paths: Sequence[str] = (),
 ) -> DataFrame:
     """Replace ``headers`` and ``content`` by the named ``FINDINGS``, reading each page once.
 
     Bodies are unpacked up to ``max_bytes`` and read leniently as HTML. The charset is the first known one of
     the header's, the meta tag's and the default. Damaged data and bad markup never fail the job.
-    ``selected`` has what lies at each of some plain ``paths``.
     """
     if default_charset not in CODECS or max_bytes < 1:
         raise ValueError(f"the default charset must be one of {', '.join(CODECS)} and the size limit positive")
@@ -76,7 +83,7 @@ def read_pages(
             for start in range(0, len(batch), _PAGES_AT_ONCE):
                 some = batch.slice(start, _PAGES_AT_ONCE)
                 captures = zip(*(column.to_pylist() for column in some.columns[:3]))
-                pages = (Page(*capture, max_bytes, default_charset, paths) for capture in captures)
+                pages = (Page(*capture, max_bytes, default_charset) for capture in captures)
                 rows = [[getattr(page, name) for name in arrow_types] for page in pages]
                 found = map(pa.array, zip(*rows), arrow_types.values())
                 yield pa.record_batch([*some.columns[3:], *found], [*kept_names, *arrow_types])
@@ -201,10 +208,21 @@ class XPathField:
 
     @property
     def is_plain(self) -> bool:
-        """Whether the path is simple enough to be followed while the page is read."""
-        plain = PLAIN_PATH.fullmatch(self.path)
+        """Whether the path is simple enough to be followed over a page's ``nodes``."""
+        plain = _PLAIN_PATH.fullmatch(self.path)
         return plain is not None and bool(plain["values"]) != (self.take == "markup")
 
+    def nodes_in_array(self) -> Column:
+        """The texts or attribute values that a plain path selects from ``nodes``, or its first element's markup."""
+        plain, found = _PLAIN_PATH.fullmatch(self.path), F.array(F.lit(0))
+        for axis, tag, name, value in _STEP.findall(plain["steps"]):
+            found = _named(_under(found, axis), tag, name, value)
+        if plain["text"]:
+            return F.array_compact(F.transform(_under(found, plain["text"]), lambda place: _node(place)["text"]))
+        if plain["name"]:
+            return F.array_compact(F.transform(found, lambda place: _node(place)["attributes"][plain["name"]]))
+        return F.transform(F.slice(found, 1, 1), _markup)
+
     def nodes_in_xml(self) -> Column:
         """What the path selects from a page's ``xml`` finding, by Spark's XPath, which parses it anew."""
         if self.take != "markup":
@@ -222,6 +240,49 @@ class XPathField:
         return F.array_join(values, "\n")
 
 
+def _node(place: Column) -> Column:
+    return F.get("nodes", place)
+
+
+def _named(places: Column, tag: str, name: str, value: str) -> Column:
+    def passes(place: Column) -> Column:
+        tagged = _node(place)["tag"] == tag
+        return tagged & (_node(place)["attributes"][name] == value) if name else tagged
+
+    return F.filter(places, passes)
+
+
+def _under(places: Column, axis: str) -> Column:
+    """The places of the children (/) or descendants (//) of the elements at ordered ``places``, each once, in order."""
+    if axis == "/":
+        return F.sort_array(F.flatten(F.transform(places, lambda place: _node(place)["children"])))
+
+    def inside(starts: Column, ends: Column) -> Column:
+        # With starts and ends each sorted, what is new begins after a start or at the end before, whichever is later.
+        def further(start: Column, number: Column) -> Column:
+            first, end = F.greatest(start + 1, F.get(ends, number - 1)), F.get(ends, number)
+            return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array())
+
+        return F.flatten(F.transform(starts, further))
+
+    def descendants(starts: Column) -> Column:
+        ends = F.sort_array(F.transform(starts, lambda place: _node(place)["end"]))
+        return bind(ends, lambda bound: inside(starts, bound))
+
+    return bind(places, descendants)
+
+
+def _markup(element: Column) -> Column:
+    def tags(place: Column) -> Column:
+        # Before a node opens, all that end there close, the innermost first.
+        node = _node(place)
+        parts = (place, place, node["opening"]), (node["end"], -place, node["closing"])
+        return F.array(*(F.struct(at.alias("at"), turn.alias("turn"), text.alias("text")) for at, turn, text in parts))
+
+    places = F.sequence(element, _node(element)["end"] - 1)
+    return F.array_join(F.sort_array(F.flatten(F.transform(places, tags)))["text"], "")
+
+
 def from_xml_text(text: Column) -> Column:
     """Text from the ``xml`` finding with the characters restored that XML can't hold."""
 
@@ -236,10 +297,9 @@ def extract_fields(responses: DataFrame, fields: Mapping[str, XPathField]) -> Da
 
     All plain paths, made of names with at most a test like ``[@class='story']``, share the one reading of a page.
     """
-    paths = [field.path for field in fields.values() if field.is_plain]
-    findings = ["selected"] if len(paths) == len(fields) else ["selected", "xml"]
+    findings = sorted({"nodes" if field.is_plain else "xml" for field in fields.values()})
     columns = {
-        name: field.value_of(F.col("selected")[paths.index(field.path)] if field.is_plain else field.nodes_in_xml())
+        name: field.value_of(field.nodes_in_array() if field.is_plain else field.nodes_in_xml())
         for name, field in fields.items()
     }
-    return read_pages(responses, findings, paths=paths).withColumns(columns).drop(*findings)
+    return read_pages(responses, findings).withColumns(columns).drop(*findings)

@@ -107,6 +107,14 @@ def test_plain_paths_select_what_xpath_does(spark):
     assert_rows(found, rows_of(expected))
 
 
+def test_paths_are_followed_over_pages_that_were_read_without_knowing_them(spark):
+    content = b"<div><div><p>a</b>b</p></div><p>c<!-- -->d<a href=/x>e</a></p></div><p>f"
+    scanned = read_pages(pages_of(spark, content), ["nodes"])
+    paths = "//div//text()", "//div/p/text()", "//p/a/@href", "//div/div"
+    found = scanned.select(*(XPathField(path).nodes_in_array() for path in paths)).first()
+    assert list(found) == [["ab", "c", "d", "e"], ["ab", "c", "d"], ["/x"], ["<div><p>ab</p></div>"]]
+
+
 def test_an_unclosed_title_ends_at_the_body_whether_or_not_that_is_read():
     head_only, whole = (page("<title>Name <b>bold<body>content") for _ in range(2))
     assert (whole.text, whole.title, head_only.title) == ("Name bold content", "Name bold", "Name bold")
