@@ -2,11 +2,16 @@
 
 import random
 import re
+import time
 from collections import defaultdict
+from contextlib import suppress
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from netloft.llm import queries
+from netloft.llm import packets, queries
 from netloft.llm.chaining import Anchor, align_chain, collinear_chains
 from netloft.llm.passages import remove_passages, repeated_passages
 from tests.llm.texts import documents, prose, stored_texts, words
@@ -42,6 +47,16 @@ def missed_runs(texts, passages):
     return missed
 
 
+def shuffle_files(spark):
+    """The size of each shuffle file that the session has on disk."""
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_best_chain_equals_that_of_trying_every_predecessor(seed):
     def gap(a, b):
@@ -158,6 +173,45 @@ def test_a_passage_in_thousands_of_documents_gives_one_row_for_each(spark):
     assert_rows(found.select("doc_id", "first_doc_id", "n_words"), [(number, 0, 55) for number in range(1, 3000)])
 
 
+def test_packets_keep_any_integers_and_small_ones_take_few_bytes():
+    small = np.stack([np.arange(1000), np.arange(1000) % 7])
+    wide = np.array([[-1, -(2**63), 2**63 - 1, 0], [0, 2**40, 1, 0]])
+    sent = [packets.pack(small, 5), packets.pack(wide, np.array([5, 70_000, 5, 70_001]))]
+    received = {bucket: rows.T.tolist() for bucket, rows in packets.unpack(map(pa.record_batch, sent))}
+    assert received == {5: [*small.T.tolist(), [-1, 0], [2**63 - 1, 1]], 70_000: [[-(2**63), 2**40]], 70_001: [[0, 0]]}
+    assert len(sent[0]["data"][0]) < 3 * 1000
+
+
+def test_the_search_leaves_less_shuffled_data_on_disk_than_the_texts_take(spark):
+    texts, earlier = {number: prose(number % 190, 500) for number in range(200)}, shuffle_files(spark)
+    found = repeated_passages(documents(spark, texts))
+    assert_rows(found.select("doc_id", "first_doc_id", "n_words"), [(190 + n, n, 500) for n in range(10)])
+
+    def left():
+        return sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 3
+    while left() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert left() < sum(map(len, texts.values())) / 10
+
+
+def test_several_passes_find_what_a_single_one_finds(spark, monkeypatch):
+    # The texts, their edits and their far-flung ids are made up for the test.
+    chance, lines = random.Random(2), [words(number, 25) for number in range(8)]
+    texts = {
+        chance.randrange(-(2**63), 2**63): " ".join(
+            word if chance.random() < 0.98 else "changed" for line in chance.choices(lines, k=5) for word in line
+        )
+        for _ in range(25)
+    }
+    at_once = rows_of(repeated_passages(documents(spark, texts).coalesce(1)))
+    assert at_once and missed_runs(texts, at_once) == []
+    monkeypatch.setattr(packets, "_SMALLEST_PASS", 2500)
+    assert_rows(repeated_passages(documents(spark, texts).repartition(3)), at_once)
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}, {n: f"{prose(n, 60)} {prose(99, 13)}" for n in range(20)}])
 def test_tables_without_passages(spark, texts):
     assert repeated_passages(documents(spark, texts)).isEmpty()
