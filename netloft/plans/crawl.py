@@ -251,8 +251,9 @@ def _crawl_round(table: SnapshotTable, segments: Segments, captures: DataFrame,
     if not measured["tried"]:
         return False
     outcomes, links = _outcomes(attempts, "round"), linked_rows(attempts)
-    # Closed entries can't change. They are written once, and later rounds read only their URLs.
-    known = closed_earlier.select("url").union(closed.select("url"))
+    # Closed entries can't change. They are written once, and later rounds read only their URLs. Spark takes one
+    # compressed column of a wide table to be tiny, and without the hint would broadcast them all in every round.
+    known = closed_earlier.select("url").union(closed.select("url")).hint("merge")
     changed = crawl.update_entries(frontier, outcomes, links, now).join(known, "url", "left_anti")
     write_segment = partial(_write_parts, segments, {OUTCOMES: outcomes, LINKS: links}, several=False)
     table.advance(closed.unionByName(changed), is_closed, together_with=[write_segment], round=number)

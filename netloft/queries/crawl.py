@@ -186,7 +186,8 @@ def whole_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, segments = SnapshotTable(spark, work_folder(spark, "crawl-table")), _new_segments(spark)
     seeds, responses = read_table(spark, sf_dir, "inject_lines"), read_table(spark, sf_dir, "http_responses")
     crawl.crawl_to_the_end(table, segments, seeds, responses, NOW)
-    return table.read().select("url", "status", "retries").join(crawl.crawl_history(segments), "url")
+    # Both sides have a row for every URL, so neither is fit to be broadcast.
+    return table.read().select("url", "status", "retries").join(crawl.crawl_history(segments).hint("merge"), "url")
 
 
 def adaptive_recrawl(spark: SparkSession, sf_dir: str) -> DataFrame:

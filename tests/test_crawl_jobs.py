@@ -8,12 +8,13 @@ import pytest
 from netloft.operators.crawl import Selection, Status
 from netloft.operators.parsers import STANDARD_PARSERS, Parser
 from netloft.plans import crawl
+from netloft.queries.crawl import whole_crawl
 from netloft.sources.folders import ConcurrentChange
 from netloft.sources.segments import CONTENT, LINKS, OUTCOMES, Segments
 from netloft.sources.snapshots import SnapshotTable
 from netloft.sources.tables import SCHEMAS
 from tests.odd_rows import NOW
-from tests.support import assert_rows, data_files, failing_at, rows_of, table
+from tests.support import assert_rows, data_files, failing_at, plan_of, rows_of, table
 
 SITE = {"": "<a href=a>A</a><a href=missing>M</a>", "a": "<h1>A</h1><a href=b>B</a><a href=/>home</a>", "b": "end"}
 
@@ -194,6 +195,21 @@ def test_a_crawl_that_is_stopped_twice_ends_like_one_that_is_not(spark, crawl_ta
     assert closed_entries_ever_written(crawl_table) == ["", "a", "a", "b", "missing"]
 
 
+def test_a_crawl_never_broadcasts_its_table(spark, responses, tmp_path, monkeypatch):
+    plans, advance = [], SnapshotTable.advance
+
+    def noting_the_plan(self, rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        advance(self, rows, *arguments, **options)
+
+    monkeypatch.setattr(SnapshotTable, "advance", noting_the_plan)
+    seeds(spark, "http://site.test/b").write.parquet(str(tmp_path / "inject_lines.parquet"))
+    responses.write.parquet(str(tmp_path / "http_responses.parquet"))
+    final = whole_crawl(spark, str(tmp_path))
+    assert_rows(final, [("http://site.test/b", 2, 0, 0, 1)])
+    assert ["Broadcast" in plan for plan in (*plans, plan_of(final))] == [False, False]
+
+
 def test_audit_logs_are_appended_and_errors_are_explained(spark, responses, tmp_path):
     crawl.append_audit_logs(responses, str(tmp_path))
     unanswered = table(spark, SCHEMAS["http_responses"], [{"response_id": 9, "url": "http://down.test/"}])
