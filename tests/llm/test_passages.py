@@ -212,6 +212,25 @@ def test_several_passes_find_what_a_single_one_finds(spark, monkeypatch):
     assert_rows(repeated_passages(documents(spark, texts).repartition(3)), at_once)
 
 
+def test_the_texts_are_shuffled_once_however_many_passes_align_them(spark, monkeypatch):
+    # The texts are made up for the test. Their closing words don't compress and outweigh all else.
+    chance, earlier, written, settle = random.Random(3), shuffle_files(spark), {}, packets.settle
+    texts = {n: f"{prose(n % 2, 300)} {unique(str(n), 60)} {chance.randbytes(50_000).hex()}" for n in range(30)}
+
+    def settle_and_measure(rows):
+        settled = settle(rows)
+        written.update({path: size for path, size in shuffle_files(spark).items() if path not in earlier})
+        return settled
+
+    monkeypatch.setattr(packets, "_SMALLEST_PASS", 2500)
+    # The shuffle files have to stay until they are measured.
+    monkeypatch.setattr(packets, "_SHUFFLE_CLEANUP", "spark.netloft.unused")
+    monkeypatch.setattr(packets, "settle", settle_and_measure)
+    found = repeated_passages(documents(spark, texts))
+    assert_rows(found.select("doc_id", "first_doc_id", "n_words"), [(n, n % 2, 300) for n in range(2, 30)])
+    assert 0 < sum(written.values()) < 1.5 * sum(map(len, texts.values()))
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}, {n: f"{prose(n, 60)} {prose(99, 13)}" for n in range(20)}])
 def test_tables_without_passages(spark, texts):
     assert repeated_passages(documents(spark, texts)).isEmpty()
