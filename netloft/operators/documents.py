@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -108,29 +109,64 @@ class DocumentMapping:
         return latest_per_key(self.versions(records).where("key IS NOT NULL"), ["key"], ["revision"])
 
 
-def build_postings(documents: DataFrame, mapping: DocumentMapping, lexicon: Lexicon) -> DataFrame:
-    """One row per ``field``, ``term`` and document ``key``, with its ``freq`` and all its ``positions``."""
+def build_postings(
+    documents: DataFrame, mapping: DocumentMapping, lexicon: Lexicon, shards: int | None = None
+) -> DataFrame:
+    """One row per ``field``, ``term`` and document ``key``, with its ``freq`` and all its ``positions``.
+
+    ``documents`` has one row per key. Typed fields that aren't text become postings without a shuffle. For settled
+    documents and a number of ``shards``, the other fields are dealt out by shard, so that their postings can be
+    written from where they are made.
+    """
 
     def values(fields: Collection[str], name: str) -> DataFrame:
         return documents.unpivot("key", list(fields), "field", name).where(F.col(name) != "")
 
     postings, texts = [], [values(mapping.texts, "content")] if mapping.texts else []
     if mapping.typed:
-        pairs = documents.select("key", "typed").repartition("key").selectExpr("key", "posexplode(typed)")
-        pairs, is_text = pairs.select("key", "pos", "col.*"), F.col("field").rlike(r"_m?t\z")
-        content = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"], " ").alias("content")
-        texts.append(pairs.where(is_text).groupBy("key", "field").agg(content))
-        repeats = pairs.where(~is_text).groupBy("key", "field", F.col("value").alias("term"))
-        postings.append(repeats.agg(F.array_repeat(F.lit(0), F.count("*").cast("int")).alias("positions")))
+        pairs, is_text = documents.selectExpr("key", "posexplode(typed)"), F.col("field").rlike(r"_m?t\z")
+        texts.append(pairs.selectExpr("key", "pos", "col.field", "col.value AS content").where(is_text))
+        postings.append(_typed_postings(documents).where(~is_text))
     if texts:
-        tokens = all_tokens(union_all(texts), ["key", "field"], "content", lexicon)
-        grouped = lexicon.without_stop_words(tokens).groupBy("key", "field", "term")
+        if shards:
+            keys, contents = ["key", "field", "part"], _in_shard_parts(union_all(texts), documents, shards)
+        else:
+            keys, contents = ["key", "field"], union_all(texts).repartition("key")
+        if mapping.typed:
+            items = F.sort_array(F.collect_list(F.struct("pos", "content")))["content"]
+            contents = contents.groupBy(*keys).agg(F.array_join(items, " ").alias("content"))
+        tokens = all_tokens(contents, keys, "content", lexicon, dealt=True)
+        grouped = lexicon.without_stop_words(tokens).groupBy(*keys, "term")
         postings.append(grouped.agg(F.sort_array(F.collect_list("start_pos")).alias("positions")))
     if mapping.exact:
-        postings.append(values(mapping.exact, "term").withColumn("positions", F.array(F.lit(0))))
+        terms = values(mapping.exact, "term")
+        if shards:
+            terms = terms.withColumn("shard", shard_of("key", shards)).hint("rebalance", "shard")
+        postings.append(terms.withColumn("positions", F.array(F.lit(0))))
     return union_all(postings).selectExpr("field", "term", "key", "bigint(size(positions)) AS freq", "positions")
 
 
+def _in_shard_parts(texts: DataFrame, documents: DataFrame, shards: int) -> DataFrame:
+    """A partition for each ``part`` of a shard. The parts are a multiple of the shards, so none spans two.
+
+    A task both tokenizes a part and sorts its postings, so a part holds at most half a partition of documents.
+    """
+    parts = shards * max(math.ceil(2 * documents.rdd.getNumPartitions() / shards), 1)
+    return texts.withColumn("part", shard_of("key", parts)).repartitionById(parts, "part")
+
+
+def _typed_postings(documents: DataFrame) -> DataFrame:
+    """Each typed value as an exact term. Sorting a document's values puts the repeats of one into a run."""
+    ends = "array_compact(transform(pairs, (pair, i) -> if(pair <=> get(pairs, i + 1), NULL, i)))"
+    runs = "transform(ends, (last, i) -> struct(pairs[last] AS pair, last - coalesce(get(ends, i - 1), -1) AS freq))"
+    return (
+        documents.select("key", F.sort_array("typed").alias("pairs"))
+        .withColumn("ends", F.expr(ends))
+        .selectExpr("key", f"inline({runs})")
+        .selectExpr("key", "pair.field", "pair.value AS term", "array_repeat(0, freq) AS positions")
+    )
+
+
 def term_statistics(postings: DataFrame, *further: Column) -> DataFrame:
     """Per ``field`` and ``term``: its documents, its tokens in all of them, and any ``further`` aggregates."""
     counts = [F.count("*").alias("doc_freq"), F.sum("freq").alias("total_freq")]

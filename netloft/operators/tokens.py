@@ -91,12 +91,13 @@ def fold(text: Column) -> Column:
     return F.translate(text, wide + string.ascii_uppercase, narrow.lower() + string.ascii_lowercase)
 
 
-def all_tokens(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon) -> DataFrame:
+def all_tokens(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Lexicon, dealt: bool = False) -> DataFrame:
     """Every candidate token, overlaps included, as ``keys``, ``start_pos``, ``end_pos``, ``term`` and ``type``.
 
-    ``keys`` must identify a text. Offsets count code points from 0 and the end is exclusive.
+    ``keys`` must identify a text. Offsets count code points from 0 and the end is exclusive. Texts that the
+    caller has ``dealt`` into partitions by one of the keys stay in those.
     """
-    spans = _spans(texts, keys, column, lexicon, every_character=False)
+    spans = _spans(texts if dealt else _by_first_key(texts, keys, column), keys, column, lexicon, every_character=False)
     spans = spans.where(f"if(rank = {_CHAR}, NOT overlaps, NOT repeated)")
     return spans.select(*keys, "start_pos", "end_pos", "term", F.lit(list(TYPES))[F.col("rank")].alias("type"))
 
@@ -109,7 +110,7 @@ def smart_tokens(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Le
     cluster = F.max(F.when(~F.col("overlaps"), F.col("start_pos"))).over(_reading_order(keys))
     token = F.struct("start_pos", (-F.col("end_pos")).alias("longest_first"), "rank", "end_pos", "term")
     clusters = (
-        _spans(texts, keys, column, lexicon, every_character=True)
+        _spans(_by_first_key(texts, keys, column), keys, column, lexicon, every_character=True)
         .where(f"rank = {_CHAR} OR NOT repeated")
         .withColumn("cluster", cluster)
         .withColumn("token", once(token))
@@ -127,6 +128,10 @@ def smart_tokens(texts: DataFrame, keys: Sequence[str], column: str, lexicon: Le
     return _merge_quantities(chosen, keys)
 
 
+def _by_first_key(texts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    return texts.select(*keys, column).repartition(keys[0])
+
+
 def _reading_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "chunk").orderBy("start_pos", F.desc("end_pos"), "rank")
 
@@ -140,9 +145,7 @@ def _chunks(texts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     cuts = F.regexp_extract_all(fold(F.col(column)), F.lit(pattern), 0)
     offsets = "aggregate(cuts, array(0), (starts, cut) -> starts || array(element_at(starts, -1) + length(cut)))"
     return (
-        texts.select(*keys, column)
-        .repartition(keys[0])
-        .select(*keys, once(cuts).alias("cuts"))
+        texts.select(*keys, once(cuts).alias("cuts"))
         .selectExpr(*keys, f"inline(arrays_zip(cuts, {offsets})) AS (characters, chunk)")
         .where("characters IS NOT NULL")
     )

@@ -22,10 +22,20 @@ _POSTINGS = "field string, term string, key string, freq bigint, positions array
 _TERMS = "field string, term string, doc_freq bigint, total_freq bigint"
 _REMOVED = "key string, change int"
 
+_MOST_FILES_PER_TASK = 16
 
-def write_sharded(rows: DataFrame, path: str, key: str, shards: int, sort_by: Sequence[str] = ()) -> None:
-    """Write a folder per shard, with all rows of a key in one shard. A large shard is split over many files."""
-    sharded = rows.withColumn("shard", shard_of(key, shards)).hint("rebalance", "shard")
+
+def write_sharded(
+    rows: DataFrame, path: str, key: str, shards: int, sort_by: Sequence[str] = (), balanced: bool = False
+) -> None:
+    """Write a folder per shard, with all rows of a key in one shard. A large shard is split over many files.
+
+    Rows that are ``balanced`` over their partitions are written from those, unless the shards are so many that
+    every task would leave a heap of small files.
+    """
+    sharded = rows.withColumn("shard", shard_of(key, shards))
+    if not balanced or shards > _MOST_FILES_PER_TASK:
+        sharded = sharded.hint("rebalance", "shard")
     sharded.sortWithinPartitions("shard", *sort_by, key).write.partitionBy("shard").parquet(path)
 
 
@@ -108,8 +118,8 @@ class SearchIndex:
             skipped=F.expr("coalesce(sum(if(key IS NULL, records, 0)), 0)"),
         )
         documents = latest.where("key IS NOT NULL").drop("records").withColumn("change", number)
-        postings = build_postings(documents, self.mapping, lexicon).withColumn("change", number)
-        self._write(change, documents=documents, postings=postings)
+        postings = build_postings(documents, self.mapping, lexicon, self.shards).withColumn("change", number)
+        self._write(change, balanced=True, documents=documents, postings=postings)
 
         tables, removed = {"terms": term_statistics(self._read("postings", _POSTINGS, [change]))}, 0
         if self._version:
@@ -132,7 +142,7 @@ class SearchIndex:
         return IndexChange(removed=removed)
 
     def compact(self) -> None:
-        """Fold all changes into one, which spares readers the removed versions."""
+        """Fold all changes into one, which spares readers the removed versions and merges small files."""
         change = self._new_change()
         tables = {"documents": self.documents(), "postings": self.postings(), "terms": self.terms()}
         self._write(change, **tables)
@@ -147,13 +157,13 @@ class SearchIndex:
     def _new_change(self) -> str:
         return unique_name(f"change-{self._version + 1}")
 
-    def _write(self, change: str, **tables: DataFrame) -> None:
+    def _write(self, change: str, balanced: bool = False, **tables: DataFrame) -> None:
         sort_orders = {"documents": (), "postings": ("field", "term")}
 
         def write(name: str) -> None:
             path = self.folder / f"{change}/{name}"
             if name in sort_orders:
-                write_sharded(tables[name], path, "key", self.shards, sort_orders[name])
+                write_sharded(tables[name], path, "key", self.shards, sort_orders[name], balanced)
             else:
                 tables[name].sortWithinPartitions(*tables[name].columns[:2]).write.parquet(path)
 

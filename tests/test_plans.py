@@ -4,11 +4,12 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from netloft.functions.periods import Frequency, Span
 from netloft.operators.crawl import update_entries
-from netloft.operators.documents import DocumentMapping, build_postings
+from netloft.operators.documents import DocumentMapping, build_postings, shard_of, typed_fields
 from netloft.operators.domains import PublicSuffixes
 from netloft.operators.joins import look_up, lookup_side, narrowed_to, partitioned_side
 from netloft.operators.metrics import Active, Count, Report
@@ -65,6 +66,35 @@ def test_postings_are_built_in_the_jvm_with_one_shuffle_of_the_raw_text(spark, s
     assert shuffles(postings) == 1 and not re.search("Python|Arrow", plan_of(postings))
 
 
+@pytest.mark.parametrize("shards, rebalanced", [(3, False), (20, True)])
+def test_only_many_shards_need_a_shuffle_to_be_written(spark, sample, tmp_path, monkeypatch, shards, rebalanced):
+    written, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        written[path.rpartition("/")[2]] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    records = spark.range(200).selectExpr("id", "concat('note ', id) AS note")
+    index = SearchIndex(spark, str(tmp_path), DocumentMapping("id", "id", typed="fields"), shards)
+    lexicon = Lexicon.from_word_lists(read_table(spark, sample.folder, "word_lists"))
+    index.add(records.withColumn("fields", typed_fields(records.schema, texts=["note"])), lexicon)
+    # The postings' one other shuffle is that of the raw text.
+    for name, others in (("documents", 0), ("postings", 1)):
+        assert len(re.findall(r"\bExchange ", plan_of(written[name]))) == others + rebalanced
+        stored = spark.read.parquet(str(next(tmp_path.glob(f"change-*/{name}"))))
+        assert stored.where(F.col("shard") != shard_of("key", shards)).isEmpty()
+
+
+def test_a_shard_is_tokenized_by_more_tasks_as_the_documents_grow(spark, sample):
+    mapping = DocumentMapping("id", "id", texts={"text": "id"})
+    lexicon = Lexicon.from_word_lists(read_table(spark, sample.folder, "word_lists"))
+    for partitions, tasks in ((1, 3), (6, 12)):
+        postings = build_postings(mapping.versions(spark.range(600, numPartitions=partitions)), mapping, lexicon, 3)
+        placed = postings.select(F.spark_partition_id(), shard_of("key", 3)).distinct().collect()
+        assert len(placed) == len(dict(placed)) == tasks
+
+
 def test_the_best_documents_are_picked_before_the_shuffle_by_search(spark, sample):
     plan = plan_of(search.ranked_matches(spark, sample.folder))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -98,6 +98,34 @@ def test_field_names_follow_from_a_nested_schema(spark):
     assert_rows(rows.select(F.inline(typed_fields(rows.schema, texts=["tags"]))), expected)
 
 
+def test_typed_postings_of_null_empty_and_repeated_records(spark, tmp_path):
+    listed = [("n_mi", "1"), ("t_mt", "y x"), ("n_mi", "2"), ("t_mt", None), ("n_mi", "1"), ("t_mt", "x")]
+    rows = [
+        *[("a", 2, listed)] * 2,
+        ("a", 1, [("n_mi", "9")]),
+        ("b", None, [None, (None, "v"), ("s_s", None), ("s_s", None), ("s_s", ""), ("t_t", ""), ("u_t", None)]),
+        ("c", 1, None),
+        ("", 1, []),
+        ("long", 1, [("n_mi", str(number % 2)) for number in range(20_000)]),
+        (None, 1, listed),
+    ]
+    records = table(spark, "id string, n int, fields array<struct<field:string,value:string>>", rows)
+    index = SearchIndex(spark, str(tmp_path), DocumentMapping("id", "n", exact={"id": "id"}, typed="fields"), shards=2)
+    assert index.add(records.limit(0), lexicon_of(spark)) == IndexChange()
+    assert index.add(records, lexicon_of(spark)) == IndexChange(added=5, skipped=1)
+    expected = [
+        *(("id", key, key, 1, [0]) for key in ("a", "b", "c", "long")),
+        ("n_mi", "1", "a", 2, [0, 0]),
+        ("n_mi", "2", "a", 1, [0]),
+        ("t_mt", "y", "a", 1, [0]),
+        ("t_mt", "x", "a", 2, [2, 4]),
+        ("s_s", None, "b", 2, [0, 0]),
+        ("s_s", "", "b", 1, [0]),
+        *(("n_mi", term, "long", 10_000, [0] * 10_000) for term in "01"),
+    ]
+    assert_rows(index.postings().drop("change", "shard"), expected)
+
+
 def test_an_index_is_changed_in_whole_steps(spark, tmp_path):
     lexicon, path = lexicon_of(spark), str(tmp_path)
     index = SearchIndex(spark, path, NOTES, shards=2)
