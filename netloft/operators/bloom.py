index_update_and_delete: keep postings out of shuffles they don't need

Symptom: Maintaining and reading an index of 7 MB of listings wrote and read 128 MB of shuffle.
Evidence: Building took 82 MB. Reading shuffled all postings by term (19 MB) and again by key (20 MB). Once the removed keys outgrow a broadcast, each removal and the read shuffle all postings once more.
Fix: The commonest terms, at most 50,000 short ones at any size, are broadcast, so only rare terms' postings move by term. The join to the documents also drops removed versions. A large removal screens postings with a Bloom filter while that fits the broadcast threshold.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 868 -> 824 s, shuffle 1.16 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.42 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 537 -> 361 MB; at 6 GB of input CPU 2934 -> 3174 s, shuffle 6.59 -> 3.38 GB, spill 12.44 -> 2.14 GB, read 2.38 -> 2.49 GB, longest task 91 -> 52 s, peak JVM execution memory of a task 1510 -> 1443 MB; with hot keys, at 1 GB of input CPU 831 -> 717 s, shuffle 1.16 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.42 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 537 -> 361 MB.

@@ -40,6 +40,11 @@ class BloomShape:
     def blocks(self) -> int:
         return math.ceil(self.bits / _BITMAP_BITS)
 
+    @property
+    def size(self) -> int:
+        """The bytes in all its bitmaps."""
+        return self.blocks * _BITMAP_BITS // 8
+
     def block_of(self, key_hash: Column) -> Column:
         return F.pmod(key_hash, F.lit(self.blocks))
 
@@ -79,7 +84,7 @@ class BloomFilter:
             return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
 
         blocks = self.blocks.selectExpr("block AS _block", "bitmap AS _bitmap")
-        blocks = broadcast_within(blocks, self.shape.blocks * _BITMAP_BITS // 8, broadcast_limit(rows.sparkSession))
+        blocks = broadcast_within(blocks, self.shape.size, broadcast_limit(rows.sparkSession))
         probed = rows.withColumn("_hash", _hash(key)).withColumn("_block", self.shape.block_of(F.col("_hash")))
         tests = [F.col(key).isNotNull(), F.col("_bitmap").isNotNull(), *map(is_set, self.shape.bits_of(F.col("_hash")))]
         return probed.join(blocks, "_block", "left").select(*rows.columns, reduce(and_, tests).alias(flag))

@@ -40,6 +40,10 @@ UNSET = {
     "double": 2.0**-1074,
 }
 
+# The most terms whose statistics are broadcast, and the most bytes in the field name and text of one.
+_COMMON_TERMS = 50_000
+_COMMON_TERM_BYTES = 100
+
 
 def typed_fields(schema: T.StructType, texts: Collection[str] = (), dates: Collection[str] = ()) -> Column:
     """The columns in ``schema`` as ``array<struct<field, value>>``, under names that end in their type.
@@ -171,3 +175,20 @@ def term_statistics(postings: DataFrame, *further: Column) -> DataFrame:
     """Per ``field`` and ``term``: its documents, its tokens in all of them, and any ``further`` aggregates."""
     counts = [F.count("*").alias("doc_freq"), F.sum("freq").alias("total_freq")]
     return postings.groupBy("field", "term").agg(*counts, *further)
+
+
+def join_postings(
+    postings: DataFrame, documents: DataFrame, terms: DataFrame, common_terms: int = _COMMON_TERMS
+) -> DataFrame:
+    """Join stored postings to ``documents`` by ``key`` and ``change``, and to their settled ``terms``.
+
+    A few terms hold most postings. However large the index, fewer than ``common_terms`` can each hold more than
+    one posting in so many. Those terms are broadcast, and only the other terms' postings are shuffled by term.
+    """
+    term, version = ["field", "term"], ["key", "change"]
+    total = terms.agg(F.sum("doc_freq")).first()[0] or 0
+    is_common = (F.col("doc_freq") > total // common_terms) & (F.octet_length(F.concat(*term)) <= _COMMON_TERM_BYTES)
+    common, rare = F.broadcast(terms.where(is_common)), terms.where(~is_common)
+    of_common = postings.join(common, term, "left_semi").join(documents, version).join(common, term)
+    of_rare = postings.join(common, term, "left_anti").join(rare, term).join(documents, version)
+    return of_common.unionByName(of_rare)

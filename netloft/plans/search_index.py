@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from netloft.operators.bloom import BloomFilter, BloomShape
 from netloft.operators.documents import DocumentMapping, build_postings, shard_of, term_statistics, typed_fields
-from netloft.operators.joins import measured_lookup
+from netloft.operators.joins import broadcast_limit, measured_lookup
 from netloft.operators.ordering import latest_per_key
 from netloft.operators.tokens import Lexicon
 from netloft.session import in_parallel, settle_measured, unique_name
@@ -99,8 +100,9 @@ class SearchIndex:
     def documents(self) -> DataFrame:
         return self._live("documents", StructType.fromJson(self._state["schema"]))
 
-    def postings(self) -> DataFrame:
-        return self._live("postings", _POSTINGS)
+    def postings(self, with_removed: bool = False) -> DataFrame:
+        """``with_removed`` saves a join for callers who join to ``documents`` on ``key`` and ``change`` anyway."""
+        return self._live("postings", _POSTINGS, with_removed)
 
     def terms(self) -> DataFrame:
         terms = self._read("terms", _TERMS)
@@ -151,7 +153,11 @@ class SearchIndex:
     def _removal(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         """The versions to remove, what the term statistics lose by it, and their number."""
         keys, measured = measured_lookup(documents.select("key", "change"), removed=F.count("*"))
-        lost = term_statistics(self._read("postings", _POSTINGS).join(keys, ["key", "change"]))
+        postings = self._read("postings", _POSTINGS)
+        # Keys too large to broadcast may still fit as a Bloom filter, which keeps other postings out of the shuffle.
+        if BloomShape(measured["removed"]).size <= broadcast_limit(self.spark) < measured["size"]:
+            postings = BloomFilter.build(keys, "key", measured["removed"]).probe(postings, "key", "hit").where("hit")
+        lost = term_statistics(postings.join(keys, ["key", "change"]))
         return keys, lost.withColumns({name: -F.col(name) for name in ("doc_freq", "total_freq")}), measured["removed"]
 
     def _new_change(self) -> str:
@@ -179,8 +185,8 @@ class SearchIndex:
         paths = (self.folder / f"{change}/{name}" for change in changes or self._state["folders"][name])
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _live(self, name: str, schema: StructType | str) -> DataFrame:
+    def _live(self, name: str, schema: StructType | str, with_removed: bool = False) -> DataFrame:
         rows = self._read(name, schema).withColumn("shard", shard_of("key", self.shards))
-        if "removed" not in self._state["folders"]:
+        if with_removed or "removed" not in self._state["folders"]:
             return rows
         return rows.join(self._read("removed", _REMOVED), ["key", "change"], "left_anti").select(*rows.columns)

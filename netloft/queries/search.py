@@ -11,7 +11,7 @@ from netloft.functions.periods import moment
 from netloft.operators import search
 from netloft.operators.crawl import latest_captures
 from netloft.operators.dictionaries import list_lines
-from netloft.operators.documents import DocumentMapping, build_postings, term_statistics, typed_fields
+from netloft.operators.documents import DocumentMapping, build_postings, join_postings, term_statistics, typed_fields
 from netloft.operators.pages import fetched, is_noindex, read_pages
 from netloft.operators.tokens import Lexicon, all_tokens, smart_tokens
 from netloft.plans.search_index import SearchIndex, write_typed_documents
@@ -99,8 +99,9 @@ def maintained_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     index.add(listings.where(~is_update), lexicon)
     index.add(listings.where(is_update), lexicon)
     index.delete("state = 'QB'")
-    revisions = index.documents().select("key", "revision")
-    postings = index.postings().join(settle(index.terms()), ["field", "term"]).join(revisions, "key")
+    revisions = index.documents().select("key", "change", "revision")
+    # The join to the remaining documents drops the postings of replaced and deleted ones.
+    postings = join_postings(index.postings(with_removed=True), revisions, settle(index.terms()))
     return postings.selectExpr("field", "term", "key AS pid", "revision AS feed_no", "freq", "doc_freq")
 
 

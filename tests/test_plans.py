@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netloft.functions.periods import Frequency, Span
 from netloft.operators.crawl import update_entries
-from netloft.operators.documents import DocumentMapping, build_postings, shard_of, typed_fields
+from netloft.operators.documents import DocumentMapping, build_postings, join_postings, shard_of, typed_fields
 from netloft.operators.domains import PublicSuffixes
 from netloft.operators.joins import look_up, lookup_side, narrowed_to, partitioned_side
 from netloft.operators.metrics import Active, Count, Report
@@ -21,13 +21,26 @@ from netloft.queries import lookups, pages, search, urls
 from netloft.session import session_setting, settle, work_folder
 from netloft.sources.partitioned import Level, write_partitioned
 from netloft.sources.tables import read_table
-from tests.support import data_files, plan_of, table
+from tests.support import assert_rows, data_files, plan_of, table
 
 
 def shuffles(result) -> int:
     return len(re.findall(r"\bExchange (?:hash|range|Single)", plan_of(result)))
 
 
+@pytest.fixture
+def written(monkeypatch) -> dict:
+    """The rows last written to a Parquet folder of each name."""
+    tables, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        tables[path.rpartition("/")[2]] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return tables
+
+
 def test_a_report_reads_only_its_columns_and_times_and_shuffles_once(spark, sample):
     metrics = [Count("calls"), Active("users", "uid", "calls"), Active("addresses", "client_ip", "calls")]
     logs = read_table(spark, sample.folder, "service_logs").where(Span.of("2024-02-01").holds(F.col("ts")))
@@ -67,14 +80,7 @@ def test_postings_are_built_in_the_jvm_with_one_shuffle_of_the_raw_text(spark, s
 
 
 @pytest.mark.parametrize("shards, rebalanced", [(3, False), (20, True)])
-def test_only_many_shards_need_a_shuffle_to_be_written(spark, sample, tmp_path, monkeypatch, shards, rebalanced):
-    written, write = {}, DataFrameWriter.parquet
-
-    def recorded(writer, path):
-        written[path.rpartition("/")[2]] = writer._df
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+def test_only_many_shards_need_a_shuffle_to_be_written(spark, sample, tmp_path, written, shards, rebalanced):
     records = spark.range(200).selectExpr("id", "concat('note ', id) AS note")
     index = SearchIndex(spark, str(tmp_path), DocumentMapping("id", "id", typed="fields"), shards)
     lexicon = Lexicon.from_word_lists(read_table(spark, sample.folder, "word_lists"))
@@ -95,6 +101,36 @@ def test_a_shard_is_tokenized_by_more_tasks_as_the_documents_grow(spark, sample)
         assert len(placed) == len(dict(placed)) == tasks
 
 
+def test_the_postings_of_common_terms_are_not_shuffled_by_term(spark, sample):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(search.maintained_index(spark, sample.folder))
+    kinds = re.findall(r"(\w+Join) \[field#\d+, term#\d+\], \[.*?\], (Inner|LeftAnti)", plan)
+    assert kinds == [("BroadcastHashJoin", "Inner"), ("SortMergeJoin", "Inner"), ("BroadcastHashJoin", "LeftAnti")]
+
+
+@pytest.mark.parametrize("common_terms", [1, 4, 1000])
+def test_common_rare_long_and_null_terms_are_joined_as_by_plain_joins(spark, common_terms):
+    held = {"often": "abcd", "seldom": "a", "x" * 200: "abcd", "": "b", None: "abc", "unlisted": "a"}
+    rows = [("text", term, key, change) for term, keys in held.items() for key in (*keys, None) for change in (1, 2, 2)]
+    postings = table(spark, "field string, term string, key string, change int", rows)
+    documents = table(spark, "key string, change int, revision int", [("a", 1, 7), ("b", 2, None), (None, 1, 0)])
+    counts = [("text", term, len(keys)) for term, keys in held.items() if term != "unlisted"]
+    for listed in (counts, []):
+        terms = table(spark, "field string, term string, doc_freq bigint", listed)
+        plain = postings.join(terms, ["field", "term"]).join(documents, ["key", "change"])
+        assert_rows(join_postings(postings, documents, terms, common_terms).select(plain.columns), plain.collect())
+
+
+@pytest.mark.parametrize("threshold, screened", [("1m", False), ("8k", True), ("1k", False)])
+def test_a_removal_too_large_to_broadcast_screens_the_postings(spark, sample, tmp_path, written, threshold, screened):
+    index = SearchIndex(spark, str(tmp_path), DocumentMapping("id", "id", exact={"rest": "id % 2"}), shards=2)
+    index.add(spark.range(4000), Lexicon.from_word_lists(read_table(spark, sample.folder, "word_lists")))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        index.delete("revision < 501")
+        assert ("_bitmap" in plan_of(written["terms"])) == screened
+    assert_rows(index.terms(), [("rest", "0", 1749, 1749), ("rest", "1", 1750, 1750)])
+
+
 def test_the_best_documents_are_picked_before_the_shuffle_by_search(spark, sample):
     plan = plan_of(search.ranked_matches(spark, sample.folder))
     assert re.search("WindowGroupLimit.*Partial", plan)
