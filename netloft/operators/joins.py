search_boolean: shuffle postings before the clauses multiply them

Symptom: Indexing and searching 7 MB of listings wrote and read 99 MB of shuffle.
Evidence: Building took 81 MB. The search shuffled a row per posting and clause: 319,032 keyword hits (4.8 MB), then 1,327,475 clause matches (13.8 MB).
Fix: Where the sought terms are broadcast already, the matching postings are dealt out by document before the join, and keywords, groups and negations are decided in that partition with one sort. Terms too many to broadcast still shuffle after the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 774 -> 648 s, shuffle 1.00 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.21 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 3488 -> 2386 s, shuffle 6.13 -> 1.76 GB, spill 16.35 -> 13.35 GB, read 1.36 -> 2.06 GB, longest task 146 -> 67 s, peak JVM execution memory of a task 3355 -> 1879 MB; with hot keys, at 1 GB of input CPU 728 -> 660 s, shuffle 1.00 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.21 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 738 -> 470 MB.

@@ -59,10 +59,25 @@ def measured_resource(rows: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return _measured_side(rows, limit, **measures)
 
 
-def look_up(table: DataFrame, sought: DataFrame, keys: list[str]) -> DataFrame:
-    """Join a large table to the rows that are ``sought`` in it."""
+def look_up(table: DataFrame, sought: DataFrame, keys: list[str], deal_by: str | None = None) -> DataFrame:
+    """Join a large table to the rows that are ``sought`` in it.
+
+    A caller that will ``deal`` the result by a column of the table names it in ``deal_by``. If the sought rows are
+    broadcast, that shuffle then moves ahead of the join, so a row travels once however often it is sought.
+    """
     side, measured = measured_lookup(sought, **_extents(keys))
-    return _skipping_to(table, side.select(*keys), measured, _LISTED_TERMS).join(side, keys)
+    rows = _skipping_to(table, side.select(*keys), measured, _LISTED_TERMS)
+    if deal_by and measured["size"] <= broadcast_limit(table.sparkSession):
+        rows = deal(rows.join(side, keys, "left_semi"), deal_by)
+    return rows.join(side, keys)
+
+
+def deal(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key``, which Spark skips for rows that are dealt so already.
+
+    The session's number of partitions is kept rather than merged by size, because the rows may yet multiply.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:

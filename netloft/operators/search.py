@@ -1,7 +1,7 @@
 """Answering whole tables of searches by joining their terms to an index's postings.
 
-A table of searches has ``search_id``, ``field`` and ``text``. Matches are grouped by search and document
-together, so a term that most documents have, or a search that matches everything, spreads over all tasks.
+A table of searches has ``search_id``, ``field`` and ``text``. Matches are shuffled by document, never by search
+alone, so a term that most documents have, or a search that matches everything, spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from netloft.functions.evaluation import bind
 from netloft.functions.text import lookup_form
-from netloft.operators.joins import look_up, lookup_side
+from netloft.operators.joins import deal, look_up, lookup_side
 from netloft.operators.tokens import Lexicon, smart_tokens
 from netloft.operators.unions import union_all
 
@@ -54,10 +54,9 @@ def keyword_search(searches: DataFrame, postings: DataFrame, lexicon: Lexicon) -
 
     # A phrase is found where all its characters agree on the offset between document and search.
     positions = F.when(F.col("part_size") > 1, F.col("positions")).otherwise(F.array("start_pos"))
+    hits = look_up(postings, parts.drop("end_pos", "type"), _TERM, deal_by="key").withColumn("positions", positions)
     found = (
-        look_up(postings, parts.drop("end_pos", "type"), _TERM)
-        .withColumn("positions", positions)
-        .repartition("search_id", "key")
+        deal(hits, "key")
         .withColumn("position", F.explode("positions"))
         .groupBy("search_id", "key", *needs, "part", "part_size", F.col("position") - F.col("start_pos"))
         .count()
@@ -93,26 +92,27 @@ def boolean_search(clauses: DataFrame, postings: DataFrame, terms: DataFrame, le
     Clauses of type ``term``, ``keyword`` or ``range`` that share ``and_group`` and ``negated`` must all hold.
     A document must meet some plain group and no negated one.
     """
-    group = ["query_id", "and_group", "negated"]
+    group = ["query_id", "negated", "and_group"]
     exact = clauses.where("op = 'term'").selectExpr("clause_id", "field", "lo AS term")
     wanted = exact.unionByName(_terms_in_ranges(clauses.where("op = 'range'"), terms))
     keywords = clauses.where("op = 'keyword'").selectExpr("clause_id AS search_id", "field", "lo AS text")
     matches = union_all(
         [
-            look_up(postings, wanted, _TERM).select("clause_id", "key"),
+            look_up(postings, wanted, _TERM, deal_by="key").select("clause_id", "key"),
             keyword_search(keywords, postings, lexicon).where("`full`").selectExpr("search_id AS clause_id", "key"),
         ]
     )
     sized = clauses.select("clause_id", *group, F.count("*").over(Window.partitionBy(*group)).alias("n_clauses"))
+    # Both windows share one sort. The rank counts a group's distinct clauses that hold for a document.
+    holding = F.dense_rank().over(Window.partitionBy("key", *group).orderBy("clause_id"))
     met = (
-        matches.join(lookup_side(sized), "clause_id")
-        .repartition("query_id", "key")
-        .groupBy(*group, "key", "n_clauses")
-        .agg(F.count_distinct("clause_id").alias("holding"))
+        deal(matches.join(lookup_side(sized), "clause_id"), "key")
+        .withColumn("holding", holding)
         .where("holding = n_clauses")
     )
-    decisions = met.groupBy("query_id", "key").agg(F.bool_or("negated").alias("excluded"))
-    return decisions.where("NOT excluded").drop("excluded")
+    # Negated groups sort after plain ones, so the last group that a document meets decides.
+    is_last = F.lead("holding").over(Window.partitionBy("key", "query_id").orderBy("negated")).isNull()
+    return met.withColumn("decides", is_last).where("decides AND NOT negated").select("query_id", "key")
 
 
 def _terms_in_ranges(ranges: DataFrame, terms: DataFrame) -> DataFrame:

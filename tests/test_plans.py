@@ -131,6 +131,12 @@ def test_a_removal_too_large_to_broadcast_screens_the_postings(spark, sample, tm
     assert_rows(index.terms(), [("rest", "0", 1749, 1749), ("rest", "1", 1750, 1750)])
 
 
+def test_a_boolean_search_shuffles_postings_before_its_clauses_multiply_them(spark, sample):
+    plan = plan_of(search.boolean_matches(spark, sample.folder))
+    assert re.findall(r"\bExchange hashpartitioning\((\w+)", plan) == ["key", "key"]
+    assert len(re.findall(r"\bExchange .*\n.*BroadcastHashJoin .*LeftSemi", plan)) == 2
+
+
 def test_the_best_documents_are_picked_before_the_shuffle_by_search(spark, sample):
     plan = plan_of(search.ranked_matches(spark, sample.folder))
     assert re.search("WindowGroupLimit.*Partial", plan)

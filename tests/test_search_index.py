@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from netloft.operators.documents import DocumentMapping, typed_fields
 from netloft.operators.joins import RESOURCE_LIMIT_SETTING
-from netloft.operators.search import keyword_search
+from netloft.operators.search import boolean_search, keyword_search
 from netloft.operators.segmentation import best_segmentation
 from netloft.operators.tokens import Lexicon, all_tokens, smart_tokens
 from netloft.plans.search_index import IndexChange, SearchIndex
@@ -126,6 +126,31 @@ def test_typed_postings_of_null_empty_and_repeated_records(spark, tmp_path):
     assert_rows(index.postings().drop("change", "shard"), expected)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "600", "-1"])
+def test_odd_boolean_clauses_with_all_some_and_no_sides_broadcast(spark, tmp_path, threshold):
+    lexicon, index = lexicon_of(spark), SearchIndex(spark, str(tmp_path), NOTES, shards=2)
+    twice = [("a", 1, "ant bee cat", "x")] * 2
+    index.add(notes(spark, *twice, ("b", 1, "bee", None), ("c", 1, None, "x"), (None, 1, "bee", "x")), lexicon)
+    any_text, bee, tagged = ("text", "range", None), ("text", "keyword", "BEE"), ("tag", "term", "x")
+    rows = [
+        *[(1, 1, 0, False, *any_text), (2, 1, 0, False, *tagged)],
+        *[(3, 2, 0, False, *any_text), (4, 2, 0, False, "tag", "term", None)],
+        *[(5, 3, 5, False, *bee), (6, 3, 6, False, *any_text), (7, 3, 0, True, *tagged)],
+        *[(8, 4, 0, True, *tagged), (9, 4, 1, False, "text", "keyword", None)],
+        *[(10, 5, 0, None, *tagged), (11, 5, 0, False, *bee)],
+        *[(12, 6, 0, False, *tagged)] * 2,
+        (13, None, None, False, *tagged),
+        (None, 7, 0, False, *tagged),
+    ]
+    schema = "clause_id int, query_id int, and_group int, negated boolean, field string, op string, lo string"
+    ends = "hi string, lo_inclusive boolean, hi_inclusive boolean"
+    clauses = table(spark, f"{schema}, {ends}", [(*row, None, None, None) for row in rows])
+    expected = [(1, "a"), (3, "b"), (5, "a"), (5, "b"), (None, "a"), (None, "c")]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        for chosen, found in (("true", expected), ("query_id IS NULL", expected[-2:]), ("query_id = 0", [])):
+            assert_rows(boolean_search(clauses.where(chosen), index.postings(), index.terms(), lexicon), found)
+
+
 def test_an_index_is_changed_in_whole_steps(spark, tmp_path):
     lexicon, path = lexicon_of(spark), str(tmp_path)
     index = SearchIndex(spark, path, NOTES, shards=2)
